@@ -10,11 +10,7 @@ def is_purchase() -> Column:
 
 
 def purchase_revenue() -> Column:
-    """A staged row's revenue: its value if it is a purchase that has one, else 0.
-
-    Select this before grouping. When nothing else needs the payload, Spark then parses it for
-    purchases only.
-    """
+    """A staged row's revenue: its value if it is a purchase that has one, else 0."""
     return F.coalesce(F.when(is_purchase(), F.col("event_value")), F.lit(0.0))
 
 

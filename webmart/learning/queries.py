@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webmart.learning import forecast, outliers, propensity, recommendations, segments
 from webmart.models.sessions import fct_sessions
-from webmart.models.staging import read_staged
+from webmart.models.staging import read_staged, read_staged_for_revenue
 from webmart.operators.dates import date_span
 
 
@@ -20,7 +20,7 @@ def visitor_return_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's place in one of five behavioural segments."""
-    return segments.visitor_segments(read_staged(spark, data_dir))
+    return segments.visitor_segments(read_staged_for_revenue(spark, data_dir))
 
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,12 @@ _RESTARTS = 20
 def _behaviour(staged: DataFrame) -> DataFrame:
     return (
         filled(staged, VISITOR)
-        .withColumn("revenue", purchase_revenue())
         .groupBy(VISITOR)
         .agg(
             F.count_distinct("ga_session_id").alias("sessions"),
             F.count_if(F.col("event_name") == "page_view").alias("views"),
             F.count_if(F.col("event_name") == "add_to_cart").alias("additions"),
-            F.sum("revenue").alias("revenue"),
+            F.sum(purchase_revenue()).alias("revenue"),
         )
     )
 

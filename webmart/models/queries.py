@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.models import events, identities, pages, sessions, traffic, visitors
-from webmart.models.staging import read_staged
+from webmart.models.staging import read_staged, read_staged_for_revenue
 from webmart.runtime import concurrently
 from webmart.schema import SESSION, TRIPLE, VISITOR
 from webmart.sources import tables
@@ -40,7 +40,7 @@ def dim_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide table of sessions with their channel, device and country, for analysts."""
-    staged = read_staged(spark, data_dir)
+    staged = read_staged_for_revenue(spark, data_dir)
     return traffic.sessions_with_channel(
         sessions.sessions_with_device(staged), traffic.dim_traffic_source(staged)
     ).select(
@@ -71,7 +71,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the visitor dimension and return it."""
-    fact = sessions.fct_sessions(read_staged(spark, data_dir))
+    fact = sessions.fct_sessions(read_staged_for_revenue(spark, data_dir))
     return _stored(tables.DIM_VISITOR, visitors.dim_visitor(fact))
 
 

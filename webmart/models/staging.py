@@ -12,15 +12,26 @@ from webmart.sources.inputs import raw_events
 STAGED_PARAMS = ("page_location", "page_title", "value", "currency")
 
 
-def stg_events(raw: DataFrame, *carried: str) -> DataFrame:
+def stg_events(
+    raw: DataFrame, *carried: str, payloads_of: str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per raw event, with traffic defaults filled in and the payload unpacked.
 
-    No row is dropped: a malformed payload only leaves its fields null. The payload is parsed once
-    per row, and not read at all by a query that uses none of its fields. Columns named in
-    ``carried`` pass through.
+    No row is dropped: a malformed payload leaves its fields null or, if ``strict``, fails the job.
+    Columns named in ``carried`` pass through.
+
+    Parsing payloads is most of the cost. A query that uses none of their fields skips it, and one
+    that needs them for a single event name can say so in ``payloads_of``; the fields of other
+    events are then null.
     """
-    params = F.col("params")
-    return raw.withColumn("params", extract_params(F.col("event_params"), STAGED_PARAMS)).select(
+    payload, params = F.col("event_params"), F.col("params")
+    if payloads_of:
+        payload = F.when(F.col("event_name") == payloads_of, payload)
+    parsed = extract_params(payload, STAGED_PARAMS)
+    if strict:
+        complaint = F.raise_error(F.concat(F.lit("Malformed payload: "), payload))
+        parsed = F.coalesce(parsed, F.when(payload.isNotNull(), complaint))
+    return raw.withColumn("params", parsed).select(
         "event_date",
         "event_timestamp",
         event_time(F.col("event_timestamp")).alias("event_at"),
@@ -45,6 +56,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stg_events(raw_events(spark, data_dir))
 
 
+def read_staged_for_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_staged``, for jobs that need nothing from payloads but purchase values."""
+    return stg_events(raw_events(spark, data_dir), payloads_of="purchase")
+
+
 def with_page_location(staged: DataFrame) -> DataFrame:
     """The staged rows that have a ``page_location``.
 

@@ -27,6 +27,13 @@ def _store_marts(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame
     return dict(zip((mart.name for mart in MARTS), concurrently(warehouse.spark, writes)))
 
 
+def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The raw table, staging over its accepted events, and the marts as last built."""
+    raw = warehouse.read(tables.RAW_EVENTS)
+    marts = {mart.name: warehouse.read(mart) for mart in MARTS}
+    return {"raw_events": raw, "stg_events": stg_events(raw.where(~fails_staging())), **marts}
+
+
 def build_marts(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the marts from all of ``raw`` and store the results of every check.
 

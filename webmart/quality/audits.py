@@ -19,10 +19,8 @@ def reconcile_facts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     # A struct of the ids matches null with null. Either side has a row per session and day at most.
     session = F.struct(*SESSION).alias("session")
-    session_days = (
-        events.withColumn("revenue", purchase_revenue())
-        .groupBy(session, "event_date")
-        .agg(F.count("*").alias("events"), F.sum("revenue").alias("event_revenue"))
+    session_days = events.groupBy(session, "event_date").agg(
+        F.count("*").alias("events"), F.sum(purchase_revenue()).alias("event_revenue")
     )
     booked = sessions.select(
         session,

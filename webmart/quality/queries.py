@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.models.events import fct_events
-from webmart.models.staging import read_staged, stg_events
+from webmart.models.staging import read_staged, read_staged_for_revenue, stg_events
 from webmart.models.star import star_schema
 from webmart.models.traffic import dim_traffic_source
 from webmart.operators.rows import stacked
@@ -103,7 +103,7 @@ def compare_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the event fact with the session fact, date by date."""
-    models = star_schema(read_staged(spark, data_dir))
+    models = star_schema(read_staged_for_revenue(spark, data_dir))
     return audits.reconcile_facts(models["fct_events"], models["fct_sessions"])
 
 

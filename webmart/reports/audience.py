@@ -27,9 +27,8 @@ def weekly_cohort_retention(staged: DataFrame) -> DataFrame:
     # A visitor has one row per week here, however busy they are.
     activity = (
         filled(staged, VISITOR)
-        .withColumn("revenue", purchase_revenue())
         .groupBy(VISITOR, week_start(F.col("event_date")).alias("week"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum(purchase_revenue()).alias("revenue"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy(VISITOR)))
         .groupBy("cohort_week", weeks_since_cohort(F.col("week")).alias("active_offset"))
         .agg(F.count("*").alias("visitors"), F.sum("revenue").alias("revenue"))

@@ -42,9 +42,8 @@ def split_test_readout(staged: DataFrame, arms: DataFrame) -> DataFrame:
     """Conversion and revenue per arm, with a two-proportion z-test against the first arm."""
     outcomes = (
         filled(staged, VISITOR)
-        .withColumn("revenue", purchase_revenue())
         .groupBy(VISITOR)
-        .agg(F.bool_or(is_purchase()).alias("bought"), F.sum("revenue").alias("revenue"))
+        .agg(F.bool_or(is_purchase()).alias("bought"), F.sum(purchase_revenue()).alias("revenue"))
         .select("bought", "revenue", _assigned_arm_ids(arms))
         .groupBy("arm_id")
         .agg(

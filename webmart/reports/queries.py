@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webmart.models.sessions import fct_sessions, sessions_with_device
-from webmart.models.staging import read_staged, stg_events
+from webmart.models.staging import read_staged, read_staged_for_revenue, stg_events
 from webmart.models.traffic import dim_traffic_source
 from webmart.reports import (
     attribution,
@@ -22,12 +22,13 @@ from webmart.sources.warehouse import Warehouse
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fct_sessions(read_staged(spark, data_dir))
+    """Sessions for the reports that have no use for the landing page."""
+    return fct_sessions(read_staged_for_revenue(spark, data_dir)).drop("landing_page")
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, engaged sessions and revenue per marketing channel."""
-    staged = read_staged(spark, data_dir)
+    staged = read_staged_for_revenue(spark, data_dir)
     return channels.channel_report(fct_sessions(staged), dim_traffic_source(staged))
 
 
@@ -43,20 +44,21 @@ def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_country_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session totals by any combination of channel, device and country."""
-    return channels.device_country_cube(sessions_with_device(read_staged(spark, data_dir)))
+    staged = read_staged_for_revenue(spark, data_dir)
+    return channels.device_country_cube(sessions_with_device(staged))
 
 
 def top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pages on which each channel's sessions most often begin."""
-    return channels.top_landing_pages(_sessions(spark, data_dir))
+    return channels.top_landing_pages(fct_sessions(read_staged(spark, data_dir)))
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily channel figures that reloading the delivered dates would change."""
     deliveries = Deliveries.read(spark, data_dir)
     return channels.report_restatement(
-        read_staged(spark, data_dir),
-        stg_events(deliveries.events(deliveries.in_force)),
+        read_staged_for_revenue(spark, data_dir),
+        stg_events(deliveries.events(deliveries.in_force), payloads_of="purchase"),
         dates_of(deliveries.in_force),
     )
 
@@ -125,7 +127,7 @@ def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each arm of each traffic split converts, compared with its control."""
     arms = read_input(spark, data_dir, "split_arms")
-    return experiments.split_test_readout(read_staged(spark, data_dir), arms)
+    return experiments.split_test_readout(read_staged_for_revenue(spark, data_dir), arms)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

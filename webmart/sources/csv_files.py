@@ -12,11 +12,12 @@ from webmart.sources.partitions import partition_writer
 from webmart.sources.tables import BAD_DUMP_LINES
 from webmart.sources.warehouse import Warehouse
 
-# RFC 4180. Spark's defaults would escape quotes with a backslash and trim white space.
+# RFC 4180. Spark's defaults would treat backslashes and NULs as escapes and trim white space.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

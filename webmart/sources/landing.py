@@ -7,13 +7,17 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webmart.runtime import concurrently, literal_table, matching_paths, path_exists, scratch_folder
 from webmart.schema import FILE_COLUMNS, RAW_COLUMNS, ddl
 from webmart.sources.partitions import overwrite_partitions, partition_writer
 
+# What a column reads as in a file that lacks it: values that no tracker sends.
+_LACKING = {"string": "lacking-5d1c0a9e7b3f4c62", "bigint": -(2**63) + 1}
+
 
 @dataclass(frozen=True)
 class Defect:
@@ -34,6 +38,11 @@ def schema_defect(found: dict[str, str]) -> Defect | None:
     return next((Defect("extra", name) for name in found if name not in FILE_COLUMNS), None)
 
 
+def _required(name: str) -> Column:
+    complaint = F.raise_error(F.concat(F.lit(f"No column {name} in a file of "), "event_date"))
+    return F.when(F.col(name) == _LACKING[FILE_COLUMNS[name]], complaint).otherwise(F.col(name))
+
+
 @dataclass(frozen=True)
 class LandingArea:
     """Folders named ``event_date=YYYY-MM-DD`` under ``root``. The files do not hold the date."""
@@ -70,17 +79,22 @@ class LandingArea:
 
     def scan(self) -> DataFrame:
         """All landed events, with ``event_date`` taken from the folder names."""
-        return self._read([self.root])
+        return self.spark.read.schema(ddl(RAW_COLUMNS)).parquet(self.root)
 
     def scan_dates(self, days: Collection[date]) -> DataFrame:
-        """The events of ``days``. No other folder is listed or opened."""
-        return self._read([self.folder(day) for day in set(days)])
+        """The events of ``days``, for loading. No other folder is listed or opened.
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        A folder's merged schema cannot show that only some of its files lack a column, and Spark
+        would fill in nulls. This scan fails on such a file instead.
+        """
+        if not days:
             return literal_table(self.spark, [], RAW_COLUMNS)
-        reader = self.spark.read.schema(ddl(RAW_COLUMNS)).option("basePath", self.root)
-        return reader.parquet(*folders)
+        schema = StructType.fromDDL(ddl(RAW_COLUMNS))
+        for name, kind in FILE_COLUMNS.items():
+            schema[name].metadata = {"EXISTS_DEFAULT": repr(_LACKING[kind])}
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        events = reader.parquet(*map(self.folder, set(days)))
+        return events.withColumns({name: _required(name) for name in FILE_COLUMNS})
 
     def defects(self, days: Collection[date]) -> dict[date, Defect]:
         """Those of ``days`` that cannot be loaded, judged by their files' footers alone."""

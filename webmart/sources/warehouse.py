@@ -5,8 +5,10 @@ Plain Parquet has no transactions: allow one writer per warehouse at a time. Eve
 """
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,27 +63,38 @@ class Warehouse:
         """Create the table if it is missing, or find its files again in a new session."""
         identifier = self.identifier(table)
         if identifier not in self._opened:
-            self._register(table)
-        return identifier
-
-    def _register(self, table: Table) -> None:
-        identifier = self.identifier(table)
-        if identifier not in self._opened:
+            self._create_namespace(table.layer)
             make_folder(self.spark, self.path(table))
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.name}_{table.layer} "
-                f"LOCATION {_quoted(f'{self.root}/{table.layer}')}"
-            )
             partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.columns)}) USING parquet "
                 f"{partitioning} LOCATION {_quoted(self.path(table))}"
             )
+            self._sync(table)
+            self._opened.add(identifier)
+        return identifier
+
+    def _create_namespace(self, layer: str) -> None:
+        namespace, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
+        location = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
+        if qualified_path(self.spark, location) != folder:
+            raise ValueError(f"The namespace {namespace} already belongs to {location}.")
+
+    def _sync(self, table: Table) -> None:
+        """Make the catalog see the files and partitions that are in the table's folder now."""
         if table.partition_by:
-            self.spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
+            self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
         else:
-            self.spark.catalog.refreshTable(identifier)
-        self._opened.add(identifier)
+            self.spark.catalog.refreshTable(self.identifier(table))
+
+    @contextmanager
+    def _writing(self, table: Table) -> Iterator[str]:
+        self.open(table)
+        try:
+            yield self.path(table)
+        finally:
+            self._sync(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its columns in their declared order."""
@@ -94,21 +107,19 @@ class Warehouse:
             writer = partition_writer(rows, table.partition_by, keep_others=False)
         else:
             writer = rows.write.mode("overwrite")
-        writer.parquet(self.path(table))
-        self._register(table)
+        with self._writing(table) as path:
+            writer.parquet(path)
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the partitions ``values`` with ``rows``, clearing those that get none."""
-        rows = rows.select(*table.columns)
-        overwrite_partitions(rows, self.path(table), table.partition_by, values)
-        self._register(table)
+        with self._writing(table) as path:
+            overwrite_partitions(rows.select(*table.columns), path, table.partition_by, values)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        writer = rows.select(*table.columns).write.mode("append")
-        writer.parquet(self.path(table), partitionBy=table.partition_by)
-        self._register(table)
+        with self._writing(table) as path:
+            rows.select(*table.columns).write.parquet(path, "append", table.partition_by)
 
     def merge(
         self,

@@ -24,7 +24,7 @@ CHECKOUT_PATIENCE = 30 * MINUTE
 
 
 def _with_revenue(source: DataFrame) -> DataFrame:
-    return filled(stg_events(source), "event_timestamp").select(
+    return filled(stg_events(source, payloads_of="purchase"), "event_timestamp").select(
         VISITOR, "event_timestamp", "event_name", purchase_revenue().alias("revenue")
     )
 

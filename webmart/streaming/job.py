@@ -42,12 +42,13 @@ class StreamJob(ABC):
             for name, sink in self.sinks(source).items()
         ]
 
-    def catch_up(self, inbox: str, files_per_batch: int = 10_000) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(inbox, files_per_batch=files_per_batch)
+    def run(self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000) -> None:
+        """Like ``start``, but wait for the end. If one query fails, stop the others and raise."""
+        queries = self.start(inbox, interval, files_per_batch)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -1,6 +1,6 @@
 """The streaming jobs, caught up on a data folder's history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.runtime import scratch_folder
@@ -12,24 +12,10 @@ from webmart.streaming.activity import ActiveVisitorStream, CheckoutStream, Visi
 from webmart.streaming.events import CheckMonitorStream, EventFactStream, UniqueEventStream
 from webmart.streaming.job import StreamJob
 from webmart.streaming.reloads import DateReloadStream
+from webmart.streaming.replay import replay
 from webmart.streaming.sessions import ChannelReportStream, SessionStream
 
 
-def replay(job: StreamJob, history: DataFrame, arrival: Column) -> DataFrame:
-    """Feed all of ``history`` to ``job`` and return the job's result.
-
-    The rows arrive unchanged in two deliveries, split halfway along the integer ``arrival``. The
-    job stops after the first and resumes from its saved progress for the second.
-    """
-    inbox = scratch_folder(job.spark, "inbox")
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    early = arrival <= ((first or 0) + (last or 0)) // 2
-    for delivery in (history.where(early), history.where(~early)):
-        delivery.write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
-    return job.result()
-
-
 def _replay_events(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, "stream"))
     return replay(job, raw_events(spark, data_dir), F.unix_date("event_date"))

@@ -55,7 +55,7 @@ class ChannelReportStream(StreamJob):
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
         batch_time = F.current_timestamp()
         sessions = fct_sessions(
-            stg_events(source),
+            stg_events(source, payloads_of="purchase"),
             dated=F.struct("event_date", batch_time.alias("batch_time")),
             minus_last_day=-F.unix_date("event_date"),
         )
