@@ -122,4 +122,4 @@ def test_site_areas_keep_more_moves_inside_than_chance(spark, store_dir):
             inside += 2 * weight * (area[src] == area[dst])
     total = volumes.total()
     modularity = inside / total - sum((volume / total) ** 2 for volume in volumes.values())
-    assert modularity > 0.4
+    assert modularity > 0.5

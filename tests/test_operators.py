@@ -120,7 +120,7 @@ def test_top_partners_equal_brute_force(baskets, index):
         for item, counts in partners.items()
         for position, other in enumerate(sorted(counts, key=lambda o: (-counts[o], o))[:4], 1)
     ]
-    found = index.top_partners(4).select("item", "position", "other_item", "shared")
+    found = index.named(index.top_partners(4)).select("item", "position", "other_item", "shared")
     assert_same_rows(found, expected)
 
 
@@ -134,5 +134,5 @@ def test_similar_pairs_equal_brute_force(baskets, index, threshold):
         (a, b, len(holders[a] & holders[b]) / len(holders[a] | holders[b]))
         for a, b in combinations(sorted(holders), 2)
     ]
-    found = index.similar_pairs(threshold).select("item", "other_item", "similarity")
+    found = index.named(index.similar_pairs(threshold)).select("item", "other_item", "similarity")
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])

@@ -11,7 +11,7 @@ from tests.comparison import assert_matches_definition, assert_same_rows, rows_o
 from tests.shop import EVENTS, changed
 from webmart.models.sessions import fct_sessions
 from webmart.models.staging import read_staged
-from webmart.plans import build, daily, loading, queries, schedule, session_merge, upserts
+from webmart.plans import build, daily, loading, queries, refresh, schedule, session_merge, upserts
 from webmart.sources import tables
 from webmart.sources.deliveries import Deliveries
 from webmart.sources.landing import Defect
@@ -164,6 +164,30 @@ def test_a_failed_mart_check_skips_nothing(spark, tmp_path):
     assert {row.status for row in nodes.collect()} == {"built", "pass", "fail"}
 
 
+def test_a_refresh_reads_only_changed_dates_and_equals_a_full_build(spark, landing, loaded):
+    assert refresh.refresh_marts(loaded) == [day(0), day(1)]
+    assert refresh.refresh_marts(loaded) == []
+
+    corrected = raw(spark, [EVENTS[4], event(0, "typo"), event(3 * 86_400, user="c", session=2)])
+    landing.land(corrected)
+    loading.backfill_dates([day(0), day(3)], landing, loaded)
+    assert refresh.refresh_marts(loaded) == [day(0), day(3)]
+
+    rebuilt = Warehouse.temporary(spark)
+    build.build_marts(loaded.read(tables.RAW_EVENTS), rebuilt)
+    for table in (*build.MARTS, tables.REJECTED_EVENTS):
+        assert_same_rows(loaded.read(table), rebuilt.read(table))
+
+
+def test_a_refresh_starts_over_after_a_full_build(spark, landing, loaded):
+    refresh.refresh_marts(loaded)
+    daily.run_day(raw(spark, [event(0, user="withdrawn")]), day(2), landing, loaded)
+    landing.land_date(raw(spark, []), day(2))
+    loading.load_date(day(2), landing, loaded)
+    assert refresh.refresh_marts(loaded) == [day(0), day(1)]
+    assert_same_rows(loaded.read(tables.FCT_SESSIONS), fct_sessions(staged(spark, EVENTS)))
+
+
 @pytest.mark.parametrize("stopped_at", [None, tables.FCT_SESSIONS, tables.SESSION_DAYS])
 def test_merged_sessions_equal_a_full_rebuild(spark, warehouse, monkeypatch, stopped_at):
     session_merge.store_sessions(staged(spark, EVENTS), warehouse)

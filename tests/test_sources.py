@@ -70,12 +70,12 @@ def test_one_name_cannot_stand_for_two_folders(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), name="taken").read(STOCK)
 
 
-def test_merge_moves_rows_and_rewrites_only_touched_partitions(spark, warehouse):
+def test_upsert_moves_rows_and_rewrites_only_touched_partitions(spark, warehouse):
     warehouse.replace(STOCK, stock(spark, ("a", day(0), 1), (None, day(1), 2), ("c", day(2), 3)))
     untouched = files_under(f"{warehouse.path(STOCK)}/day={day(2)}")
     upserts = [("a", day(1), 10), (None, day(1), 20), ("d", day(3), 40)]
     for _ in range(2):
-        warehouse.merge(STOCK, ["item"], stock(spark, *upserts))
+        warehouse.upsert(STOCK, ["item"], stock(spark, *upserts))
         assert_same_rows(warehouse.read(STOCK), [*upserts, ("c", day(2), 3)])
     assert files_under(f"{warehouse.path(STOCK)}/day={day(2)}") == untouched
 

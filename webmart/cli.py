@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webmart.learning import queries as learning_queries
 from webmart.models import queries as model_queries
 from webmart.operators.dates import filter_dates
-from webmart.plans import build, daily, loading
+from webmart.plans import build, daily, loading, refresh
 from webmart.plans import queries as plan_queries
 from webmart.quality import queries as quality_queries
 from webmart.quality.reruns import table_fingerprint
@@ -104,6 +104,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return outcome.nodes
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the marts from only the dates that were loaded since the last refresh."""
+    for day in refresh.refresh_marts(_warehouse(spark, args)):
+        print(f"{day}: refreshed")
+
+
 def _run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land and load one date, rebuild the marts and report by channel."""
     day_events = spark.read.parquet(args.events)
@@ -149,6 +155,7 @@ _COMMANDS = {
     "land": (_land, "--events --date --landing"),
     "load": (_load, "--dates --landing --warehouse"),
     "build": (_build, "--warehouse --strict"),
+    "refresh": (_refresh, "--warehouse"),
     "run-day": (_run_day, "--events --date --landing --warehouse"),
     "report": (_report, "--warehouse"),
     "sql": (_sql, "statement --warehouse"),

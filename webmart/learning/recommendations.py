@@ -22,24 +22,22 @@ _POPULARITY_WEIGHT = 1e-12
 def _by_similarity(index: Cooccurrence, seen: DataFrame) -> DataFrame:
     neighbours = materialize(
         index.top_partners(_NEIGHBOURS).select(
-            F.col("item").alias("page"),
-            "other_item",
-            (F.col("shared") / (F.col("size") + _SHRINKAGE)).alias("score"),
+            "id", "other_id", (F.col("shared") / (F.col("size") + _SHRINKAGE)).alias("score")
         )
     )
-    return seen.join(neighbours, "page").select(VISITOR, F.col("other_item").alias("page"), "score")
+    return seen.join(neighbours, "id").select(VISITOR, F.col("other_id").alias("id"), "score")
 
 
-def _by_popularity(seen: DataFrame, limit: int) -> DataFrame:
+def _by_popularity(index: Cooccurrence, seen: DataFrame, limit: int) -> DataFrame:
     """For each visitor, enough of the most popular pages that ``limit`` of them are unseen."""
-    chart = with_overall_position(seen.groupBy("page").count(), [F.desc("count"), "page"])
+    chart = with_overall_position(index.items.select("id", "size"), [F.desc("size"), "id"])
     positions = F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("position")
     return (
         seen.groupBy(VISITOR)
         .count()
         .select(VISITOR, positions)
         .join(chart, "position")
-        .select(VISITOR, "page", (_POPULARITY_WEIGHT / F.col("position")).alias("score"))
+        .select(VISITOR, "id", (_POPULARITY_WEIGHT / F.col("position")).alias("score"))
     )
 
 
@@ -55,13 +53,14 @@ def page_recommendations(staged: DataFrame, limit: int = 5, held_out_days: int =
     )
     products = with_page(training).where(F.col("page").contains(PRODUCT_MARK))
     index = Cooccurrence(products, [VISITOR], "page")
-    seen = index.members.select(f"group.{VISITOR}", F.col("item").alias("page"))
+    seen = index.memberships()
 
     candidates = (
-        stacked([_by_similarity(index, seen), _by_popularity(seen, limit), seen])
-        .groupBy(VISITOR, "page")
+        stacked([_by_similarity(index, seen), _by_popularity(index, seen, limit), seen])
+        .groupBy(VISITOR, "id")
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("seen"))
         .where(~F.col("seen"))
     )
-    best = top_per_group(candidates, [VISITOR], [F.desc("score"), "page"], limit)
-    return best.select(VISITOR, "position", "page", "score")
+    best = top_per_group(candidates, [VISITOR], [F.desc("score"), "id"], limit)
+    pages = index.items.select("id", F.col("item").alias("page"))
+    return best.join(pages, "id").select(VISITOR, "position", "page", "score")

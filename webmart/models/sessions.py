@@ -58,7 +58,8 @@ def event_parts(staged: DataFrame, **extra: Column) -> DataFrame:
 
 def combine_parts(parts: DataFrame, *apart: str) -> DataFrame:
     """One part per session and value of the columns ``apart``. Null ids group like any value."""
-    keys = (*SESSION, *apart)
+    # The aggregate sorts, and a number in front sorts faster than ids that all begin alike.
+    keys = (*reversed(SESSION), *apart)
     return parts.groupBy(*keys).agg(
         *(_COMBINE.get(name, F.min)(name).alias(name) for name in parts.columns if name not in keys)
     )

@@ -1,4 +1,4 @@
-"""Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) run in parallel."""
+"""Communities of a weighted graph, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,42 +6,42 @@ from pyspark.sql import functions as F
 from webmart.operators.graphs import both_ways, relabel
 from webmart.runtime import materialize, scalar
 
-_MAX_PASSES = 8
-# A level ends when no more than this share of its nodes would still rather move.
-_RESTLESS_SHARE = 0.02
+# If all nodes moved freely at once, neighbours would keep swapping places. So each pass of a level
+# allows moves only into larger communities (True) or only into smaller ones (False).
+_PASSES = (True, True, False, True)
+# Nodes count as settled when all their wishes together would add no more modularity than this.
+_SETTLED_GAIN = 0.01
 
 
 def _total_weights(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(ties: DataFrame, nodes: DataFrame, penalty: float, turn: int) -> DataFrame:
-    """Let half of the nodes join the neighbouring community that raises modularity most.
-
-    If all moved at once, neighbours would keep swapping places.
-    """
+def _move_nodes(ties: DataFrame, nodes: DataFrame, penalty: float, upward: bool) -> DataFrame:
+    """Find each node's best neighbouring community, and move it there if the pass allows."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     neighbours = nodes.join(volumes, "label").select(F.col("node").alias("dst"), "label", "volume")
+
     own = F.col("own")
     others_volume = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - penalty * F.col("degree") * others_volume
-    best = F.max(F.struct(gain, own, "label"))
-    has_turn = F.pmod(F.xxhash64(F.lit(turn // 2), "src"), F.lit(2)) == turn % 2
+    option = F.struct(
+        (F.col("weight") - penalty * F.col("degree") * others_volume).alias("worth"),
+        own,
+        F.struct("volume", "label").alias("community"),
+    )
+    best, current = F.max(option), F.max(F.when(own, option))
+    allowed = (F.greatest if upward else F.least)(best["community"], current["community"])
     return (
         ties.join(neighbours, "dst")
         .groupBy("src", "degree", "label", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
-        .groupBy("src", "degree")
-        .agg(
-            F.when(has_turn, best["label"]).otherwise(F.max_by("label", own)).alias("label"),
-            (~best["own"]).alias("restless"),
-        )
-        .withColumnRenamed("src", "node")
+        .groupBy(F.col("src").alias("node"), "degree")
+        .agg(allowed["label"].alias("label"), (best["worth"] - current["worth"]).alias("gain"))
     )
 
 
-def _one_level(edges: DataFrame, penalty: float) -> DataFrame:
-    """Start each node in a community of its own and move nodes until they settle."""
+def _one_level(edges: DataFrame, total: int, resolution: float) -> tuple[DataFrame, bool]:
+    """Move nodes, each starting alone. Return their labels and whether they began settled."""
     nodes = materialize(
         edges.groupBy(F.col("src").alias("node"), F.col("src").alias("label")).agg(
             F.sum("weight").alias("degree")
@@ -53,24 +53,25 @@ def _one_level(edges: DataFrame, penalty: float) -> DataFrame:
     ties = materialize(
         edges.where(F.col("src") != F.col("dst")).join(degrees, "src").unionByName(loops)
     )
-    for turn in range(_MAX_PASSES):
-        nodes = materialize(_move_nodes(ties, nodes, penalty, turn))
-        if (scalar(nodes, F.avg(F.col("restless").cast("int"))) or 0) <= _RESTLESS_SHARE:
+    for passes, upward in enumerate(_PASSES, 1):
+        nodes = materialize(_move_nodes(ties, nodes, resolution / total, upward))
+        if 2 * (scalar(nodes, F.sum("gain")) or 0) / total <= _SETTLED_GAIN:
             break
-    return nodes.select("node", "label")
+    return nodes.select("node", "label"), passes == 1
 
 
 def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Give each ``node`` the ``label`` of its community; direction is ignored.
 
-    Communities become the nodes of the next level until none merge any more. A higher
+    The communities of one level are the nodes of the next, until merging no longer pays. A higher
     ``resolution`` gives smaller communities.
     """
     edges = _total_weights(both_ways(edges))
-    penalty = resolution / (scalar(edges, F.sum("weight")) or 1)
-    labels = level = _one_level(edges, penalty)
-    while scalar(level, F.count_distinct("label") < F.count("*")):
+    total = scalar(edges, F.sum("weight")) or 1
+    level, settled = _one_level(edges, total, resolution)
+    labels = level
+    while not settled and scalar(level, F.count_distinct("label") < F.count("*")):
         edges = _total_weights(relabel(edges, level, "src", "dst"))
-        level = _one_level(edges, penalty)
+        level, settled = _one_level(edges, total, resolution)
         labels = relabel(labels, level, "label")
     return labels

@@ -22,7 +22,8 @@ MASKED_GROUPS = 12
 class Cooccurrence:
     """An index of which ``item`` occurs in which ``group``, built from rows that may repeat.
 
-    Items in fewer than ``min_groups`` groups are left out.
+    ``items`` gives each item its ``id`` and ``size``, the number of its groups. Items in fewer than
+    ``min_groups`` groups are left out. Results speak of ids until they are ``named``.
     """
 
     def __init__(
@@ -35,11 +36,11 @@ class Cooccurrence:
         masked_groups: int = MASKED_GROUPS,
     ):
         self._masks = 2**masked_groups
-        self.members = materialize(
+        self._members = materialize(
             rows.select(F.struct(*group).alias("group"), F.col(item).alias("item")).distinct()
         )
         wide = materialize(
-            self.members.groupBy("group").count().where(F.col("count") > tile_items)
+            self._members.groupBy("group").count().where(F.col("count") > tile_items)
         )
         widest_first = (F.desc("count"), "group")
         bits = (
@@ -49,10 +50,10 @@ class Cooccurrence:
             .select(F.posexplode("groups").alias("place", "group"))
             .select("group", F.expr("shiftleft(1, place)").alias("bit"))
         )
-        marked = self.members.join(F.broadcast(bits), "group", "left")
+        marked = self._members.join(F.broadcast(bits), "group", "left")
 
         # Ids follow the order of the items, so pairs can be shuffled and ranked as numbers.
-        self._items = materialize(
+        self.items = materialize(
             marked.groupBy("item")
             .agg(F.count("*").alias("size"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
             .where(F.col("size") >= min_groups)
@@ -61,26 +62,30 @@ class Cooccurrence:
         )
         self._unmasked = (
             marked.where(F.col("bit").isNull())
-            .join(self._items, "item")
+            .join(self.items, "item")
             .join(wide, "group", "left")
             .withColumn("tiles", F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1)))
         )
 
     def group_count(self) -> int:
         """The number of groups."""
-        return self.members.select("group").distinct().count()
+        return self._members.select("group").distinct().count()
+
+    def memberships(self) -> DataFrame:
+        """The group columns and the ``id`` of each distinct item in each group."""
+        return self._members.join(self.items, "item").select("group.*", "id")
 
     def top_partners(self, limit: int) -> DataFrame:
-        """For each ``item``, the ``limit`` others it shares most groups with, ties to the least.
+        """For each item, the ``limit`` others it shares most groups with, ties to the least.
 
         The columns are those of ``similar_pairs``, with ``position`` in place of ``similarity``.
         """
         pairs = self._tiled_pairs().unionByName(self._best_by_mask(limit))
         counted = _count_shared(pairs.where(F.col("a.id") != F.col("b.id")))
-        return self._named(top_per_group(counted, ["id"], [F.desc("shared"), "other_id"], limit))
+        return top_per_group(counted, ["id"], [F.desc("shared"), "other_id"], limit)
 
     def similar_pairs(self, threshold: float) -> DataFrame:
-        """Each ``item`` and later ``other_item`` whose Jaccard ``similarity`` is high enough.
+        """Each ``id`` and later ``other_id`` whose Jaccard ``similarity`` is high enough.
 
         They are in ``size`` and ``other_size`` groups, of which they have ``shared`` in common.
         """
@@ -93,7 +98,12 @@ class Cooccurrence:
         )
         similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
         scored = _count_shared(pairs).withColumn("similarity", similarity)
-        return self._named(scored.where(F.col("similarity") >= threshold))
+        return scored.where(F.col("similarity") >= threshold)
+
+    def named(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``item`` and ``other_item`` that the ids of ``pairs`` stand for."""
+        names = self.items.select("id", "item")
+        return pairs.join(names, "id").join(names.toDF("other_id", "other_item"), "other_id")
 
     def _tiled_pairs(self) -> DataFrame:
         """Items ``a`` and ``b`` once for every unmasked group that holds both."""
@@ -118,7 +128,7 @@ class Cooccurrence:
         rank. That bounds this step by the number of masks, whatever the number of items.
         """
         wanted = limit + 1
-        firsts = top_per_group(self._items.where("mask != 0"), ["mask"], ["id"], wanted)
+        firsts = top_per_group(self.items.where("mask != 0"), ["mask"], ["id"], wanted)
         leaders = sorted(control_rows(firsts.select("id", "size", "mask"), self._masks * wanted))
         masks = np.array([leader.mask for leader in leaders], dtype=np.int64)
         best = []
@@ -127,11 +137,11 @@ class Cooccurrence:
             places = np.argsort(-shared, kind="stable")[:wanted]
             best += [(int(mask), leaders[place].asDict()) for place in places if shared[place]]
         partners = literal_table(
-            self._items.sparkSession,
+            self.items.sparkSession,
             best,
             {"mask": "int", "b": "struct<id:bigint,size:bigint,mask:int>"},
         )
-        return self._items.join(F.broadcast(partners), "mask").select(
+        return self.items.join(F.broadcast(partners), "mask").select(
             _item().alias("a"), "b", F.lit(0).alias("unmasked")
         )
 
@@ -144,7 +154,7 @@ class Cooccurrence:
         mask, shared = F.col("mask"), F.bit_count("common")
         subsets = F.filter(F.sequence(F.lit(1), mask), lambda bits: bits.bitwiseAND(mask) == bits)
         offers = (
-            self._items.where(F.bit_count(mask) / F.col("size") >= threshold)
+            self.items.where(F.bit_count(mask) / F.col("size") >= threshold)
             .withColumn("common", F.explode(subsets))
             .where(shared / F.col("size") >= threshold)
         )
@@ -158,14 +168,6 @@ class Cooccurrence:
             .select("a", "b", F.lit(0).alias("unmasked"))
         )
 
-    def _named(self, pairs: DataFrame) -> DataFrame:
-        names = self._items.select("id", "item")
-        return (
-            pairs.join(names, "id")
-            .join(names.toDF("other_id", "other_item"), "other_id")
-            .drop("id", "other_id")
-        )
-
 
 def _item() -> Column:
     return F.struct("id", "size", "mask")

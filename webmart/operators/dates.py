@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def filter_dates(events: DataFrame, days: Collection[date]) -> DataFrame:
-    """The events filed under ``days``. Of a stored table, only those partitions are read."""
-    return events.where(F.col("event_date").isin(list(days)))
+def filter_dates(rows: DataFrame, days: Collection[date], column: str = "event_date") -> DataFrame:
+    """The rows filed under ``days``. Of a stored table, only those partitions are read."""
+    return rows.where(F.col(column).isin(list(days)))
 
 
 @dataclass(frozen=True)

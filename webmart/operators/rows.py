@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LOCALITY_BUCKETS = 2**17
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows without a null in ``columns``. Unlike ``dropna``, this reaches the file scan."""
@@ -18,6 +20,17 @@ def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
+def rows_near(rows: DataFrame, others: DataFrame, locality: Column) -> DataFrame:
+    """A first cut before a join: drop ``rows`` whose ``locality`` none of ``others`` has.
+
+    ``locality`` must depend on the join key alone, and helps as far as ``others`` crowd into few
+    of its values. It is hashed into a fixed number of buckets, which bounds the broadcast.
+    """
+    bucket = F.pmod(F.xxhash64(locality), F.lit(_LOCALITY_BUCKETS))
+    occupied = others.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "semi")
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -85,7 +85,7 @@ class Timeline:
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
     ) -> DataFrame:
         """Add ``previous_<column>`` and ``next_<column>``, as ``lag`` and ``lead`` would."""
-        inside = Window.partitionBy(*self.keys, "_slice").orderBy(*self._order)
+        inside = Window.partitionBy("_slice", *self.keys).orderBy(*self._order)
         across = Window.partitionBy(*self.keys).orderBy(*self._order)
         wanted = [(f"previous_{name}", F.lag(name), "_opens") for name in previous]
         wanted += [(f"next_{name}", F.lead(name), "_closes") for name in following]
@@ -108,7 +108,7 @@ class Timeline:
     def with_running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per running aggregate. ``rows`` are read twice, so they are stored."""
         sliced = self._sliced(materialize(rows))
-        slice_keys = [*self.keys, "_slice"]
+        slice_keys = ["_slice", *self.keys]
 
         def other_slices(name: str, measure: Running) -> Column:
             frame = measure.frame(self.keys, ["_slice"], skip_own=True)
@@ -129,7 +129,7 @@ class Timeline:
         return (
             sliced.join(carried, slice_keys)
             .withColumns({name: whole_key(name, measure) for name, measure in measures.items()})
-            .drop("_slice", "_carried")
+            .select(*rows.columns, *measures)
         )
 
     def with_trailing_sum(self, rows: DataFrame, column: str, span: int, name: str) -> DataFrame:
@@ -140,7 +140,7 @@ class Timeline:
         time = F.col(self.time)
         own_slice = period_number(time, self.slice_length)
         reached = F.sequence(own_slice, period_number(time + span - 1, self.slice_length))
-        ordered = Window.partitionBy(*self.keys, "_slice").orderBy(self.time)
+        ordered = Window.partitionBy("_slice", *self.keys).orderBy(self.time)
 
         def total_until(offset: int) -> Column:
             frame = ordered.rangeBetween(Window.unboundedPreceding, offset)

@@ -22,6 +22,8 @@ _NODE_COLUMNS = {"model": "string", "node": "string", "status": "string", "n": "
 
 
 def _store_marts(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    # An incremental refresh must not build on marts that it did not write.
+    warehouse.clear(tables.REFRESHED_DATES)
     models = star_schema(staged)
     writes = [partial(warehouse.replace, mart, models[mart.name]) for mart in MARTS]
     return dict(zip((mart.name for mart in MARTS), concurrently(warehouse.spark, writes)))

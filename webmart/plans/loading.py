@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.operators.dates import filter_dates
+from webmart.operators.rows import stacked
 from webmart.quality.profiles import date_profile
 from webmart.runtime import control_rows, literal_table
 from webmart.sources.landing import Defect, LandingArea
@@ -52,6 +53,25 @@ def load_date(day: date, landing: LandingArea, warehouse: Warehouse) -> int:
     return backfill_dates([day], landing, warehouse)[day]
 
 
+def load_report(before: DataFrame, after: DataFrame, days: Collection[date]) -> DataFrame:
+    """Per date, the raw events ``before`` and ``after`` reloading ``days``, and the newest one."""
+    reloaded = literal_table(after.sparkSession, zip(days), {"event_date": "date"})
+    sides = [
+        before.select("event_date", F.lit(True).alias("before")),
+        after.select("event_date", F.lit(True).alias("after"), "event_timestamp"),
+    ]
+    return (
+        stacked([*sides, reloaded])
+        .groupBy("event_date")
+        .agg(
+            F.count("before").alias("rows_before"),
+            F.count("after").alias("rows_after"),
+            F.max("event_timestamp").alias("last_timestamp"),
+            F.col("event_date").isin(list(days)).alias("reloaded"),
+        )
+    )
+
+
 def load_sound_dates(
     days: Collection[date], landing: LandingArea, warehouse: Warehouse
 ) -> DataFrame:

@@ -3,13 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webmart.models.staging import read_staged, stg_events
-from webmart.operators.rows import stacked
-from webmart.plans import build, daily, loading, schedule, session_merge, upserts
-from webmart.quality.profiles import date_profile
-from webmart.runtime import concurrently, literal_table
+from webmart.plans import build, daily, loading, refresh, schedule, session_merge, upserts
+from webmart.runtime import concurrently
 from webmart.sources.deliveries import Deliveries, LoadRun, dates_of
 from webmart.sources.inputs import raw_events
 from webmart.sources.landing import LandingArea
@@ -17,18 +14,29 @@ from webmart.sources.tables import RAW_EVENTS
 from webmart.sources.warehouse import Warehouse
 
 
-def _import_history(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
+def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
     warehouse.replace(RAW_EVENTS, raw_events(spark, data_dir))
+    return warehouse
 
 
-def _land(deliveries: Deliveries, runs: list[LoadRun], landing: LandingArea) -> None:
+def _landed(deliveries: Deliveries, runs: list[LoadRun]) -> LandingArea:
+    landing = LandingArea.temporary(deliveries.rows.sparkSession)
     landing.land_dates(deliveries.events(runs), dates_of(runs))
+    return landing
+
+
+def _backfill(warehouse: Warehouse, data_dir: str) -> list[date]:
+    """Land and load the last delivery of every delivered date, and return those dates."""
+    deliveries = Deliveries.read(warehouse.spark, data_dir)
+    days = dates_of(deliveries.in_force)
+    loading.backfill_dates(days, _landed(deliveries, deliveries.in_force), warehouse)
+    return days
 
 
 def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for the newest delivered date and return the channel report."""
-    warehouse = Warehouse.temporary(spark)
-    _import_history(spark, data_dir, warehouse)
+    warehouse = _warehouse_with_history(spark, data_dir)
     deliveries = Deliveries.read(spark, data_dir)
     if not deliveries.in_force:
         build.build_marts(warehouse.read(RAW_EVENTS), warehouse)
@@ -41,62 +49,26 @@ def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest delivery, retry the load and compare each date's rows before and after."""
-    landing, warehouse = LandingArea.temporary(spark), Warehouse.temporary(spark)
+    warehouse = _warehouse_with_history(spark, data_dir)
     deliveries = Deliveries.read(spark, data_dir)
     latest = deliveries.landed[-1:]
-    concurrently(
-        spark,
-        [
-            lambda: _import_history(spark, data_dir, warehouse),
-            lambda: _land(deliveries, latest, landing),
-        ],
-    )
-    days = dates_of(latest)
-    for day in days * 2:
+    landing, days = _landed(deliveries, latest), dates_of(latest)
+    for day in days:
         loading.load_date(day, landing, warehouse)
-
-    before = date_profile(raw_events(spark, data_dir)).select(
-        "event_date", F.col("row_count").alias("rows_before")
-    )
-    after = date_profile(warehouse.read(RAW_EVENTS))
-    loaded = literal_table(spark, [(day,) for day in days], {"event_date": "date"})
-    return (
-        stacked([before, after, loaded])
-        .groupBy("event_date")
-        .agg(
-            F.max("rows_before").alias("rows_before"),
-            F.max("row_count").alias("rows_after"),
-            F.max("last_timestamp").alias("last_timestamp"),
-            F.col("event_date").isin(days).alias("reloaded"),
-        )
-        .fillna(0, ["rows_before", "rows_after"])
-    )
-
-
-def _backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> list[date]:
-    """Import the history, reload every delivered date over it and return those dates."""
-    landing, deliveries = LandingArea.temporary(spark), Deliveries.read(spark, data_dir)
-    concurrently(
-        spark,
-        [
-            lambda: _import_history(spark, data_dir, warehouse),
-            lambda: _land(deliveries, deliveries.in_force, landing),
-        ],
-    )
-    return list(loading.backfill_dates(dates_of(deliveries.in_force), landing, warehouse))
+        loading.load_date(day, landing, warehouse)
+    return loading.load_report(raw_events(spark, data_dir), warehouse.read(RAW_EVENTS), days)
 
 
 def backfill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every delivered date from its last delivery and return the raw table."""
-    warehouse = Warehouse.temporary(spark)
-    _backfill(spark, data_dir, warehouse)
+    warehouse = _warehouse_with_history(spark, data_dir)
+    _backfill(warehouse, data_dir)
     return warehouse.read(RAW_EVENTS)
 
 
 def resume_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply half of the load schedule, resume from the stored files alone and return the log."""
-    warehouse = Warehouse.temporary(spark)
-    _import_history(spark, data_dir, warehouse)
+    warehouse = _warehouse_with_history(spark, data_dir)
     deliveries = Deliveries.read(spark, data_dir)
     schedule.apply_load_runs(deliveries, warehouse, max_runs=len(deliveries.runs) // 2)
     # Under a new name the catalog knows nothing of the tables, as after a restart.
@@ -114,11 +86,25 @@ def build_marts_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_marts_gated(raw_events(spark, data_dir), Warehouse.temporary(spark)).nodes
 
 
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, backfill the deliveries, refresh just their dates and report by channel."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    refresh.refresh_marts(warehouse)
+    _backfill(warehouse, data_dir)
+    refresh.refresh_marts(warehouse)
+    return daily.stored_channel_report(warehouse)
+
+
 def merge_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's sessions, backfill the deliveries and return the merged changes."""
-    warehouse = Warehouse.temporary(spark)
-    session_merge.store_sessions(read_staged(spark, data_dir), warehouse)
-    days = _backfill(spark, data_dir, warehouse)
+    warehouse = _warehouse_with_history(spark, data_dir)
+    _, days = concurrently(
+        spark,
+        [
+            lambda: session_merge.store_sessions(read_staged(spark, data_dir), warehouse),
+            lambda: _backfill(warehouse, data_dir),
+        ],
+    )
     staged = stg_events(warehouse.read(RAW_EVENTS))
     return session_merge.merge_session_changes(staged, days, warehouse)
 

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webmart.functions.clock import period_number
 from webmart.models.sessions import combine_parts, event_parts, finish_sessions
 from webmart.operators.dates import filter_dates
-from webmart.operators.rows import filled, matching_rows
+from webmart.operators.rows import filled, matching_rows, rows_near
 from webmart.runtime import materialize
 from webmart.schema import SESSION
 from webmart.sources.tables import FCT_SESSIONS, SESSION_DAYS
@@ -33,6 +34,13 @@ def store_sessions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(FCT_SESSIONS, finish_sessions(combine_parts(summaries)))
 
 
+def _of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    # Trackers number sessions by the second they began, so most of the history is ruled out
+    # before the shuffle. Other ids only make this slower.
+    candidates = rows_near(rows, sessions, period_number(F.col("ga_session_id"), 600))
+    return matching_rows(candidates, sessions, SESSION, "semi")
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The sessions that differ, as structs ``old`` and ``new``; a missing side is null."""
 
@@ -70,18 +78,18 @@ def merge_session_changes(
     fresh = materialize(_session_days(filter_dates(staged, days)))
     touched = summaries.where(reloaded).unionByName(fresh)
 
-    on_other_days = matching_rows(summaries.where(~reloaded), touched, SESSION, "semi")
+    on_other_days = _of_sessions(summaries.where(~reloaded), touched)
     differences = materialize(
         _differences(
-            old=matching_rows(warehouse.read(FCT_SESSIONS), touched, SESSION, "semi"),
+            old=_of_sessions(warehouse.read(FCT_SESSIONS), touched),
             new=finish_sessions(combine_parts(on_other_days.unionByName(fresh))),
         )
     )
     warehouse.merge(
         FCT_SESSIONS,
         SESSION,
-        upserts=filled(differences, "new").select("new.*"),
-        replaced=filled(differences, "old").select("old.*"),
+        outgoing=filled(differences, "old").select("old.*"),
+        incoming=filled(differences, "new").select("new.*"),
     )
     # The summaries go last: until then a retry still finds the sessions that lost their events.
     warehouse.replace_partitions(SESSION_DAYS, fresh, days)

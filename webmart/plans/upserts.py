@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from webmart.models.events import dedupe_events, fct_events
 from webmart.models.staging import stg_events
 from webmart.models.traffic import describe_triples
-from webmart.runtime import materialize
 from webmart.schema import TRIPLE
 from webmart.sources.deliveries import Deliveries
 from webmart.sources.tables import DIM_TRAFFIC_HISTORY, FCT_MERGED_EVENTS
@@ -21,6 +20,15 @@ def _delivered(deliveries: Deliveries) -> DataFrame:
     return stg_events(deliveries.events(deliveries.landed), "run_id", "run_order")
 
 
+def _key_era() -> Column:
+    """The leading digits of the time in an event's key, which name about a quarter of an hour.
+
+    They are counted from the end of the hashed text, so equal keys agree even if names hold dashes.
+    """
+    ending = F.concat_ws("-", F.unix_micros("event_at"), "event_name")
+    return F.substring(F.substring_index(ending, "-", -2), 1, 7)
+
+
 def start_event_fact(staged: DataFrame, warehouse: Warehouse) -> None:
     """Store one row per event key as the fact that deliveries are merged into."""
     events = dedupe_events(fct_events(staged)).withColumn("last_run_id", F.lit(None).cast("bigint"))
@@ -31,7 +39,7 @@ def upsert_event_fact(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame
     """Insert new events and replace known ones, even under another date; return the fact."""
     delivered = fct_events(_delivered(deliveries), "run_id", "run_order")
     latest = dedupe_events(delivered, -F.col("run_order")).withColumnRenamed("run_id", "last_run_id")
-    warehouse.merge(FCT_MERGED_EVENTS, ["event_key"], materialize(latest))
+    warehouse.upsert(FCT_MERGED_EVENTS, ["event_key"], latest, locality=_key_era())
     return warehouse.read(FCT_MERGED_EVENTS)
 
 
@@ -67,5 +75,5 @@ def upsert_traffic_dimension(deliveries: Deliveries, warehouse: Warehouse) -> Da
         .where(~known.eqNullSafe(F.struct(*history)))
         .drop("known")
     )
-    warehouse.merge(DIM_TRAFFIC_HISTORY, TRIPLE, materialize(describe_triples(changed)))
+    warehouse.upsert(DIM_TRAFFIC_HISTORY, TRIPLE, describe_triples(changed))
     return warehouse.read(DIM_TRAFFIC_HISTORY)

@@ -27,9 +27,9 @@ def table_fingerprint(rows: DataFrame, by: str = "event_date") -> DataFrame:
     Row hashes are added up, because with exclusive-or a repeated row would cancel out.
     """
     text = _row_text([name for name in rows.columns if name != by])
-    number = leading_number(F.md5(text), 15).cast("decimal(38,0)")
-    return rows.groupBy(by).agg(
-        F.count("*").alias("row_count"), F.sum(number).cast("string").alias("fingerprint")
+    hashed = rows.select(by, leading_number(F.md5(text), 15).cast("decimal(38,0)").alias("number"))
+    return hashed.groupBy(by).agg(
+        F.count("*").alias("row_count"), F.sum("number").cast("string").alias("fingerprint")
     )
 
 

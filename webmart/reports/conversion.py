@@ -19,25 +19,39 @@ from webmart.schema import SESSION, TRIPLE, VISITOR
 FUNNEL = ("page_view", "add_to_cart", "begin_checkout", "purchase")
 
 
+def _funnel_moments(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Each ``time`` at which a session could take a ``step``, and the earliest ``touch`` of it.
+
+    Of the first step only the earliest event matters and of the last only the latest, so most of
+    a session's events merge into one row before the shuffle.
+    """
+    time, name, last = F.col("event_timestamp"), F.col("event_name"), len(steps) - 1
+    step = F.greatest(F.array_position(F.lit(list(steps)), name) - 1, F.lit(0))
+    entered = F.min(F.when(name == steps[0], time))
+    return (
+        filled(staged, *SESSION, "event_timestamp")
+        .groupBy(*SESSION, step.alias("step"), F.when(step.between(1, last - 1), time))
+        .agg(
+            F.when(F.col("step") == 0, entered).otherwise(F.max(time)).alias("time"),
+            F.min(F.struct(time, *TRIPLE)).alias("touch"),
+        )
+    )
+
+
 def _progress_per_slice(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per session and slice of time, ``progress[n]``: the steps done after it if n were before.
 
     Slices do not depend on each other, so an endless session is spread over many tasks.
     """
-    time, name = F.col("event_timestamp"), F.col("event_name")
-    moments = (
-        filled(staged, *SESSION, "event_timestamp")
-        .groupBy(*SESSION, "event_timestamp", F.when(name.isin(*steps), name).alias("event_name"))
-        .agg(F.min(F.struct(time, *TRIPLE, channel_group().alias("channel"))).alias("touch"))
-        .withColumn("slice", period_number(time, SLICE_LENGTH))
-    )
+    time = F.col("time")
+    moments = _funnel_moments(staged, steps).withColumn("slice", period_number(time, SLICE_LENGTH))
     # ``at_<n>_<step>`` is when a session that enters the slice with n steps done takes that step.
     whole_slice = Window.partitionBy(*SESSION, "slice")
     for ahead in range(len(steps)):
         taken = {}
         for done, step in enumerate(range(ahead, len(steps))):
             in_turn = time >= F.col(f"at_{done}_{step - 1}") if ahead else F.lit(True)
-            eligible = F.when((name == steps[step]) & in_turn, time)
+            eligible = F.when((F.col("step") == step) & in_turn, time)
             taken[f"at_{done}_{step}"] = F.min(eligible).over(whole_slice)
         moments = moments.withColumns(taken)
 
@@ -52,7 +66,8 @@ def _progress_per_slice(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
 
 
 def purchase_funnel(staged: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
-    """How many sessions of each channel take each of the ``steps`` in order."""
+    """How many sessions of each channel take the ``steps``, all different events, in order."""
+    # A session has at most one small entry per slice of time, however many events it has.
     slices = F.sort_array(F.collect_list(F.struct("slice", "progress")))
     steps_done = F.aggregate(slices, F.lit(0), lambda done, piece: piece["progress"][done])
     at_least = (F.count_if(F.col("done") >= n) for n in range(len(steps) + 1))
@@ -60,8 +75,9 @@ def purchase_funnel(staged: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
     return (
         _progress_per_slice(staged, steps)
         .groupBy(*SESSION)
-        .agg(F.min("touch")["channel"].alias("channel_group"), steps_done.alias("done"))
-        .groupBy("channel_group")
+        .agg(F.min("touch").alias("touch"), steps_done.alias("done"))
+        .select("touch.*", "done")
+        .groupBy(channel_group().alias("channel_group"))
         .agg(F.array(*at_least).alias("reached"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))))
         .select(

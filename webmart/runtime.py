@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from webmart.paths import resolve
 from webmart.schema import ddl
 
 T = TypeVar("T")
@@ -37,39 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system that Spark can read."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and from the root, as the catalog needs it."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder ``path`` and its parents unless they exist."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob ``pattern``, on any file system that Spark can read."""
-    file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/webmart-{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
@@ -99,7 +71,7 @@ def transient_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_steps.reset(token)
         for path in steps:
-            file_system, location = _resolve(spark, path)
+            file_system, location = resolve(spark, path)
             file_system.cancelDeleteOnExit(location)
             file_system.delete(location, True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webmart.runtime import concurrently, materialize
 from webmart.schema import FILE_COLUMNS, RAW_COLUMNS, ddl
 from webmart.sources.landing import LandingArea
-from webmart.sources.partitions import partition_writer
+from webmart.sources.partitions import partition_writer, regrouped_if_scattered
 from webmart.sources.tables import BAD_DUMP_LINES
 from webmart.sources.warehouse import Warehouse
 
@@ -25,8 +25,8 @@ _DIALECT = {
 # One task must read a whole file when fields can hold line breaks, so files are kept moderate.
 _RECORDS_PER_FILE = 1_000_000
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FILE_COLUMNS) - 1}}}\z"
+# A quoted or a bare field with its comma, right where the previous one ended.
+_NEXT_FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 _INTEGER = r"\A-?[0-9]+\z"
 
 
@@ -35,7 +35,8 @@ def export_csv(events: DataFrame, folder: str) -> None:
 
     Null is an empty field and empty text is ``""``, so no text can be mistaken for null.
     """
-    writer = partition_writer(events.select(*RAW_COLUMNS), "event_date", keep_others=True)
+    raw = regrouped_if_scattered(events.select(*RAW_COLUMNS), "event_date")
+    writer = partition_writer(raw, "event_date", keep_others=True)
     writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
@@ -59,9 +60,14 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     matched against the CSV grammar because ``from_csv`` silently repairs stray quotes.
     """
     text = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = lines.withColumn("fields", F.when(text.rlike(_RECORD), fields)).withColumns(
-        {name: _unquoted(F.get("fields", place)) for place, name in enumerate(FILE_COLUMNS)}
+    written = F.col("written")
+    is_whole = (F.size(written) == len(FILE_COLUMNS)) & (F.array_join(written, ",") == text)
+    split = (
+        lines.withColumn(
+            "written", F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
+        )
+        .withColumn("fields", F.when(is_whole, F.transform(written, _unquoted)))
+        .withColumns({name: F.get("fields", place) for place, name in enumerate(FILE_COLUMNS)})
     )
 
     status = (

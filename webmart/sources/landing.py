@@ -11,9 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webmart.runtime import concurrently, literal_table, matching_paths, path_exists, scratch_folder
+from webmart.paths import matching_paths, path_exists
+from webmart.runtime import concurrently, literal_table, scratch_folder
 from webmart.schema import FILE_COLUMNS, RAW_COLUMNS, ddl
-from webmart.sources.partitions import overwrite_partitions, partition_writer
+from webmart.sources.partitions import (
+    overwrite_partitions,
+    partition_writer,
+    regrouped_if_scattered,
+)
 
 # What a column reads as in a file that lacks it: values that no tracker sends.
 _LACKING = {"string": "lacking-5d1c0a9e7b3f4c62", "bigint": -(2**63) + 1}
@@ -66,7 +71,7 @@ class LandingArea:
 
     def land(self, events: DataFrame) -> None:
         """Replace the folder of every date that occurs in ``events`` and leave the others."""
-        raw = events.select(*RAW_COLUMNS)
+        raw = regrouped_if_scattered(events.select(*RAW_COLUMNS), "event_date")
         partition_writer(raw, "event_date", keep_others=True).parquet(self.root)
 
     def land_dates(self, events: DataFrame, days: Collection[date]) -> None:

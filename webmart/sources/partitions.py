@@ -5,23 +5,41 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from webmart.runtime import control_rows
+from webmart.runtime import control_rows, literal_table, scalar
 
+# A write is left as it is while it has few tasks, or each of them makes few files.
+_FEW_TASKS = 32
+_FEW_FILES_PER_TASK = 8
 
-def partition_writer(rows: DataFrame, column: str, keep_others: bool) -> DataFrameWriter:
-    """A writer that replaces the partitions present in ``rows``, and the rest unless kept.
 
-    Rebalancing packs small partitions into one file each and splits a large one over many tasks.
+def regrouped(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that a small partition makes one file and a large one many full ones."""
+    return rows.hint("rebalance", column)
+
+
+def regrouped_if_scattered(scan: DataFrame, column: str) -> DataFrame:
+    """Regroup the rows of a file scan only if its tasks would each write many small files.
+
+    Event files usually hold a date or two each. A look at that one column then saves shuffling
+    every event for the sake of the file layout.
     """
-    return (
-        rows.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(column)
-    )
+    values = scan.select(column, F.spark_partition_id().alias("task"))
+    tasks = values.rdd.getNumPartitions()
+    if tasks <= _FEW_TASKS:
+        return scan
+    files = scalar(values, F.approx_count_distinct(F.xxhash64("task", column)))
+    return regrouped(scan, column) if files > _FEW_FILES_PER_TASK * tasks else scan
+
+
+def partition_writer(rows: DataFrame, column: str, keep_others: bool) -> DataFrameWriter:
+    """A writer that replaces the partitions present in ``rows``, and the rest unless kept."""
+    mode = "dynamic" if keep_others else "static"
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str, values: Collection) -> None:
+def overwrite_partitions(
+    rows: DataFrame, path: str, column: str, values: Collection, regroup: bool = False
+) -> None:
     """Make the Parquet partitions ``values`` hold exactly their share of ``rows``.
 
     New files replace old ones only when the write commits, so a failed job changes nothing and
@@ -32,10 +50,9 @@ def overwrite_partitions(rows: DataFrame, path: str, column: str, values: Collec
     rows = rows.where(F.col(column).isin(*values))
     filled = {value for (value,) in control_rows(rows.select(column).distinct())}
     if filled:
-        partition_writer(rows, column, keep_others=True).parquet(path)
+        laid_out = regrouped(rows, column) if regroup else rows
+        partition_writer(laid_out, column, keep_others=True).parquet(path)
     # An overwrite skips partitions without rows; they get a file that holds only the schema.
     for value in set(values) - filled:
-        empty = rows.sparkSession.range(0).select(
-            *(F.lit(None).cast(f.dataType).alias(f.name) for f in rows.drop(column).schema)
-        )
+        empty = literal_table(rows.sparkSession, [], dict(rows.drop(column).dtypes))
         empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")

@@ -3,7 +3,7 @@
 from webmart.schema import RAW_COLUMNS
 from webmart.sources.warehouse import Table
 
-RAW_EVENTS = Table("raw", "events", RAW_COLUMNS, "event_date")
+RAW_EVENTS = Table("raw", "events", RAW_COLUMNS, "event_date", from_scan=True)
 SAMPLED_EVENTS = Table("raw", "sampled_events", RAW_COLUMNS, "event_date")
 
 FCT_EVENTS = Table(
@@ -24,6 +24,7 @@ FCT_EVENTS = Table(
         "currency": "string",
     },
     "event_date",
+    from_scan=True,
 )
 FCT_UNIQUE_EVENTS = Table(
     "marts", "fct_unique_events", {**FCT_EVENTS.columns, "copies": "bigint"}, "event_date"
@@ -82,6 +83,12 @@ DIM_TRAFFIC_SOURCE = Table(
         "channel_group": "string",
     },
 )
+TRAFFIC_DAYS = Table(
+    "marts",
+    "traffic_days",
+    {"event_date": "date", "source": "string", "medium": "string", "campaign": "string"},
+    "event_date",
+)
 DIM_TRAFFIC_HISTORY = Table(
     "marts",
     "dim_traffic_history",
@@ -131,7 +138,7 @@ DAILY_REACH = Table(
     {"event_date": "date", "channel_group": "string", "events": "bigint", "audience": "binary"},
 )
 
-REJECTED_EVENTS = Table("quarantine", "events", RAW_COLUMNS)
+REJECTED_EVENTS = Table("quarantine", "events", RAW_COLUMNS, "event_date")
 UNKEYED_EVENTS = Table("quarantine", "unkeyed_events", FCT_EVENTS.columns)
 BAD_PAYLOADS = Table("quarantine", "payloads", {**RAW_COLUMNS, "problem": "string"})
 BAD_DUMP_LINES = Table(
@@ -145,6 +152,7 @@ CHECK_RESULTS = Table(
     "check_results",
     {"model": "string", "column_name": "string", "check_name": "string", "failures": "bigint"},
 )
+REFRESHED_DATES = Table("audit", "refreshed_dates", {"event_date": "date", "version": "bigint"})
 LOADS_BEGUN = Table("audit", "loads_begun", {"run_id": "bigint", "rows_before": "bigint"})
 LOAD_LOG = Table(
     "audit",

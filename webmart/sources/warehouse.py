@@ -10,23 +10,34 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmart.operators.rows import matching_rows
-from webmart.runtime import control_rows, make_folder, qualified_path, scratch_folder
+from webmart.operators.rows import matching_rows, rows_near
+from webmart.paths import make_folder, path_exists, qualified_path
+from webmart.runtime import control_rows, literal_table, materialize, scratch_folder
 from webmart.schema import ddl
-from webmart.sources.partitions import overwrite_partitions, partition_writer
+from webmart.sources.partitions import (
+    overwrite_partitions,
+    partition_writer,
+    regrouped,
+    regrouped_if_scattered,
+)
 
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table. Each ``layer`` is a folder and a catalog namespace."""
+    """The declaration of a stored table. Each ``layer`` is a folder and a catalog namespace.
+
+    A table ``from_scan`` is made row by row from event files, so its rows already arrive grouped
+    by date. The rows of other tables come out of a shuffle and are regrouped for writing.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    from_scan: bool = False
 
 
 def _quoted(text: object) -> str:
@@ -100,11 +111,18 @@ class Warehouse:
         """The table's rows, with its columns in their declared order."""
         return self.spark.table(self.open(table)).select(*table.columns)
 
+    def partition_versions(self, table: Table) -> dict:
+        """Per partition with rows, a number that changes when its files do. No column is read."""
+        column = table.partition_by
+        files = self.spark.table(self.open(table)).select(column, "_metadata.file_name").distinct()
+        return dict(control_rows(files.groupBy(column).agg(F.bit_xor(F.xxhash64("file_name")))))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, stale partitions included, and return it as stored."""
         rows = rows.select(*table.columns)
-        if table.partition_by:
-            writer = partition_writer(rows, table.partition_by, keep_others=False)
+        if column := table.partition_by:
+            lay_out = regrouped_if_scattered if table.from_scan else regrouped
+            writer = partition_writer(lay_out(rows, column), column, keep_others=False)
         else:
             writer = rows.write.mode("overwrite")
         with self._writing(table) as path:
@@ -113,8 +131,14 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the partitions ``values`` with ``rows``, clearing those that get none."""
+        rows = rows.select(*table.columns)
         with self._writing(table) as path:
-            overwrite_partitions(rows.select(*table.columns), path, table.partition_by, values)
+            overwrite_partitions(rows, path, table.partition_by, values, not table.from_scan)
+
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows, if it was ever stored."""
+        if path_exists(self.spark, self.path(table)):
+            self.replace(table, literal_table(self.spark, [], table.columns))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -122,28 +146,31 @@ class Warehouse:
             rows.select(*table.columns).write.parquet(path, "append", table.partition_by)
 
     def merge(
-        self,
-        table: Table,
-        keys: Sequence[str],
-        upserts: DataFrame,
-        replaced: DataFrame | None = None,
+        self, table: Table, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame
     ) -> None:
-        """Take the ``replaced`` rows out of a partitioned table and put ``upserts`` in.
+        """Take the stored rows ``outgoing`` out of a partitioned table and put ``incoming`` in.
 
-        ``replaced`` holds the keys and current partitions of updated and deleted rows. By default
-        they are the stored rows that share a key with an upsert, wherever they lie. Only
-        partitions that lose or gain a row are rewritten. The inputs are read more than once.
+        Only partitions that lose or gain a row are rewritten. The inputs are read more than once.
         """
         partition = table.partition_by
-        stored = self.read(table)
-        outgoing_keys = upserts if replaced is None else replaced
-        if replaced is None:
-            replaced = matching_rows(stored, upserts, keys, "semi")
-        touched = upserts.select(partition).union(replaced.select(partition)).distinct()
+        touched = outgoing.select(partition).union(incoming.select(partition)).distinct()
         values = [value for (value,) in control_rows(touched)]
-        affected = stored.where(F.col(partition).isin(values))
-        kept = matching_rows(affected, outgoing_keys, keys, "anti")
-        self.replace_partitions(table, kept.unionByName(upserts.select(*table.columns)), values)
+        affected = self.read(table).where(F.col(partition).isin(values))
+        kept = matching_rows(affected, outgoing, keys, "anti")
+        self.replace_partitions(table, kept.unionByName(incoming.select(*table.columns)), values)
+
+    def upsert(
+        self, table: Table, keys: Sequence[str], rows: DataFrame, locality: Column | None = None
+    ) -> None:
+        """Add ``rows`` in place of the stored rows with their keys, in whichever partition.
+
+        A ``locality``, as in ``rows_near``, spares shuffling the keys of the whole table.
+        """
+        rows, stored = materialize(rows), self.read(table)
+        if locality is not None:
+            stored = rows_near(stored, rows, locality)
+        outgoing = matching_rows(stored, rows, keys, "semi").select(*keys, table.partition_by)
+        self.merge(table, keys, materialize(outgoing), rows)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Let this session's SQL read ``rows`` as ``<warehouse name>_<name>``, unstored."""

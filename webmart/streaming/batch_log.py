@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmart.runtime import literal_table, matching_paths
+from webmart.paths import matching_paths
+from webmart.runtime import literal_table
 from webmart.schema import ddl
 
 Fold = Callable[[DataFrame], DataFrame]
