@@ -10,11 +10,17 @@ import pytest
 from tests.builders import event, raw, staged
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from webmart.models.identities import stitch_identities
-from webmart.operators import graphs
+from webmart.operators import graphs, joins
 from webmart.reports import queries, site_structure
 from webmart.runtime import literal_table
 
 
+@pytest.fixture
+def salting(monkeypatch):
+    """Salt hot keys even in tables as small as these."""
+    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
+
+
 def edge_table(spark, edges):
     return literal_table(spark, edges, {"src": "string", "dst": "string", "weight": "bigint"})
 
@@ -41,7 +47,7 @@ def test_page_importance_is_the_solved_page_rank(spark, data_dir):
     assert found == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
-def test_page_rank_converges_with_traps_chains_and_dead_ends(spark):
+def test_page_rank_converges_with_traps_chains_and_dead_ends(spark, salting):
     chain = [f"chain {step}" for step in range(30)]
     edges = [(f"leaf {number}", "hub", 1) for number in range(200)]
     edges += [(src, dst, 1) for src, dst in pairwise(["hub", *chain])]
@@ -50,7 +56,7 @@ def test_page_rank_converges_with_traps_chains_and_dead_ends(spark):
     assert found == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
-def test_shortest_hops_follow_a_long_braided_chain(spark):
+def test_shortest_hops_follow_a_long_braided_chain(spark, salting):
     rng = random.Random(5)
     chain = [f"page {rng.random():.8f}" for _ in range(700)]
     edges = {*pairwise(chain), ("island", chain[3]), (chain[9], chain[9])}
@@ -71,7 +77,7 @@ def test_shortest_hops_follow_a_long_braided_chain(spark):
     assert_same_rows(found, expected.values())
 
 
-def test_identities_are_stitched_along_a_long_chain(spark):
+def test_identities_are_stitched_along_a_long_chain(spark, salting):
     # The accounts are made up for the test.
     browsers = [f"browser {number * 7919 % 1000:03d}" for number in range(1, 400)]
     events = [
@@ -92,7 +98,7 @@ def test_identities_are_stitched_along_a_long_chain(spark):
     assert_same_rows(stitch_identities(raw(spark, events)), expected)
 
 
-def test_planted_site_areas_are_found(spark):
+def test_planted_site_areas_are_found(spark, salting):
     areas = [[f"/{area}/{page}" for page in range(8)] for area in "abcde"]
     steps = [pair for area in areas for pair in combinations(area, 2)]
     steps += [(one[0], other[1]) for one, other in pairwise(areas)] + [("/alone", "/alone")]

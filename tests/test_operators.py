@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from webmart.operators import groups
 from webmart.operators.cooccurrence import Cooccurrence
+from webmart.operators.joins import Salted
 from webmart.operators.sequences import Rows, Timeline, running_max, running_min, running_sum
-from webmart.runtime import literal_table
+from webmart.runtime import literal_table, materialize
 
 
 def whole_key():
@@ -69,6 +70,18 @@ def test_salted_group_sum_equals_a_window(series):
     assert_same_rows(found, expected)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") < 150_000, 0).when(F.col("id") > 150_009, F.col("id"))
+    rows = materialize(spark.range(300_000).select(key.alias("key"), F.xxhash64("id").alias("row")))
+    lookup = spark.range(200_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+
+    joined, plain = Salted(rows, "key").join(lookup, "left"), rows.join(lookup, "key", "left")
+    assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 75_000
+
+
 def test_overall_position_counts_across_partitions(series, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order = [F.desc("time"), "tie", "key"]

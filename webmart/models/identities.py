@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from webmart.functions.payload import extract_params
 from webmart.operators.graphs import connected_components
+from webmart.operators.joins import Salted
 from webmart.operators.rows import filled
 from webmart.runtime import materialize
 from webmart.schema import VISITOR
@@ -27,14 +28,12 @@ def stitch_identities(raw: DataFrame) -> DataFrame:
     members = materialize(connected_components(filled(sign_ins, "dst").select("src", "dst")))
 
     visitor = F.when(F.col("node").startswith("v"), F.substr("node", F.lit(2)))
-    people = materialize(
-        members.groupBy("label").agg(
-            F.min(visitor).alias("person_id"),
-            F.count(visitor).alias("visitors"),
-            F.count_if(visitor.isNull()).alias("accounts"),
-        )
+    people = members.groupBy("label").agg(
+        F.min(visitor).alias("person_id"),
+        F.count(visitor).alias("visitors"),
+        F.count_if(visitor.isNull()).alias("accounts"),
     )
-    linked = filled(members.select(visitor.alias(VISITOR), "label"), VISITOR).join(people, "label")
+    linked = Salted(filled(members.withColumn(VISITOR, visitor), VISITOR), "label").join(people)
     return (
         sign_ins.select(VISITOR)
         .distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.operators.graphs import both_ways, relabel
+from webmart.operators.joins import Salted
 from webmart.runtime import materialize, scalar
 
 # If all nodes moved freely at once, neighbours would keep swapping places. So each pass of a level
@@ -17,10 +18,10 @@ def _total_weights(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(ties: DataFrame, nodes: DataFrame, penalty: float, upward: bool) -> DataFrame:
+def _move_nodes(ties: Salted, nodes: DataFrame, penalty: float, upward: bool) -> DataFrame:
     """Find each node's best neighbouring community, and move it there if the pass allows."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    neighbours = nodes.join(volumes, "label").select(F.col("node").alias("dst"), "label", "volume")
+    neighbours = Salted(nodes.select(F.col("node").alias("dst"), "label"), "label").join(volumes)
 
     own = F.col("own")
     others_volume = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
@@ -32,7 +33,7 @@ def _move_nodes(ties: DataFrame, nodes: DataFrame, penalty: float, upward: bool)
     best, current = F.max(option), F.max(F.when(own, option))
     allowed = (F.greatest if upward else F.least)(best["community"], current["community"])
     return (
-        ties.join(neighbours, "dst")
+        ties.join(neighbours)
         .groupBy("src", "degree", "label", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
         .groupBy(F.col("src").alias("node"), "degree")
@@ -50,9 +51,8 @@ def _one_level(edges: DataFrame, total: int, resolution: float) -> tuple[DataFra
     degrees = nodes.select(F.col("node").alias("src"), "degree")
     # A loop without weight makes staying put one of every node's options.
     loops = degrees.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
-    ties = materialize(
-        edges.where(F.col("src") != F.col("dst")).join(degrees, "src").unionByName(loops)
-    )
+    links = Salted(edges.where(F.col("src") != F.col("dst")), "src").join(degrees)
+    ties = Salted(materialize(links.unionByName(loops)), "dst")
     for passes, upward in enumerate(_PASSES, 1):
         nodes = materialize(_move_nodes(ties, nodes, resolution / total, upward))
         if 2 * (scalar(nodes, F.sum("gain")) or 0) / total <= _SETTLED_GAIN:

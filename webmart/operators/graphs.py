@@ -1,8 +1,8 @@
 """Graph algorithms over DataFrames of edges from ``src`` to ``dst``.
 
-Every iteration joins tables that were just written to the shared folder. That keeps plans short
-and restartable, lets small graphs be broadcast on their measured size, and lets adaptive
-execution split the edges of a hub over many tasks in large ones.
+Iterations store their state in the shared folder. That keeps plans short, survives lost executors
+and lets a small graph be broadcast on its measured size. In a large one, the edges of hubs are
+salted.
 """
 
 import math
@@ -11,12 +11,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webmart.operators.joins import Salted
 from webmart.operators.rows import stacked
 from webmart.runtime import materialize, scalar
 
 # Steps that run in one plan, and so share one shuffle of the edges, before the result is stored.
-_RANK_STEPS = 10
+_RANK_STEPS = 5
 _SEARCH_STEPS = 4
+# How often a node moves on to its leader's leader before the graph is contracted.
+_POINTER_JUMPS = 2
 # A join with this many results costs about as much as scheduling a few more steps.
 _CHEAP_JOIN_ROWS = 5_000_000
 
@@ -30,15 +33,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), *edges.drop("src", "dst").columns)
 
 
-def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+def relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """In ``columns``, replace each ``node`` of ``labels`` with its ``label``. Others stay."""
-    lookup = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+    rows = stored
     for column in columns:
-        rows = (
-            rows.join(lookup, F.col(column) == F.col("_node"), "left")
-            .withColumn(column, F.coalesce("_label", column))
-            .drop("_node", "_label")
-        )
+        lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        rows = Salted(stored, column).join(lookup, "left", rows)
+        rows = rows.withColumn(column, F.coalesce("_label", column)).select(*stored.columns)
     return rows
 
 
@@ -59,9 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.col("src").alias("node"))
             .agg(F.min(F.least(*priority))["node"].alias("label"))
         )
-        merges.append(materialize(relabel(leaders, leaders, "label", "label", "label")))
+        for _ in range(_POINTER_JUMPS):
+            leaders = materialize(relabel(leaders, leaders, "label"))
+        merges.append(leaders)
         edges = materialize(
-            relabel(edges, merges[-1], *_ENDS)
+            relabel(edges, leaders, *_ENDS)
             .where(F.col("src") != F.col("dst"))
             .select(F.least(*_ENDS).alias("src"), F.greatest(*_ENDS).alias("dst"))
             .distinct()
@@ -88,10 +91,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     )
     # A loop without weight keeps each node in the result and hands it its previous score.
     loops = leaving.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    shares = edges.join(leaving, "src").select(
-        *_ENDS, (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    links = materialize(shares.unionByName(loops))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    shares = Salted(edges, "src").join(leaving).select(*_ENDS, share)
+    links = Salted(materialize(shares.unionByName(loops)), "src")
 
     # The error is at most the last change times the length of the walks that still matter.
     walk_length = 1 / (1 - damping) + math.log1p(leaving.count()) / -math.log(damping)
@@ -100,7 +102,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while change * walk_length > tolerance:
         for _ in range(_RANK_STEPS):
             scores = (
-                links.join(scores.select("src", "score"), "src")
+                links.join(scores.select("src", "score"))
                 .groupBy("dst")
                 .agg(
                     (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
@@ -115,18 +117,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.select(F.col("src").alias("node"), (F.col("score") / F.lit(total)).alias("score"))
 
 
-def _extend_routes(routes: DataFrame, links: DataFrame, *origin: str) -> DataFrame:
+def _extend_routes(routes: DataFrame, links: Salted, *apart: str) -> DataFrame:
     """The shortest routes made of one of ``routes`` and one of ``links``, ties by ``via``."""
-    onward = links.select(*(F.col(name).alias(f"next_{name}") for name in links.columns))
+    so_far = routes.withColumnsRenamed({"dst": "src", "hops": "hops_so_far", "via": "via_so_far"})
     longer = F.struct(
-        (F.col("hops") + F.col("next_hops")).alias("hops"),
-        F.coalesce("next_via", "via").alias("via"),
+        (F.col("hops_so_far") + F.col("hops")).alias("hops"),
+        F.coalesce("via", "via_so_far").alias("via"),
     )
     return (
-        routes.join(onward, F.col("dst") == F.col("next_src"))
-        .groupBy(*origin, F.col("next_dst").alias("dst"))
+        links.join(so_far)
+        .groupBy(*apart, "dst")
         .agg(F.min(longer).alias("best"))
-        .select(*origin, "dst", "best.*")
+        .select(*apart, "dst", "best.*")
     )
 
 
@@ -161,9 +163,12 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         links = materialize(links.join(reached[-1], "dst", "anti"))
         if depth and _is_chain_like(links):
-            links, stride = materialize(_extend_routes(links, links, "src")), 2 * stride
+            routes = links.withColumnRenamed("src", "origin")
+            doubled = _extend_routes(routes, Salted(links, "src"), "origin")
+            links, stride = materialize(doubled.withColumnRenamed("origin", "src")), 2 * stride
+        onward = Salted(links, "src")
         for _ in range(_SEARCH_STEPS):
-            frontier = _extend_routes(frontier, links)
+            frontier = _extend_routes(frontier, onward)
         reached.append(materialize(frontier))
         depth += _SEARCH_STEPS * stride
         frontier = reached[-1].where(F.col("hops") == depth)

@@ -7,6 +7,7 @@ from webmart.functions.urls import is_home_page
 from webmart.models.pages import page_graph
 from webmart.operators.communities import communities
 from webmart.operators.graphs import both_ways, page_rank, relabel, shortest_hops
+from webmart.operators.joins import Salted
 from webmart.operators.rows import filled
 from webmart.runtime import materialize
 
@@ -43,12 +44,9 @@ def page_communities(staged: DataFrame, resolution: float = 1.0) -> DataFrame:
     steps = _steps(staged)
     labels = materialize(communities(_between_pages(steps), resolution))
 
-    ends = filled(both_ways(steps), "src").withColumns(
-        {
-            "page": F.col("src"),
-            "weight": F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0),
-        }
-    )
+    moves = both_ways(_between_pages(steps))
+    stays = steps.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight")).distinct()
+    ends = moves.unionByName(stays).withColumn("page", F.col("src"))
     inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
     pages = materialize(
         relabel(ends, labels, "src", "dst")
@@ -58,10 +56,9 @@ def page_communities(staged: DataFrame, resolution: float = 1.0) -> DataFrame:
             F.try_divide(F.sum(inside), F.sum("weight")).alias("inside_share"),
         )
     )
-    areas = materialize(
-        pages.groupBy("label").agg(
-            F.min(F.struct(-F.col("moves"), "page"))["page"].alias("area"),
-            F.count("*").alias("area_pages"),
-        )
+    areas = pages.groupBy("label").agg(
+        F.min(F.struct(-F.col("moves"), "page"))["page"].alias("area"),
+        F.count("*").alias("area_pages"),
     )
-    return pages.join(areas, "label").select("page", "area", "area_pages", "moves", "inside_share")
+    placed = Salted(pages, "label").join(areas)
+    return placed.select("page", "area", "area_pages", "moves", "inside_share")

@@ -76,6 +76,22 @@ def transient_steps(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size of ``rows``. For a stored table it is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Any:
     """The value of one aggregate over all ``rows``."""
     return rows.agg(aggregate).first()[0]

@@ -3,20 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmart.runtime import scratch_folder
+from webmart.runtime import scratch_folder, setting
 from webmart.streaming.job import StreamJob
 
+_ROWS_PER_PARTITION = 20_000_000
+
 
 def replay(job: StreamJob, history: DataFrame, arrival: Column) -> DataFrame:
-    """Feed all of ``history`` to ``job`` and return the job's result.
+    """Feed all of ``history`` to a new ``job`` and return the job's result.
 
     The rows arrive unchanged in two deliveries, split halfway along the integer ``arrival``. The
     job stops after the first and resumes from its saved progress for the second.
     """
     inbox = scratch_folder(job.spark, "inbox")
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
+    first, last, rows = history.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     early = arrival <= ((first or 0) + (last or 0)) // 2
-    for delivery in (history.where(early), history.where(~early)):
-        delivery.write.mode("append").parquet(inbox)
-        job.run(inbox)
+    # Adaptive execution cannot resize a stream's state, so it is sized for the history up front.
+    partitions = max(job.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    with setting(job.spark, "spark.sql.shuffle.partitions", partitions):
+        for delivery in (history.where(early), history.where(~early)):
+            delivery.write.mode("append").parquet(inbox)
+            job.run(inbox)
     return job.result()
