@@ -33,7 +33,7 @@ def store_dir():
 
 @pytest.fixture(scope="session")
 def busy_store_dir():
-    """Ten times as much, which is enough to judge estimates and predictions."""
+    """Ten times as much, which is enough to test estimates and predictions."""
     return _sample_folder("sf0.1")
 
 

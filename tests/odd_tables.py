@@ -137,7 +137,8 @@ def _deliveries(rng: random.Random, history: list[dict]) -> dict[str, list[dict]
         started = datetime(2025, 6, 1, hour, tzinfo=timezone.utc)
         runs.append(dict(run_id=run_id, run_date=day(number), started_at=started, landed=landed))
         if has_rows:
-            kept = [row for row in history if row["event_date"] == day(number) and rng.random() < 0.8]
+            filed = [row for row in history if row["event_date"] == day(number)]
+            kept = [row for row in filed if rng.random() < 0.8]
             found = kept + rng.sample(history, k=4) + _events(rng, 3)
             found.append(event(0, traffic=("new", "referral", f"of day {number}")))
             rows += [{**row, "run_id": run_id} for row in found]
@@ -164,7 +165,8 @@ def _tracker_hits(rng: random.Random, history: list[dict]) -> list[dict]:
 def _dump_lines(rng: random.Random) -> list[dict]:
     numbers = ["7"] * 30 + ["", '""', '"-0"', "007", "-9223372036854775808", "9223372036854775808"]
     numbers += ["+1", " 1", "1.0", "٣", "-", "1\n"]
-    texts = ["plain"] * 80 + ["", '""', '"a,b"', '"a""b"', '""""', '"a\r\nb"', " x ", "a\\", "é"] * 9
+    texts = ["plain"] * 80
+    texts += ["", '""', '"a,b"', '"a""b"', '""""', '"a\r\nb"', " x ", "a\\", "é"] * 9
     texts += ['a"b', '"open', '"a"b', ' "a"', "x,y"]
 
     def record() -> str:

@@ -79,7 +79,8 @@ def test_session_quantiles_have_nearly_the_right_rank(spark, data_dir):
     assert [row[:3] for row in found] == [(*key, p) for key in sorted(values) for p in (50, 90, 99)]
     for channel, metric, percentile, n, estimate in found:
         ordered = sorted(values[channel, metric])
-        first, last = bisect_left(ordered, estimate - 1e-7) + 1, bisect_right(ordered, estimate + 1e-7)
+        first = bisect_left(ordered, estimate - 1e-7) + 1
+        last = bisect_right(ordered, estimate + 1e-7)
         slack = 0.005 * n + 1
         assert n == len(ordered) and first <= last
         assert first - slack <= n * percentile / 100 <= last + slack
@@ -155,5 +156,6 @@ def test_removal_effects_equal_a_walk_through_the_chain(spark, data_dir):
         channel: 1 - chance_to_buy(moves, channel) / chance_to_buy(moves, None)
         for channel in set(moves) - {"Start"}
     }
-    expected = [(c, effect, bought * effect / sum(effects.values())) for c, effect in effects.items()]
+    total = sum(effects.values())
+    expected = [(channel, effect, bought * effect / total) for channel, effect in effects.items()]
     assert_same_rows(queries.attribution_removal_effect(spark, data_dir), expected)

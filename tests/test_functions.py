@@ -153,6 +153,6 @@ def test_page_titles_come_from_the_path(spark):
 
 
 def test_home_pages(spark):
-    homes = dict.fromkeys(["https://a.example/", "http://b/"], True)
-    others = dict.fromkeys(["https://a", "https://a//", "https://a/b/", "ftp://a/", "http://a/\n"], False)
-    assert_cases(spark, urls.is_home_page, homes | others)
+    homes = ["https://a.example/", "http://b/"]
+    others = ["https://a", "https://a//", "https://a/b/", "ftp://a/", "http://a/\n"]
+    assert_cases(spark, urls.is_home_page, {page: page in homes for page in homes + others})

@@ -60,7 +60,8 @@ def test_shortest_hops_follow_a_long_braided_chain(spark, salting):
     rng = random.Random(5)
     chain = [f"page {rng.random():.8f}" for _ in range(700)]
     edges = {*pairwise(chain), ("island", chain[3]), (chain[9], chain[9])}
-    edges |= {(chain[at], chain[at + rng.randint(-9, 3)]) for at in rng.choices(range(9, 690), k=300)}
+    forks = rng.choices(range(9, 690), k=300)
+    edges |= {(chain[at], chain[at + rng.randint(-9, 3)]) for at in forks}
     sources = [chain[0], chain[5]]
 
     expected, level = {node: (node, 0, None) for node in sources}, sources

@@ -20,7 +20,7 @@ LAST_DATE = "(SELECT max(event_date) FROM raw_events)"
 
 @pytest.fixture(params=["busy_store", "odd", "empty"])
 def data_dir(request):
-    """Accuracy can only be judged on the larger store."""
+    """Accuracy can only be measured on the larger store."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -121,7 +121,8 @@ def test_few_kinds_of_visitor_get_a_segment_each(spark, kinds):
         for twin in "ab"
         for view in range(kind + 1)
     ]
-    found = set(rows_of(segments.visitor_segments(staged(spark, events)).select("views", "segment")))
+    segmented = segments.visitor_segments(staged(spark, events))
+    found = set(rows_of(segmented.select("views", "segment")))
     assert sorted(segment for _, segment in found) == list(range(kinds))
 
 
@@ -210,7 +211,8 @@ def test_planted_robots_and_faults_stand_out(spark, store_dir):
         "stuck": [event(n * 86_400, user="stuck", page_location="/") for n in range(50)],
         "clockless": [event(None, user="clockless") for _ in range(8)],
     }
-    events = [row for user, rows in planted.items() for row in [event(0, "session_start", user), *rows]]
+    events = [event(0, "session_start", user) for user in planted]
+    events += [row for rows in planted.values() for row in rows]
     history = read_staged(spark, store_dir).unionByName(staged(spark, events))
     scored = outliers.unusual_sessions(history).collect()
 
@@ -223,7 +225,8 @@ def test_planted_robots_and_faults_stand_out(spark, store_dir):
 def test_every_session_gets_a_finite_score(spark, data_dir):
     expected = sql_rows(
         data_dir,
-        "SELECT user_pseudo_id, ga_session_id, event_count FROM fct_sessions WHERE session_key NOTNULL",
+        "SELECT user_pseudo_id, ga_session_id, event_count FROM fct_sessions "
+        "WHERE session_key NOTNULL",
         "fct_sessions",
     )
     found = queries.unusual_sessions(spark, data_dir).collect()

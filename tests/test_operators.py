@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, permutations
+from operator import ge, gt, le, lt
 
 import numpy as np
 import pytest
@@ -38,7 +40,7 @@ def timeline(request):
 
 
 def test_neighbours_equal_lag_and_lead(series, timeline):
-    expected = series.select("*", F.lag("value").over(whole_key()), F.lead("value").over(whole_key()))
+    expected = series.select("*", *(shift("value").over(whole_key()) for shift in (F.lag, F.lead)))
     assert_same_rows(timeline.with_neighbours(series, ["value"], ["value"]), expected)
 
 
@@ -58,6 +60,23 @@ def test_running_aggregates_equal_plain_windows(series, timeline):
     assert_same_rows(timeline.with_running(series, **measures), series.withColumns(windows))
 
 
+def test_without_ties_rows_of_one_instant_are_simultaneous(series):
+    rows = series.fillna(0).collect()
+
+    def total(row, counts):
+        values = [other.value for other in rows if other.key == row.key and counts(other.time)]
+        return sum(values) if values else None
+
+    found = Timeline(["key"], "time", slice_length=7).with_running(
+        series.fillna(0), **{which.name: running_sum("value", which) for which in Rows}
+    )
+    expected = [
+        (*row, *(total(row, partial(compare, row.time)) for compare in (gt, ge, le, lt)))
+        for row in rows
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_trailing_sum_equals_a_sliding_window(series, timeline):
     sliding = Window.partitionBy("key").orderBy("time").rangeBetween(-9, 0)
     expected = series.withColumn("total", F.coalesce(F.sum("value").over(sliding), F.lit(0)))
@@ -96,7 +115,7 @@ def test_exact_quantiles_equal_numpy(spark):
         "two": [-1e9, 1e-9],
         "equal": [2.5] * 10,
         "crowded": [1000 + rng.random() / 1e3 for _ in range(101)],
-        "spread": [rng.choice([-1, 0, 1]) * round(rng.lognormvariate(2, 2)) / 1 for _ in range(500)],
+        "spread": [rng.choice([-1, 0, 1]) * rng.lognormvariate(2, 2) // 1 for _ in range(500)],
     }
     rows = [(key, value) for key, own in values.items() for value in [*own, None]]
     table = literal_table(spark, [*rows, ("none", None)], {"key": "string", "value": "double"})

@@ -115,7 +115,9 @@ def test_the_load_log_survives_a_stop_within_a_run(spark, loaded, monkeypatch, m
     started = datetime(2025, 4, 1, tzinfo=timezone.utc)
     runs = [dict(run_id=n, run_date=day(0), started_at=started, landed=n != 2) for n in (1, 2, 3)]
     found = [row | {"run_id": 1} for row in EVENTS[:3]] + [EVENTS[0] | {"run_id": 3}]
-    deliveries = Deliveries.of(frame(spark, "load_runs", runs), frame(spark, "landing_events", found))
+    deliveries = Deliveries.of(
+        frame(spark, "load_runs", runs), frame(spark, "landing_events", found)
+    )
 
     stop_before(monkeypatch, method, table)
     with pytest.raises(Stop):
@@ -151,7 +153,8 @@ def test_a_build_publishes_staging_and_drops_stale_dates(spark, warehouse):
 def test_a_failed_staging_check_keeps_the_old_marts(spark, warehouse):
     assert not build.build_marts_gated(raw(spark, EVENTS), warehouse).failed
     before = rows_of(warehouse.read(tables.FCT_SESSIONS))
-    outcome = build.build_marts_gated(raw(spark, changed(row1={"event_name": "typo"})[:2]), warehouse)
+    faulty = raw(spark, changed(row1={"event_name": "typo"})[:2])
+    outcome = build.build_marts_gated(faulty, warehouse)
     assert outcome.failed
     assert outcome.nodes.where("status = 'skipped'").count() == 12
     assert_same_rows(warehouse.read(tables.FCT_SESSIONS), before)

@@ -1 +1 @@
-"""Models learned from the events. Predictions come with held-out outcomes to judge them by."""
+"""Models learned from the events. Predictions come with their held-out outcomes."""

@@ -73,8 +73,7 @@ def _session_openings(staged: DataFrame) -> DataFrame:
         .groupBy(VISITOR, F.col("event_timestamp").alias("time"))
         .agg(F.count_if(~is_purchase()).alias("carts"), F.count_if(is_purchase()).alias("orders"))
     )
-    # An opening has no ``orders``, so it sorts before the actions of the same instant.
-    history = Timeline([VISITOR], "time", ties=["orders", "ga_session_id"]).with_running(
+    history = Timeline([VISITOR], "time").with_running(
         stacked([openings, actions]),
         past_sessions=running_sum("sessions", Rows.BEFORE),
         past_carts=running_sum("carts", Rows.BEFORE),

@@ -45,7 +45,7 @@ def page_recommendations(staged: DataFrame, limit: int = 5, held_out_days: int =
     """The ``limit`` best unseen product pages for each visitor, by item-to-item filtering.
 
     A page scores the share of each seen page's audience that viewed it too. The last
-    ``held_out_days`` are ignored, so that the suggestions can be judged on them.
+    ``held_out_days`` are ignored, so that the suggestions can be evaluated on them.
     """
     training = filled(staged, VISITOR).where(
         (F.col("event_name") == "page_view")

@@ -18,8 +18,9 @@ def _stored(table: Table, rows: DataFrame) -> DataFrame:
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned events as the view ``stg_events`` and return it."""
-    read_staged(spark, data_dir).createOrReplaceTempView("stg_events")
-    return spark.table("stg_events")
+    staged = read_staged(spark, data_dir)
+    staged.createOrReplaceTempView("stg_events")
+    return staged
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:

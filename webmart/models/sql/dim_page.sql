@@ -5,7 +5,8 @@ WITH located AS (
     WHERE page_location IS NOT NULL
 ), titles AS (
     SELECT page, first(page_title ORDER BY uses DESC, page_title) AS title
-    FROM (SELECT page, page_title, count(*) AS uses FROM located WHERE page_title <> '' GROUP BY ALL)
+    FROM (SELECT page, page_title, count(*) AS uses FROM located GROUP BY ALL)
+    WHERE page_title <> ''
     GROUP BY page
 ), pages AS (
     SELECT page, if(contains(page, '://'), substr(page, strpos(page, '://') + 3), NULL) AS rest,

@@ -1,6 +1,7 @@
 -- with: keyed_events
 -- Timed events with the number of their visit.
-SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_pseudo_id ORDER BY event_at) AS visit_number
+SELECT *,
+       count(*) FILTER (opens) OVER (PARTITION BY user_pseudo_id ORDER BY event_at) AS visit_number
 FROM (
     SELECT *,
            coalesce(event_at > INTERVAL 30 MINUTE

@@ -159,9 +159,8 @@ class Cooccurrence:
             .where(shared / F.col("size") >= threshold)
         )
         largest_partner = F.ceil(shared / threshold) + shared - F.col("size")
-        seeking = offers.select(
-            _item().alias("a"), "common", F.explode(F.sequence(shared, largest_partner)).alias("size")
-        )
+        partner_sizes = F.explode(F.sequence(shared, largest_partner))
+        seeking = offers.select(_item().alias("a"), "common", partner_sizes.alias("size"))
         return (
             seeking.join(offers.select(_item().alias("b"), "common", "size"), ["common", "size"])
             .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == F.col("common"))

@@ -15,7 +15,7 @@ _MAX_HOT_KEYS = 1_000
 
 
 def _hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
-    """Hashes of the keys that would crowd a shuffle partition, and in how many parts to cut them."""
+    """Hashes of the keys that would crowd a shuffle partition, and how many salts they need."""
     if estimated_bytes(rows) < _HARMLESS_BYTES:
         return [], 1
     frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(_MAX_HOT_KEYS))
@@ -33,13 +33,15 @@ class Salted:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self.rows = rows
+        self._rows = rows
         self._key = key
         self._hot, self._salts = _hot_keys(rows, key)
 
-    def join(self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None
+    ) -> DataFrame:
         """An inner or left join with ``lookup``, of other ``rows`` with the same keys if given."""
-        rows = self.rows if rows is None else rows
+        rows = self._rows if rows is None else rows
         if not self._hot:
             return rows.join(lookup, self._key, how)
         salts = F.when(F.xxhash64(self._key).isin(self._hot), self._salts).otherwise(1)

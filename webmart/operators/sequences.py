@@ -44,7 +44,8 @@ class Running:
         direction = F.desc if self.rows in (Rows.FROM_HERE, Rows.AFTER) else F.asc
         last = -1 if skip_own or self.rows in (Rows.BEFORE, Rows.AFTER) else Window.currentRow
         ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, last)
+        between = ordered.rangeBetween if len(order) == 1 else ordered.rowsBetween
+        return between(Window.unboundedPreceding, last)
 
 
 def running_sum(column: Column | str, rows: Rows = Rows.UP_TO_HERE) -> Running:
@@ -66,7 +67,8 @@ def running_max(column: Column | str, rows: Rows = Rows.UP_TO_HERE) -> Running:
 class Timeline:
     """The rows of each key in order of ``time`` (epoch microseconds) and then of ``ties``.
 
-    Keys and time must not be null, and the order must tell any two rows of a key apart.
+    Keys and time must not be null, and ``ties`` must tell a key's rows of one instant apart.
+    Without ``ties``, running aggregates take such rows as simultaneous: none precedes another.
     """
 
     keys: Sequence[str]

@@ -43,7 +43,7 @@ def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
         return daily.stored_channel_report(warehouse)
     newest = max(deliveries.in_force, key=lambda run: run.run_date)
     return daily.run_day(
-        deliveries.events([newest]), newest.run_date, LandingArea.temporary(spark), warehouse
+        deliveries.events_of(newest), newest.run_date, LandingArea.temporary(spark), warehouse
     )
 
 

@@ -3,9 +3,6 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from webmart.models.events import fct_events
 from webmart.models.staging import stg_events
 from webmart.models.traffic import dim_traffic_source
@@ -22,7 +19,8 @@ from webmart.sources.warehouse import Warehouse
 def _refresh_dates(days: list[date], warehouse: Warehouse, from_scratch: bool) -> None:
     raw = filter_dates(warehouse.read(tables.RAW_EVENTS), days)
     staged = stg_events(raw.where(~fails_staging()))
-    store = warehouse.replace if from_scratch else partial(warehouse.replace_partitions, values=days)
+    replace_days = partial(warehouse.replace_partitions, values=days)
+    store = warehouse.replace if from_scratch else replace_days
 
     def refresh_sessions() -> None:
         if from_scratch:

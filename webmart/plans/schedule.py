@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from webmart.plans.loading import row_counts, stored_row_counts
-from webmart.runtime import control_rows, literal_table
+from webmart.runtime import control_rows, distinct_values, literal_table
 from webmart.sources.deliveries import Deliveries
 from webmart.sources.tables import LOAD_LOG, LOADS_BEGUN, RAW_EVENTS
 from webmart.sources.warehouse import Table, Warehouse
@@ -21,7 +21,7 @@ def apply_load_runs(
     def note(table: Table, *values: object) -> None:
         warehouse.append(table, literal_table(warehouse.spark, [values], table.columns))
 
-    logged = {run_id for (run_id,) in control_rows(warehouse.read(LOAD_LOG).select("run_id"))}
+    logged = set(distinct_values(warehouse.read(LOAD_LOG), "run_id"))
     rows_before = dict(control_rows(warehouse.read(LOADS_BEGUN)))
     counts = row_counts(warehouse.read(RAW_EVENTS))
 
@@ -33,7 +33,8 @@ def apply_load_runs(
         if run_id not in rows_before:
             rows_before[run_id] = counts.get(day, 0)
             note(LOADS_BEGUN, run_id, rows_before[run_id])
-        warehouse.replace_partitions(RAW_EVENTS, deliveries.events([run]), [day])
+        warehouse.replace_partitions(RAW_EVENTS, deliveries.events_of(run), [day])
         counts |= stored_row_counts(warehouse, [day])
-        note(LOAD_LOG, run_id, day, "loaded", rows_before[run_id], counts[day], sum(counts.values()))
+        table_rows = sum(counts.values())
+        note(LOAD_LOG, run_id, day, "loaded", rows_before[run_id], counts[day], table_rows)
     return warehouse.read(LOAD_LOG)

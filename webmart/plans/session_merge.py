@@ -61,7 +61,7 @@ def _reported_changes(differences: DataFrame) -> DataFrame:
         .when(old.dropFields("revenue") != new.dropFields("revenue"), "update")
         .when(F.abs(new["revenue"] - old["revenue"]) >= REVENUE_TOLERANCE, "update")
     )
-    changes = differences.select(change_type.alias("change_type"), F.coalesce(new, old).alias("row"))
+    changes = differences.withColumns({"change_type": change_type, "row": F.coalesce(new, old)})
     return filled(changes, "change_type").select("change_type", "row.*")
 
 

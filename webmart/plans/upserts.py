@@ -38,7 +38,8 @@ def start_event_fact(staged: DataFrame, warehouse: Warehouse) -> None:
 def upsert_event_fact(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Insert new events and replace known ones, even under another date; return the fact."""
     delivered = fct_events(_delivered(deliveries), "run_id", "run_order")
-    latest = dedupe_events(delivered, -F.col("run_order")).withColumnRenamed("run_id", "last_run_id")
+    newest_run = -F.col("run_order")
+    latest = dedupe_events(delivered, newest_run).withColumnRenamed("run_id", "last_run_id")
     warehouse.upsert(FCT_MERGED_EVENTS, ["event_key"], latest, locality=_key_era())
     return warehouse.read(FCT_MERGED_EVENTS)
 

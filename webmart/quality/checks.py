@@ -129,7 +129,9 @@ def _value_counts(models: Models, checks: Sequence[Check]) -> DataFrame:
         stacked(models[model].select(F.inline(F.array(*own))) for model, own in entries.items())
         .where(F.col("number").isNotNull())
         .groupBy("number", "value")
-        .agg(F.count_if(~F.col("in_parent")).alias("rows"), F.count_if("in_parent").alias("parents"))
+        .agg(
+            F.count_if(~F.col("in_parent")).alias("rows"), F.count_if("in_parent").alias("parents")
+        )
     )
 
 

@@ -13,7 +13,8 @@ WITH queries AS (
     FROM queries
 )
 SELECT tags[1] AS tag_source, tags[2] AS tag_medium, tags[3] AS tag_campaign, count(*) AS events,
-       count(*) FILTER (tags[1] <> source OR tags[2] <> medium OR tags[3] <> campaign) AS mismatched,
+       count(*) FILTER (tags[1] <> source OR tags[2] <> medium OR tags[3] <> campaign)
+           AS mismatched,
        count(*) FILTER (source = '(direct)') AS recorded_direct
 FROM tagged
 WHERE coalesce(tags[1], tags[2], tags[3]) IS NOT NULL

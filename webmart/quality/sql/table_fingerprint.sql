@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT event_date, COLUMNS(* EXCLUDE (event_date))::VARCHAR FROM raw_events
 ), encoded AS (
     SELECT event_date,
-           array_to_string([coalesce(length(cell) || ':' || cell, 'N') FOR cell IN cells], '') AS line
+           array_to_string([coalesce(length(cell) || ':' || cell, 'N') FOR cell IN cells], '')
+               AS line
     FROM (SELECT event_date, [*COLUMNS(* EXCLUDE (event_date))] AS cells FROM texts)
 )
 SELECT event_date, count(*) AS row_count,

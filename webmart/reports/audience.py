@@ -95,7 +95,8 @@ def burst_visitors(events: DataFrame, min_events: int = 20, span: int = MINUTE)
         .distinct()
         .select(VISITOR, "event_timestamp", F.lit(1).alias("one"))
     )
-    bursts = Timeline([VISITOR], "event_timestamp").with_trailing_sum(distinct, "one", span, "burst")
+    timeline = Timeline([VISITOR], "event_timestamp")
+    bursts = timeline.with_trailing_sum(distinct, "one", span, "burst")
     peak = F.max(F.struct("burst", (-F.col("event_timestamp")).alias("earliness")))
     visitors = materialize(
         bursts.groupBy(VISITOR).agg(
@@ -111,7 +112,7 @@ def burst_visitors(events: DataFrame, min_events: int = 20, span: int = MINUTE)
 
 
 def traffic_anomalies(events: DataFrame) -> DataFrame:
-    """Judge each hour's visitors against the median of the same hour in the three weeks before.
+    """Compare each hour's visitors with the median of the same hour in the three weeks before.
 
     A ``spike`` or ``drop`` is off by more than half and by more than three Poisson deviations.
     """
@@ -130,7 +131,7 @@ def traffic_anomalies(events: DataFrame) -> DataFrame:
     )
 
     midnight = F.unix_date("day").cast("bigint") * 24
-    judged_hours = (
+    reported_hours = (
         DateSpan(F.date_add(span.first, 21), span.last)
         .calendar(events.sparkSession, "day")
         .select(F.explode(F.sequence(midnight, midnight + 23)).alias("hour"))
@@ -140,7 +141,7 @@ def traffic_anomalies(events: DataFrame) -> DataFrame:
     unusual = (2 * F.abs(excess) > baseline) & (excess**2 > 9 * F.greatest(baseline, F.lit(1)))
     verdict = F.when(~unusual, "normal").when(excess > 0, "spike").otherwise("drop")
     return (
-        judged_hours.join(compared, "hour", "left")
+        reported_hours.join(compared, "hour", "left")
         .fillna(0)
         .select(
             event_time(F.col("hour") * HOUR).alias("hour_start"),

@@ -145,14 +145,14 @@ def report_restatement(staged: DataFrame, reloaded: DataFrame, days: Collection[
         .unionByName(event_parts(reloaded, version=F.lit("after")))
     )
     figures = daily_channel_totals(finish_sessions(combine_parts(parts, "version")), "version")
+
+    def figure(name: str, version: str) -> Column:
+        own = F.when(F.col("version") == version, F.col(name)).otherwise(0)
+        return F.sum(own).alias(f"{name}_{version}")
+
     both = figures.groupBy("session_date", "channel_group").agg(
-        *(
-            F.sum(F.when(F.col("version") == side, F.col(name)).otherwise(0)).alias(f"{name}_{side}")
-            for name in _TOTALS
-            for side in ("before", "after")
-        )
+        *(figure(name, version) for name in _TOTALS for version in ("before", "after"))
     )
-
     before, after = F.col("revenue_before"), F.col("revenue_after")
     # Equal sums can differ in their last bits, and at half a cent they would round apart.
     revenue_moved = (round_money(before) != round_money(after)) & (F.abs(after - before) > 1e-6)

@@ -112,11 +112,11 @@ def abandoned_carts(staged: DataFrame, patience: int = DAY) -> DataFrame:
             F.coalesce(F.sum("event_value"), F.lit(0.0)).alias("cart_value"),
         )
     )
-    timeline = Timeline([VISITOR], "time", ties=["bought", "cart"])
+    timeline = Timeline([VISITOR], "time")
     deadline = F.col("time") + patience
     status = F.when(utc_date(deadline) > date_span(staged).last, "open").otherwise("abandoned")
     return (
-        timeline.with_running(marks, next_purchase=running_min("bought", Rows.AFTER))
+        timeline.with_running(marks, next_purchase=running_min("bought", Rows.FROM_HERE))
         .where(F.col("cart").isNotNull())
         .where(F.col("next_purchase").isNull() | (F.col("next_purchase") > deadline))
         .select(
@@ -139,7 +139,7 @@ def _first_purchases(staged: DataFrame) -> DataFrame:
     marks = sessions.select(
         *SESSION, "channel_group", F.posexplode(start_and_purchase).alias("buys", "time")
     ).withColumn("starts", 1 - F.col("buys"))
-    counted = Timeline([VISITOR], "time", ties=["buys", "ga_session_id"]).with_running(
+    counted = Timeline([VISITOR], "time").with_running(
         filled(marks, "time"), sessions=running_sum("starts")
     )
     first_session = F.min(F.struct("time", "buys", "ga_session_id", "channel_group"))

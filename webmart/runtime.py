@@ -105,6 +105,11 @@ def control_rows(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     return fetched
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """The different values of a column that has few, such as a date."""
+    return [value for (value,) in control_rows(rows.select(column).distinct())]
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -79,11 +79,11 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
         fits = number.rlike(_INTEGER) & number.try_cast("bigint").isNotNull()
         status = status.when(number.isNotNull() & ~fits, "bad_number")
 
-    ok = F.col("status") == "ok"
+    typed = {name: F.col(name).try_cast(kind) for name, kind in FILE_COLUMNS.items()}
     return split.withColumn("status", status.otherwise("ok")).select(
         "line_id",
         "status",
-        *(F.when(ok, F.col(name).try_cast(kind)).alias(name) for name, kind in FILE_COLUMNS.items()),
+        *(F.when(F.col("status") == "ok", value).alias(name) for name, value in typed.items()),
         F.col("dump_date").alias("event_date"),
         "line_text",
     )

@@ -50,6 +50,11 @@ class Deliveries:
         """The last landed run of each date, whose copy supersedes the earlier ones."""
         return list({run.run_date: run for run in self.landed}.values())
 
+    def events_of(self, run: LoadRun) -> DataFrame:
+        """The raw events of one run, filed under its date."""
+        found = self.rows.where(F.col("run_id") == run.run_id)
+        return found.withColumn("event_date", F.lit(run.run_date))
+
     def events(self, runs: Sequence[LoadRun]) -> DataFrame:
         """The raw events of ``runs``, with ``run_id`` and the run's place as ``run_order``."""
         schedule = literal_table(

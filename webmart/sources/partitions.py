@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from webmart.runtime import control_rows, literal_table, scalar
+from webmart.runtime import distinct_values, literal_table, scalar
 
 # A write is left as it is while it has few tasks, or each of them makes few files.
 _FEW_TASKS = 32
@@ -48,7 +48,10 @@ def overwrite_partitions(
     if not values:
         return
     rows = rows.where(F.col(column).isin(*values))
-    filled = {value for (value,) in control_rows(rows.select(column).distinct())}
+    if len(values) == 1:
+        filled = set() if rows.isEmpty() else set(values)
+    else:
+        filled = set(distinct_values(rows, column))
     if filled:
         laid_out = regrouped(rows, column) if regroup else rows
         partition_writer(laid_out, column, keep_others=True).parquet(path)

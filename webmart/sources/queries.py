@@ -9,6 +9,7 @@ from webmart.sources import csv_files, tracker
 from webmart.sources.deliveries import Deliveries, dates_of
 from webmart.sources.inputs import raw_events, read_input
 from webmart.sources.landing import LandingArea
+from webmart.sources.partitions import regrouped
 from webmart.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,8 @@ def flag_engaged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_tracker_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tracker feed as raw events and show what staging reads from each payload."""
-    packed = materialize(tracker.pack_hits(read_input(spark, data_dir, "tracker_hits")))
+    hits = read_input(spark, data_dir, "tracker_hits")
+    packed = materialize(regrouped(tracker.pack_hits(hits), "event_date"))
     LandingArea.temporary(spark).land(packed)
     return stg_events(packed, "hit_id", "event_params").select(
         "hit_id",

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from webmart.operators.rows import matching_rows, rows_near
 from webmart.paths import make_folder, path_exists, qualified_path
-from webmart.runtime import control_rows, literal_table, materialize, scratch_folder
+from webmart.runtime import (
+    control_rows,
+    distinct_values,
+    literal_table,
+    materialize,
+    scratch_folder,
+)
 from webmart.schema import ddl
 from webmart.sources.partitions import (
     overwrite_partitions,
@@ -153,8 +159,8 @@ class Warehouse:
         Only partitions that lose or gain a row are rewritten. The inputs are read more than once.
         """
         partition = table.partition_by
-        touched = outgoing.select(partition).union(incoming.select(partition)).distinct()
-        values = [value for (value,) in control_rows(touched)]
+        touched = outgoing.select(partition).union(incoming.select(partition))
+        values = distinct_values(touched, partition)
         affected = self.read(table).where(F.col(partition).isin(values))
         kept = matching_rows(affected, outgoing, keys, "anti")
         self.replace_partitions(table, kept.unionByName(incoming.select(*table.columns)), values)

@@ -53,7 +53,8 @@ class ActiveVisitorStream(StreamJob):
             )
         )
         amounts = events.select(slide.alias("slide"), is_purchase().alias("buys"), "revenue")
-        return {"windows": self._each_batch(stacked([amounts, newcomers.select("joined")]), self._add)}
+        additions = stacked([amounts, newcomers.select("joined")])
+        return {"windows": self._each_batch(additions, self._add)}
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         # Events are totalled per slide before they are copied into its windows.
@@ -164,7 +165,8 @@ class CheckoutStream(StreamJob):
         time = F.col("time")
         bounds = new.agg(F.min(time) - CHECKOUT_PATIENCE, F.max(time) + CHECKOUT_PATIENCE).first()
         period = period_number(time, CHECKOUT_PATIENCE)
-        reached = new.select(*SESSION, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        adjacent = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+        reached = new.select(*SESSION, adjacent).distinct()
         return (
             self._marks.entries(before=batch_id)
             .where(time.between(*map(F.lit, bounds)))
@@ -175,7 +177,7 @@ class CheckoutStream(StreamJob):
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         new = materialize(batch.distinct())
         marks = _earliest_match(stacked([self._stored_around(new, batch_id), new]))
-        looked_ahead = Timeline(SESSION, "time", ties=["buys"]).with_running(
+        looked_ahead = Timeline(SESSION, "time").with_running(
             marks.withColumn("purchase", F.when(F.col("buys"), F.col("time"))),
             next_purchase=running_min("purchase", Rows.FROM_HERE),
         )

@@ -19,7 +19,7 @@ from webmart.streaming.job import StreamJob
 
 
 class DateReloadStream(StreamJob):
-    """Replaces a date with the ``delivered`` rows of each notice, unless a later run is in force."""
+    """Loads the ``delivered`` rows of each notice, unless a later run of its date is in force."""
 
     source_columns = INPUT_TABLES["load_runs"]
 

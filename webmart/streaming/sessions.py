@@ -11,7 +11,7 @@ from webmart.functions.money import round_money
 from webmart.models.sessions import fct_sessions, reportable
 from webmart.models.staging import stg_events
 from webmart.operators.rows import stacked
-from webmart.runtime import control_rows
+from webmart.runtime import distinct_values
 from webmart.schema import SESSION
 from webmart.sources.tables import FCT_SESSIONS
 from webmart.streaming.batch_log import BatchLog, latest_per, summed_per
@@ -76,10 +76,10 @@ class ChannelReportStream(StreamJob):
     def _rebook(self, batch: DataFrame, batch_id: int) -> None:
         self._booked.write(batch, batch_id)
         new = self._booked.written_by(batch_id)
-        dates = new.select(F.explode(F.sequence("session_date", "booked_until"))).distinct()
+        dates = distinct_values(new, F.explode(F.sequence("session_date", "booked_until")))
         old = self._booked.fold(
             self._booked.entries(before=batch_id)
-            .where(F.col("session_date").isin([day for (day,) in control_rows(dates)]))
+            .where(F.col("session_date").isin(dates))
             .join(new, list(SESSION), "semi")
         )
         taken_back = old.withColumns({name: -F.col(name) for name in _REPORT_TOTALS})

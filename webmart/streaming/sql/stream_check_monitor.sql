@@ -5,5 +5,6 @@ SELECT event_date, coalesce(passed, 0) AS accepted, count(*) - accepted AS rejec
        count(*) - count(event_name) AS null_name, count(n_records) AS unknown_name
 FROM raw_events
 LEFT JOIN check_accepted_values USING (event_name)
-LEFT JOIN (SELECT event_date, count(*) AS passed FROM accepted_events GROUP BY ALL) USING (event_date)
+LEFT JOIN (SELECT event_date, count(*) AS passed FROM accepted_events GROUP BY ALL)
+    USING (event_date)
 GROUP BY event_date, passed
