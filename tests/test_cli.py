@@ -23,8 +23,8 @@ def webmart(spark, tmp_path, capsys):
 
 def test_step_by_step(webmart, tmp_path):
     assert webmart("land --events @monday --date 2025-03-03 --landing @in") == (0, "")
-    loaded = webmart("load --dates 2025-03-03 --landing @in --warehouse @wh")
-    assert loaded == (0, "2025-03-03: 7 rows\n")
+    status, output = webmart("load --dates 2025-03-03 --landing @in --warehouse @wh")
+    assert status == 0 and "|2025-03-03|7 " in output
     assert webmart("build --strict --warehouse @wh")[0] == 0
     assert "14.75" in webmart("report --warehouse @wh")[1]
     assert "|3  |" in webmart("sql --warehouse @wh", "SELECT count(*) AS n FROM fct_sessions")[1]
@@ -37,6 +37,9 @@ def test_step_by_step(webmart, tmp_path):
 
 
 def test_failures_set_the_exit_status(webmart):
+    status, output = webmart("report --warehouse @wh")
+    assert status == 1 and "Nothing has been loaded" in output
+
     status, output = webmart("load --dates 2025-03-04 --landing @in --warehouse @wh")
     assert status == 1 and "absent" in output
 

@@ -97,6 +97,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings):
 
     joined, plain = Salted(rows, "key").join(lookup, "left"), rows.join(lookup, "key", "left")
     assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+    assert Salted(rows.where("key < 0"), "key").join(lookup).isEmpty()
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(count for _, count in per_task.collect()) < 75_000
 

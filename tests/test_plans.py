@@ -86,6 +86,20 @@ def test_one_unfit_folder_refuses_the_whole_backfill(spark, landing, loaded):
     assert_same_rows(loaded.read(tables.RAW_EVENTS), raw(spark, EVENTS))
 
 
+def test_sound_dates_can_be_loaded_past_unfit_ones(spark, landing, loaded):
+    landing.land_date(raw(spark, EVENTS[:5]), day(0))
+    drifted = raw(spark, EVENTS).drop("event_date", "browser")
+    drifted.write.mode("overwrite").parquet(landing.folder(day(1)))
+    assert_same_rows(
+        loading.load_sound_dates([day(0), day(1), day(2)], landing, loaded),
+        [
+            (day(0), "loaded", None, None, 5, 2),
+            (day(1), "rejected", "missing", "browser", 2, 2),
+            (day(2), "rejected", "absent", None, 0, 0),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("drift", "complaint"),
     [

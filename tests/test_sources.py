@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -45,6 +46,13 @@ def test_landing_a_date_again_leaves_the_others_untouched(spark, landing):
     assert_same_rows(found, [(day(0), "late"), (day(1), "ann")])
 
 
+def test_scattered_events_are_regrouped_into_few_files(spark, landing):
+    events = [event(number * 60, event_date=day(number % 20)) for number in range(2_000)]
+    landing.land(raw(spark, events).repartition(40))
+    assert len(files_under(landing.root)) == 20
+    assert landing.scan().count() == len(events)
+
+
 def test_a_new_table_is_empty_and_known_to_sql(spark, warehouse):
     assert warehouse.read(RAW_EVENTS).count() == 0
     warehouse.replace(RAW_EVENTS, raw(spark, [event(0)]))
@@ -55,6 +63,16 @@ def test_replacing_a_table_leaves_no_stale_partition(spark, warehouse):
     warehouse.replace(STOCK, stock(spark, ("a", day(0), 1), ("b", day(1), 2))).count()
     assert rows_of(warehouse.replace(STOCK, stock(spark, ("c", day(1), 3)))) == [("c", day(1), 3)]
     assert spark.sql(f"SHOW PARTITIONS {warehouse.identifier(STOCK)}").count() == 1
+    assert {path.parent.name for path in files_under(warehouse.path(STOCK))} == {f"day={day(1)}"}
+
+
+@pytest.mark.parametrize("table", [STOCK, replace(STOCK, partition_by=None)])
+def test_a_failed_rebuild_leaves_the_old_table(spark, warehouse, table):
+    warehouse.replace(table, stock(spark, ("a", day(0), 1)))
+    failing = stock(spark, ("b", day(1), 2)).repartition(2)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.replace(table, failing.withColumn("units", F.raise_error("item").cast("int")))
+    assert rows_of(warehouse.read(table)) == [("a", day(0), 1)]
 
 
 def test_a_warehouse_is_found_again_from_its_files(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams fed out of order, in many batches, with restarts and with batches that run twice."""
 
+import os
 import random
 from pathlib import Path
 
@@ -158,6 +159,16 @@ def test_a_checkout_is_rematched_with_an_earlier_purchase(spark, inbox, tmp_path
     assert found == [[(None,)], [(1_800.0,)], [(0.5,)]]
 
 
+def test_a_file_written_long_ago_is_still_read(spark, inbox, tmp_path):
+    job = EventFactStream(spark, str(tmp_path / "job"))
+    deliver(inbox, [event(0)])
+    catch_up(job, inbox)
+    deliver(inbox, [event(1)])
+    os.utime(inbox / "1.parquet", (86_400, 86_400))
+    catch_up(job, inbox)
+    assert job.result().count() == 2
+
+
 def test_rejected_events_carry_the_checks_they_fail(spark, inbox, tmp_path):
     deliver(inbox, [event(0), event(1, "refund", user=None)])
     job = CheckMonitorStream(spark, str(tmp_path / "job"))

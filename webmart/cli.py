@@ -14,8 +14,11 @@ from webmart.operators.dates import filter_dates
 from webmart.plans import build, daily, loading, refresh
 from webmart.plans import queries as plan_queries
 from webmart.quality import queries as quality_queries
+from webmart.quality.checks import check_suite
 from webmart.quality.reruns import table_fingerprint
+from webmart.quality.rules import ALL_CHECKS
 from webmart.reports import queries as report_queries
+from webmart.runtime import literal_table
 from webmart.session import build_session
 from webmart.sources import queries as source_queries
 from webmart.sources.csv_files import export_csv
@@ -58,6 +61,7 @@ _ARGUMENTS = {
     "--landing": dict(required=True, help="the landing area's folder"),
     "--warehouse": dict(required=True, help="the warehouse's folder"),
     "--strict": dict(action="store_true", help="keep the old marts if a staging check fails"),
+    "--skip-unfit": dict(action="store_true", help="load the sound dates and report the rest"),
     "--to": dict(required=True, help="the folder to write to"),
     "--data": dict(required=True, help="the folder of the input tables"),
     "--inbox": dict(required=True, help="the folder in which event files arrive"),
@@ -68,8 +72,8 @@ _ARGUMENTS = {
 }
 
 
-class ChecksFailed(Exception):
-    """A strict build found failing checks."""
+class CommandFailed(Exception):
+    """A failure that needs a message but no traceback."""
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> LandingArea:
@@ -80,36 +84,51 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 
 
+def _loaded(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse, which must exist: a mistyped folder should not pass for an empty one."""
+    warehouse = _warehouse(spark, args)
+    if not warehouse.exists(RAW_EVENTS):
+        raise CommandFailed(f"Nothing has been loaded into {warehouse.root}.")
+    return warehouse
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """File events under a date in the landing area."""
     _landing(spark, args).land_date(spark.read.parquet(args.events), args.date)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load or reload landed dates into the raw table."""
-    counts = loading.backfill_dates(args.dates, _landing(spark, args), _warehouse(spark, args))
-    for day, rows in counts.items():
-        print(f"{day}: {rows} rows")
+    days, landing, warehouse = set(args.dates), _landing(spark, args), _warehouse(spark, args)
+    if args.skip_unfit:
+        return loading.load_sound_dates(days, landing, warehouse).orderBy("event_date")
+    counts = sorted(loading.backfill_dates(days, landing, warehouse).items())
+    return literal_table(spark, counts, {"event_date": "date", "rows_stored": "bigint"})
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild and check the marts from the raw table."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _loaded(spark, args)
     if not args.strict:
         return build.build_marts(warehouse.read(RAW_EVENTS), warehouse)
     outcome = build.build_marts_gated(warehouse.read(RAW_EVENTS), warehouse)
     if outcome.failed:
         _present(outcome.nodes, args)
-        raise ChecksFailed("Some checks failed.")
+        raise CommandFailed("Some checks failed.")
     return outcome.nodes
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the marts from only the dates that were loaded since the last refresh."""
-    for day in refresh.refresh_marts(_warehouse(spark, args)):
+    for day in refresh.refresh_marts(_loaded(spark, args)):
         print(f"{day}: refreshed")
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the failures of every check over the whole of the stored marts."""
+    return check_suite(build.stored_models(_loaded(spark, args)), ALL_CHECKS)
+
+
 def _run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land and load one date, rebuild the marts and report by channel."""
     day_events = spark.read.parquet(args.events)
@@ -118,24 +137,24 @@ def _run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show sessions, engagement and revenue per channel from the stored marts."""
-    return daily.stored_channel_report(_warehouse(spark, args))
+    return daily.stored_channel_report(_loaded(spark, args))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query raw_events, stg_events, fct_events, fct_sessions and dim_traffic_source."""
-    for name, rows in build.stored_models(_warehouse(spark, args)).items():
+    for name, rows in build.stored_models(_loaded(spark, args)).items():
         rows.createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write dates of the raw table as CSV."""
-    export_csv(filter_dates(_warehouse(spark, args).read(RAW_EVENTS), args.dates), args.to)
+    export_csv(filter_dates(_loaded(spark, args).read(RAW_EVENTS), args.dates), args.to)
 
 
 def _fingerprint(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count and hash dates of the raw table, to compare two runs."""
-    stored = filter_dates(_warehouse(spark, args).read(RAW_EVENTS), args.dates)
+    stored = filter_dates(_loaded(spark, args).read(RAW_EVENTS), args.dates)
     return table_fingerprint(stored).orderBy("event_date")
 
 
@@ -153,9 +172,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     "land": (_land, "--events --date --landing"),
-    "load": (_load, "--dates --landing --warehouse"),
+    "load": (_load, "--dates --landing --warehouse --skip-unfit"),
     "build": (_build, "--warehouse --strict"),
     "refresh": (_refresh, "--warehouse"),
+    "check": (_check, "--warehouse"),
     "run-day": (_run_day, "--events --date --landing --warehouse"),
     "report": (_report, "--warehouse"),
     "sql": (_sql, "statement --warehouse"),
@@ -191,11 +211,11 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load is refused or a strict build fails."""
+    """Run one command. The exit status is 1 if it is refused or a strict build fails."""
     args = _parser().parse_args(argv)
     try:
         result = args.action(build_session(args.local), args)
-    except (loading.LoadRefused, ChecksFailed) as error:
+    except (loading.LoadRefused, CommandFailed) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None:

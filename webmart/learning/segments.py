@@ -1,5 +1,7 @@
 """Behavioural segments of visitors."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from webmart.functions.money import purchase_revenue
 from webmart.operators.rows import filled
-from webmart.runtime import materialize
+from webmart.runtime import concurrently, materialize
 from webmart.schema import VISITOR
 
 _BEHAVIOUR = ("sessions", "views", "additions", "revenue")
-_RESTARTS = 20
+_STARTS_AT_ONCE = 3
+_MAX_STARTS = 21
 
 
 def _behaviour(staged: DataFrame) -> DataFrame:
@@ -40,20 +43,31 @@ def _standardized_point(visitors: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means to convergence, starting anew from random points if a segment ends up empty."""
-    for seed in range(_RESTARTS):
-        model = KMeans(
+    """The tightest of a few k-means runs, trying further starts while a segment stays empty."""
+
+    def run(seed: int) -> KMeansModel:
+        # The spread-out start ignores weights and can spend a segment on one shared terminal.
+        return KMeans(
             featuresCol="point",
             weightCol="count",
             predictionCol="segment",
             k=segments,
             initMode="random" if seed else "k-means||",
             maxIter=200,
+            tol=1e-3,
             seed=seed,
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+
+    def used(model: KMeansModel) -> int:
+        return sum(size > 0 for size in model.summary.clusterSizes)
+
+    for first in range(0, _MAX_STARTS, _STARTS_AT_ONCE):
+        runs = [partial(run, seed) for seed in range(first, first + _STARTS_AT_ONCE)]
+        models = concurrently(points.sparkSession, runs)
+        best = min(models, key=lambda model: (-used(model), model.summary.trainingCost))
+        if used(best) == segments:
             break
-    return model
+    return best
 
 
 def visitor_segments(staged: DataFrame, segments: int = 5) -> DataFrame:

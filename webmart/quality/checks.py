@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -109,6 +111,13 @@ class Relationship(Check):
         return F.when(parents == 0, rows)
 
 
+def failing_rows(rows: DataFrame, checks: Sequence[NotNull | AcceptedValues]) -> DataFrame:
+    """Each row once per check that it fails, with the check's ``column_name``, in one scan."""
+    failed = F.array(*(F.when(check.suspect(), check.column) for check in checks))
+    suspects = rows.where(reduce(or_, (check.suspect() for check in checks)))
+    return suspects.withColumn("column_name", F.explode(F.array_compact(failed)))
+
+
 def _value_counts(models: Models, checks: Sequence[Check]) -> DataFrame:
     """Per check and suspect value, its ``rows`` and its ``parents``. Each model is read once."""
 

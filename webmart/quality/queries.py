@@ -25,14 +25,9 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each staged event once for every required column that it lacks."""
-    models = {"stg_events": read_staged(spark, data_dir)}
-    return stacked(
-        check.offenders(models).select(
-            F.lit(check.column).alias("column_name"), *_EVENT_IDENTITY, "page_location"
-        )
-        for check in rules.STAGING_CHECKS
-        if isinstance(check, checks.NotNull)
-    )
+    required = [check for check in rules.STAGING_CHECKS if isinstance(check, checks.NotNull)]
+    failing = checks.failing_rows(read_staged(spark, data_dir), required)
+    return failing.select("column_name", *_EVENT_IDENTITY, "page_location")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The checks that every build runs."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ KNOWN_SESSION_SOURCE = Relationship(
     "fct_sessions", "traffic_source_key", "dim_traffic_source", "traffic_source_key"
 )
 
-# Each of these judges a row by itself, on columns that staging passes through unchanged.
+# Each of these looks at one row at a time, on columns that staging passes through unchanged.
 STAGING_CHECKS = (
     NotNull("stg_events", "user_pseudo_id"),
     NotNull("stg_events", "ga_session_id"),
@@ -37,7 +40,7 @@ ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
 
 def fails_staging() -> Column:
     """Whether a raw or staged event breaks a staging check; never null."""
-    return F.greatest(*(check.suspect() for check in STAGING_CHECKS))
+    return reduce(or_, (check.suspect() for check in STAGING_CHECKS))
 
 
 def failed_staging_checks() -> Column:

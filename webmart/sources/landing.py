@@ -102,7 +102,7 @@ class LandingArea:
         return events.withColumns({name: _required(name) for name in FILE_COLUMNS})
 
     def defects(self, days: Collection[date]) -> dict[date, Defect]:
-        """Those of ``days`` that cannot be loaded, judged by their files' footers alone."""
+        """Those of ``days`` that cannot be loaded, going by their files' footers alone."""
         found = concurrently(self.spark, [partial(self._defect, day) for day in days])
         return {day: defect for day, defect in zip(days, found, strict=True) if defect}
 

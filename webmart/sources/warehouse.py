@@ -123,18 +123,41 @@ class Warehouse:
         files = self.spark.table(self.open(table)).select(column, "_metadata.file_name").distinct()
         return dict(control_rows(files.groupBy(column).agg(F.bit_xor(F.xxhash64("file_name")))))
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table was ever created in this warehouse."""
+        return path_exists(self.spark, self.path(table))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, stale partitions included, and return it as stored."""
-        rows = rows.select(*table.columns)
+        """Replace the whole table, stale partitions included, and return it as stored.
+
+        The old rows stay readable until all new ones have been computed.
+        """
+        rows, existed = rows.select(*table.columns), self.exists(table)
         if column := table.partition_by:
+            earlier = self.partition_versions(table) if existed else {}
             lay_out = regrouped_if_scattered if table.from_scan else regrouped
-            writer = partition_writer(lay_out(rows, column), column, keep_others=False)
+            with self._writing(table) as path:
+                partition_writer(lay_out(rows, column), column, keep_others=existed).parquet(path)
+            if existed:
+                rewritten = self.partition_versions(table).items() - earlier.items()
+                self._keep_partitions(table, {str(value) for value, _ in rewritten})
         else:
-            writer = rows.write.mode("overwrite")
-        with self._writing(table) as path:
-            writer.parquet(path)
+            with self._writing(table) as path:
+                (materialize(rows) if existed else rows).write.parquet(path, "overwrite")
         return self.read(table)
 
+    def _keep_partitions(self, table: Table, kept: Collection[str]) -> None:
+        identifier, column = self.identifier(table), table.partition_by
+        listed = distinct_values(self.spark.sql(f"SHOW PARTITIONS {identifier}"), "partition")
+        nulls = ", ".join("NULL" for name in table.columns if name != column)
+        for stale in {unquote(name.partition("=")[2]) for name in listed}.difference(kept):
+            # Dropping a partition of an external table would leave its files to be found again.
+            self.spark.sql(
+                f"INSERT OVERWRITE {identifier} PARTITION ({column} = {_quoted(stale)}) "
+                f"SELECT {nulls} WHERE false"
+            )
+        self._sync(table)
+
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the partitions ``values`` with ``rows``, clearing those that get none."""
         rows = rows.select(*table.columns)
@@ -143,7 +166,7 @@ class Warehouse:
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows, if it was ever stored."""
-        if path_exists(self.spark, self.path(table)):
+        if self.exists(table):
             self.replace(table, literal_table(self.spark, [], table.columns))
 
     def append(self, table: Table, rows: DataFrame) -> None:

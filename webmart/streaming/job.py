@@ -11,6 +11,9 @@ from webmart.runtime import transient_steps
 from webmart.schema import RAW_COLUMNS, ddl
 from webmart.streaming.batch_log import BatchLog, Fold
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under ``root`` and resumes from there."""
@@ -34,8 +37,8 @@ class StreamJob(ABC):
         self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000
     ) -> list[StreamingQuery]:
         """Follow the Parquet files under ``inbox`` every ``interval``, or until none is left."""
-        reader = self.spark.readStream.schema(ddl(self.source_columns))
-        source = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        reader = self.spark.readStream.format("parquet").schema(ddl(self.source_columns))
+        source = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).load(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
