@@ -47,6 +47,15 @@ def test_only_one_whole_standard_object_is_read(spark):
     assert_cases(spark, lambda x: payload.extract_params(x, ["a"])["a"], cases)
 
 
+def test_the_text_search_keeps_payloads_that_escape_the_word(spark):
+    cases = {
+        '{"account_id": 1}': True,
+        '{"\\u0061ccount\\u005Fid": 1}': True,
+        '{"title": "caf\\u00e9"}': False,
+    }
+    assert_cases(spark, lambda x: payload.may_mention(x, "account_id"), cases)
+
+
 def test_event_value_takes_decimal_spellings_only(spark):
     numbers = {"12": 12.0, " -3.5 ": -3.5, ".5": 0.5, "+1.": 1.0, "1.0E7": 1e7}
     others = dict.fromkeys(["12d", "0x1p3", "NaN", "Infinity", "1,5", "$1", "1 2", "٣", "", None])

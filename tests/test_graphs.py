@@ -116,10 +116,12 @@ def test_planted_site_areas_are_found(spark, salting):
     assert sorted(map(sorted, found.values())) == sorted([*areas, ["/alone"]])
 
 
-def test_site_areas_keep_more_moves_inside_than_chance(spark, store_dir):
-    area = dict(rows_of(queries.page_communities(spark, store_dir).select("page", "area")))
-    viewed = sql_rows(store_dir, "SELECT DISTINCT page FROM page_views", "page_views")
+def test_site_areas_keep_more_moves_inside_than_chance(spark, data_dir, store_dir):
+    area = dict(rows_of(queries.page_communities(spark, data_dir).select("page", "area")))
+    viewed = sql_rows(data_dir, "SELECT DISTINCT page FROM page_views", "page_views")
     assert set(area) == {page for (page,) in viewed}
+    if data_dir != store_dir:
+        return
 
     volumes, inside = Counter(), 0
     for src, dst, weight, *_ in sql_rows(store_dir, "FROM page_transitions", "page_transitions"):

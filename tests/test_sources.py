@@ -110,7 +110,7 @@ def test_a_failed_write_leaves_the_partition_as_it_was(spark, warehouse):
 def awkward_events():
     """Events whose texts are random runs of the characters that CSV has trouble with."""
     rng = random.Random(2)
-    pieces = [*'",\\\r\n \t#\0﻿ é🌿N', "\r\n", '""', "\\N", "null"]
+    pieces = [*'",\\\r\n \t#\0\ufeff\u2028é🌿N', "\r\n", '""', "\\N", "null"]
 
     def text() -> str | None:
         return rng.choice([None, *["".join(rng.choices(pieces, k=rng.randint(0, 4)))] * 9])

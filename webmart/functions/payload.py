@@ -28,6 +28,14 @@ def extract_params(payload: Column, keys: Sequence[str]) -> Column:
     return _parse_object(payload, StructType([StructField(key, StringType()) for key in keys]))
 
 
+def may_mention(payload: Column, word: str) -> Column:
+    """False only if the identifier ``word`` is nowhere in the payload, not even in escapes.
+
+    Searching the text costs a small fraction of parsing it.
+    """
+    return payload.contains(word) | (payload.contains("\\u00") & payload.rlike(r"\\u00[2-7]"))
+
+
 def event_value(text: Column) -> Column:
     """The decimal number that ``text`` spells, else null. A cast alone would accept ``12d``."""
     return F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")

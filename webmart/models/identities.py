@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webmart.functions.payload import extract_params
+from webmart.functions.payload import extract_params, may_mention
 from webmart.operators.graphs import connected_components
 from webmart.operators.joins import Salted
 from webmart.operators.rows import filled
@@ -13,7 +13,8 @@ from webmart.schema import VISITOR
 
 def stitch_identities(raw: DataFrame) -> DataFrame:
     """Per visitor, their person's least visitor id and number of visitors and accounts."""
-    account = extract_params(F.col("event_params"), ["account_id"])["account_id"]
+    payload, key = F.col("event_params"), "account_id"
+    account = F.when(may_mention(payload, key), extract_params(payload, [key])[key])
     # The letters keep a visitor apart from an account with the same id.
     sign_ins = materialize(
         raw.where(F.col(VISITOR) != "")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmart.functions.money import purchase_revenue
+from webmart.functions.payload import may_mention
 from webmart.functions.traffic import TRAFFIC_DEFAULTS
 from webmart.functions.urls import query_parameter
-from webmart.models.staging import with_page_location
+from webmart.models.staging import stg_events, with_page_location
 from webmart.operators.rows import filled
 from webmart.schema import SESSION, TRIPLE
 from webmart.sources.tracker import ENGAGED_ACTIONS
@@ -72,14 +73,14 @@ def session_integrity_audit(staged: DataFrame) -> DataFrame:
     )
 
 
-def campaign_tag_audit(staged: DataFrame) -> DataFrame:
+def campaign_tag_audit(raw: DataFrame) -> DataFrame:
     """Per set of ``utm_`` tags in page addresses, how often the recorded source disagrees."""
+    staged = stg_events(raw.where(may_mention(F.col("event_params"), "utm_")))
     address = F.col("page_location")
     tags = {f"tag_{part}": query_parameter(address, f"utm_{part}") for part in TRIPLE}
     mismatched = F.greatest(*(F.col(f"tag_{part}") != F.col(part) for part in TRIPLE))
     return (
         with_page_location(staged)
-        .where(address.contains("utm_"))
         .withColumns(tags)
         .groupBy(*tags)
         .agg(

@@ -109,4 +109,4 @@ def session_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find campaigns whose tagged links were recorded under another traffic source."""
-    return audits.campaign_tag_audit(read_staged(spark, data_dir))
+    return audits.campaign_tag_audit(raw_events(spark, data_dir))

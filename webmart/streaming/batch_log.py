@@ -57,7 +57,8 @@ class BatchLog:
             rows, kind = self.fold(self.entries(before=batch_id).unionByName(rows)), "snapshot"
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{batch_id:012d}-{kind}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(f"{self.path}/{batch_id:012d}-{kind}")
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch last touched, as stored."""
