@@ -58,8 +58,8 @@ def test_the_text_search_keeps_payloads_that_escape_the_word(spark):
 
 def test_event_value_takes_decimal_spellings_only(spark):
     numbers = {"12": 12.0, " -3.5 ": -3.5, ".5": 0.5, "+1.": 1.0, "1.0E7": 1e7}
-    others = dict.fromkeys(["12d", "0x1p3", "NaN", "Infinity", "1,5", "$1", "1 2", "٣", "", None])
-    assert_cases(spark, payload.event_value, numbers | others)
+    others = ["12d", "0x1p3", "NaN", "Infinity", "1e999", "1,5", "$1", "1 2", "٣", "", None]
+    assert_cases(spark, payload.event_value, numbers | dict.fromkeys(others))
 
 
 _JSON_VALUES = st.recursive(

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import day, raw
 from tests.shop import EVENTS
+from webmart.models import queries as models
 from webmart.models.events import fct_events
 from webmart.models.pages import page_views
 from webmart.models.sessions import fct_sessions
@@ -69,6 +70,23 @@ def test_sliced_windows_read_their_input_once(spark, store_dir, plan_of):
     assert plan.count("FileScan") <= 1
 
 
+def test_a_hot_source_is_split_when_the_dimension_cannot_be_broadcast(
+    spark, busy_store_dir, plan_of, settings
+):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        }
+    )
+    sessions = models.sessions_with_channel(spark, busy_store_dir)
+    sessions.collect()
+    assert "skew=true" in plan_of(sessions)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, store_dir, plan_of):
     plan = plan_of(reports.top_landing_pages(spark, store_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -1,5 +1,6 @@
 """Reading and writing the JSON payload of an event."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,8 +38,9 @@ def may_mention(payload: Column, word: str) -> Column:
 
 
 def event_value(text: Column) -> Column:
-    """The decimal number that ``text`` spells, else null. A cast alone would accept ``12d``."""
-    return F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")
+    """The finite decimal number that ``text`` spells, else null. A cast would accept ``12d``."""
+    number = F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def param_types(payload: Column) -> Column:

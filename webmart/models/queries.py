@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webmart.models import events, identities, pages, sessions, traffic, visitors
 from webmart.models.staging import read_staged, read_staged_for_revenue
-from webmart.runtime import concurrently
+from webmart.runtime import concurrently, materialize
 from webmart.schema import SESSION, TRIPLE, VISITOR
 from webmart.sources import tables
 from webmart.sources.inputs import raw_events
@@ -42,9 +42,9 @@ def dim_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide table of sessions with their channel, device and country, for analysts."""
     staged = read_staged_for_revenue(spark, data_dir)
-    return traffic.sessions_with_channel(
-        sessions.sessions_with_device(staged), traffic.dim_traffic_source(staged)
-    ).select(
+    # With its size known up front, a small dimension spares the sessions a second shuffle.
+    dimension = materialize(traffic.dim_traffic_source(staged))
+    return traffic.sessions_with_channel(sessions.sessions_with_device(staged), dimension).select(
         *SESSION,
         "session_date",
         *TRIPLE,

@@ -24,8 +24,8 @@ def dim_traffic_source(staged: DataFrame) -> DataFrame:
 def sessions_with_channel(sessions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add ``channel_group`` from every dimension row that has the session's traffic key.
 
-    Referrers have no size bound, so nothing forces a broadcast. Adaptive execution broadcasts the
-    dimension when its measured size allows, and otherwise splits the hot direct-traffic key.
+    Referrers have no size bound, so nothing forces a broadcast. Spark broadcasts a stored dimension
+    if its files are small; otherwise adaptive execution splits the hot direct-traffic key.
     """
     channels = dimension.select("traffic_source_key", "channel_group")
     return sessions.join(channels, "traffic_source_key")

@@ -35,12 +35,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """In ``columns``, replace each ``node`` of ``labels`` with its ``label``. Others stay."""
+    # Nothing is replaced until the end, because salting needs the rows to stay distinct.
     rows = stored
     for column in columns:
-        lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        lookup = labels.select(F.col("node").alias(column), F.col("label").alias(f"_new_{column}"))
         rows = Salted(stored, column).join(lookup, "left", rows)
-        rows = rows.withColumn(column, F.coalesce("_label", column)).select(*stored.columns)
-    return rows
+    replaced = {column: F.coalesce(f"_new_{column}", column) for column in columns}
+    return rows.withColumns(replaced).select(*stored.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

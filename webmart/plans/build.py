@@ -42,7 +42,8 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     Events that would fail a staging check go to the quarantine instead of holding up the build.
     The result has one row per table, with its rows, its revenue and its failed checks.
     """
-    staged = warehouse.publish_view("stg_events", stg_events(raw.where(~fails_staging())))
+    accepted = raw.where(~fails_staging())
+    staged = warehouse.publish_view("stg_events", stg_events(accepted))
     quarantine, marts = concurrently(
         warehouse.spark,
         [
@@ -50,9 +51,10 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
             lambda: _store_marts(staged, warehouse),
         ],
     )
-    models = {"stg_events": staged, **marts}
-    results = warehouse.replace(tables.CHECK_RESULTS, check_suite(models, ALL_CHECKS))
-    return _summary({"quarantine": quarantine, **models}, results)
+    checked = check_suite({"stg_events": staged, **marts}, ALL_CHECKS)
+    results = warehouse.replace(tables.CHECK_RESULTS, checked)
+    for_revenue = stg_events(accepted, payloads_of="purchase")
+    return _summary({"quarantine": quarantine, "stg_events": for_revenue, **marts}, results)
 
 
 def _summary(models: Models, results: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new visitors return, and what they spend over time."""
-    return audience.weekly_cohort_retention(read_staged(spark, data_dir))
+    return audience.weekly_cohort_retention(read_staged_for_revenue(spark, data_dir))
 
 
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
