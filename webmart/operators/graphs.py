@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from webmart.operators.joins import Salted
 from webmart.operators.rows import stacked
-from webmart.runtime import materialize, scalar
+from webmart.runtime import advance, materialize, scalar, transient_steps
 
 # Steps that run in one plan, and so share one shuffle of the edges, before the result is stored.
 _RANK_STEPS = 5
@@ -44,39 +44,43 @@ def relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns(replaced).select(*stored.columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as its ``label``, a nearby node that precedes it in a random order."""
+    priority = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in _ENDS]
+    leaders = materialize(
+        both_ways(edges)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min(F.least(*priority))["node"].alias("label"))
+    )
+    for _ in range(_POINTER_JUMPS):
+        leaders = advance(leaders, relabel(leaders, leaders, "label"))
+    return leaders
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``label`` that its whole component shares.
 
     Each pass draws a priority for every node, merges nodes into a nearby one that precedes them
     and goes on with the contracted graph. It shrinks by a constant factor each time, so a long
-    chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020). The result is stored.
     """
-    merges = []
-    for seed in count():
-        priority = [
-            F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in _ENDS
-        ]
-        leaders = materialize(
-            both_ways(edges)
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min(F.least(*priority))["node"].alias("label"))
-        )
-        for _ in range(_POINTER_JUMPS):
-            leaders = materialize(relabel(leaders, leaders, "label"))
-        merges.append(leaders)
-        edges = materialize(
-            relabel(edges, leaders, *_ENDS)
-            .where(F.col("src") != F.col("dst"))
-            .select(F.least(*_ENDS).alias("src"), F.greatest(*_ENDS).alias("dst"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-
-    labels = merges.pop()
-    while merges:
-        labels = relabel(merges.pop(), labels, "label")
-    return labels
+    with transient_steps(edges.sparkSession) as keep:
+        edges, merges = edges.select(*_ENDS), []
+        for seed in count():
+            merges.append(_leaders(edges, seed))
+            contracted = (
+                relabel(edges, merges[-1], *_ENDS)
+                .where(F.col("src") != F.col("dst"))
+                .select(F.least(*_ENDS).alias("src"), F.greatest(*_ENDS).alias("dst"))
+            )
+            edges = advance(edges, contracted.distinct())
+            if edges.isEmpty():
+                break
+
+        labels = merges.pop()
+        while merges:
+            labels = relabel(merges.pop(), labels, "label")
+        return keep(labels)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

@@ -30,11 +30,13 @@ class Salted:
 
     One pass with a sketch finds the hot keys. Their rows are dealt out over several salts, and
     only their partners on the other side are copied. The key must have one type on both sides.
+    A row's salt comes from the column ``spread_by``, or else from all of its columns.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, spread_by: str | None = None):
         self._rows = rows
         self._key = key
+        self._spread_by = spread_by
         self._hot, self._salts = _hot_keys(rows, key)
 
     def join(
@@ -45,6 +47,7 @@ class Salted:
         if not self._hot:
             return rows.join(lookup, self._key, how)
         salts = F.when(F.xxhash64(self._key).isin(self._hot), self._salts).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        spread = F.hash(self._spread_by) if self._spread_by else F.hash(*rows.columns)
+        dealt = rows.withColumn("_salt", F.pmod(spread, salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [self._key, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ MAX_CONTROL_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
 _scoped_steps: ContextVar[list[str] | None] = ContextVar("scoped_steps", default=None)
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,22 +60,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (steps := _scoped_steps.get()) is not None:
         steps.append(path)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
+
+
+def _remove_step(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Other DataFrames are left alone."""
+    for step in steps:
+        if path := _step_paths.pop(step, None):
+            _remove_step(step.sparkSession, path)
+
+
+def advance(step: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next state of an iteration and release the ``step`` that it replaces."""
+    stored = materialize(successor)
+    release(step)
+    return stored
 
 
 @contextmanager
-def transient_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes inside the block as soon as the block ends."""
-    steps = []
+def transient_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` makes inside the block as soon as the block ends.
+
+    The block is given a function that stores a result so that it outlives the block.
+    """
+    steps, outer_steps = [], _scoped_steps.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = rows if _step_paths.get(rows) in steps else materialize(rows)
+        steps.remove(_step_paths[stored])
+        if outer_steps is not None:
+            outer_steps.append(_step_paths[stored])
+        return stored
+
     token = _scoped_steps.set(steps)
     try:
-        yield
+        yield keep
     finally:
         _scoped_steps.reset(token)
         for path in steps:
-            file_system, location = resolve(spark, path)
-            file_system.cancelDeleteOnExit(location)
-            file_system.delete(location, True)
+            _remove_step(spark, path)
 
 
 @contextmanager
