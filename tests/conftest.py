@@ -5,12 +5,15 @@ import pytest
 
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from webmart.operators import joins
 from webmart.session import build_session
 from webmart.sources.landing import LandingArea
 from webmart.sources.warehouse import Warehouse
 
 
 def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -64,6 +67,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def salting(monkeypatch):
+    """Look for hot keys even in tables as small as those of a test."""
+    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes Spark settings until the test ends."""

@@ -33,6 +33,23 @@ def test_only_the_steps_of_a_block_are_removed(spark):
     assert outer.count() == 5
 
 
+def test_a_block_can_keep_its_result(spark):
+    with runtime.transient_steps(spark) as keep:
+        step, side = runtime.concurrently(spark, [lambda: runtime.materialize(spark.range(5))] * 2)
+        kept, files = keep(step.where("id > 2")), step.inputFiles() + side.inputFiles()
+    assert not any(local_path(file).exists() for file in files)
+    assert kept.count() == 2
+
+
+def test_only_stored_steps_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    first = runtime.advance(own, own)
+    second = runtime.advance(first, first)
+    assert not any(local_path(file).exists() for file in first.inputFiles())
+    assert own.count() == second.count() == 3
+
+
 def test_too_much_control_data_is_refused_not_cut(spark):
     assert len(runtime.control_rows(spark.range(3), limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCALITY_BUCKETS = 2**17
+_MAX_RANGES = 64
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -31,6 +33,26 @@ def rows_near(rows: DataFrame, others: DataFrame, locality: Column) -> DataFrame
     return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "semi")
 
 
+def covering_ranges(rows: DataFrame, number: Column, width: int) -> list[tuple[int, int]]:
+    """A few ranges, ends included, that hold every value of the integer ``number`` in ``rows``.
+
+    Each is at most ``width`` long, or as much longer as it takes to keep them few. Nulls make the
+    range from None to None.
+    """
+    while True:
+        bounds = rows.groupBy(F.floor(number / float(width))).agg(F.min(number), F.max(number))
+        found = bounds.limit(_MAX_RANGES + 1).collect()
+        if len(found) <= _MAX_RANGES:
+            return [(low, high) for _, low, high in found]
+        width *= _MAX_RANGES // 4
+
+
+def in_ranges(column: Column, ranges: Iterable[tuple]) -> Column:
+    """Whether ``column`` lies in one of ``ranges``, in a form that lets a scan skip row groups."""
+    tests = (column.isNull() if low is None else column.between(low, high) for low, high in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

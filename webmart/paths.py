@@ -1,6 +1,9 @@
 """Paths on any file system that Spark can read, through its Hadoop client."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple:
@@ -31,3 +34,33 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``."""
     file_system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def data_files(stored: DataFrame) -> list[str]:
+    """The files of a scan, from Spark's own listing. None of them is opened."""
+    # Fetching the names one by one would take a call into the JVM for each.
+    listed = stored.sparkSession._jvm.scala.Predef.genericWrapArray(stored._jdf.inputFiles())
+    return [unquote(name) for name in listed.mkString("\n").split("\n") if name]
+
+
+def footer_column_count(spark: SparkSession, path: str) -> int:
+    """How many top-level columns the Parquet file ``path`` declares."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = resolve(spark, path)
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getFileMetaData().getSchema().getFieldCount()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of the file ``path``."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))

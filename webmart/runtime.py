@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -112,12 +112,15 @@ def transient_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting of the session for the length of the block."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -155,5 +158,6 @@ def literal_table(
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [job.result() for job in started]

@@ -7,11 +7,10 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from webmart.paths import matching_paths, path_exists
+from webmart.paths import data_files, footer_column_count, matching_paths, path_exists
 from webmart.runtime import concurrently, literal_table, scratch_folder
 from webmart.schema import FILE_COLUMNS, RAW_COLUMNS, ddl
 from webmart.sources.partitions import (
@@ -20,9 +19,6 @@ from webmart.sources.partitions import (
     regrouped_if_scattered,
 )
 
-# What a column reads as in a file that lacks it: values that no tracker sends.
-_LACKING = {"string": "lacking-5d1c0a9e7b3f4c62", "bigint": -(2**63) + 1}
-
 
 @dataclass(frozen=True)
 class Defect:
@@ -43,11 +39,6 @@ def schema_defect(found: dict[str, str]) -> Defect | None:
     return next((Defect("extra", name) for name in found if name not in FILE_COLUMNS), None)
 
 
-def _required(name: str) -> Column:
-    complaint = F.raise_error(F.concat(F.lit(f"No column {name} in a file of "), "event_date"))
-    return F.when(F.col(name) == _LACKING[FILE_COLUMNS[name]], complaint).otherwise(F.col(name))
-
-
 @dataclass(frozen=True)
 class LandingArea:
     """Folders named ``event_date=YYYY-MM-DD`` under ``root``. The files do not hold the date."""
@@ -87,19 +78,11 @@ class LandingArea:
         return self.spark.read.schema(ddl(RAW_COLUMNS)).parquet(self.root)
 
     def scan_dates(self, days: Collection[date]) -> DataFrame:
-        """The events of ``days``, for loading. No other folder is listed or opened.
-
-        A folder's merged schema cannot show that only some of its files lack a column, and Spark
-        would fill in nulls. This scan fails on such a file instead.
-        """
+        """The events of ``days``, which must have no ``defects``. No other folder is listed."""
         if not days:
             return literal_table(self.spark, [], RAW_COLUMNS)
-        schema = StructType.fromDDL(ddl(RAW_COLUMNS))
-        for name, kind in FILE_COLUMNS.items():
-            schema[name].metadata = {"EXISTS_DEFAULT": repr(_LACKING[kind])}
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        events = reader.parquet(*map(self.folder, set(days)))
-        return events.withColumns({name: _required(name) for name in FILE_COLUMNS})
+        reader = self.spark.read.schema(ddl(RAW_COLUMNS)).option("basePath", self.root)
+        return reader.parquet(*map(self.folder, set(days)))
 
     def defects(self, days: Collection[date]) -> dict[date, Defect]:
         """Those of ``days`` that cannot be loaded, going by their files' footers alone."""
@@ -120,4 +103,12 @@ class LandingArea:
             if "CANNOT_MERGE_SCHEMAS" in str(error):
                 return Defect("type")
             raise
-        return schema_defect(dict(files.dtypes))
+        return schema_defect(dict(files.dtypes)) or self._narrow_file(data_files(files))
+
+    def _narrow_file(self, paths: list[str]) -> Defect | None:
+        """A column that only some files lack. A merged schema hides it, and a scan reads nulls."""
+        footers = [partial(footer_column_count, self.spark, path) for path in paths]
+        width, path = min(zip(concurrently(self.spark, footers), paths))
+        if width == len(FILE_COLUMNS):
+            return None
+        return schema_defect(dict(self.spark.read.parquet(path).dtypes))

@@ -1,6 +1,6 @@
 """Writing folders that are partitioned by one column."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ _FEW_TASKS = 32
 _FEW_FILES_PER_TASK = 8
 
 
-def regrouped(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle rows so that a small partition makes one file and a large one many full ones."""
-    return rows.hint("rebalance", column)
+def regrouped(rows: DataFrame, column: str, *order: str) -> DataFrame:
+    """Shuffle rows so that a small partition makes one file and a large one many full ones.
+
+    Files that are sorted by ``order`` let a scan skip most of a file when it filters on that.
+    """
+    balanced = rows.hint("rebalance", column)
+    return balanced.sortWithinPartitions(column, *order) if order else balanced
 
 
 def regrouped_if_scattered(scan: DataFrame, column: str) -> DataFrame:
@@ -38,7 +42,11 @@ def partition_writer(rows: DataFrame, column: str, keep_others: bool) -> DataFra
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, column: str, values: Collection, regroup: bool = False
+    rows: DataFrame,
+    path: str,
+    column: str,
+    values: Collection,
+    lay_out: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Make the Parquet partitions ``values`` hold exactly their share of ``rows``.
 
@@ -53,7 +61,7 @@ def overwrite_partitions(
     else:
         filled = set(distinct_values(rows, column))
     if filled:
-        laid_out = regrouped(rows, column) if regroup else rows
+        laid_out = lay_out(rows) if lay_out else rows
         partition_writer(laid_out, column, keep_others=True).parquet(path)
     # An overwrite skips partitions without rows; they get a file that holds only the schema.
     for value in set(values) - filled:

@@ -4,6 +4,9 @@ from webmart.schema import RAW_COLUMNS
 from webmart.sources.warehouse import Table
 
 RAW_EVENTS = Table("raw", "events", RAW_COLUMNS, "event_date", from_scan=True)
+FEED_EVENTS = Table(
+    "raw", "feed_events", {"feed": "string", **RAW_COLUMNS}, "event_date", from_scan=True
+)
 SAMPLED_EVENTS = Table("raw", "sampled_events", RAW_COLUMNS, "event_date")
 
 FCT_EVENTS = Table(
@@ -32,6 +35,22 @@ FCT_UNIQUE_EVENTS = Table(
 FCT_MERGED_EVENTS = Table(
     "marts", "fct_merged_events", {**FCT_EVENTS.columns, "last_run_id": "bigint"}, "event_date"
 )
+FCT_EVENT_PARAMS = Table(
+    "marts",
+    "fct_event_params",
+    {
+        "event_key": "string",
+        "event_date": "date",
+        "event_name": "string",
+        "param_path": "string",
+        "json_type": "string",
+        "text_value": "string",
+        "number_value": "double",
+        "user_pseudo_id": "string",
+    },
+    "event_date",
+    from_scan=True,
+)
 FCT_SESSIONS = Table(
     "marts",
     "fct_sessions",
@@ -53,6 +72,7 @@ FCT_SESSIONS = Table(
         "traffic_source_key": "string",
     },
     "session_date",
+    sort_by=["ga_session_id"],
 )
 SESSION_DAYS = Table(
     "marts",
@@ -71,6 +91,7 @@ SESSION_DAYS = Table(
         "revenue": "double",
     },
     "event_date",
+    sort_by=["ga_session_id"],
 )
 DIM_TRAFFIC_SOURCE = Table(
     "marts",
@@ -150,7 +171,27 @@ BAD_DUMP_LINES = Table(
 CHECK_RESULTS = Table(
     "audit",
     "check_results",
-    {"model": "string", "column_name": "string", "check_name": "string", "failures": "bigint"},
+    {
+        "model": "string",
+        "column_name": "string",
+        "check_name": "string",
+        "failures": "bigint",
+        "quarantined": "bigint",
+    },
+)
+EARLIER_CHECK_RESULTS = Table(
+    "audit", "earlier_check_results", {**CHECK_RESULTS.columns, "before_run": "date"}
+)
+CHECK_TALLIES = Table(
+    "audit",
+    "check_tallies",
+    {"model": "string", "day": "date", "check": "string", "value": "string", "rows": "bigint"},
+)
+TALLIED_DATES = Table(
+    "audit", "tallied_dates", {"model": "string", "day": "date", "version": "bigint"}
+)
+PENDING_SESSIONS = Table(
+    "audit", "pending_sessions", {"user_pseudo_id": "string", "ga_session_id": "bigint"}
 )
 REFRESHED_DATES = Table("audit", "refreshed_dates", {"event_date": "date", "version": "bigint"})
 LOADS_BEGUN = Table("audit", "loads_begun", {"run_id": "bigint", "rows_before": "bigint"})
@@ -166,3 +207,5 @@ LOAD_LOG = Table(
         "table_rows": "bigint",
     },
 )
+
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

@@ -5,7 +5,8 @@ Plain Parquet has no transactions: allow one writer per warehouse at a time. Eve
 """
 
 import hashlib
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.operators.rows import matching_rows, rows_near
-from webmart.paths import make_folder, path_exists, qualified_path
+from webmart.paths import data_files, make_folder, path_exists, qualified_path
 from webmart.runtime import (
     control_rows,
     distinct_values,
     literal_table,
     materialize,
     scratch_folder,
+    transient_steps,
 )
 from webmart.schema import ddl
 from webmart.sources.partitions import (
@@ -36,7 +38,8 @@ class Table:
     """The declaration of a stored table. Each ``layer`` is a folder and a catalog namespace.
 
     A table ``from_scan`` is made row by row from event files, so its rows already arrive grouped
-    by date. The rows of other tables come out of a shuffle and are regrouped for writing.
+    by date. The rows of other tables come out of a shuffle and are regrouped for writing, and
+    each file is then in the order ``sort_by``.
     """
 
     layer: str
@@ -44,6 +47,13 @@ class Table:
     columns: Mapping[str, str]
     partition_by: str | None = None
     from_scan: bool = False
+    sort_by: Sequence[str] = ()
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of a partitioned table, dealt to tasks so that they make few and large files."""
+        if self.from_scan:
+            return regrouped_if_scattered(rows, self.partition_by)
+        return regrouped(rows, self.partition_by, *self.sort_by)
 
 
 def _quoted(text: object) -> str:
@@ -81,13 +91,15 @@ class Warehouse:
         identifier = self.identifier(table)
         if identifier not in self._opened:
             self._create_namespace(table.layer)
+            existed = self.exists(table)
             make_folder(self.spark, self.path(table))
             partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(table.columns)}) USING parquet "
                 f"{partitioning} LOCATION {_quoted(self.path(table))}"
             )
-            self._sync(table)
+            if existed:
+                self._sync(table)
             self._opened.add(identifier)
         return identifier
 
@@ -98,30 +110,47 @@ class Warehouse:
         if qualified_path(self.spark, location) != folder:
             raise ValueError(f"The namespace {namespace} already belongs to {location}.")
 
-    def _sync(self, table: Table) -> None:
-        """Make the catalog see the files and partitions that are in the table's folder now."""
-        if table.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.identifier(table))
+    def _sync(self, table: Table, touched: Collection | None = None) -> None:
+        """Make the catalog see the table's present files: all, or the partitions ``touched``."""
+        identifier, column = self.identifier(table), table.partition_by
+        if column and touched is None:
+            self.spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
+            return
+        if touched:
+            added = " ".join(f"PARTITION ({column} = {_quoted(value)})" for value in set(touched))
+            self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(identifier)
 
     @contextmanager
-    def _writing(self, table: Table) -> Iterator[str]:
+    def _writing(self, table: Table, touched: Collection | None = None) -> Iterator[str]:
         self.open(table)
         try:
             yield self.path(table)
-        finally:
+        except Exception:
+            # A write can fail while it commits, so only the files tell what it changed.
             self._sync(table)
+            raise
+        self._sync(table, touched)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its columns in their declared order."""
         return self.spark.table(self.open(table)).select(*table.columns)
 
-    def partition_versions(self, table: Table) -> dict:
-        """Per partition with rows, a number that changes when its files do. No column is read."""
-        column = table.partition_by
-        files = self.spark.table(self.open(table)).select(column, "_metadata.file_name").distinct()
-        return dict(control_rows(files.groupBy(column).agg(F.bit_xor(F.xxhash64("file_name")))))
+    def partition_files(self, table: Table) -> dict[str, list[str]]:
+        """The files of each partition, by its value as text. This lists them and reads none."""
+        files = defaultdict(list)
+        for path in sorted(data_files(self.read(table))):
+            files[unquote(path.split("/")[-2].partition("=")[2])].append(path)
+        return dict(files)
+
+    def partition_versions(self, table: Table) -> dict[str, int]:
+        """Per partition a number that changes with its files, since every write names them anew."""
+
+        def version(paths: list[str]) -> int:
+            names = " ".join(path.rpartition("/")[2] for path in paths)
+            return int(hashlib.sha256(names.encode()).hexdigest()[:15], 16)
+
+        return {value: version(paths) for value, paths in self.partition_files(table).items()}
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever created in this warehouse."""
@@ -135,14 +164,13 @@ class Warehouse:
         rows, existed = rows.select(*table.columns), self.exists(table)
         if column := table.partition_by:
             earlier = self.partition_versions(table) if existed else {}
-            lay_out = regrouped_if_scattered if table.from_scan else regrouped
             with self._writing(table) as path:
-                partition_writer(lay_out(rows, column), column, keep_others=existed).parquet(path)
+                partition_writer(table.laid_out(rows), column, keep_others=existed).parquet(path)
             if existed:
                 rewritten = self.partition_versions(table).items() - earlier.items()
-                self._keep_partitions(table, {str(value) for value, _ in rewritten})
+                self._keep_partitions(table, {value for value, _ in rewritten})
         else:
-            with self._writing(table) as path:
+            with self._writing(table) as path, transient_steps(self.spark):
                 (materialize(rows) if existed else rows).write.parquet(path, "overwrite")
         return self.read(table)
 
@@ -161,13 +189,21 @@ class Warehouse:
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
         """Replace the partitions ``values`` with ``rows``, clearing those that get none."""
         rows = rows.select(*table.columns)
+        lay_out = None if table.from_scan else table.laid_out
+        with self._writing(table, touched=values) as path:
+            overwrite_partitions(rows, path, table.partition_by, values, lay_out)
+
+    def record(self, table: Table, rows: Iterable[Sequence]) -> None:
+        """Replace a small table with Python ``rows``."""
         with self._writing(table) as path:
-            overwrite_partitions(rows, path, table.partition_by, values, not table.from_scan)
+            given = literal_table(self.spark, rows, table.columns)
+            writer = given.coalesce(1).write.option("partitionOverwriteMode", "static")
+            writer.parquet(path, "overwrite", table.partition_by)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows, if it was ever stored."""
         if self.exists(table):
-            self.replace(table, literal_table(self.spark, [], table.columns))
+            self.record(table, [])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
