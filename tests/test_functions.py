@@ -37,6 +37,8 @@ def test_only_one_whole_standard_object_is_read(spark):
         '{"a": "x"}]': None,
         '{"a": "x"},{"a": "y"}]': None,
         '{"a": "x"},null': None,
+        '{"a": "x"},null] junk': None,
+        '{"a": "x"},{"a": null}] junk': None,
         '{"a": "x", "b": NaN}': None,
         '{"a": "x", "b": "\\q"}': None,
         "{'a': 'x'}": None,
@@ -47,6 +49,11 @@ def test_only_one_whole_standard_object_is_read(spark):
     assert_cases(spark, lambda x: payload.extract_params(x, ["a"])["a"], cases)
 
 
+def test_text_after_the_object_hides_its_keys(spark):
+    # The broken payloads are made up for the test.
+    assert_cases(spark, payload.param_types, {'{"a": 1},null] junk': None, '{"a": 1},{}]': None})
+
+
 def test_the_text_search_keeps_payloads_that_escape_the_word(spark):
     cases = {
         '{"account_id": 1}': True,

@@ -3,7 +3,7 @@
 Every key is a hash of its own parts, so facts and dimensions agree on it without a lookup.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def traffic_source_key() -> Column:
     return surrogate_key(*map(F.col, TRIPLE))
 
 
+def content_hash(columns: Collection[str]) -> Column:
+    """An aggregate that is equal for the same rows in any order, repeats and nulls included."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))
+
+
 def leading_number(digest: Column, digits: int) -> Column:
     """The first ``digits`` (at most 15) hex digits of a digest, as a non-negative integer."""
     return F.conv(F.substring(digest, 1, digits), 16, 10).cast("bigint")

@@ -1,6 +1,8 @@
 """Reading and writing the JSON payload of an event."""
 
+import json
 import math
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,23 +12,28 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_NUMBER = r"\A\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+)\s*+\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\[\]{},]|[^\s\[\]{},]++'
+_END_MARK = secrets.token_hex(8)
 
 
-def _parse_object(text: Column, object_type: DataType) -> Column:
+def _parse_object(text: Column, object_type: DataType, key: str) -> Column:
     """Parse ``text`` if it is exactly one standard JSON object, else give null.
 
-    ``from_json`` ignores whatever follows the first value, so the text is read as the first item
-    of an array that must go on to the closing null.
+    ``from_json`` ignores whatever follows the first value, so the text is read as the first of two
+    items of an array. The second must hold, under ``key``, a mark that no payload can know.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps({key: _END_MARK})}]"))
     parsed = F.from_json(wrapped, ArrayType(object_type), _STANDARD_JSON)
-    whole = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & F.get(items, 1).isNull())
+    whole = F.filter(
+        F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, 1)[key] == _END_MARK)
+    )
     return F.get(F.get(whole, 0), 0)
 
 
 def extract_params(payload: Column, keys: Sequence[str]) -> Column:
     """A struct of the payload's top-level ``keys`` as text; null if the payload is malformed."""
-    return _parse_object(payload, StructType([StructField(key, StringType()) for key in keys]))
+    fields = StructType([StructField(key, StringType()) for key in keys])
+    return _parse_object(payload, fields, keys[0])
 
 
 def may_mention(payload: Column, word: str) -> Column:
@@ -43,11 +50,23 @@ def event_value(text: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def _strings_marked(payload: Column) -> Column:
+    """Read as text, "1" and 1 look alike. So this puts an "s" in front of every string and key."""
+    return F.regexp_replace(payload, _JSON_STRING, '"s$1')
+
+
+def nested_number(payload: Column, *keys: str) -> Column:
+    """The number that ``keys`` lead to through a sound payload's objects, if it is unquoted."""
+    text = _strings_marked(payload)
+    for key in keys:
+        text = extract_params(text, [f"s{key}"])[f"s{key}"]
+    return event_value(text)
+
+
 def param_types(payload: Column) -> Column:
     """An array of (param_key, json_type), one for each top-level entry of a sound payload."""
-    # Read as text, "1" and 1 look alike, so every string first gets an "s" in front.
-    marked = F.regexp_replace(payload, _JSON_STRING, '"s$1')
-    entries = F.map_entries(_parse_object(marked, MapType(StringType(), StringType())))
+    as_map = MapType(StringType(), StringType())
+    entries = F.map_entries(_parse_object(_strings_marked(payload), as_map, "end"))
 
     def describe(entry: Column) -> Column:
         opening = F.substring(entry["value"], 1, 1)
@@ -65,6 +84,36 @@ def param_types(payload: Column) -> Column:
     return F.transform(entries, describe)
 
 
+def _walk(state: Column, token: Column) -> Column:
+    """Take one token of sound JSON. The ``path`` holds quoted keys and bare array positions."""
+    path, leaves = state["path"], state["leaves"]
+    outer, position = F.slice(path, 1, F.size(path) - 1), F.element_at(path, -1)
+    following = F.coalesce((position.try_cast("int") + 1).cast("string"), position)
+    moved = (
+        F.when(token.endswith(":"), F.array_append(outer, F.rtrim(token, F.lit(":"))))
+        .when(token == ",", F.array_append(outer, following))
+        .when(token.isin("[", "{"), F.array_append(path, "0"))
+        .when(token.isin("]", "}"), outer)
+        .otherwise(path)
+    )
+    is_leaf = ~(token.endswith(":") | token.isin(*",[]{}"))
+    leaf = F.struct(path.alias("path"), token.alias("token"))
+    found = F.when(is_leaf, F.array_append(leaves, leaf)).otherwise(leaves)
+    return F.struct(moved.alias("path"), found.alias("leaves"))
+
+
+def param_leaves(payload: Column) -> Column:
+    """An array with every string, number, boolean and null of a sound payload, at any depth.
+
+    Each has its ``token`` and the ``path`` that leads to it, all still spelled as in the payload.
+    """
+    sound = F.when(extract_params(payload, ["end"]).isNotNull(), payload)
+    start = F.struct(F.array().alias("path"), F.array().alias("leaves")).cast(
+        "struct<path:array<string>,leaves:array<struct<path:array<string>,token:string>>>"
+    )
+    return F.aggregate(F.regexp_extract_all(sound, F.lit(_JSON_TOKEN), 0), start, _walk)["leaves"]
+
+
 def pack_params(**fields: Column) -> Column:
     """A JSON payload of the given fields, leaving out those that are null."""
     named = (value.alias(key) for key, value in fields.items())

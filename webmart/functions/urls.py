@@ -32,6 +32,11 @@ def section_of(page: Column) -> Column:
     return F.regexp_extract(page, r"://([^/]*(?:/[^/]*)?)", 1)
 
 
+def is_product(page: Column) -> Column:
+    """Whether the page shows a product."""
+    return page.contains("/goods/")
+
+
 def is_home_page(page: Column) -> Column:
     """Whether the page is the root of a web site."""
     return page.rlike(r"\Ahttps?://[^/]*/\z")

@@ -26,7 +26,7 @@ def stitch_identities(raw: DataFrame) -> DataFrame:
             F.when(F.col("account") != "", F.concat(F.lit("a"), "account")).alias("dst"),
         )
     )
-    members = materialize(connected_components(filled(sign_ins, "dst").select("src", "dst")))
+    members = connected_components(filled(sign_ins, "dst"))
 
     visitor = F.when(F.col("node").startswith("v"), F.substr("node", F.lit(2)))
     people = members.groupBy("label").agg(

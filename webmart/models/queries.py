@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmart.models import events, identities, pages, sessions, traffic, visitors
+from webmart.models import events, identities, pages, params, sessions, traffic, visitors
 from webmart.models.staging import read_staged, read_staged_for_revenue
 from webmart.runtime import concurrently, materialize
 from webmart.schema import SESSION, TRIPLE, VISITOR
@@ -28,6 +28,12 @@ def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(tables.FCT_EVENTS, events.fct_events(read_staged(spark, data_dir)))
 
 
+def fct_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every payload's leaves as typed rows and return them."""
+    fact = params.fct_event_params(raw_events(spark, data_dir))
+    return _stored(tables.FCT_EVENT_PARAMS, fact).drop(VISITOR)
+
+
 def fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session fact and return it."""
     return _stored(tables.FCT_SESSIONS, sessions.fct_sessions(read_staged(spark, data_dir)))
