@@ -44,7 +44,8 @@ def test_failures_set_the_exit_status(webmart):
     assert status == 1 and "absent" in output
 
     day = "run-day --events @tuesday --date 2025-03-04 --landing @in --warehouse @wh"
-    assert webmart(day)[0] == 0
+    status, output = webmart(day)
+    assert status == 0 and "accepted_values" in output and "worse" in output
     status, output = webmart("build --strict --warehouse @wh")
     assert status == 1 and "skipped" in output
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, event, frame, raw, staged, write_tables
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.shop import EVENTS, changed
+from tests.warehouses import Stop, assert_equals_a_full_build, stop_before
 from webmart.models.sessions import fct_sessions
 from webmart.models.staging import read_staged
 from webmart.plans import build, daily, loading, queries, refresh, schedule, session_merge, upserts
@@ -18,23 +19,6 @@ from webmart.sources.landing import Defect
 from webmart.sources.warehouse import Warehouse
 
 
-class Stop(Exception):
-    """Stands for the application being killed."""
-
-
-def stop_before(monkeypatch, method: str, table) -> None:
-    """Make the next call of a warehouse method on ``table`` fail."""
-    original = getattr(Warehouse, method)
-
-    def stopping(self, target, *args, **kwargs):
-        if target == table:
-            monkeypatch.setattr(Warehouse, method, original)
-            raise Stop
-        return original(self, target, *args, **kwargs)
-
-    monkeypatch.setattr(Warehouse, method, stopping)
-
-
 @pytest.fixture
 def loaded(spark, landing, warehouse):
     """A warehouse with seven events on the first day and two on the second."""
@@ -60,6 +44,13 @@ def test_a_folder_without_files_is_an_empty_delivery(landing, loaded):
     assert loading.load_date(day(5), landing, loaded) == 0
 
 
+def test_no_value_is_mistaken_for_a_missing_column(spark, landing, warehouse):
+    extremes = [event(0, session=n, event_timestamp=n) for n in (-(2**63), 1 - 2**63, 2**63 - 1)]
+    landing.land(raw(spark, extremes))
+    assert loading.load_date(day(0), landing, warehouse) == 3
+    assert_same_rows(warehouse.read(tables.RAW_EVENTS), raw(spark, extremes))
+
+
 def test_columns_are_matched_by_name(spark, landing, loaded):
     rows = raw(spark, EVENTS[:7]).drop("event_date")
     rows.select(*reversed(rows.columns)).write.mode("overwrite").parquet(landing.folder(day(0)))
@@ -103,8 +94,8 @@ def test_sound_dates_can_be_loaded_past_unfit_ones(spark, landing, loaded):
 @pytest.mark.parametrize(
     ("drift", "complaint"),
     [
-        (lambda rows: rows.drop("browser"), "No column browser in a file of 2025-03-03"),
-        (lambda rows: rows.drop("ga_session_id"), "No column ga_session_id"),
+        (lambda rows: rows.drop("browser"), "2025-03-03.*missing.*browser"),
+        (lambda rows: rows.drop("ga_session_id"), "missing.*ga_session_id"),
         (lambda rows: rows.withColumn("debug", F.lit(1)), "extra"),
         (lambda rows: rows.withColumn("country", F.lit(1)), "type"),
     ],
@@ -112,7 +103,7 @@ def test_sound_dates_can_be_loaded_past_unfit_ones(spark, landing, loaded):
 def test_one_drifted_file_among_sound_ones_stops_the_load(spark, landing, loaded, drift, complaint):
     drifted = drift(raw(spark, EVENTS[:1]).drop("event_date"))
     drifted.write.mode("append").parquet(landing.folder(day(0)))
-    with pytest.raises(Exception, match=complaint):
+    with pytest.raises(loading.LoadRefused, match=complaint):
         loading.load_date(day(0), landing, loaded)
     assert_same_rows(loaded.read(tables.RAW_EVENTS), raw(spark, EVENTS))
 
@@ -150,12 +141,49 @@ def test_the_day_can_be_run_again_after_a_stop(spark, landing, loaded, monkeypat
         daily.run_day(events, day(1), landing, loaded)
 
     for _ in range(2):
-        report = rows_of(daily.run_day(events, day(1), landing, loaded))
+        report = rows_of(daily.run_day(events, day(1), landing, loaded).report)
         assert report == [("paid search", 1, 1, 14.75), ("email", 1, 1, 5.0), ("direct", 1, 0, 0.0)]
         assert loaded.read(tables.REJECTED_EVENTS).count() == 1
         assert [row.failures for row in loaded.read(tables.CHECK_RESULTS).collect()] == [0] * 13
 
 
+def test_the_day_shows_its_failed_checks_beside_the_earlier_ones(spark, landing, warehouse):
+    warehouse.replace(tables.RAW_EVENTS, raw(spark, [EVENTS[0], EVENTS[0]]))
+    build.build_marts(warehouse.read(tables.RAW_EVENTS), warehouse)
+    for _ in range(2):
+        run = daily.run_day(raw(spark, [event(0, "typo")]), day(1), landing, warehouse)
+        assert run.failed
+        assert_same_rows(
+            run.failed_checks,
+            [
+                ("fct_events", "event_key", "unique", 1, 1, "fail"),
+                ("stg_events", "event_name", "accepted_values", 0, 1, "worse"),
+            ],
+        )
+
+
+def test_a_build_reads_each_accepted_payload_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(payload):
+        reads.add(1)
+        return payload
+
+    stored = warehouse.replace(tables.RAW_EVENTS, raw(spark, EVENTS))
+    build.build_marts(stored.withColumn("event_params", counted("event_params")), warehouse).count()
+    assert reads.value == len(EVENTS)
+
+
+def test_a_later_session_finds_staging_and_the_marts(spark, landing, loaded):
+    build.build_marts(loaded.read(tables.RAW_EVENTS), loaded)
+    landing.land_date(raw(spark, [event(0), event(1, "typo")]), day(2))
+    loading.load_date(day(2), landing, loaded)
+    later = build.open_warehouse(spark.newSession(), loaded.root, "later").spark
+    names = ("raw.events", "stg_events", "marts.fct_events", "quarantine.events")
+    assert [later.table(f"later_{name}").count() for name in names] == [11, 10, 9, 0]
+
+
 def test_a_build_publishes_staging_and_drops_stale_dates(spark, warehouse):
     build.build_marts(raw(spark, EVENTS), warehouse)
     build.build_marts(raw(spark, EVENTS[7:]), warehouse)
@@ -189,11 +217,36 @@ def test_a_refresh_reads_only_changed_dates_and_equals_a_full_build(spark, landi
     landing.land(corrected)
     loading.backfill_dates([day(0), day(3)], landing, loaded)
     assert refresh.refresh_marts(loaded) == [day(0), day(3)]
+    assert_equals_a_full_build(loaded)
+
+
+def test_a_refresh_checks_across_dates_and_keeps_old_failures(spark, landing, warehouse):
+    def repeated_keys_after(number: int, events: list[dict]) -> list[int]:
+        landing.land_date(raw(spark, events), day(number))
+        loading.load_date(day(number), landing, warehouse)
+        assert refresh.refresh_marts(warehouse) == [day(number)]
+        results = warehouse.read(tables.CHECK_RESULTS).where("check_name = 'unique'")
+        return [row.failures for row in results.collect()][:2]
+
+    odd_ones = [event(None), event(0, "typo"), event(5, user="z-", session=1)]
+    assert repeated_keys_after(0, [EVENTS[0], EVENTS[0], EVENTS[1], *odd_ones]) == [1, 0]
+    assert repeated_keys_after(1, [EVENTS[1], event(6, user="z", session=-1)]) == [2, 1]
+    assert_equals_a_full_build(warehouse)
+    assert repeated_keys_after(1, []) == [1, 0]
 
-    rebuilt = Warehouse.temporary(spark)
-    build.build_marts(loaded.read(tables.RAW_EVENTS), rebuilt)
-    for table in (*build.MARTS, tables.REJECTED_EVENTS):
-        assert_same_rows(loaded.read(table), rebuilt.read(table))
+
+def test_a_failed_refresh_resumes_with_its_pending_dates(spark, landing, loaded, monkeypatch):
+    refresh.refresh_marts(loaded)
+    landing.land_date(raw(spark, [event(0, user="withdrawn")]), day(2))
+    loading.load_date(day(2), landing, loaded)
+    stop_before(monkeypatch, "replace_partitions", tables.SESSION_DAYS)
+    with pytest.raises(Stop):
+        refresh.refresh_marts(loaded)
+
+    landing.land_date(raw(spark, [event(0, user="corrected")]), day(2))
+    loading.load_date(day(2), landing, loaded)
+    assert refresh.refresh_marts(loaded) == [day(2)]
+    assert_equals_a_full_build(loaded)
 
 
 def test_a_refresh_starts_over_after_a_full_build(spark, landing, loaded):
@@ -201,7 +254,7 @@ def test_a_refresh_starts_over_after_a_full_build(spark, landing, loaded):
     daily.run_day(raw(spark, [event(0, user="withdrawn")]), day(2), landing, loaded)
     landing.land_date(raw(spark, []), day(2))
     loading.load_date(day(2), landing, loaded)
-    assert refresh.refresh_marts(loaded) == [day(0), day(1)]
+    assert refresh.refresh_marts(loaded) == [day(0), day(1), day(2)]
     assert_same_rows(loaded.read(tables.FCT_SESSIONS), fct_sessions(staged(spark, EVENTS)))
 
 

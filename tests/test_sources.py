@@ -5,7 +5,6 @@ import json
 import random
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, event, frame, raw
 from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.warehouses import files_under
+from webmart.models import queries as model_queries
 from webmart.runtime import literal_table
 from webmart.schema import FILE_COLUMNS
 from webmart.sources import csv_files, queries
-from webmart.sources.tables import BAD_DUMP_LINES, RAW_EVENTS
+from webmart.sources.landing import LandingArea
+from webmart.sources.tables import BAD_DUMP_LINES, RAW_EVENTS, UNKEYED_EVENTS
 from webmart.sources.warehouse import Table, Warehouse
 
 STOCK = Table("marts", "stock", {"item": "string", "day": "date", "units": "int"}, "day")
@@ -26,10 +28,6 @@ def stock(spark, *rows):
     return literal_table(spark, rows, STOCK.columns)
 
 
-def files_under(folder: str) -> set[Path]:
-    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
-
-
 def test_the_date_is_in_the_folder_name_only(spark, landing):
     landing.land(raw(spark, [event(0), event(0, event_date=day(4))]))
     assert landing.dates() == [day(0), day(4)]
@@ -82,6 +80,33 @@ def test_a_warehouse_is_found_again_from_its_files(spark, tmp_path):
     assert_same_rows(Warehouse(spark, root, name="found_again").read(STOCK), rows)
 
 
+def test_partition_versions_come_from_the_listing_alone(spark, warehouse):
+    warehouse.replace(STOCK, stock(spark, ("a", day(0), 1), ("b", day(1), 2)))
+    before = warehouse.partition_versions(STOCK)
+    warehouse.replace_partitions(STOCK, stock(spark, ("b", day(1), 2)), [day(1)])
+    # The files are spoiled on purpose, so that reading any would fail.
+    for path in files_under(warehouse.path(STOCK)):
+        path.write_bytes(b"spoiled")
+    changed = warehouse.partition_versions(STOCK).items() ^ before.items()
+    assert {value for value, _ in changed} == {str(day(1))}
+
+
+def test_events_without_a_key_are_quarantined(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "temporary", lambda spark: warehouse)
+    model_queries.dedupe_events(spark, odd_dir)
+    unkeyed = sql_rows(odd_dir, "FROM fct_events WHERE event_key IS NULL", "fct_events")
+    assert unkeyed
+    assert_same_rows(warehouse.read(UNKEYED_EVENTS), unkeyed)
+
+
+def test_packed_hits_are_landed(spark, odd_dir, landing, monkeypatch):
+    monkeypatch.setattr(LandingArea, "temporary", lambda spark: landing)
+    columns = ("event_date", "event_timestamp", "event_params")
+    packed = rows_of(queries.pack_tracker_hits(spark, odd_dir).select(*columns))
+    assert packed
+    assert_same_rows(landing.scan().select(*columns), packed)
+
+
 def test_one_name_cannot_stand_for_two_folders(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), name="taken").read(STOCK)
     with pytest.raises(ValueError, match="taken_marts"):

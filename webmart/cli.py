@@ -130,9 +130,13 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Land and load one date, rebuild the marts and report by channel."""
+    """Land and load one date, rebuild the marts, show failed checks and report by channel."""
     day_events = spark.read.parquet(args.events)
-    return daily.run_day(day_events, args.date, _landing(spark, args), _warehouse(spark, args))
+    run = daily.run_day(day_events, args.date, _landing(spark, args), _warehouse(spark, args))
+    if run.failed:
+        print("Failed checks:")
+        run.failed_checks.show(truncate=False)
+    return run.report
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,7 +145,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Query raw_events, stg_events, fct_events, fct_sessions and dim_traffic_source."""
+    """Query raw_events, quarantine, stg_events, fct_events, fct_sessions, dim_traffic_source."""
     for name, rows in build.stored_models(_loaded(spark, args)).items():
         rows.createOrReplaceTempView(name)
     return spark.sql(args.statement)

@@ -1,10 +1,11 @@
 """Building and checking the star schema, in a tolerant and in a strict way."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.functions.money import purchase_revenue
@@ -12,12 +13,19 @@ from webmart.models.staging import stg_events
 from webmart.models.star import star_schema
 from webmart.operators.rows import stacked
 from webmart.quality.checks import Check, Models, check_suite
-from webmart.quality.rules import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS, fails_staging
-from webmart.runtime import concurrently, control_rows, literal_table
+from webmart.quality.rules import MART_CHECKS, STAGING_CHECKS, build_results, fails_staging
+from webmart.runtime import concurrently, control_rows, literal_table, materialize, transient_steps
+from webmart.schema import DEVICE_AND_PLACE
 from webmart.sources import tables
 from webmart.sources.warehouse import Warehouse
 
 MARTS = (tables.FCT_EVENTS, tables.FCT_SESSIONS, tables.DIM_TRAFFIC_SOURCE)
+_SUMMARY_COLUMNS = {
+    "table_name": "string",
+    "row_count": "bigint",
+    "revenue": "double",
+    "failed_checks": "bigint",
+}
 _NODE_COLUMNS = {"model": "string", "node": "string", "status": "string", "n": "bigint"}
 
 
@@ -29,35 +37,37 @@ def _store_marts(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame
     return dict(zip((mart.name for mart in MARTS), concurrently(warehouse.spark, writes)))
 
 
+def accepted_events(raw: DataFrame) -> DataFrame:
+    """Staging over the events that no staging check would send to the quarantine."""
+    return stg_events(raw.where(~fails_staging()))
+
+
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The raw table, staging over its accepted events, and the marts as last built."""
+    """Make the raw table, the quarantine, staging and the marts known to this session by name.
+
+    Staging is a view that follows the raw table; the others are as last built. No row changes.
+    """
     raw = warehouse.read(tables.RAW_EVENTS)
-    marts = {mart.name: warehouse.read(mart) for mart in MARTS}
-    return {"raw_events": raw, "stg_events": stg_events(raw.where(~fails_staging())), **marts}
+    return {
+        "raw_events": raw,
+        "quarantine": warehouse.read(tables.REJECTED_EVENTS),
+        "stg_events": warehouse.publish_view("stg_events", accepted_events(raw)),
+        **{mart.name: warehouse.read(mart) for mart in MARTS},
+    }
 
 
-def build_marts(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild the marts from all of ``raw`` and store the results of every check.
+def open_warehouse(spark: SparkSession, root: str, name: str | None = None) -> Warehouse:
+    """The warehouse in ``root``, with all of its ``stored_models`` ready for SQL."""
+    warehouse = Warehouse(spark, root, name)
+    stored_models(warehouse)
+    return warehouse
 
-    Events that would fail a staging check go to the quarantine instead of holding up the build.
-    The result has one row per table, with its rows, its revenue and its failed checks.
-    """
-    accepted = raw.where(~fails_staging())
-    staged = warehouse.publish_view("stg_events", stg_events(accepted))
-    quarantine, marts = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(tables.REJECTED_EVENTS, raw.where(fails_staging())),
-            lambda: _store_marts(staged, warehouse),
-        ],
-    )
-    checked = check_suite({"stg_events": staged, **marts}, ALL_CHECKS)
-    results = warehouse.replace(tables.CHECK_RESULTS, checked)
-    for_revenue = stg_events(accepted, payloads_of="purchase")
-    return _summary({"quarantine": quarantine, "stg_events": for_revenue, **marts}, results)
 
+def _totals(models: Models) -> list[tuple]:
+    """Each model's name, its rows, and its revenue if it has any.
 
-def _summary(models: Models, results: DataFrame) -> DataFrame:
+    Observing them during the writes would leave a Spark 4.1 session unable to apply MLlib models.
+    """
     amounts = {
         "stg_events": purchase_revenue(),
         "fct_events": purchase_revenue(),
@@ -65,22 +75,35 @@ def _summary(models: Models, results: DataFrame) -> DataFrame:
     }
 
     def totals(name: str) -> DataFrame:
-        revenue = F.coalesce(F.sum("amount"), F.lit(0.0 if name in amounts else None))
-        return (
-            models[name]
-            .select(amounts.get(name, F.lit(None)).cast("double").alias("amount"))
-            .agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                revenue.alias("revenue"),
-            )
-        )
-
-    failed = results.groupBy(F.col("model").alias("table_name")).agg(
-        F.count_if(F.col("failures") > 0).alias("failed_checks")
-    )
-    summary = stacked(map(totals, models)).join(failed, "table_name", "left")
-    return summary.fillna(0, "failed_checks")
+        revenue = F.coalesce(F.sum(amounts[name]), F.lit(0.0)) if name in amounts else F.lit(None)
+        return models[name].agg(F.lit(name), F.count("*"), revenue).toDF("name", "rows", "revenue")
+
+    return control_rows(stacked(map(totals, models)))
+
+
+def build_marts(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Rebuild the marts from all of ``raw`` and store the results of every check.
+
+    Events that would fail a staging check go to the quarantine instead of holding up the build.
+    Payloads are parsed once, into a narrow step that feeds all else and is then removed. The
+    result has one row per table, with its rows, its revenue and its failed checks.
+    """
+    spark, view = warehouse.spark, warehouse.publish_view("stg_events", accepted_events(raw))
+
+    def stage_and_store() -> Models:
+        staged = materialize(view.drop(*DEVICE_AND_PLACE))
+        return {"stg_events": staged, **_store_marts(staged, warehouse)}
+
+    with transient_steps(spark):
+        set_aside = partial(warehouse.replace, tables.REJECTED_EVENTS, raw.where(fails_staging()))
+        built, quarantine = concurrently(spark, [stage_and_store, set_aside])
+        models = {"quarantine": quarantine, **built}
+        summaries = [partial(build_results, models), partial(_totals, models)]
+        results, totals = concurrently(spark, summaries)
+    warehouse.record(tables.CHECK_RESULTS, results)
+
+    failed = Counter(model for model, _, _, failures, _ in results if failures)
+    return literal_table(spark, [(*row, failed[row[0]]) for row in totals], _SUMMARY_COLUMNS)
 
 
 @dataclass(frozen=True)

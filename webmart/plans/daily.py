@@ -1,28 +1,80 @@
 """The daily job, from one day's events to the channel report."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from webmart.plans.build import build_marts
 from webmart.plans.loading import load_date
 from webmart.reports.channels import channel_report
+from webmart.runtime import control_rows, distinct_values
+from webmart.sources import tables
 from webmart.sources.landing import LandingArea
-from webmart.sources.tables import DIM_TRAFFIC_SOURCE, FCT_SESSIONS, RAW_EVENTS
 from webmart.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class DailyRun:
+    """The channel ``report`` after a day's run, and its ``checks`` beside the build's before."""
+
+    report: DataFrame
+    checks: DataFrame
+
+    @property
+    def failed_checks(self) -> DataFrame:
+        """The checks that have failures."""
+        return self.checks.where(F.col("status") != "pass")
+
+    @property
+    def failed(self) -> bool:
+        """Whether any check has failures. The marts and the report are complete all the same."""
+        return not self.failed_checks.isEmpty()
+
+
 def stored_channel_report(warehouse: Warehouse) -> DataFrame:
     """The channel report over the marts as they were last built."""
-    return channel_report(warehouse.read(FCT_SESSIONS), warehouse.read(DIM_TRAFFIC_SOURCE))
+    return channel_report(*map(warehouse.read, (tables.FCT_SESSIONS, tables.DIM_TRAFFIC_SOURCE)))
+
+
+def compared_checks(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """Two builds' stored results side by side, counting the failures of quarantined rows too.
+
+    A check is a ``pass``, a ``fail``, or ``worse`` than before. Without an earlier result it had 0.
+    """
+    names = ["model", "column_name", "check_name"]
+    failures, total = F.col("failures"), F.col("failures") + F.col("quarantined")
+    status = (
+        F.when(failures == 0, "pass")
+        .when(failures > F.col("failures_before"), "worse")
+        .otherwise("fail")
+    )
+    return (
+        earlier.select(*names, total.alias("failures_before"))
+        .join(latest.select(*names, total.alias("failures")), names, "right")
+        .fillna(0)
+        .withColumn("status", status)
+    )
+
+
+def _keep_earlier_results(day: date, warehouse: Warehouse) -> None:
+    """Set the last build's results aside, unless an earlier attempt at ``day`` has done so."""
+    if not warehouse.exists(tables.CHECK_RESULTS):
+        return
+    if distinct_values(warehouse.read(tables.EARLIER_CHECK_RESULTS), "before_run") != [day]:
+        results = control_rows(warehouse.read(tables.CHECK_RESULTS))
+        warehouse.record(tables.EARLIER_CHECK_RESULTS, [(*result, day) for result in results])
 
 
-def run_day(events: DataFrame, day: date, landing: LandingArea, warehouse: Warehouse) -> DataFrame:
+def run_day(events: DataFrame, day: date, landing: LandingArea, warehouse: Warehouse) -> DailyRun:
     """Land ``events`` under ``day``, load them, rebuild and check the marts, and report.
 
     Every step replaces its own output, so the job can simply be started again after a stop.
     """
     landing.land_date(events, day)
     load_date(day, landing, warehouse)
-    build_marts(warehouse.read(RAW_EVENTS), warehouse)
-    return stored_channel_report(warehouse)
+    _keep_earlier_results(day, warehouse)
+    build_marts(warehouse.read(tables.RAW_EVENTS), warehouse)
+    results = map(warehouse.read, (tables.EARLIER_CHECK_RESULTS, tables.CHECK_RESULTS))
+    return DailyRun(stored_channel_report(warehouse), compared_checks(*results))

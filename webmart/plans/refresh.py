@@ -4,13 +4,13 @@ from datetime import date
 from functools import partial
 
 from webmart.models.events import fct_events
-from webmart.models.staging import stg_events
 from webmart.models.traffic import dim_traffic_source
 from webmart.operators.dates import filter_dates
+from webmart.plans.build import accepted_events
+from webmart.plans.rechecking import date_versions, recheck
 from webmart.plans.session_merge import merge_session_changes, store_sessions
-from webmart.quality.checks import check_suite
-from webmart.quality.rules import ALL_CHECKS, fails_staging
-from webmart.runtime import concurrently, control_rows, literal_table
+from webmart.quality.rules import fails_staging
+from webmart.runtime import concurrently, control_rows, transient_steps
 from webmart.schema import TRIPLE
 from webmart.sources import tables
 from webmart.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ from webmart.sources.warehouse import Warehouse
 
 def _refresh_dates(days: list[date], warehouse: Warehouse, from_scratch: bool) -> None:
     raw = filter_dates(warehouse.read(tables.RAW_EVENTS), days)
-    staged = stg_events(raw.where(~fails_staging()))
+    staged = accepted_events(raw)
     replace_days = partial(warehouse.replace_partitions, values=days)
     store = warehouse.replace if from_scratch else replace_days
 
@@ -43,28 +43,24 @@ def _refresh_dates(days: list[date], warehouse: Warehouse, from_scratch: bool) -
             lambda: store(tables.REJECTED_EVENTS, raw.where(fails_staging())),
         ],
     )
-    refreshed = {
-        "stg_events": staged,
-        "fct_events": filter_dates(warehouse.read(tables.FCT_EVENTS), days),
-        "fct_sessions": filter_dates(warehouse.read(tables.FCT_SESSIONS), days, "session_date"),
-        "dim_traffic_source": warehouse.read(tables.DIM_TRAFFIC_SOURCE),
-    }
-    warehouse.replace(tables.CHECK_RESULTS, check_suite(refreshed, ALL_CHECKS))
 
 
 def refresh_marts(warehouse: Warehouse) -> list[date]:
-    """Make the marts equal to a full build, and return the dates that had to be read for it.
+    """Make the marts and their check results equal a full build's; return the dates read for it.
 
-    Those are the dates whose raw files changed since the last refresh. The first refresh reads all
-    dates, and so does the one after a full build or a failure. The stored check results cover
-    only the dates that were read.
+    Those are the dates whose raw files changed since the last refresh, which a listing tells. They
+    stay pending until the end, so after a failure the next refresh reads just them again. The first
+    refresh reads all dates, and so does the one after a full build.
     """
-    current = warehouse.partition_versions(tables.RAW_EVENTS)
+    current = date_versions(warehouse, tables.RAW_EVENTS)
     refreshed = dict(control_rows(warehouse.read(tables.REFRESHED_DATES)))
     days = sorted({day for day, _ in current.items() ^ refreshed.items()})
-    if days or not refreshed:
-        warehouse.clear(tables.REFRESHED_DATES)
+    if refreshed:
+        if not days:
+            return days
+        warehouse.record(tables.REFRESHED_DATES, (refreshed | dict.fromkeys(days)).items())
+    with transient_steps(warehouse.spark):
         _refresh_dates(days, warehouse, from_scratch=not refreshed)
-        versions = literal_table(warehouse.spark, current.items(), tables.REFRESHED_DATES.columns)
-        warehouse.replace(tables.REFRESHED_DATES, versions.coalesce(1))
+    recheck(warehouse)
+    warehouse.record(tables.REFRESHED_DATES, current.items())
     return days

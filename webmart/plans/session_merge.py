@@ -5,19 +5,19 @@ each session's events per date. A reload replaces the summaries of its dates, an
 that they belong to are combined anew from summaries.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webmart.functions.clock import period_number
+from webmart.functions.clock import DAY, SECOND, period_number
 from webmart.models.sessions import combine_parts, event_parts, finish_sessions
 from webmart.operators.dates import filter_dates
-from webmart.operators.rows import filled, matching_rows, rows_near
-from webmart.runtime import materialize
+from webmart.operators.rows import covering_ranges, filled, in_ranges, matching_rows, rows_near
+from webmart.runtime import materialize, release
 from webmart.schema import SESSION
-from webmart.sources.tables import FCT_SESSIONS, SESSION_DAYS
+from webmart.sources.tables import FCT_SESSIONS, PENDING_SESSIONS, SESSION_DAYS
 from webmart.sources.warehouse import Warehouse
 
 # Smaller revenue differences are stored but not reported as changes.
@@ -34,11 +34,20 @@ def store_sessions(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(FCT_SESSIONS, finish_sessions(combine_parts(summaries)))
 
 
-def _of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    # Trackers number sessions by the second they began, so most of the history is ruled out
-    # before the shuffle. Other ids only make this slower.
-    candidates = rows_near(rows, sessions, period_number(F.col("ga_session_id"), 600))
-    return matching_rows(candidates, sessions, SESSION, "semi")
+def _finder_of(sessions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that picks the stored rows of ``sessions``.
+
+    Trackers number sessions by the second they began, so the scan skips most of the history and
+    little of the rest is shuffled. Other ids only make this slower.
+    """
+    number = F.col("ga_session_id")
+    may_match = in_ranges(number, covering_ranges(sessions, number, DAY // SECOND))
+
+    def find(rows: DataFrame) -> DataFrame:
+        candidates = rows_near(rows.where(may_match), sessions, period_number(number, 600))
+        return matching_rows(candidates, sessions, SESSION, "semi")
+
+    return find
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -76,12 +85,14 @@ def merge_session_changes(
     summaries = warehouse.read(SESSION_DAYS)
     reloaded = F.col("event_date").isin(list(days))
     fresh = materialize(_session_days(filter_dates(staged, days)))
-    touched = summaries.where(reloaded).unionByName(fresh)
+    # The sessions are noted first, so a retry mends them even if their dates have changed again.
+    warehouse.append(PENDING_SESSIONS, summaries.where(reloaded).unionByName(fresh))
+    touched_in = _finder_of(warehouse.read(PENDING_SESSIONS))
 
-    on_other_days = _of_sessions(summaries.where(~reloaded), touched)
+    on_other_days = touched_in(summaries.where(~reloaded))
     differences = materialize(
         _differences(
-            old=_of_sessions(warehouse.read(FCT_SESSIONS), touched),
+            old=touched_in(warehouse.read(FCT_SESSIONS)),
             new=finish_sessions(combine_parts(on_other_days.unionByName(fresh))),
         )
     )
@@ -91,6 +102,7 @@ def merge_session_changes(
         outgoing=filled(differences, "old").select("old.*"),
         incoming=filled(differences, "new").select("new.*"),
     )
-    # The summaries go last: until then a retry still finds the sessions that lost their events.
     warehouse.replace_partitions(SESSION_DAYS, fresh, days)
+    warehouse.clear(PENDING_SESSIONS)
+    release(fresh)
     return _reported_changes(differences)

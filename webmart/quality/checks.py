@@ -118,8 +118,11 @@ def failing_rows(rows: DataFrame, checks: Sequence[NotNull | AcceptedValues]) ->
     return suspects.withColumn("column_name", F.explode(F.array_compact(failed)))
 
 
-def _value_counts(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """Per check and suspect value, its ``rows`` and its ``parents``. Each model is read once."""
+def _suspect_values(models: Models, checks: Sequence[Check], *carried: str) -> DataFrame:
+    """Each suspect ``value`` with its check's ``number``. Each of ``models`` is read once.
+
+    The keys that a relationship refers to are among them, marked ``in_parent``.
+    """
 
     def entry(number: int, column: str, in_parent: bool) -> Column:
         return F.struct(
@@ -133,19 +136,15 @@ def _value_counts(models: Models, checks: Sequence[Check]) -> DataFrame:
         entries[check.model].append(F.when(check.suspect(), entry(number, check.column, False)))
         if isinstance(check, Relationship):
             entries[check.parent].append(entry(number, check.field, True))
-
-    return (
-        stacked(models[model].select(F.inline(F.array(*own))) for model, own in entries.items())
-        .where(F.col("number").isNotNull())
-        .groupBy("number", "value")
-        .agg(
-            F.count_if(~F.col("in_parent")).alias("rows"), F.count_if("in_parent").alias("parents")
-        )
-    )
+    return stacked(
+        rows.select(*carried, F.inline(F.array(*entries[model])))
+        for model, rows in models.items()
+        if model in entries
+    ).where(F.col("number").isNotNull())
 
 
-def check_suite(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``, from one shuffle for all of them."""
+def _count_failures(values: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, from suspect values that each stand for so many ``rows``."""
 
     def result(number: int, check: Check) -> Column:
         own = F.when(F.col("number") == number, check.failures(F.col("rows"), F.col("parents")))
@@ -157,4 +156,46 @@ def check_suite(models: Models, checks: Sequence[Check]) -> DataFrame:
         )
 
     results = F.array(*(result(number, check) for number, check in enumerate(checks)))
-    return _value_counts(models, checks).agg(results.alias("results")).select(F.inline("results"))
+    return (
+        values.groupBy("number", "value")
+        .agg(
+            F.sum(F.when(F.col("in_parent"), 0).otherwise(F.col("rows"))).alias("rows"),
+            F.count_if("in_parent").alias("parents"),
+        )
+        .agg(results.alias("results"))
+        .select(F.inline("results"))
+    )
+
+
+def _full_names(checks: Sequence[Check]) -> Column:
+    return F.lit([f"{check.model}:{check.label}" for check in checks])
+
+
+def tally(models: Models, checks: Sequence[Check], *apart: str) -> DataFrame:
+    """How many ``rows`` of ``models`` hold each suspect ``value`` of each ``check``.
+
+    The counts are kept apart by the columns ``apart``, so that some can be replaced later.
+    """
+    return (
+        _suspect_values(models, checks, *apart)
+        .where(~F.col("in_parent"))
+        .groupBy(*apart, "number", "value")
+        .agg(F.count("*").alias("rows"))
+        .select(*apart, _full_names(checks)[F.col("number")].alias("check"), "value", "rows")
+    )
+
+
+def check_suite(
+    models: Models, checks: Sequence[Check], tallies: DataFrame | None = None
+) -> DataFrame:
+    """One row per check with its number of ``failures``, from one shuffle for all of them.
+
+    With ``tallies``, the models that they were made of must be left out of ``models``.
+    """
+    values = _suspect_values(models, checks).withColumn("rows", F.lit(1))
+    if tallies is not None:
+        number = F.array_position(_full_names(checks), F.col("check")) - 1
+        values = values.union(tallies.select(number, "value", F.lit(False), "rows"))
+    elif missing := {check.model for check in checks}.difference(models):
+        raise ValueError(f"There is no model named {min(missing)}.")
+    return _count_failures(values, checks)

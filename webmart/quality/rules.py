@@ -1,12 +1,22 @@
 """The checks that every build runs."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmart.quality.checks import AcceptedValues, NotNull, Relationship, Unique
+from webmart.quality.checks import (
+    AcceptedValues,
+    Check,
+    Models,
+    NotNull,
+    Relationship,
+    Unique,
+    check_suite,
+)
+from webmart.runtime import control_rows
 from webmart.schema import EVENT_NAMES
 
 KNOWN_EVENT_NAME = AcceptedValues("stg_events", "event_name", EVENT_NAMES)
@@ -36,6 +46,20 @@ MART_CHECKS = (
     NotNull("dim_traffic_source", "traffic_source_key"),
 )
 ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
+# A build also checks the rows that it set aside, so that doing so hides no failure.
+BUILD_CHECKS = ALL_CHECKS + tuple(replace(check, model="quarantine") for check in STAGING_CHECKS)
+
+
+def build_results(models: Models, tallies: DataFrame | None = None) -> list[tuple]:
+    """Per check its model, column and name, its failures, and those among quarantined rows."""
+    failures = {row[:3]: row[3] for row in control_rows(check_suite(models, BUILD_CHECKS, tallies))}
+
+    def result(check: Check) -> tuple:
+        names = (check.column, check.name)
+        set_aside = failures[("quarantine", *names)] if check in STAGING_CHECKS else 0
+        return check.model, *names, failures[(check.model, *names)], set_aside
+
+    return [result(check) for check in ALL_CHECKS]
 
 
 def fails_staging() -> Column:
