@@ -3,14 +3,32 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webmart.functions.clock import HOUR, period_number
+from webmart.functions.money import purchase_revenue
+from webmart.models.events import fct_events
 from webmart.models.staging import read_staged, stg_events
-from webmart.plans import build, daily, loading, refresh, schedule, session_merge, upserts
-from webmart.runtime import concurrently
+from webmart.plans import (
+    build,
+    compaction,
+    daily,
+    erasure,
+    feeds,
+    loading,
+    refresh,
+    schedule,
+    session_merge,
+    staleness,
+    upserts,
+)
+from webmart.runtime import concurrently, control_rows, literal_table, materialize
+from webmart.sources import csv_files, tracker
 from webmart.sources.deliveries import Deliveries, LoadRun, dates_of
-from webmart.sources.inputs import raw_events
+from webmart.sources.inputs import raw_events, read_input
 from webmart.sources.landing import LandingArea
-from webmart.sources.tables import RAW_EVENTS
+from webmart.sources.partitions import regrouped
+from webmart.sources.tables import CHECK_RESULTS, FCT_EVENTS, RAW_EVENTS
 from webmart.sources.warehouse import Warehouse
 
 
@@ -20,6 +38,12 @@ def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _warehouse_with_history(spark, data_dir)
+    build.build_marts(warehouse.read(RAW_EVENTS), warehouse)
+    return warehouse
+
+
 def _landed(deliveries: Deliveries, runs: list[LoadRun]) -> LandingArea:
     landing = LandingArea.temporary(deliveries.rows.sparkSession)
     landing.land_dates(deliveries.events(runs), dates_of(runs))
@@ -34,17 +58,28 @@ def _backfill(warehouse: Warehouse, data_dir: str) -> list[date]:
     return days
 
 
-def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for the newest delivered date and return the channel report."""
-    warehouse = _warehouse_with_history(spark, data_dir)
-    deliveries = Deliveries.read(spark, data_dir)
+def _run_newest_day(deliveries: Deliveries, warehouse: Warehouse) -> daily.DailyRun:
+    """The daily job for the newest delivered date. If there is none, the marts are only built."""
     if not deliveries.in_force:
         build.build_marts(warehouse.read(RAW_EVENTS), warehouse)
-        return daily.stored_channel_report(warehouse)
+        results = warehouse.read(CHECK_RESULTS)
+        unchanged = daily.compared_checks(results, results)
+        return daily.DailyRun(daily.stored_channel_report(warehouse), unchanged)
     newest = max(deliveries.in_force, key=lambda run: run.run_date)
-    return daily.run_day(
-        deliveries.events_of(newest), newest.run_date, LandingArea.temporary(spark), warehouse
-    )
+    landing = LandingArea.temporary(warehouse.spark)
+    return daily.run_day(deliveries.events_of(newest), newest.run_date, landing, warehouse)
+
+
+def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for the newest delivered date and return the channel report."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    return _run_newest_day(Deliveries.read(spark, data_dir), warehouse).report
+
+
+def run_day_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the history, run the newest delivered date and compare the two builds' checks."""
+    warehouse = _built_warehouse(spark, data_dir)
+    return _run_newest_day(Deliveries.read(spark, data_dir), warehouse).checks
 
 
 def load_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +156,73 @@ def upsert_traffic_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     upserts.start_traffic_dimension(read_staged(spark, data_dir), warehouse)
     return upserts.upsert_traffic_dimension(Deliveries.read(spark, data_dir), warehouse)
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, backfill without rebuilding, and ask a later session which dates are stale."""
+    warehouse = _built_warehouse(spark, data_dir)
+    _backfill(warehouse, data_dir)
+    # A new session has no views, and under a new name the catalog knows nothing of the tables.
+    reopened = build.open_warehouse(spark.newSession(), warehouse.root, f"{warehouse.name}_later")
+    dates = staleness.stale_dates(reopened)
+    return literal_table(spark, control_rows(dates), dict(dates.dtypes))
+
+
+def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one star schema from the main feed, the archived dumps and the second tracker."""
+    warehouse = Warehouse.temporary(spark)
+    areas = {feed: LandingArea.temporary(spark) for feed in ("main", "archive", "tracker")}
+    lines, hits = (read_input(spark, data_dir, name) for name in ("dump_lines", "tracker_hits"))
+    concurrently(
+        spark,
+        [
+            lambda: areas["main"].land(raw_events(spark, data_dir)),
+            lambda: csv_files.restore_csv_dump(lines, areas["archive"], warehouse),
+            lambda: areas["tracker"].land(regrouped(tracker.pack_hits(hits), "event_date")),
+        ],
+    )
+    build.build_marts(feeds.load_feeds(areas, warehouse), warehouse)
+    return feeds.feed_report(warehouse, list(areas))
+
+
+def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and build everything, erase the visitors who refused consent and count what went."""
+    raw, landing = raw_events(spark, data_dir), LandingArea.temporary(spark)
+    warehouse, _ = concurrently(
+        spark, [lambda: _built_warehouse(spark, data_dir), lambda: landing.land(raw)]
+    )
+    before = materialize(erasure.holdings(landing, warehouse))
+    erasure.erase_visitors(erasure.refusing_visitors(raw), landing, warehouse)
+    after = erasure.holdings(landing, warehouse)
+    return before.join(after, "table_name").select(
+        "table_name",
+        before["rows"].alias("rows_before"),
+        after["rows"].alias("rows_after"),
+        before["visitors"].alias("visitors_before"),
+        after["visitors"].alias("visitors_after"),
+    )
+
+
+def compact_event_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the event fact a quarter of a day at a time, compact it and report on each date."""
+    warehouse, fact = Warehouse.temporary(spark), fct_events(read_staged(spark, data_dir))
+    quarter = F.pmod(period_number(F.unix_micros("event_at"), 6 * HOUR), F.lit(4))
+    for number in range(4):
+        warehouse.append(FCT_EVENTS, fact.where(F.coalesce(quarter, F.lit(0)) == number))
+    before = compaction.file_sizes(warehouse, FCT_EVENTS)
+    compaction.compact(warehouse, FCT_EVENTS)
+    after = compaction.file_sizes(warehouse, FCT_EVENTS)
+
+    sizes = dict.fromkeys(("files_before", "files_after", "bytes_after"), "bigint")
+    files = [(day, before[day][0], *after[day]) for day in after]
+    return (
+        warehouse.read(FCT_EVENTS)
+        .groupBy("event_date")
+        .agg(
+            (F.col("event_date") < F.lit(max(after, default=None))).alias("closed"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_key").alias("event_keys"),
+            F.sum(purchase_revenue()).alias("revenue"),
+        )
+        .join(literal_table(spark, files, {"event_date": "date", **sizes}), "event_date")
+    )
