@@ -12,10 +12,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from webmart.operators import groups
+from webmart.operators import groups, overlaps
 from webmart.operators.cooccurrence import Cooccurrence
 from webmart.operators.joins import Salted
-from webmart.operators.sequences import Rows, Timeline, running_max, running_min, running_sum
+from webmart.operators.rows import covering_ranges, in_ranges
+from webmart.operators.sequences import (
+    Rows,
+    Timeline,
+    in_slices,
+    running_max,
+    running_min,
+    running_sum,
+)
 from webmart.runtime import literal_table, materialize
 
 
@@ -83,6 +91,29 @@ def test_trailing_sum_equals_a_sliding_window(series, timeline):
     assert_same_rows(timeline.with_trailing_sum(series, "value", 10, "total"), expected)
 
 
+def test_a_burst_within_one_quarter_hour_is_spread_and_changes_no_row(spark, salting):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    time = F.pmod(F.xxhash64("id"), F.lit(900_000_000))
+    rows = spark.range(6_000).select(key.alias("key"), time.alias("time"), F.col("id").alias("tie"))
+    slices = in_slices(rows, ["key"], "time").groupBy("key", "_slice").count().collect()
+    assert max(row["count"] for row in slices) < 20 and sum(row.key >= 0 for row in slices) == 500
+
+    timeline = Timeline(["key"], "time", ["tie"])
+    found = timeline.with_running(timeline.with_neighbours(rows, ["tie"]), total=running_sum("tie"))
+    plain = (measure("tie").over(whole_key()) for measure in (F.lag, F.sum))
+    assert_same_rows(found, rows.select("*", *plain))
+
+
+@pytest.mark.parametrize("step", [1, 10**15])
+def test_a_few_ranges_cover_all_values(spark, step):
+    values = [None, -(2**63), *range(0, 500 * step, step)]
+    rows = literal_table(spark, zip(values), {"n": "bigint"})
+    ranges = covering_ranges(rows, F.col("n"), width=100)
+    others = literal_table(spark, [(-5,), (2**62,)], {"n": "bigint"})
+    assert len(ranges) <= 64
+    assert_same_rows(rows.union(others).where(in_ranges(F.col("n"), ranges)), rows)
+
+
 def test_salted_group_sum_equals_a_window(series):
     found = groups.with_group_sum(series, ["key"], F.col("value"), F.col("tie"), "total")
     expected = series.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
@@ -136,14 +167,15 @@ def baskets():
     return {group: rng.sample(items, width) for group, width in enumerate(widths)}
 
 
-@pytest.fixture(scope="module", params=[0, 3, 12], ids="{}-masked".format)
+@pytest.fixture(scope="module", params=[1, 9, 64], ids="narrow-up-to-{}".format)
 def index(spark, baskets, request):
     rows = [(group, item) for group, items in baskets.items() for item in items] * 2
     table = literal_table(spark, rows, {"basket": "int", "article": "string"})
-    return Cooccurrence(table, ["basket"], "article", tile_items=5, masked_groups=request.param)
+    return Cooccurrence(table, ["basket"], "article", narrow_items=request.param)
 
 
-def test_top_partners_equal_brute_force(baskets, index):
+def test_top_partners_equal_brute_force(baskets, index, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_ROWS", 70)
     partners = defaultdict(Counter)
     for items in baskets.values():
         for item, other in permutations(items, 2):
@@ -153,8 +185,8 @@ def test_top_partners_equal_brute_force(baskets, index):
         for item, counts in partners.items()
         for position, other in enumerate(sorted(counts, key=lambda o: (-counts[o], o))[:4], 1)
     ]
-    found = index.named(index.top_partners(4)).select("item", "position", "other_item", "shared")
-    assert_same_rows(found, expected)
+    found = index.described(index.top_partners(4))
+    assert_same_rows(found.select("item", "position", "other_item", "shared"), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.25, 0.6])
@@ -167,5 +199,14 @@ def test_similar_pairs_equal_brute_force(baskets, index, threshold):
         (a, b, len(holders[a] & holders[b]) / len(holders[a] | holders[b]))
         for a, b in combinations(sorted(holders), 2)
     ]
-    found = index.named(index.similar_pairs(threshold)).select("item", "other_item", "similarity")
+    found = index.similar_pairs(threshold).select("item", "other_item", "similarity")
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
+
+
+def test_many_crawlers_are_not_paired(spark):
+    # Pairing these twenty groups of 20,000 items would make eight billion rows.
+    crawler, step = F.col("id") % 20, F.floor(F.col("id") / 20)
+    views = spark.range(400_000).select(crawler, step + 500 * crawler).toDF("crawler", "page")
+    index = Cooccurrence(views, ["crawler"], "page")
+    best = index.described(index.top_partners(2)).where("item = 15000")
+    assert_same_rows(best.select("other_item", "shared"), [(9_500, 20), (9_501, 20)])

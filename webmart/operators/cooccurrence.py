@@ -1,9 +1,9 @@
 """Exact counts of the groups that two items share, such as sessions that viewed two pages.
 
-Pairing the items of a group is quadratic, and a session that never ends holds nearly every page.
-So the widest groups are never paired: each item carries a bit mask of those it belongs to, and
-what two items share there is a bit count. The other groups are counted in tiles of bounded size
-that spread over the cluster.
+Pairing the items of a group is quadratic, and a crawler's session holds nearly every page. So only
+narrow groups propose pairs, and what such a pair shares in wide groups is a count of common bits.
+An item is open if a partner from wide groups alone could still matter to it. Items that lie in the
+same wide groups are interchangeable there, so one search serves each such class of open items.
 """
 
 from collections.abc import Sequence
@@ -13,17 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart.operators.groups import top_per_group
-from webmart.runtime import control_rows, literal_table, materialize
+from webmart.operators.joins import Salted
+from webmart.operators.overlaps import Choice, chosen_overlaps
+from webmart.operators.rows import stacked
+from webmart.runtime import advance, materialize
 
-TILE_ITEMS = 48
-MASKED_GROUPS = 12
+# A group with more items is wide. This bounds the pairs per row of the input.
+NARROW_ITEMS = 64
+_MASK_BITS = 64
+
+
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({column: f"other_{column}" for column in columns})
 
 
 class Cooccurrence:
     """An index of which ``item`` occurs in which ``group``, built from rows that may repeat.
 
     ``items`` gives each item its ``id`` and ``size``, the number of its groups. Items in fewer than
-    ``min_groups`` groups are left out. Results speak of ids until they are ``named``.
+    ``min_groups`` groups are left out. Results speak of ids until they are ``described``.
     """
 
     def __init__(
@@ -32,148 +40,137 @@ class Cooccurrence:
         group: Sequence[str],
         item: str,
         min_groups: int = 1,
-        tile_items: int = TILE_ITEMS,
-        masked_groups: int = MASKED_GROUPS,
+        narrow_items: int = NARROW_ITEMS,
     ):
-        self._masks = 2**masked_groups
-        self._members = materialize(
-            rows.select(F.struct(*group).alias("group"), F.col(item).alias("item")).distinct()
-        )
-        wide = materialize(
-            self._members.groupBy("group").count().where(F.col("count") > tile_items)
-        )
-        widest_first = (F.desc("count"), "group")
-        bits = (
-            wide.orderBy(*widest_first)
-            .limit(masked_groups)
-            .agg(F.sort_array(F.collect_list("group")).alias("groups"))
-            .select(F.posexplode("groups").alias("place", "group"))
-            .select("group", F.expr("shiftleft(1, place)").alias("bit"))
+        members = materialize(
+            rows.select(F.struct(*group).alias("key"), F.col(item).alias("item")).distinct()
         )
-        marked = self._members.join(F.broadcast(bits), "group", "left")
-
+        widths = materialize(members.groupBy("key").count())
+        self.group_count = widths.count()
+        # Only wide groups get a number, ``group``.
+        wide = widths.where(F.col("count") > narrow_items).select("key")
+        wide = advance(widths, wide.withColumn("group", F.monotonically_increasing_id()))
+        members = advance(members, Salted(members, "key").join(wide, "left"))
+
+        in_wide = F.col("group").isNotNull()
+        wide_set = (F.bit_xor(F.when(in_wide, F.xxhash64(F.lit(n), "group"))) for n in (1, 2))
         # Ids follow the order of the items, so pairs can be shuffled and ranked as numbers.
         self.items = materialize(
-            marked.groupBy("item")
-            .agg(F.count("*").alias("size"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
+            members.groupBy("item")
+            .agg(
+                F.count("*").alias("size"),
+                F.count("group").alias("wide"),
+                F.array(*wide_set).alias("class"),
+            )
             .where(F.col("size") >= min_groups)
             .orderBy("item")
             .withColumn("id", F.monotonically_increasing_id())
         )
-        self._unmasked = (
-            marked.where(F.col("bit").isNull())
-            .join(self.items, "item")
-            .join(wide, "group", "left")
-            .withColumn("tiles", F.coalesce(F.ceil(F.col("count") / tile_items), F.lit(1)))
-        )
-
-    def group_count(self) -> int:
-        """The number of groups."""
-        return self._members.select("group").distinct().count()
-
-    def memberships(self) -> DataFrame:
-        """The group columns and the ``id`` of each distinct item in each group."""
-        return self._members.join(self.items, "item").select("group.*", "id")
+        numbered = Salted(members, "item").join(self.items).drop("item", "class")
+        self._members = advance(members, numbered)
+        self._wide = self._members.where(in_wide).select("group", "id", "size")
 
     def top_partners(self, limit: int) -> DataFrame:
-        """For each item, the ``limit`` others it shares most groups with, ties to the least.
+        """For each ``id``, the ``limit`` of ``other_id`` with most ``shared`` groups.
 
-        The columns are those of ``similar_pairs``, with ``position`` in place of ``similarity``.
+        They are numbered in ``position``, and ties go to the least.
         """
-        pairs = self._tiled_pairs().unionByName(self._best_by_mask(limit))
-        counted = _count_shared(pairs.where(F.col("a.id") != F.col("b.id")))
-        return top_per_group(counted, ["id"], [F.desc("shared"), "other_id"], limit)
-
-    def similar_pairs(self, threshold: float) -> DataFrame:
-        """Each ``id`` and later ``other_id`` whose Jaccard ``similarity`` is high enough.
 
-        They are in ``size`` and ``other_size`` groups, of which they have ``shared`` in common.
-        """
-        sizes = ("a.size", "b.size")
-        pairs = (
-            self._tiled_pairs()
-            .unionByName(self._similar_by_mask(threshold))
-            .where(F.col("a.id") < F.col("b.id"))
-            .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        )
-        similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-        scored = _count_shared(pairs).withColumn("similarity", similarity)
-        return scored.where(F.col("similarity") >= threshold)
+        def best(pairs: DataFrame, count: int) -> DataFrame:
+            return top_per_group(pairs, ["id"], [F.desc("shared"), "other_id"], count)
 
-    def named(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``item`` and ``other_item`` that the ids of ``pairs`` stand for."""
-        names = self.items.select("id", "item")
-        return pairs.join(names, "id").join(names.toDF("other_id", "other_item"), "other_id")
+        def most_shared(size: int, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            leading = np.flatnonzero(shared >= np.sort(shared)[-limit - 1 :][0])
+            return leading[np.argsort(-shared[leading], kind="stable")[: limit + 1]]
 
-    def _tiled_pairs(self) -> DataFrame:
-        """Items ``a`` and ``b`` once for every unmasked group that holds both."""
-        tile, across = F.col("tile"), F.col("across")
-        return (
-            self._unmasked.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-            .withColumn("across", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .groupBy(
-                "group", F.least(tile, across).alias("low"), F.greatest(tile, across).alias("high")
-            )
-            .agg(F.collect_list(F.struct(_item().alias("item"), tile)).alias("members"))
-            .select("*", F.inline("members").alias("a", "tile"))
-            .select("low", "high", "a", "tile", F.inline("members").alias("b", "across"))
-            .where((F.col("low") == F.col("high")) | (tile != across))
-            .select("a", "b", F.lit(1).alias("unmasked"))
-        )
+        # What the last place shares in narrow groups alone is a bar that every winner must reach.
+        narrow = materialize(self._narrow_pairs(F.col("a.id") != F.col("b.id")))
+        last = best(narrow, limit).where(F.col("position") == limit)
+        bar = F.coalesce("shared", F.lit(1)).alias("bar")
+        bars = materialize(self.items.join(last, "id", "left").select("id", "wide", "class", bar))
+        hopeful = Salted(narrow, "id").join(bars).where(F.expr("shared + wide >= bar"))
 
-    def _best_by_mask(self, limit: int) -> DataFrame:
-        """For each item, the partners that the masked groups alone could put among its best.
+        # An item may be among the best of its own class, so one more is searched for.
+        open_items = self._with_delegate(bars.where(F.col("wide") >= F.col("bar")), "class")
+        leaders = top_per_group(self.items.where(F.col("wide") > 0), ["class"], ["id"], limit + 1)
+        found = best(self._search(open_items, leaders, most_shared), limit + 1)
+        from_wide = Salted(open_items, "delegate").join(found.withColumnRenamed("id", "delegate"))
+        return best(self._counted_in_full(hopeful, from_wide), limit)
 
-        Items with equal masks are interchangeable there, so only the first few of each mask can
-        rank. That bounds this step by the number of masks, whatever the number of items.
-        """
-        wanted = limit + 1
-        firsts = top_per_group(self.items.where("mask != 0"), ["mask"], ["id"], wanted)
-        leaders = sorted(control_rows(firsts.select("id", "size", "mask"), self._masks * wanted))
-        masks = np.array([leader.mask for leader in leaders], dtype=np.int64)
-        best = []
-        for mask in np.unique(masks):
-            shared = np.bitwise_count(masks & mask).astype(np.int64)
-            places = np.argsort(-shared, kind="stable")[:wanted]
-            best += [(int(mask), leaders[place].asDict()) for place in places if shared[place]]
-        partners = literal_table(
-            self.items.sparkSession,
-            best,
-            {"mask": "int", "b": "struct<id:bigint,size:bigint,mask:int>"},
-        )
-        return self.items.join(F.broadcast(partners), "mask").select(
-            _item().alias("a"), "b", F.lit(0).alias("unmasked")
+    def similar_pairs(self, threshold: float) -> DataFrame:
+        """The ``described`` pairs, lesser id first, whose Jaccard ``similarity`` is high enough."""
+
+        def similar(size: int, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            return shared / (size + sizes - shared) >= threshold
+
+        ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
+        narrow = self._narrow_pairs((F.col("a.id") < F.col("b.id")) & (ratio >= threshold))
+
+        mostly_wide = self.items.where(F.col("wide") / F.col("size") >= threshold)
+        open_items = self._with_delegate(mostly_wide, "class", "size")
+        found = self._search(open_items, open_items.where("id = delegate"), similar)
+        # Every pair of items from two similar classes is part of the answer.
+        from_wide = (
+            found.toDF("delegate", "other_delegate", "shared")
+            .join(open_items, "delegate")
+            .join(_as_other(open_items, "id", "delegate"), "other_delegate")
+            .where(F.col("id") < F.col("other_id"))
         )
+        similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+        pairs = self.described(self._counted_in_full(narrow, from_wide))
+        return pairs.withColumn("similarity", similarity).where(similarity >= threshold)
 
-    def _similar_by_mask(self, threshold: float) -> DataFrame:
-        """The pairs that the masked groups alone make similar.
+    def described(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``item`` and ``size`` of each ``id``, and the same for ``other_id``."""
+        pairs, facts = materialize(pairs), self.items.select("id", "item", "size")
+        with_own = Salted(pairs, "id").join(facts)
+        return Salted(pairs, "other_id").join(_as_other(facts, *facts.columns), rows=with_own)
 
-        Items meet on a subset of their masks and on a size that is small enough for that subset,
-        so the join yields nothing that is not part of the answer.
-        """
-        mask, shared = F.col("mask"), F.bit_count("common")
-        subsets = F.filter(F.sequence(F.lit(1), mask), lambda bits: bits.bitwiseAND(mask) == bits)
-        offers = (
-            self.items.where(F.bit_count(mask) / F.col("size") >= threshold)
-            .withColumn("common", F.explode(subsets))
-            .where(shared / F.col("size") >= threshold)
-        )
-        largest_partner = F.ceil(shared / threshold) + shared - F.col("size")
-        partner_sizes = F.explode(F.sequence(shared, largest_partner))
-        seeking = offers.select(_item().alias("a"), "common", partner_sizes.alias("size"))
+    def _narrow_pairs(self, wanted: Column) -> DataFrame:
+        """The narrow groups ``shared`` by the items ``a`` and ``b`` for which ``wanted`` holds."""
         return (
-            seeking.join(offers.select(_item().alias("b"), "common", "size"), ["common", "size"])
-            .where(F.col("a.mask").bitwiseAND(F.col("b.mask")) == F.col("common"))
-            .select("a", "b", F.lit(0).alias("unmasked"))
+            self._members.where(F.col("group").isNull())
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("id", "size"))).alias("basket"))
+            .where(F.size("basket") > 1)
+            .groupBy("basket")
+            .count()
+            .withColumn("a", F.explode("basket"))
+            .withColumn("b", F.explode("basket"))
+            .where(wanted)
+            .groupBy("a.id", F.col("b.id").alias("other_id"))
+            .agg(F.sum("count").alias("shared"))
         )
 
-
-def _item() -> Column:
-    return F.struct("id", "size", "mask")
-
-
-def _count_shared(pairs: DataFrame) -> DataFrame:
-    masked = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    return pairs.groupBy(
-        "a.id", "a.size", F.col("b.id").alias("other_id"), F.col("b.size").alias("other_size")
-    ).agg((F.sum("unmasked") + F.max(masked)).alias("shared"))
+    @staticmethod
+    def _with_delegate(items: DataFrame, *alike: str) -> DataFrame:
+        """Each ``id`` with, as its ``delegate``, the least that equals it in the given columns."""
+        keyed = items.select("id", F.struct(*alike).alias("kind"))
+        delegates = keyed.groupBy("kind").agg(F.min("id").alias("delegate"))
+        return materialize(Salted(keyed, "kind").join(delegates).drop("kind"))
+
+    def _search(self, open_items: DataFrame, targets: DataFrame, choose: Choice) -> DataFrame:
+        """The overlaps in wide groups between the delegates of ``open_items`` and ``targets``."""
+        by_id = Salted(self._wide, "id")
+        sides = (open_items.where("id = delegate"), targets)
+        return chosen_overlaps(*(materialize(by_id.join(s.select("id"))) for s in sides), choose)
+
+    def _counted_in_full(self, narrow: DataFrame, from_wide: DataFrame) -> DataFrame:
+        """All that the pairs have ``shared``, given that of narrow groups where there is any."""
+        pair = ("id", "other_id")
+        pairs = materialize(
+            stacked([narrow.select(*pair, "shared"), from_wide.select(*pair)])
+            .where(F.col("id") != F.col("other_id"))
+            .groupBy(*pair)
+            .agg(F.max("shared").alias("shared"))
+        )
+        word = F.expr(f"`group` div {_MASK_BITS}").alias("word")
+        bit = F.expr(f"shiftleft(1L, int(`group` % {_MASK_BITS}))")
+        masks = materialize(self._wide.groupBy("id", word).agg(F.bit_or(bit).alias("mask")))
+        in_wide = (
+            Salted(pairs, "id")
+            .join(masks)
+            .join(_as_other(masks, "id", "mask"), ["other_id", "word"])
+            .select(*pair, F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+        )
+        return pairs.union(in_wide).groupBy(*pair).agg(F.sum("shared").alias("shared"))

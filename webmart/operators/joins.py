@@ -14,7 +14,7 @@ _HARMLESS_BYTES = 2**20
 _MAX_HOT_KEYS = 1_000
 
 
-def _hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
+def hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
     """Hashes of the keys that would crowd a shuffle partition, and how many salts they need."""
     if estimated_bytes(rows) < _HARMLESS_BYTES:
         return [], 1
@@ -37,7 +37,7 @@ class Salted:
         self._rows = rows
         self._key = key
         self._spread_by = spread_by
-        self._hot, self._salts = _hot_keys(rows, key)
+        self._hot, self._salts = hot_keys(rows, key)
 
     def join(
         self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None

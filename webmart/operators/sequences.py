@@ -7,17 +7,36 @@ The results equal those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from webmart.functions.clock import MINUTE, period_number
+from webmart.operators.joins import hot_keys
 from webmart.runtime import materialize
 
 # A year has 35,040 such slices: enough to occupy a cluster, few enough to stitch in one task.
 SLICE_LENGTH = 15 * MINUTE
+_PARTS_OF_A_HEAVY_SLICE = 4_096
+
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, length: int = SLICE_LENGTH
+) -> DataFrame:
+    """Store ``rows`` and add ``_slice``, which rises with ``time`` within each key.
+
+    One pass with a sketch finds the slices that a burst of one key makes too heavy for a task, and
+    those are cut into much shorter ones.
+    """
+    stored, period = materialize(rows), period_number(F.col(time), length)
+    identity = F.struct(*keys, period.alias("period"))
+    heavy, _ = hot_keys(stored.select(identity.alias("slice")), "slice")
+    into_period = F.pmod(time, F.lit(length))
+    part = period_number(into_period, 1 + length // _PARTS_OF_A_HEAVY_SLICE)
+    own_part = F.when(F.xxhash64(identity).isin(heavy), part).otherwise(0)
+    return stored.withColumn("_slice", period * _PARTS_OF_A_HEAVY_SLICE + own_part)
 
 
 class Rows(Enum):
@@ -81,7 +100,7 @@ class Timeline:
         return (self.time, *self.ties)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", period_number(F.col(self.time), self.slice_length))
+        return in_slices(rows, self.keys, self.time, self.slice_length)
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -108,8 +127,8 @@ class Timeline:
         return marked.where(~at_cut).unionByName(stitched).drop("_opens", "_closes")
 
     def with_running(self, rows: DataFrame, **measures: Running) -> DataFrame:
-        """Add one column per running aggregate. ``rows`` are read twice, so they are stored."""
-        sliced = self._sliced(materialize(rows))
+        """Add one column per running aggregate."""
+        sliced = self._sliced(rows)
         slice_keys = ["_slice", *self.keys]
 
         def other_slices(name: str, measure: Running) -> Column:
@@ -137,21 +156,14 @@ class Timeline:
     def with_trailing_sum(self, rows: DataFrame, column: str, span: int, name: str) -> DataFrame:
         """Add the total of ``column`` over the ``span`` that ends at each row, its start excluded.
 
-        Rows near the end of a slice are copied into the slices that look back at them.
+        Each row is taken back once the span has passed, so this is one running sum.
         """
-        time = F.col(self.time)
-        own_slice = period_number(time, self.slice_length)
-        reached = F.sequence(own_slice, period_number(time + span - 1, self.slice_length))
-        ordered = Window.partitionBy("_slice", *self.keys).orderBy(self.time)
-
-        def total_until(offset: int) -> Column:
-            frame = ordered.rangeBetween(Window.unboundedPreceding, offset)
-            return F.coalesce(F.sum(column).over(frame), F.lit(0))
-
-        # Two growing frames are linear in a dense slice, where a sliding frame is quadratic.
-        return (
-            rows.withColumn("_slice", F.explode(reached))
-            .withColumn(name, total_until(Window.currentRow) - total_until(-span))
-            .where(F.col("_slice") == own_slice)
-            .drop("_slice")
+        time, leaves = F.col(self.time), F.col("_leaves")
+        changes = rows.withColumn("_leaves", F.explode(F.lit([False, True]))).withColumns(
+            {
+                self.time: F.when(leaves, time + span).otherwise(time),
+                column: F.when(leaves, -F.col(column)).otherwise(F.col(column)),
+            }
         )
+        totals = replace(self, ties=()).with_running(changes, **{name: running_sum(column)})
+        return totals.where(~leaves).drop("_leaves").fillna(0, name)

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webmart.functions.clock import DAY, HOUR, event_time, period_number, utc_date
+from webmart.functions.clock import DAY, HOUR, event_time, utc_date
 from webmart.functions.money import is_purchase
 from webmart.functions.traffic import channel_group, default_if_blank
 from webmart.models.sessions import fct_sessions, reportable
 from webmart.operators.dates import date_span
 from webmart.operators.groups import exact_quantiles
 from webmart.operators.rows import filled
-from webmart.operators.sequences import SLICE_LENGTH, Rows, Timeline, running_min, running_sum
+from webmart.operators.sequences import Rows, Timeline, in_slices, running_min, running_sum
 from webmart.runtime import materialize
 from webmart.schema import SESSION, TRIPLE, VISITOR
 
@@ -35,6 +35,7 @@ def _funnel_moments(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
             F.when(F.col("step") == 0, entered).otherwise(F.max(time)).alias("time"),
             F.min(F.struct(time, *TRIPLE)).alias("touch"),
         )
+        .select(*SESSION, "step", "time", "touch")
     )
 
 
@@ -44,9 +45,9 @@ def _progress_per_slice(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
     Slices do not depend on each other, so an endless session is spread over many tasks.
     """
     time = F.col("time")
-    moments = _funnel_moments(staged, steps).withColumn("slice", period_number(time, SLICE_LENGTH))
+    moments = in_slices(_funnel_moments(staged, steps), SESSION, "time")
     # ``at_<n>_<step>`` is when a session that enters the slice with n steps done takes that step.
-    whole_slice = Window.partitionBy(*SESSION, "slice")
+    whole_slice = Window.partitionBy(*SESSION, "_slice")
     for ahead in range(len(steps)):
         taken = {}
         for done, step in enumerate(range(ahead, len(steps))):
@@ -59,7 +60,7 @@ def _progress_per_slice(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
         times = (F.max(f"at_{done}_{step}") for step in range(done, len(steps)))
         return sum((at.isNotNull().cast("int") for at in times), F.lit(done))
 
-    return moments.groupBy(*SESSION, "slice").agg(
+    return moments.groupBy(*SESSION, "_slice").agg(
         F.min("touch").alias("touch"),
         F.array(*map(done_after, range(len(steps) + 1))).alias("progress"),
     )
@@ -68,7 +69,7 @@ def _progress_per_slice(staged: DataFrame, steps: Sequence[str]) -> DataFrame:
 def purchase_funnel(staged: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
     """How many sessions of each channel take the ``steps``, all different events, in order."""
     # A session has at most one small entry per slice of time, however many events it has.
-    slices = F.sort_array(F.collect_list(F.struct("slice", "progress")))
+    slices = F.sort_array(F.collect_list(F.struct("_slice", "progress")))
     steps_done = F.aggregate(slices, F.lit(0), lambda done, piece: piece["progress"][done])
     at_least = (F.count_if(F.col("done") >= n) for n in range(len(steps) + 1))
     step, reached = F.col("step"), F.col("reached")

@@ -75,8 +75,8 @@ def top_page_paths(staged: DataFrame, limit: int = 100) -> DataFrame:
 def pages_viewed_together(staged: DataFrame, limit: int = 5) -> DataFrame:
     """Each page's most frequent companions in a session, and their ``lift`` over chance."""
     index = Cooccurrence(page_views(staged), SESSION, "page")
-    lift = F.col("shared") / F.col("size") / F.col("other_size") * index.group_count()
-    return index.named(index.top_partners(limit)).select(
+    lift = F.col("shared") / F.col("size") / F.col("other_size") * index.group_count
+    return index.described(index.top_partners(limit)).select(
         F.col("item").alias("page"),
         "position",
         F.col("other_item").alias("other_page"),
@@ -92,7 +92,7 @@ def similar_pages(staged: DataFrame, threshold: float = 0.25, min_audience: int
     which costs more than counting.
     """
     index = Cooccurrence(page_views(staged), [VISITOR], "page", min_groups=min_audience)
-    return index.named(index.similar_pairs(threshold)).select(
+    return index.similar_pairs(threshold).select(
         F.col("item").alias("page_a"),
         F.col("other_item").alias("page_b"),
         F.col("shared").alias("shared_visitors"),
