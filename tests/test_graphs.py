@@ -10,15 +10,10 @@ import pytest
 from tests.builders import event, raw, staged
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from webmart.models.identities import stitch_identities
-from webmart.operators import graphs, joins
+from webmart.operators import communities, graphs
+from webmart.paths import matching_paths
 from webmart.reports import queries, site_structure
-from webmart.runtime import literal_table
-
-
-@pytest.fixture
-def salting(monkeypatch):
-    """Salt hot keys even in tables as small as these."""
-    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
+from webmart.runtime import literal_table, shared_folder
 
 
 def edge_table(spark, edges):
@@ -56,14 +51,7 @@ def test_page_rank_converges_with_traps_chains_and_dead_ends(spark, salting):
     assert found == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
-def test_shortest_hops_follow_a_long_braided_chain(spark, salting):
-    rng = random.Random(5)
-    chain = [f"page {rng.random():.8f}" for _ in range(700)]
-    edges = {*pairwise(chain), ("island", chain[3]), (chain[9], chain[9])}
-    forks = rng.choices(range(9, 690), k=300)
-    edges |= {(chain[at], chain[at + rng.randint(-9, 3)]) for at in forks}
-    sources = [chain[0], chain[5]]
-
+def assert_breadth_first(spark, edges: set, sources: list) -> None:
     expected, level = {node: (node, 0, None) for node in sources}, sources
     while level:
         onward = sorted((src, dst) for src, dst in edges if src in level and dst not in expected)
@@ -78,6 +66,50 @@ def test_shortest_hops_follow_a_long_braided_chain(spark, salting):
     assert_same_rows(found, expected.values())
 
 
+def braided_chain(length: int) -> tuple[set, list]:
+    rng = random.Random(5)
+    chain = [f"page {rng.random():.8f}" for _ in range(length)]
+    edges = {*pairwise(chain), ("island", chain[3]), (chain[9], chain[9])}
+    forks = rng.choices(range(9, length - 10), k=length * 3 // 7)
+    edges |= {(chain[at], chain[at + rng.randint(-9, 3)]) for at in forks}
+    return edges, [chain[0], chain[5]]
+
+
+def test_shortest_hops_follow_a_long_braided_chain(spark, salting):
+    assert_breadth_first(spark, *braided_chain(700))
+
+
+@pytest.mark.parametrize("allowance", [0, 10**9], ids=["walking", "doubling"])
+def test_both_ways_of_searching_are_breadth_first(spark, monkeypatch, allowance):
+    monkeypatch.setattr(graphs, "_DOUBLING_ALLOWANCE", allowance)
+    assert_breadth_first(spark, *braided_chain(28))
+
+
+def test_iterations_leave_only_their_result_behind(spark):
+    def steps() -> set[str]:
+        return set(matching_paths(spark, f"{shared_folder(spark)}/webmart-step-*"))
+
+    edges = edge_table(spark, [(*edge, 1) for edge in pairwise("abcdef")])
+    for algorithm in (graphs.connected_components, graphs.page_rank, communities.communities):
+        before = steps()
+        assert algorithm(edges).count() == 6
+        assert len(steps() - before) == 1
+
+
+def test_a_level_goes_on_until_its_nodes_settle(spark, monkeypatch):
+    rng, gains, measure = random.Random(2), [], communities.scalar
+
+    def recording(*arguments):
+        gains.append(measure(*arguments))
+        return gains[-1]
+
+    monkeypatch.setattr(communities, "scalar", recording)
+    pairs = {tuple(sorted(rng.sample(range(300), 2))) for _ in range(1_500)}
+    edges = graphs.both_ways(edge_table(spark, [(str(a), str(b), 1) for a, b in pairs]))
+    communities._one_level(edges, 2 * len(pairs), resolution=1.0)
+    assert len(gains) > 4 and gains[-1] / len(pairs) <= 0.01 < min(gains[:-1]) / len(pairs)
+
+
 def test_identities_are_stitched_along_a_long_chain(spark, salting):
     # The accounts are made up for the test.
     browsers = [f"browser {number * 7919 % 1000:03d}" for number in range(1, 400)]

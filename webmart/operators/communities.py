@@ -1,11 +1,14 @@
 """Communities of a weighted graph, by a parallel Louvain method (Blondel et al., 2008)."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart.operators.graphs import both_ways, relabel
 from webmart.operators.joins import Salted
-from webmart.runtime import materialize, scalar
+from webmart.runtime import advance, materialize, release, scalar, transient_steps
 
 # If all nodes moved freely at once, neighbours would keep swapping places. So each pass of a level
 # allows moves only into larger communities (True) or only into smaller ones (False).
@@ -15,10 +18,12 @@ _SETTLED_GAIN = 0.01
 
 
 def _total_weights(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(ties: Salted, nodes: DataFrame, penalty: float, upward: bool) -> DataFrame:
+def _move_nodes(
+    ties: Salted, nodes: DataFrame, penalty: float, upward: bool, may_move: Column
+) -> DataFrame:
     """Find each node's best neighbouring community, and move it there if the pass allows."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     neighbours = Salted(nodes.select(F.col("node").alias("dst"), "label"), "label").join(volumes)
@@ -31,7 +36,8 @@ def _move_nodes(ties: Salted, nodes: DataFrame, penalty: float, upward: bool) ->
         F.struct("volume", "label").alias("community"),
     )
     best, current = F.max(option), F.max(F.when(own, option))
-    allowed = (F.greatest if upward else F.least)(best["community"], current["community"])
+    directed = (F.greatest if upward else F.least)(best["community"], current["community"])
+    allowed = F.when(may_move, directed).otherwise(current["community"])
     return (
         ties.join(neighbours)
         .groupBy("src", "degree", "label", "volume")
@@ -42,7 +48,11 @@ def _move_nodes(ties: Salted, nodes: DataFrame, penalty: float, upward: bool) ->
 
 
 def _one_level(edges: DataFrame, total: int, resolution: float) -> tuple[DataFrame, bool]:
-    """Move nodes, each starting alone. Return their labels and whether they began settled."""
+    """Move nodes, each starting alone, until they settle. Return their labels and if any had to.
+
+    The more passes bring them no nearer to that, the smaller a share may move at once. Moves then
+    rarely collide, and since a lone move always raises modularity, the level ends.
+    """
     nodes = materialize(
         edges.groupBy(F.col("src").alias("node"), F.col("src").alias("label")).agg(
             F.sum("weight").alias("degree")
@@ -53,25 +63,32 @@ def _one_level(edges: DataFrame, total: int, resolution: float) -> tuple[DataFra
     loops = degrees.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
     links = Salted(edges.where(F.col("src") != F.col("dst")), "src").join(degrees)
     ties = Salted(materialize(links.unionByName(loops)), "dst")
-    for passes, upward in enumerate(_PASSES, 1):
-        nodes = materialize(_move_nodes(ties, nodes, resolution / total, upward))
-        if 2 * (scalar(nodes, F.sum("gain")) or 0) / total <= _SETTLED_GAIN:
-            break
-    return nodes.select("node", "label"), passes == 1
+    least_gain, stalls = math.inf, 0
+    for passes, upward in enumerate(cycle(_PASSES)):
+        may_move = F.pmod(F.xxhash64(F.lit(passes), "src"), F.lit(1 + stalls // len(_PASSES))) == 0
+        nodes = advance(nodes, _move_nodes(ties, nodes, resolution / total, upward, may_move))
+        gain = 2 * (scalar(nodes, F.sum("gain")) or 0) / total
+        if gain <= _SETTLED_GAIN:
+            return nodes.select("node", "label"), passes > 0
+        least_gain, stalls = min(gain, least_gain), stalls + (gain >= least_gain)
 
 
 def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Give each ``node`` the ``label`` of its community; direction is ignored.
 
     The communities of one level are the nodes of the next, until merging no longer pays. A higher
-    ``resolution`` gives smaller communities.
+    ``resolution`` gives smaller communities. The result is stored.
     """
-    edges = _total_weights(both_ways(edges))
+    edges, labels = materialize(_total_weights(both_ways(edges))), None
     total = scalar(edges, F.sum("weight")) or 1
-    level, settled = _one_level(edges, total, resolution)
-    labels = level
-    while not settled and scalar(level, F.count_distinct("label") < F.count("*")):
-        edges = _total_weights(relabel(edges, level, "src", "dst"))
-        level, settled = _one_level(edges, total, resolution)
-        labels = relabel(labels, level, "label")
-    return labels
+    while True:
+        with transient_steps(edges.sparkSession) as keep:
+            level, moved = _one_level(edges, total, resolution)
+            earlier = [edges] if labels is None else [edges, labels]
+            labels = keep(level if labels is None else relabel(labels, level, "label"))
+            merged = moved and scalar(level, F.count_distinct("label") < F.count("*"))
+            if merged:
+                edges = keep(_total_weights(relabel(edges, level, "src", "dst")))
+        release(*earlier)
+        if not merged:
+            return labels

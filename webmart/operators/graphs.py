@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from webmart.operators.joins import Salted
 from webmart.operators.rows import stacked
-from webmart.runtime import advance, materialize, scalar, transient_steps
+from webmart.runtime import advance, materialize, release, scalar, transient_steps
 
 # Steps that run in one plan, and so share one shuffle of the edges, before the result is stored.
 _RANK_STEPS = 5
 _SEARCH_STEPS = 4
 # How often a node moves on to its leader's leader before the graph is contracted.
 _POINTER_JUMPS = 2
-# A join with this many results costs about as much as scheduling a few more steps.
-_CHEAP_JOIN_ROWS = 5_000_000
+# Doubling the stride may cost this many times the work of the steps walked so far.
+_DOUBLING_ALLOWANCE = 4
 
 _ENDS = ("src", "dst")
 
@@ -98,13 +98,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     loops = leaving.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     shares = Salted(edges, "src").join(leaving).select(*_ENDS, share)
-    links = Salted(materialize(shares.unionByName(loops)), "src")
+    stored_links = materialize(shares.unionByName(loops))
+    links = Salted(stored_links, "src")
 
     # The error is at most the last change times the length of the walks that still matter.
     walk_length = 1 / (1 - damping) + math.log1p(leaving.count()) / -math.log(damping)
     scores = leaving.select("src", F.lit(1 / (1 - damping)).alias("score"))
     change = math.inf
     while change * walk_length > tolerance:
+        earlier = scores
         for _ in range(_RANK_STEPS):
             scores = (
                 links.join(scores.select("src", "score"))
@@ -115,9 +117,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 )
                 .withColumnRenamed("dst", "src")
             )
-        scores = materialize(scores)
+        scores = advance(earlier, scores)
         change = scalar(scores, F.max(F.abs(1 - F.col("previous") / F.col("score")))) or 0.0
 
+    release(leaving, stored_links)
     total = scalar(scores, F.sum("score"))
     return scores.select(F.col("src").alias("node"), (F.col("score") / F.lit(total)).alias("score"))
 
@@ -137,12 +140,12 @@ def _extend_routes(routes: DataFrame, links: Salted, *apart: str) -> DataFrame:
     )
 
 
-def _is_chain_like(links: DataFrame) -> bool:
-    """Whether joining ``links`` end to end would yield only a few times as many rows."""
+def _fan_out(links: DataFrame) -> float:
+    """How many times as many rows joining ``links`` end to end would yield."""
     ends = stacked(links.select(F.col(end).alias("node"), F.lit(1).alias(end)) for end in _ENDS)
     degrees = ends.groupBy("node").agg(*(F.count(end).alias(end) for end in _ENDS))
     joined, present = degrees.agg(F.sum(F.col("src") * F.col("dst")), F.sum("src")).first()
-    return bool(present) and joined <= max(4 * present, _CHEAP_JOIN_ROWS)
+    return joined / present if present else math.inf
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -150,7 +153,8 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``via`` is the least node that precedes it on a shortest path. The search is breadth first and
     drops the edges into reached nodes as it goes. Where only thin chains remain, it joins links
-    end to end and so doubles its stride instead of walking them one level at a time.
+    end to end and so doubles its stride instead of walking them one level at a time. Their shape
+    alone decides that, not their size.
     """
     # A loop of no hops lets a route rest at its node while longer ones go on.
     links = stacked(
@@ -166,11 +170,12 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
     reached, depth, stride = [frontier], 0, 1
     while not frontier.isEmpty():
-        links = materialize(links.join(reached[-1], "dst", "anti"))
-        if depth and _is_chain_like(links):
+        links = advance(links, links.join(reached[-1], "dst", "anti"))
+        walked = _SEARCH_STEPS * (len(reached) - 1)
+        if walked and _fan_out(links) <= _DOUBLING_ALLOWANCE * walked:
             routes = links.withColumnRenamed("src", "origin")
             doubled = _extend_routes(routes, Salted(links, "src"), "origin")
-            links, stride = materialize(doubled.withColumnRenamed("origin", "src")), 2 * stride
+            links, stride = advance(links, doubled.withColumnRenamed("origin", "src")), 2 * stride
         onward = Salted(links, "src")
         for _ in range(_SEARCH_STEPS):
             frontier = _extend_routes(frontier, onward)

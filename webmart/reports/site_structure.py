@@ -42,7 +42,7 @@ def page_communities(staged: DataFrame, resolution: float = 1.0) -> DataFrame:
     is an area by itself.
     """
     steps = _steps(staged)
-    labels = materialize(communities(_between_pages(steps), resolution))
+    labels = communities(_between_pages(steps), resolution)
 
     moves = both_ways(_between_pages(steps))
     stays = steps.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight")).distinct()
