@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import day, event, staged
@@ -14,6 +15,7 @@ from webmart.learning import forecast, outliers, propensity, queries, recommenda
 from webmart.models.sessions import fct_sessions
 from webmart.models.staging import read_staged
 from webmart.operators.dates import date_span
+from webmart.runtime import literal_table
 
 LAST_DATE = "(SELECT max(event_date) FROM raw_events)"
 
@@ -87,11 +89,14 @@ def without_recent_views(events):
 
 def test_return_scores_ignore_what_came_after_the_cutoff(spark, store_dir):
     events = read_staged(spark, store_dir)
-    scores = [
-        dict(rows_of(propensity.return_propensity(rows).select("user_pseudo_id", "probability")))
-        for rows in (events, without_recent_views(events))
-    ]
-    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+    before = sorted(rows_of(propensity.return_propensity(events)))
+    # Now exactly those visitors come back who did not.
+    last = events.agg(F.max("event_date")).first()[0]
+    returns = [event(0, user=row[0], event_date=last) for row in before if not row[2]]
+    history = events.where(F.col("event_date") <= F.date_sub(F.lit(last), 14))
+    after = sorted(rows_of(propensity.return_propensity(history.union(staged(spark, returns)))))
+    assert [1 - row[2] for row in after] == [row[2] for row in before]
+    assert [row[3] for row in after] == pytest.approx([row[3] for row in before], abs=1e-6)
 
 
 def test_visitors_lie_nearest_to_their_own_segment(spark, data_dir):
@@ -126,6 +131,32 @@ def test_few_kinds_of_visitor_get_a_segment_each(spark, kinds):
     assert sorted(segment for _, segment in found) == list(range(kinds))
 
 
+def test_a_segment_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STARTS", 3)
+    point = array_to_vector(F.array((F.col("id") % 2).cast("double")))
+    with pytest.raises(RuntimeError, match="all 3 segments"):
+        segments._fit(spark.range(4).select(point.alias("point"), F.lit(1).alias("count")), 3)
+
+
+def test_every_unseen_page_can_win(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_VISITORS", 3)
+    monkeypatch.setattr(recommendations, "BLOCK_PAGES", 16)
+    rng = np.random.default_rng(1)
+    tastes, traits = (rng.integers(-4, 5, (count, 3)).astype(float) for count in (7, 40))
+    charts = np.argsort(-tastes @ traits.T, kind="stable").tolist()
+    known = dict(enumerate([0, 1, 5, 21, 30, 38, 40]))
+    seen = [(user, item) for user, count in known.items() for item in charts[user][:count]]
+    users, items = (
+        literal_table(spark, enumerate(factors.tolist()), {name: "int", "features": "array<float>"})
+        for name, factors in (("user", tastes), ("item", traits))
+    )
+    views = literal_table(spark, seen, {"user": "int", "item": "int"})
+    assert_same_rows(
+        recommendations.best_unseen(users, items, views, 5).select("user", "position", "item"),
+        [(user, *best) for user, n in known.items() for best in enumerate(charts[user][n:][:5], 1)],
+    )
+
+
 def test_recommendations_are_unseen_and_beat_popularity(spark, data_dir, busy_store_dir):
     seen, later = defaultdict(set), defaultdict(set)
     for visitor, page, held_out in sql_rows(
@@ -190,17 +221,28 @@ def test_the_forecast_beats_each_channels_mean(spark, data_dir, busy_store_dir):
         assert error < 0.7 * sum(abs(count - earlier[c] / days) for c, _, count, _ in found)
 
 
-def test_the_forecast_repeats_a_weekly_rhythm_despite_spikes(spark):
-    rhythm = [4, 4, 6, 4, 4, 2, 0]
-    counts = rhythm * 5
-    counts[16] = counts[30] = 40
+def forecast_of(spark, counts: list[int]) -> list[float]:
+    """The forecast for the last week of days with so many sessions each."""
     events = [
         event(number * 86_400, session=100 * number + session)
         for number, count in enumerate(counts)
         for session in range(count)
     ]
-    week = forecast.traffic_forecast(fct_sessions(staged(spark, events)), F.lit(day(34)))
-    assert [row.forecast for row in sorted(week.collect())] == pytest.approx(rhythm)
+    last_date = F.lit(day(len(counts) - 1))
+    week = forecast.traffic_forecast(fct_sessions(staged(spark, events)), last_date)
+    return [row.forecast for row in sorted(week.collect())]
+
+
+def test_the_forecast_repeats_a_weekly_rhythm_despite_spikes(spark):
+    rhythm = [4, 4, 6, 4, 4, 2, 0]
+    counts = rhythm * 5
+    counts[16] = counts[30] = 40
+    assert forecast_of(spark, counts) == pytest.approx(rhythm)
+
+
+def test_even_the_oldest_week_bears_on_the_forecast(spark):
+    after_a_slow_start = forecast_of(spark, [1] * 7 + [9] * 7 * 19)
+    assert all(9.1 < sessions < 10 for sessions in after_a_slow_start)
 
 
 def test_planted_robots_and_faults_stand_out(spark, store_dir):
@@ -212,21 +254,29 @@ def test_planted_robots_and_faults_stand_out(spark, store_dir):
         "clockless": [event(None, user="clockless") for _ in range(8)],
     }
     events = [event(0, "session_start", user) for user in planted]
+    planted["timeless"] = [event(None, "session_start", "timeless")]
+    planted["unnumbered"] = [event(0, "session_start", "unnumbered", session=None)]
     events += [row for rows in planted.values() for row in rows]
     history = read_staged(spark, store_dir).unionByName(staged(spark, events))
     scored = outliers.unusual_sessions(history).collect()
 
     reasons = {row.user_pseudo_id: row.reason for row in scored if row.user_pseudo_id in planted}
     assert reasons.pop("crawler") in ("events", "pages", "events_per_minute")
-    assert reasons == {"person": None, "stuck": "minutes", "clockless": "untimed_events"}
-    assert sum(row.is_unusual for row in scored) < 0.01 * len(scored)
+    assert reasons == {
+        "person": None,
+        "stuck": "minutes",
+        "clockless": "untimed_events",
+        "timeless": "untimed_share",
+        "unnumbered": "missing_ids",
+    }
+    assert all(row.is_unusual for row in scored if None in row[:2])
+    assert sum(row.is_unusual for row in scored if None not in row[:2]) < 0.01 * len(scored)
 
 
 def test_every_session_gets_a_finite_score(spark, data_dir):
     expected = sql_rows(
         data_dir,
-        "SELECT user_pseudo_id, ga_session_id, event_count FROM fct_sessions "
-        "WHERE session_key NOTNULL",
+        "SELECT user_pseudo_id, ga_session_id, event_count FROM fct_sessions",
         "fct_sessions",
     )
     found = queries.unusual_sessions(spark, data_dir).collect()

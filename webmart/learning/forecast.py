@@ -10,25 +10,26 @@ from webmart.runtime import materialize
 _WEEK = 7
 
 
-def traffic_forecast(sessions: DataFrame, last_date: Column, history_weeks: int = 8) -> DataFrame:
-    """Forecast the week that ends on ``last_date`` from the weeks before, beside its ``actual``.
+def traffic_forecast(
+    sessions: DataFrame, last_date: Column, half_life_weeks: float = 8
+) -> DataFrame:
+    """Forecast the week that ends on ``last_date`` from all dates before, beside its ``actual``.
 
     A day is its channel's linear trend times a weekday factor that all channels share. Both are
-    fitted to medians, so a sale or an outage does not carry over into the forecast.
+    fitted to medians, so a sale or an outage does not carry over into the forecast. A week's
+    weight in the trend halves with every ``half_life_weeks`` of its age.
     """
     daily = materialize(daily_channel_totals(sessions).drop("engaged", "revenue"))
     first_held_out = F.date_sub(last_date, _WEEK - 1)
-    first_used = F.greatest(
-        date_span(daily, "session_date").first, F.date_sub(first_held_out, _WEEK * history_weeks)
-    )
+    whole_span = DateSpan(date_span(daily, "session_date").first, last_date)
     day, count = F.col("day"), F.col("sessions")
     in_past = F.when(day < 0, count)
-    # At most a few hundred rows remain, one per channel and day.
+    # One row per channel and day remains, some two thousand for each year.
     grid = (
         daily.where(F.col("session_date") < first_held_out)
         .select("channel_group")
         .distinct()
-        .withColumn("session_date", F.explode(DateSpan(first_used, last_date).days()))
+        .withColumn("session_date", F.explode(whole_span.days()))
         .join(daily, ["channel_group", "session_date"], "left")
         .fillna(0)
         .withColumn("day", F.datediff("session_date", first_held_out))
@@ -41,8 +42,14 @@ def traffic_forecast(sessions: DataFrame, last_date: Column, history_weeks: int
     ratio = F.try_divide(F.avg(in_past).over(per("day")), F.avg(in_past).over(per("week")))
     channel, channel_week = per("channel_group"), per("channel_group", "week")
     level, middle = F.col("level"), F.col("middle")
-    slope = F.coalesce(F.regr_slope(level, middle).over(channel), F.lit(0.0))
-    trend = F.avg(level).over(channel) + slope * (day - F.regr_avgx(level, middle).over(channel))
+    weight = F.when(level.isNotNull(), F.pow(2, F.col("week") / half_life_weeks))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(channel), F.sum(weight).over(channel))
+
+    spread = mean(middle * middle) - mean(middle) ** 2
+    slope = F.when(spread > 1e-6, (mean(middle * level) - mean(middle) * mean(level)) / spread)
+    trend = mean(level) + slope.otherwise(0.0) * (day - mean(middle))
     return (
         grid.withColumn("ratio", ratio)
         .withColumn("factor", F.coalesce(F.median("ratio").over(per("weekday")), F.lit(1.0)))

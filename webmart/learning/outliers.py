@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from webmart.functions.clock import MINUTE
 from webmart.functions.urls import page_of
-from webmart.operators.rows import filled
 from webmart.runtime import materialize
 from webmart.schema import SESSION
 
@@ -13,29 +12,31 @@ from webmart.schema import SESSION
 TRAITS = ("events", "pages", "minutes", "events_per_minute", "untimed_events", "start_errors")
 # The least distance from typical to high on the log scale, for traits that hardly ever vary.
 _LEAST_SPREAD = 0.5
+# These are faults however common they are, so nothing is learned about them. A missing id, or a
+# session without any time, is this far from normal.
+FAULTS = ("missing_ids", "untimed_share")
+_FAULT_EXCESS = 3.0
 
 
 def _traits(staged: DataFrame) -> DataFrame:
     time = F.col("event_timestamp")
     minutes = F.coalesce((F.max(time) - F.min(time)) / MINUTE, F.lit(0.0))
-    return (
-        filled(staged, *SESSION)
-        .groupBy(*SESSION)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct(page_of(F.col("page_location"))).alias("pages"),
-            minutes.alias("minutes"),
-            (F.count("*") / F.greatest(minutes, F.lit(1.0))).alias("events_per_minute"),
-            F.count_if(time.isNull()).alias("untimed_events"),
-            F.abs(F.count_if(F.col("event_name") == "session_start") - 1).alias("start_errors"),
-        )
+    return staged.groupBy(*SESSION).agg(
+        F.count("*").alias("events"),
+        F.count_distinct(page_of(F.col("page_location"))).alias("pages"),
+        minutes.alias("minutes"),
+        (F.count("*") / F.greatest(minutes, F.lit(1.0))).alias("events_per_minute"),
+        F.count_if(time.isNull()).alias("untimed_events"),
+        F.abs(F.count_if(F.col("event_name") == "session_start") - 1).alias("start_errors"),
+        sum(F.isnull(name).cast("int") for name in SESSION).alias("missing_ids"),
+        F.avg(time.isNull().cast("int")).alias("untimed_share"),
     )
 
 
 def _excesses(sessions: DataFrame) -> dict[str, Column]:
     """Per trait, how far above normal a session is: 0 at the median, 1 at the 99th percentile."""
     quantiles = (F.percentile_approx(F.log1p(trait), [0.5, 0.99], 1_000) for trait in TRAITS)
-    excesses = {}
+    excesses = {fault: _FAULT_EXCESS * F.col(fault) for fault in FAULTS}
     for trait, learned in zip(TRAITS, sessions.agg(*quantiles).first(), strict=True):
         typical, high = learned or (0.0, 0.0)
         spread = max(high - typical, _LEAST_SPREAD)
@@ -46,6 +47,8 @@ def _excesses(sessions: DataFrame) -> dict[str, Column]:
 def unusual_sessions(staged: DataFrame, threshold: float = 2.5) -> DataFrame:
     """Every session with its traits and a ``score`` for looking automated or broken.
 
+    These are the sessions of the session fact, so those with a null id are scored too.
+
     What is normal is learned from quantiles over sessions, which a few huge sessions cannot move.
     The score is the Euclidean length of a session's excesses. From ``threshold`` on the session
     ``is_unusual``, and ``reason`` names the trait that is furthest out.

@@ -1,66 +1,109 @@
-"""Product suggestions from what other visitors viewed."""
+"""Product suggestions from a factor model of all views (Hu, Koren and Volinsky, 2008)."""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from webmart.functions.urls import is_product
 from webmart.models.pages import with_page
-from webmart.operators.cooccurrence import Cooccurrence
 from webmart.operators.dates import date_span
 from webmart.operators.groups import top_per_group, with_overall_position
+from webmart.operators.joins import Salted
 from webmart.operators.rows import filled, stacked
-from webmart.runtime import materialize
+from webmart.runtime import literal_table, materialize, transient_steps
 from webmart.schema import VISITOR
 
-PRODUCT_MARK = "/goods/"
-_NEIGHBOURS = 20
-# Added to a page's audience, so that a handful of visitors cannot make a strong link.
-_SHRINKAGE = 50
-# Popularity only breaks ties and fills the list, so its scores lie below all others.
-_POPULARITY_WEIGHT = 1e-12
+# One task scores a block of visitors against a block of pages, a few visitors at a time.
+BLOCK_VISITORS, BLOCK_PAGES = 50_000, 20_000
+_VISITORS_AT_ONCE = 256
+_COLUMNS = {VISITOR: "string", "position": "int", "page": "string", "score": "double"}
 
 
-def _by_similarity(index: Cooccurrence, seen: DataFrame) -> DataFrame:
-    neighbours = materialize(
-        index.top_partners(_NEIGHBOURS).select(
-            "id", "other_id", (F.col("shared") / (F.col("size") + _SHRINKAGE)).alias("score")
-        )
-    )
-    return seen.join(neighbours, "id").select(VISITOR, F.col("other_id").alias("id"), "score")
-
-
-def _by_popularity(index: Cooccurrence, seen: DataFrame, limit: int) -> DataFrame:
-    """For each visitor, enough of the most popular pages that ``limit`` of them are unseen."""
-    chart = with_overall_position(index.items.select("id", "size"), [F.desc("size"), "id"])
-    positions = F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("position")
-    return (
-        seen.groupBy(VISITOR)
-        .count()
-        .select(VISITOR, positions)
-        .join(chart, "position")
-        .select(VISITOR, "id", (_POPULARITY_WEIGHT / F.col("position")).alias("score"))
-    )
+def _numbered(views: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct values of ``column`` with their rank, which no row order can change."""
+    ranked = with_overall_position(views.select(column).distinct(), [column])
+    return materialize(ranked.select(column, F.col("position").cast("int").alias(name)))
+
+
+def _factors(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``features`` of every ``user`` and every ``item``."""
+    blocks = max(10, seen.count() // 10_000_000)
+    trainer = ALS(implicitPrefs=True, rank=16, alpha=10.0, regParam=0.5, seed=0)
+    model = trainer.setNumBlocks(blocks).fit(seen.withColumn("rating", F.lit(1.0)))
+    users, items = model.userFactors.toDF("user", "features"), model.itemFactors
+    return materialize(users), materialize(items.toDF("item", "features"))
+
+
+def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
+    """Per ``user``, the ``limit`` of ``item`` with the highest ``score`` that are not ``seen``.
+
+    Every item is scored. A tile is told only the views of its own users and items, so a visitor who
+    has seen nearly everything is spread over the tiles. Ties go to the least item.
+    """
+
+    def score(visitors: pa.Table, pages: pa.Table) -> pa.Table:
+        views = visitors.filter(visitors["item"].is_valid())
+        visitors = visitors.filter(visitors["item"].is_null()).sort_by("user")
+        pages = pages.sort_by("item")
+        user, item = visitors["user"].to_numpy(), pages["item"].to_numpy()
+        found = [(user[:0], item[:0], np.empty(0))]
+        if len(user) and len(item):
+            tastes, traits = (np.stack(t["features"].to_numpy()) for t in (visitors, pages))
+            rows, columns = user.searchsorted(views["user"]), item.searchsorted(views["item"])
+            for start in range(0, len(user), _VISITORS_AT_ONCE):
+                stop = start + _VISITORS_AT_ONCE
+                scores = (tastes[start:stop].astype(float) @ traits.T).round(12)
+                own = (start <= rows) & (rows < stop)
+                scores[rows[own] - start, columns[own]] = -np.inf
+                for _ in range(limit):
+                    best = np.arange(len(scores)), scores.argmax(axis=1)
+                    found.append((user[start:stop], item[best[1]], scores[best]))
+                    scores[best] = -np.inf
+        return pa.table([np.concatenate(part) for part in zip(*found)], ["user", "item", "score"])
+
+    blocks = {
+        "user": math.ceil(users.count() / BLOCK_VISITORS),
+        "item": math.ceil(items.count() / BLOCK_PAGES),
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        placed = rows.withColumn(f"{own}_block", F.col(own) % blocks[own])
+        return placed.withColumn(f"{other}_block", everywhere)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return rows.groupBy("user_block", "item_block")
+
+    views = seen.withColumns({f"{side}_block": F.col(side) % n for side, n in blocks.items()})
+    visitors = by_tile(stacked([tiled(users, "user", "item"), views]))
+    tiles = visitors.cogroup(by_tile(tiled(items, "item", "user")))
+    scored = tiles.applyInArrow(score, "user int, item int, score double")
+    unseen = scored.where(F.col("score") > -math.inf)
+    return top_per_group(unseen, ["user"], [F.desc("score"), "item"], limit)
 
 
 def page_recommendations(staged: DataFrame, limit: int = 5, held_out_days: int = 14) -> DataFrame:
-    """The ``limit`` best unseen product pages for each visitor, by item-to-item filtering.
+    """The ``limit`` best unseen product pages for each visitor, by implicit matrix factorisation.
 
-    A page scores the share of each seen page's audience that viewed it too. The last
-    ``held_out_days`` are ignored, so that the suggestions can be evaluated on them.
+    The model learns from every view, and ``score`` is its estimate of the visitor's interest. The
+    last ``held_out_days`` are ignored, so that the suggestions can be evaluated on them.
     """
     training = filled(staged, VISITOR).where(
         (F.col("event_name") == "page_view")
         & (F.col("event_date") <= F.date_sub(date_span(staged).last, held_out_days))
     )
-    products = with_page(training).where(F.col("page").contains(PRODUCT_MARK))
-    index = Cooccurrence(products, [VISITOR], "page")
-    seen = index.memberships()
-
-    candidates = (
-        stacked([_by_similarity(index, seen), _by_popularity(index, seen, limit), seen])
-        .groupBy(VISITOR, "id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("seen"))
-        .where(~F.col("seen"))
-    )
-    best = top_per_group(candidates, [VISITOR], [F.desc("score"), "id"], limit)
-    pages = index.items.select("id", F.col("item").alias("page"))
-    return best.join(pages, "id").select(VISITOR, "position", "page", "score")
+    products = with_page(training).where(is_product(F.col("page")))
+    with transient_steps(staged.sparkSession) as keep:
+        views = materialize(products.select(VISITOR, "page").distinct())
+        if views.isEmpty():
+            return literal_table(staged.sparkSession, [], _COLUMNS)
+        visitors, pages = _numbered(views, VISITOR, "user"), _numbered(views, "page", "item")
+        with_user = Salted(views, VISITOR).join(visitors)
+        seen = materialize(Salted(views, "page").join(pages, rows=with_user).select("user", "item"))
+
+        best = materialize(best_unseen(*_factors(seen), seen, limit))
+        return keep(Salted(best, "item").join(pages).join(visitors, "user").select(*_COLUMNS))

@@ -15,6 +15,8 @@ from webmart.schema import VISITOR
 _BEHAVIOUR = ("sessions", "views", "additions", "revenue")
 _STARTS_AT_ONCE = 3
 _MAX_STARTS = 21
+# Every iteration lowers the cost, so k-means converges and needs no limit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def _behaviour(staged: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
             predictionCol="segment",
             k=segments,
             initMode="random" if seed else "k-means||",
-            maxIter=200,
+            maxIter=_UNTIL_CONVERGED,
             tol=1e-3,
             seed=seed,
         ).fit(points)
@@ -66,8 +68,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         models = concurrently(points.sparkSession, runs)
         best = min(models, key=lambda model: (-used(model), model.summary.trainingCost))
         if used(best) == segments:
-            break
-    return best
+            return best
+    raise RuntimeError(f"None of {_MAX_STARTS} starts of k-means used all {segments} segments.")
 
 
 def visitor_segments(staged: DataFrame, segments: int = 5) -> DataFrame:
