@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, day, event
+from tests.builders import MIDNIGHT, arrow_table, day, event
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, sql_rows
+from webmart.functions.clock import DAY
 from webmart.runtime import literal_table
 from webmart.sources.inputs import raw_events, read_input
 from webmart.sources.tables import RAW_EVENTS
 from webmart.streaming import queries
 from webmart.streaming.activity import ActiveVisitorStream, CheckoutStream, VisitStream
-from webmart.streaming.batch_log import BatchLog, summed_per
+from webmart.streaming.batch_log import BatchLog, on_day, summed_per
 from webmart.streaming.events import CheckMonitorStream, EventFactStream, UniqueEventStream
 from webmart.streaming.job import StreamJob
 from webmart.streaming.reloads import DateReloadStream
@@ -141,6 +143,49 @@ def test_a_late_event_takes_a_session_out_of_its_channel(spark, inbox, tmp_path)
     ]
 
 
+def test_taking_a_huge_session_back_leaves_the_small_ones(spark, inbox, tmp_path):
+    mail = ("news", "email", None)
+    batches = [
+        [event(9, "purchase", user, 1, mail, value=v) for user, v in (("a", 19.99), ("b", 1e18))],
+        [event(0, user="b", traffic=("finder", "cpc", None))],
+    ]
+    job = ChannelReportStream(spark, str(tmp_path / "job"))
+    *_, report = results_after_each(job, inbox, batches, "channel_group", "revenue")
+    assert report == [("email", 19.99), ("paid search", 1e18)]
+
+
+def test_state_is_off_the_heap_on_any_session(spark, inbox, tmp_path):
+    deliver(inbox, [event(0)])
+    (query,) = SessionStream(spark, str(tmp_path / "job")).start(str(inbox))
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize("job_type", [VisitStream, CheckoutStream])
+def test_a_wrong_clock_adds_only_its_own_day(spark, inbox, tmp_path, monkeypatch, job_type):
+    entries, read = BatchLog.entries, set()
+
+    def watched(*arguments):
+        rows = entries(*arguments)
+        read.update(Path(path).parent.name for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BatchLog, "entries", watched)
+    noons = [event(86_400 * number + 43_200, "purchase") for number in range(6)]
+    job = job_type(spark, str(tmp_path / "job"))
+    for batch in (noons, [noons[0], noons[5]]):
+        deliver(inbox, batch)
+        catch_up(job, inbox)
+    assert read == {f"day={MIDNIGHT // DAY + number}" for number in (0, 5)}
+
+
+def test_a_visit_of_several_days_is_found_from_its_last(spark, inbox, tmp_path):
+    batches = [[event(1_800 * step) for step in range(120)], [event(1_800 * 120)]]
+    job = VisitStream(spark, str(tmp_path / "job"))
+    assert list(results_after_each(job, inbox, batches, "events")) == [[(120,)], [(121,)]]
+
+
 def test_a_late_event_bridges_two_visits(spark, inbox, tmp_path):
     batches = [[event(0), event(3_600)], [event(1_800)], [event(1_800)], [event(None)]]
     job = VisitStream(spark, str(tmp_path / "job"))
@@ -179,11 +224,17 @@ def test_rejected_events_carry_the_checks_they_fail(spark, inbox, tmp_path):
     ]
 
 
-def test_a_log_reads_nothing_before_its_last_snapshot(spark, tmp_path):
-    columns = {"key": "string", "total": "bigint"}
-    log = BatchLog(spark, str(tmp_path), columns, summed_per(["key"]), batches_per_snapshot=3)
-    for batch_id in (0, 1, 2, 2, 3):
-        log.write(literal_table(spark, [("a", 10**batch_id)], columns), batch_id)
-    assert rows_of(log.read()) == [("a", 1111)]
-    assert rows_of(log.read(before=2)) == [("a", 11)]
-    assert len({Path(path).parent for path in log.entries().inputFiles()}) == 2
+def test_a_log_folds_only_its_crowded_days_and_removes_what_that_replaces(spark, tmp_path):
+    columns = {"key": "int", "total": "bigint"}
+    log = BatchLog(spark, str(tmp_path), columns, summed_per(["key"]), 3, on_day(F.col("key")))
+    log.write(literal_table(spark, [(7, 1), (8, 1)], columns), 0)
+    for batch_id in (1, 2, 2, 3):
+        log.write(literal_table(spark, [(8, 10**batch_id)], columns), batch_id)
+    assert_same_rows(log.read(), [(7, 1), (8, 1111)])
+    assert_same_rows(log.read(before=3), [(7, 1), (8, 111)])
+    stored = {f"{path.parent.name[11:]}/{path.name}" for path in tmp_path.glob("*/day=*")}
+    assert stored == {"0-changes/day=7", "2-snapshot/day=8", "3-changes/day=8"}
+
+    # This manifest is cut short on purpose, as a stop would leave it.
+    (tmp_path / "manifests" / "000000000004").write_text("[[")
+    assert_same_rows(log.read(), [(7, 1), (8, 1111)])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from webmart.functions.clock import MINUTE, SECOND, event_time, period_number
+from webmart.functions.clock import DAY, MINUTE, SECOND, event_time, period_number
 from webmart.functions.money import is_purchase, purchase_revenue
 from webmart.models.staging import stg_events
 from webmart.models.visitors import VISIT_GAP, activity_stretches, number_visits
@@ -15,7 +15,7 @@ from webmart.operators.rows import filled, stacked
 from webmart.operators.sequences import Rows, Timeline, running_min
 from webmart.runtime import materialize
 from webmart.schema import SESSION, VISITOR
-from webmart.streaming.batch_log import BatchLog, summed_per
+from webmart.streaming.batch_log import BatchLog, Days, on_day, summed_per, touched_days
 from webmart.streaming.job import StreamJob, first_sightings
 
 WINDOW_LENGTH = 30 * MINUTE
@@ -29,6 +29,10 @@ def _with_revenue(source: DataFrame) -> DataFrame:
     )
 
 
+def _days_between(start: Column, end: Column) -> Days:
+    return period_number(start, DAY), period_number(end, DAY)
+
+
 class ActiveVisitorStream(StreamJob):
     """Events, exact distinct visitors, purchases and revenue in sliding windows."""
 
@@ -37,7 +41,8 @@ class ActiveVisitorStream(StreamJob):
     @cached_property
     def _windows(self) -> BatchLog:
         columns = {"window_start": "timestamp", **self._COUNTS}
-        return self._log("windows", columns, summed_per(["window_start"]))
+        days = on_day(period_number(F.unix_micros("window_start"), DAY))
+        return self._log("windows", columns, summed_per(["window_start"]), days)
 
     @staticmethod
     def _windows_over(slide: Column) -> Column:
@@ -96,16 +101,18 @@ class VisitStream(StreamJob):
     def _visits(self) -> BatchLog:
         bounds = {VISITOR: "string", "started": "bigint", "ended": "bigint"}
         columns = {**bounds, "events": "bigint", "revenue": "double"}
-        return self._log("visits", columns, _outermost, sort_by=["ended"])
+        days = _days_between(F.col("started"), F.col("ended"))
+        return self._log("visits", columns, _outermost, days, sort_by=["ended"])
 
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"visits": self._each_batch(_with_revenue(source), self._extend)}
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
         new = materialize(activity_stretches(batch, VISIT_GAP, revenue=F.sum("revenue")))
-        earliest, latest = new.agg(F.min("started") - VISIT_GAP, F.max("ended") + VISIT_GAP).first()
+        reach = F.col("started") - VISIT_GAP, F.col("ended") + VISIT_GAP
+        earliest, latest = new.agg(F.min(reach[0]), F.max(reach[1])).first()
         nearby = _outermost(
-            self._visits.entries(before=batch_id)
+            self._visits.entries(batch_id, touched_days(new, _days_between(*reach)))
             .where((F.col("ended") >= F.lit(earliest)) & (F.col("started") <= F.lit(latest)))
             .join(new.select(VISITOR).distinct(), VISITOR, "semi")
         )
@@ -151,7 +158,8 @@ class CheckoutStream(StreamJob):
     def _marks(self) -> BatchLog:
         ids = {"user_pseudo_id": "string", "ga_session_id": "bigint"}
         columns = {**ids, "time": "bigint", "buys": "boolean", "bought": "bigint"}
-        return self._log("marks", columns, _earliest_match, sort_by=["time"])
+        days = on_day(period_number(F.col("time"), DAY))
+        return self._log("marks", columns, _earliest_match, days, sort_by=["time"])
 
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
         marks = (
@@ -163,12 +171,13 @@ class CheckoutStream(StreamJob):
 
     def _stored_around(self, new: DataFrame, batch_id: int) -> DataFrame:
         time = F.col("time")
-        bounds = new.agg(F.min(time) - CHECKOUT_PATIENCE, F.max(time) + CHECKOUT_PATIENCE).first()
+        reach = time - CHECKOUT_PATIENCE, time + CHECKOUT_PATIENCE
+        bounds = new.agg(F.min(reach[0]), F.max(reach[1])).first()
         period = period_number(time, CHECKOUT_PATIENCE)
         adjacent = F.explode(F.sequence(period - 1, period + 1)).alias("period")
         reached = new.select(*SESSION, adjacent).distinct()
         return (
-            self._marks.entries(before=batch_id)
+            self._marks.entries(batch_id, touched_days(new, _days_between(*reach)))
             .where(time.between(*map(F.lit, bounds)))
             .withColumn("period", period)
             .join(reached, [*SESSION, "period"], "semi")

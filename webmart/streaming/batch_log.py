@@ -1,16 +1,25 @@
 """An exactly-once sink on plain Parquet for results that later batches revise."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmart.paths import matching_paths
-from webmart.runtime import literal_table
+from webmart.paths import matching_paths, path_exists, read_text, resolve, write_text
+from webmart.runtime import control_rows, distinct_values, literal_table
 from webmart.schema import ddl
+from webmart.sources.partitions import partition_writer, regrouped
 
 Fold = Callable[[DataFrame], DataFrame]
+# The first and the last day that a row concerns, counted from 1970.
+Days = tuple[Column, Column]
+
+# Times before 1970 or after 2069 count as the first or the last day, which bounds the folders.
+_LAST_DAY = 36_524
 
 
 def latest_per(keys: Sequence[str]) -> Fold:
@@ -33,13 +42,42 @@ def summed_per(keys: Sequence[str]) -> Fold:
     return fold
 
 
+def on_day(day: Column) -> Days:
+    """The days of rows that each concern one."""
+    return day, day
+
+
+def _clamped(day: Column) -> Column:
+    return F.least(F.greatest(day, F.lit(0)), F.lit(_LAST_DAY)).cast("int")
+
+
+def touched_days(rows: DataFrame, days: Days) -> list[int]:
+    """Every day that one of ``rows`` concerns."""
+    return distinct_values(rows, F.explode(F.sequence(*map(_clamped, days))))
+
+
+class _Part(NamedTuple):
+    """The rows of one folder that begin on ``day``. None of them concerns a day after ``until``."""
+
+    folder: str
+    day: int
+    until: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.folder}/day={self.day}"
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A table to which each micro-batch writes only what it changed, in a folder of its own.
 
-    A repeated batch overwrites its folder, and readers see only finished folders. ``fold`` turns
-    the entries into the table's current rows; without one, rows simply accumulate. Now and then a
-    batch writes the folded table instead, after which no older folder is read again.
+    ``fold`` turns the entries into the table's current rows; without one, rows simply accumulate.
+    Rows are filed under the first of their ``days``, so a lookup reads only the days it asks for,
+    and a day that ``batches_per_snapshot`` batches have written to is folded by itself.
+
+    A batch ends by writing a manifest of the live parts, which is all that readers go by. A
+    repeated batch overwrites its own files. Superseded files are removed if this run wrote them.
     """
 
     spark: SparkSession
@@ -47,41 +85,87 @@ class BatchLog:
     columns: Mapping[str, str]
     fold: Fold | None = None
     batches_per_snapshot: int = 100
+    days: Days | None = None
     sort_by: Sequence[str] = ()
+    _made_here: set[str] = field(default_factory=set, init=False)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of one batch."""
         rows = changes.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        kind = "changes"
-        if self.fold and (batch_id + 1) % self.batches_per_snapshot == 0:
-            rows, kind = self.fold(self.entries(before=batch_id).unionByName(rows)), "snapshot"
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{batch_id:012d}-{kind}")
+        earlier, new = self._live_parts(before=batch_id), self._store(rows, batch_id, "changes")
+        live = earlier + new
+        per_day = Counter(part.day for part in live)
+        crowded = [part for part in live if per_day[part.day] >= self.batches_per_snapshot]
+        if self.fold and crowded:
+            folded = self._store(self.fold(self._read(crowded)), batch_id, "snapshot")
+            live = sorted(set(live).difference(crowded).union(folded))
+
+        manifest = f"manifests/{batch_id:012d}"
+        write_text(self.spark, f"{self.path}/{manifest}", json.dumps(live) + "\n")
+        self._made_here.add(manifest)
+        # Should this batch run again, it needs the state that it started from.
+        self._remove_own_except(earlier + new + live, manifest, f"manifests/{batch_id - 1:012d}")
 
     def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch last touched, as stored."""
-        return self._read(self._folders(f"{batch_id:012d}")).where(F.col("batch_id") == batch_id)
+        """The changes of the batch that was written last, as stored."""
+        return self._scan([f"{batch_id:012d}-changes"])
+
+    def entries(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The unfolded rows with their ``batch_id``; only those ``before`` a batch if given.
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """The unfolded rows with their ``batch_id``; only those ``before`` a batch if given."""
-        folders = [name for name in self._folders("*") if before is None or int(name[:12]) < before]
-        snapshots = [place for place, name in enumerate(folders) if name.endswith("snapshot")]
-        return self._read(folders[max(snapshots, default=0) :])
+        With ``days``, only the files are read that hold rows which concern one of them.
+        """
+        return self._read(
+            part
+            for part in self._live_parts(before)
+            if days is None or any(part.day <= day <= part.until for day in days)
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's current rows, or its rows as they were ``before`` a batch."""
+        """The table's current rows, or its rows as they were ``before`` the last batch."""
         entries = self.entries(before)
         return (self.fold(entries) if self.fold else entries).select(*self.columns)
 
-    def _folders(self, number: str) -> list[str]:
-        markers = matching_paths(self.spark, f"{self.path}/{number}-*/_SUCCESS")
-        return sorted(marker.split("/")[-2] for marker in markers)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _store(self, rows: DataFrame, batch_id: int, kind: str) -> list[_Part]:
+        folder = f"{batch_id:012d}-{kind}"
+        if self.days is None:
+            parts = [_Part(folder, 0, _LAST_DAY)]
+            rows.write.parquet(f"{self.path}/{parts[0].name}", "overwrite")
+        else:
+            first, last = map(_clamped, self.days)
+            by_day = regrouped(rows.withColumn("day", first), "day", *self.sort_by)
+            partition_writer(by_day, "day", keep_others=False).parquet(f"{self.path}/{folder}")
+            reach = self._scan([folder]).groupBy(first).agg(F.max(last))
+            parts = [_Part(folder, *span) for span in control_rows(reach)]
+        self._made_here.update([folder, *(part.name for part in parts)])
+        return parts
+
+    def _remove_own_except(self, parts: list[_Part], *manifests: str) -> None:
+        needed = {name for part in parts for name in (part.folder, part.name)}.union(manifests)
+        for name in self._made_here - needed:
+            file_system, location = resolve(self.spark, f"{self.path}/{name}")
+            file_system.delete(location, True)
+            self._made_here.remove(name)
+
+    def _live_parts(self, before: int | None) -> list[_Part]:
+        folder = f"{self.path}/manifests"
+        if before and path_exists(self.spark, previous := f"{folder}/{before - 1:012d}"):
+            manifests = [previous]
+        else:
+            manifests = sorted(matching_paths(self.spark, f"{folder}/[0-9]*"), reverse=True)
+        for manifest in manifests:
+            # A manifest without its line end was cut short by a stop.
+            is_earlier = before is None or int(manifest[-12:]) < before
+            if is_earlier and (text := read_text(self.spark, manifest)).endswith("\n"):
+                return [_Part(*part) for part in json.loads(text)]
+        return []
+
+    def _read(self, parts: Iterable[_Part]) -> DataFrame:
+        return self._scan([part.name for part in parts])
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         columns = {**self.columns, "batch_id": "bigint"}
-        if not folders:
+        if not names:
             return literal_table(self.spark, [], columns)
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))

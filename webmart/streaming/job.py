@@ -1,5 +1,6 @@
 """What all streaming jobs share: a source of files, a home folder and saved progress."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from webmart.runtime import transient_steps
+from webmart.runtime import setting, transient_steps
 from webmart.schema import RAW_COLUMNS, ddl
-from webmart.streaming.batch_log import BatchLog, Fold
+from webmart.streaming.batch_log import BatchLog, Days, Fold
 
 # By default Spark skips a file that was written over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
+# Late events are never dropped, so state never expires and must live off the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -40,10 +45,16 @@ class StreamJob(ABC):
         reader = self.spark.readStream.format("parquet").schema(ddl(self.source_columns))
         source = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).load(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
-            for name, sink in self.sinks(source).items()
-        ]
+        # A query copies the settings as it starts, so the session gets its own back afterwards.
+        with (
+            _STARTING,
+            setting(self.spark, f"{_STATE_STORE}.providerClass", _ROCKS_DB),
+            setting(self.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        ):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
+                for name, sink in self.sinks(source).items()
+            ]
 
     def run(self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000) -> None:
         """Like ``start``, but wait for the end. If one query fails, stop the others and raise."""
@@ -61,10 +72,11 @@ class StreamJob(ABC):
         name: str,
         columns: Mapping[str, str],
         fold: Fold | None = None,
+        days: Days | None = None,
         sort_by: Sequence[str] = (),
     ) -> BatchLog:
         path = f"{self.root}/{name}"
-        return BatchLog(self.spark, path, columns, fold, self._batches_per_snapshot, sort_by)
+        return BatchLog(self.spark, path, columns, fold, self._batches_per_snapshot, days, sort_by)
 
     def _each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None]

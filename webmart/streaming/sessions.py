@@ -7,18 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from webmart.functions.clock import period_number
 from webmart.functions.money import round_money
 from webmart.models.sessions import fct_sessions, reportable
 from webmart.models.staging import stg_events
-from webmart.operators.rows import stacked
-from webmart.runtime import distinct_values
 from webmart.schema import SESSION
 from webmart.sources.tables import FCT_SESSIONS
-from webmart.streaming.batch_log import BatchLog, latest_per, summed_per
+from webmart.streaming.batch_log import BatchLog, Days, latest_per, on_day, touched_days
 from webmart.streaming.job import StreamJob
 
-_REPORT_KEYS = {"session_date": "date", "channel_group": "string"}
-_REPORT_TOTALS = {"sessions": "bigint", "engaged": "bigint", "revenue": "double"}
+_COHORTS = 144
+_COHORT = {"session_date": "date", "cohort": "bigint"}
+_TOTALS = {
+    "channel_group": "string",
+    "sessions": "bigint",
+    "engaged": "bigint",
+    "revenue": "double",
+}
+
+
+def _session_day() -> Days:
+    return on_day(F.unix_date("session_date"))
 
 
 class SessionStream(StreamJob):
@@ -26,7 +35,7 @@ class SessionStream(StreamJob):
 
     @cached_property
     def _sessions(self) -> BatchLog:
-        return self._log("fct_sessions", FCT_SESSIONS.columns, latest_per(SESSION))
+        return self._log("fct_sessions", FCT_SESSIONS.columns, latest_per(SESSION), _session_day())
 
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"fact": self._each_batch(fct_sessions(stg_events(source)), self._sessions.write)}
@@ -38,54 +47,73 @@ class SessionStream(StreamJob):
 class ChannelReportStream(StreamJob):
     """Keeps daily totals per channel current.
 
-    A changed session takes back what it last added to the report and adds itself anew, perhaps
-    under another date or channel.
+    A changed session is booked anew, perhaps under another date or channel. The totals that it
+    touches are then summed again from the current bookings, since subtracting its old amount would
+    lose the small ones next to a huge one. Each date's sessions fall into cohorts that are summed
+    apart, so a batch sums only a little more than it changed.
     """
 
     @cached_property
     def _booked(self) -> BatchLog:
         ids = {"user_pseudo_id": "string", "ga_session_id": "bigint"}
-        columns = {**ids, **_REPORT_KEYS, **_REPORT_TOTALS, "booked_until": "date"}
-        return self._log("booked", columns, latest_per(SESSION), sort_by=["session_date"])
+        fold = latest_per([*SESSION, "session_date"])
+        return self._log("booked", ids | _COHORT | _TOTALS, fold, _session_day(), ["cohort"])
 
     @cached_property
     def _report(self) -> BatchLog:
-        return self._log("report", _REPORT_KEYS | _REPORT_TOTALS, summed_per(list(_REPORT_KEYS)))
+        totals = ",".join(f"{name}:{kind}" for name, kind in _TOTALS.items())
+        columns = {**_COHORT, "totals": f"array<struct<{totals}>>"}
+        return self._log("report", columns, latest_per(list(_COHORT)))
 
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
-        batch_time = F.current_timestamp()
+        batch_time, own_date = F.current_timestamp(), F.col("own_date")
         sessions = fct_sessions(
             stg_events(source, payloads_of="purchase"),
             dated=F.struct("event_date", batch_time.alias("batch_time")),
             minus_last_day=-F.unix_date("event_date"),
         )
-        # Unless its date was set in this very batch, a session was last booked under that date.
+        # If its date was set in this very batch, a session may be booked under any later one.
         booked_until = F.when(
             F.col("dated.batch_time") == batch_time, F.date_from_unix_date(-F.col("minus_last_day"))
-        ).otherwise(F.col("session_date"))
-        bookings = reportable(sessions).select(
-            *SESSION,
-            *_REPORT_KEYS,
-            F.lit(1).cast("bigint").alias("sessions"),
-            F.col("is_engaged").eqNullSafe(1).cast("bigint").alias("engaged"),
-            "revenue",
-            booked_until.alias("booked_until"),
+        ).otherwise(own_date)
+        # Trackers number sessions by the second they began, so a batch touches few cohorts.
+        cohort = F.pmod(period_number(F.col("ga_session_id"), 600), F.lit(_COHORTS))
+        bookings = (
+            reportable(sessions)
+            .withColumnRenamed("session_date", "own_date")
+            .withColumn("session_date", F.explode(F.sequence(own_date, booked_until)))
+            .withColumn("sessions", (F.col("session_date") == own_date).cast("bigint"))
+            .withColumn("engaged", F.col("is_engaged").eqNullSafe(1).cast("bigint"))
+            .withColumn("cohort", cohort)
+            .select(*self._booked.columns)
         )
         return {"report": self._each_batch(bookings, self._rebook)}
 
     def _rebook(self, batch: DataFrame, batch_id: int) -> None:
         self._booked.write(batch, batch_id)
         new = self._booked.written_by(batch_id)
-        dates = distinct_values(new, F.explode(F.sequence("session_date", "booked_until")))
-        old = self._booked.fold(
-            self._booked.entries(before=batch_id)
-            .where(F.col("session_date").isin(dates))
-            .join(new, list(SESSION), "semi")
+        # Dates are those of landing folders, and each has a fixed number of cohorts.
+        touched = F.broadcast(new.select(*_COHORT).distinct())
+        entries = self._booked.entries(days=touched_days(new, _session_day()))
+        amounts = ("sessions", "engaged", "revenue")
+        totals = (
+            self._booked.fold(entries.join(touched, list(_COHORT), "semi"))
+            .groupBy(*_COHORT, "channel_group")
+            .agg(*(F.sum(F.when(F.col("sessions") > 0, F.col(n))).alias(n) for n in amounts))
+            .groupBy(*_COHORT)
+            .agg(F.collect_list(F.struct(*_TOTALS)).alias("totals"))
         )
-        taken_back = old.withColumns({name: -F.col(name) for name in _REPORT_TOTALS})
-        increments = stacked([new, taken_back]).select(*self._report.columns, "batch_id")
-        self._report.write(self._report.fold(increments), batch_id)
+        self._report.write(totals, batch_id)
 
     def result(self) -> DataFrame:
-        report = self._report.read().where(F.col("sessions") > 0)
-        return report.withColumn("revenue", round_money(F.col("revenue")))
+        return (
+            self._report.read()
+            .select("session_date", F.inline("totals"))
+            .where(F.col("sessions") > 0)
+            .groupBy("session_date", "channel_group")
+            .agg(
+                F.sum("sessions").alias("sessions"),
+                F.sum("engaged").alias("engaged"),
+                round_money(F.sum("revenue")).alias("revenue"),
+            )
+        )
