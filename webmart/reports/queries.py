@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webmart.models.events import dedupe_events, fct_events
 from webmart.models.sessions import fct_sessions, sessions_with_device
 from webmart.models.staging import read_staged, read_staged_for_revenue, stg_events
 from webmart.models.traffic import dim_traffic_source
@@ -12,6 +13,7 @@ from webmart.reports import (
     conversion,
     experiments,
     navigation,
+    products,
     site_structure,
     sketches,
 )
@@ -98,6 +100,11 @@ def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.revenue_by_currency(read_staged(spark, data_dir))
 
 
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, cart additions and sales per product, counting resent events once."""
+    return products.product_performance(dedupe_events(fct_events(read_staged(spark, data_dir))))
+
+
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new visitors return, and what they spend over time."""
     return audience.weekly_cohort_retention(read_staged_for_revenue(spark, data_dir))
