@@ -77,15 +77,20 @@ awkward = st.sampled_from([*" \t\n\r'sΣİ1\u0301\u00a0\x1c", "<|endoftext|>", "
 
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(awkward | st.text(max_size=3)).map("".join), min_size=1))
-def test_remembered_words_give_the_ids_of_whole_texts(words, encode, texts):
+def test_distinct_words_give_the_ids_of_whole_texts(words, encode, texts):
     assert words.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 
 
-def test_words_beyond_the_memory_bound_are_still_encoded(encode, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_MAX_REMEMBERED_BYTES", 40)
-    forgetful = vocabulary.load_vocabulary(queries.TRAINING_VOCABULARY)
-    for text in ("one two", "two three four five six", "six one"):
-        assert forgetful.encode(pa.array([text])).to_pylist() == [encode(text)]
+def test_every_latin_character_is_cut_as_the_library_cuts_it(words, encode):
+    texts = [f"{c} a{c}b 1{c}. '{c}{c}s" for c in map(chr, range(0x300))]
+    assert words.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_tokenizers_that_keep_white_space_encode_whole_texts(plain_encoder, name):
+    texts = ["", " two  words\n", "🌿"]
+    found = vocabulary.load_vocabulary(name).encode(pa.array(texts))
+    assert found.to_pylist() == [plain_encoder(name)(text) for text in texts]
 
 
 def test_the_corpus_is_packed_whole_and_tightly(spark, store_dir, encode):

@@ -23,9 +23,9 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of whole ``texts`` of about ``SLICE_BYTES`` each."""
-    return bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of whole ``texts`` of about ``limit`` bytes each."""
+    return bounded_ranges(pc.binary_length(texts).to_numpy(), limit)
 
 
 def offsets_of(counts: Sequence[int]) -> np.ndarray:
@@ -39,12 +39,14 @@ def runs_from(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
-def over_texts(work: Callable[[pa.Array], pa.Array], return_type: str, text: Column) -> Column:
-    """A column that ``work`` computes from slices of ``text``, one value per text."""
+def over_texts(
+    work: Callable[[pa.Array], pa.Array], return_type: str, text: Column, limit: int = SLICE_BYTES
+) -> Column:
+    """A column that ``work`` computes from about ``limit`` bytes of ``text`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_ranges(texts):
+            for rows in text_ranges(texts, limit):
                 yield work(texts[rows])
 
     return F.arrow_udf(apply, return_type)(text)

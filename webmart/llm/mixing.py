@@ -16,7 +16,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webmart.llm.batches import over_texts
 from webmart.llm.frames import boxed, unboxed, whole_text
 from webmart.llm.primes import next_prime
 from webmart.llm.vocabulary import Vocabulary
@@ -87,7 +86,7 @@ def document_sizes(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     So a null or empty text has one token. Every row counts, also if it is repeated or has no id.
     """
-    tokens = over_texts(vocabulary.count, "bigint", whole_text())
+    tokens = vocabulary.count(whole_text())
     return materialize(
         docs.select("doc_id", document_key().alias("key"), "source", (tokens + 1).alias("n_tokens"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from webmart.llm.batches import over_texts
 from webmart.llm.frames import boxed, unboxed, whole_text
-from webmart.llm.vocabulary import Vocabulary
+from webmart.llm.vocabulary import ENCODING_BYTES, Vocabulary
 from webmart.runtime import materialize
 
 SEQUENCE_LENGTH = 2_048
@@ -80,7 +80,8 @@ def cut_pieces(
             pieces.append([whole[start : start + capacity].tobytes() for start in starts])
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    encoded = docs.select("doc_id", over_texts(cut, "array<binary>", whole_text()).alias("pieces"))
+    each_text = over_texts(cut, "array<binary>", whole_text(), ENCODING_BYTES)
+    encoded = docs.select("doc_id", each_text.alias("pieces"))
     return encoded.select("doc_id", F.posexplode_outer("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",

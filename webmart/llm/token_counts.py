@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from webmart.llm.batches import over_texts, text_ranges
+from webmart.llm.batches import text_ranges
 from webmart.llm.frames import whole_text
 from webmart.llm.vocabulary import Encoding, Vocabulary
 from webmart.runtime import materialize
@@ -121,7 +121,7 @@ def count_tokens(
         raise ValueError("Chunks and overlaps must be at least one character long.")
     text = F.col("text")
     is_huge = F.length(text) > chunk_chars
-    at_once = over_texts(vocabulary.count, "bigint", F.when(is_huge, "").otherwise(text))
+    at_once = vocabulary.count(F.when(is_huge, "").otherwise(text))
     rows = materialize(
         docs.select("doc_id", whole_text().alias("text")).select(
             F.monotonically_increasing_id().alias("row"),

@@ -16,13 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import Column
 
-from webmart.llm.batches import Words, offsets_of
+from webmart.llm.batches import over_texts
+from webmart.llm.word_encoder import WordEncoder, encode_each
 
-_ID_LISTS = pa.large_list(pa.uint32())
-_MAX_REMEMBERED_BYTES = 24 * 2**20
-_WORDS_PER_CALL = 2_048
-_SPACING_PROBE = " It's  one\tword,\n\nthen 12 3 more . \r\n"
+# How much text to encode at once. The more it is, the more of its words repeat.
+ENCODING_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -75,9 +75,11 @@ class Vocabulary(ABC):
     def special_strings(self) -> list[str]:
         """The strings that become a special token wherever a text holds them."""
 
-    def count(self, texts: pa.Array) -> pa.Array:
-        """How many tokens each text has."""
-        return pc.list_value_length(self.encode(texts))
+    def count(self, text: Column) -> Column:
+        """How many tokens each ``text`` has."""
+        return over_texts(
+            lambda texts: pc.list_value_length(self.encode(texts)), "bigint", text, ENCODING_BYTES
+        )
 
 
 class PieceVocabulary(Vocabulary):
@@ -87,7 +89,7 @@ class PieceVocabulary(Vocabulary):
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        return pa.array([self._tokenizer.encode(text) for text in texts.to_pylist()], _ID_LISTS)
+        return encode_each(self._tokenizer.encode, texts)
 
     def encode_with_offsets(self, text: str) -> Encoding:
         found = self._tokenizer.encode_as_offset_mapping(text)
@@ -98,16 +100,7 @@ class PieceVocabulary(Vocabulary):
 
 
 class JsonVocabulary(Vocabulary):
-    """A file of the tokenizers library.
-
-    If the tokenizer drops white space, a text's ids are those of its words in a row. A task then
-    encodes each distinct word once and remembers a bounded number of them.
-    """
-
-    def __init__(self, content: bytes):
-        super().__init__(content)
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], _ID_LISTS)
+    """A file of the tokenizers library."""
 
     def _load(self):
         # Spark has a task on every core already.
@@ -116,32 +109,10 @@ class JsonVocabulary(Vocabulary):
         plain = dict.fromkeys(("truncation", "padding", "post_processor"))
         return tokenizers.Tokenizer.from_str(json.dumps(json.loads(self._content) | plain))
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts)]
-
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == [token for word in words for token in word]
-
-    def _ids_of_words(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = [pa.array(self._encode_each(call.to_pylist()), _ID_LISTS) for call in calls]
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
-
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        if not self._drops_white_space():
-            return pa.array(self._encode_each(texts.to_pylist()), _ID_LISTS)
-        words = Words.of_texts(texts)
-        ids = self._ids_of_words(words.distinct).take(words.codes)
-        return pa.LargeListArray.from_arrays(
-            ids.offsets.take(offsets_of(words.per_text)), ids.values
-        )
+        if by_word := WordEncoder.if_suitable(self._tokenizer):
+            return by_word.encode(texts)
+        return encode_each(lambda text: self._tokenizer.encode(text).ids, texts)
 
     def encode_with_offsets(self, text: str) -> Encoding:
         found = self._tokenizer.encode(text)
