@@ -8,7 +8,7 @@ is in a text of its length. A logistic curve turns a document's summed surprise
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ _LEANING_ODDS, _LEANING_LIFT = 1e-3, 30.0
 _MIN_LEANING = 0.05
 _MAX_NEUTRAL_SCORE = -0.01
 _CONTEXT_BITS = 64
+# A token is also counted under its first few characters, so that rare inflections share evidence.
+_STEM_LENGTHS, _STEM_MARK = (5, 7), "*"
 
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _SCAN = pa.struct({"n_tokens": pa.int64(), "segments": pa.list_(_SEGMENT)})
@@ -45,9 +47,20 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM]")
 
 
+def _forms(tokens: pa.Array) -> Iterator[pa.Array]:
+    """The ``tokens`` and then their stems, which are empty where a token is too short."""
+    yield tokens
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(tokens, length, 2**31, _STEM_MARK)
+        yield pc.if_else(pc.greater(pc.utf8_length(tokens), length), stems, "")
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive ``scores`` of the ``tokens`` that lean toxic, and the score of all others."""
+    """The positive ``scores`` of the ``tokens`` and stems that lean toxic, and that of all others.
+
+    A token scores as the highest of its forms.
+    """
 
     tokens: pa.Array
     scores: np.ndarray
@@ -61,12 +74,13 @@ class Lexicon:
         starts = offsets[:-1][lengths > 0] - offsets[pieces.offsets.to_numpy()][words.text_index]
         ends = starts + lengths[lengths > 0]
 
-        entries = pc.index_in(words.distinct, self.tokens).fill_null(-1).to_numpy()[words.codes]
-        hits = np.flatnonzero(entries >= 0)
+        entries = [pc.index_in(form, self.tokens).fill_null(-1) for form in _forms(words.distinct)]
+        token_scores = np.append(self.scores, 0)[np.array(entries)].max(axis=0)[words.codes]
+        hits = np.flatnonzero(token_scores)
         hits_by_text = np.split(hits, hits.searchsorted(words.per_text.cumsum()))
         scans = []
         for n_tokens, own in zip(words.per_text, hits_by_text):
-            scores = self.scores[entries[own]]
+            scores = token_scores[own]
             after = scores.cumsum() + self.neutral_score * (own - own[:1] - np.arange(len(own)))
             found = maximal_segments(zip((after - scores).tolist(), after.tolist()))
             scans.append((n_tokens, [(starts[own[a]], ends[own[b]], s) for a, b, s in found]))
@@ -109,16 +123,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[words.text_index]
             opens_text = np.diff(words.text_index, prepend=-1) > 0
             previous = np.where(opens_text, 0, np.roll(words.hashes(), 1) % _CONTEXT_BITS)
-            contexts = np.zeros(len(words.distinct), np.int64)
-            np.bitwise_or.at(contexts, words.codes[toxic], 1 << previous[toxic].astype(np.int64))
-            new = words.first_uses()
-            counts = np.bincount(2 * words.codes[new] + toxic[new], minlength=2 * len(contexts))
-            columns = [words.distinct, counts[1::2], counts[::2], contexts]
-            yield pa.record_batch(columns, ["token", "toxic", "clean", "contexts"])
+            bits = 1 << previous[toxic].astype(np.int64)
+            for form in map(pc.dictionary_encode, _forms(words.distinct)):
+                codes = form.indices.to_numpy()[words.codes]
+                contexts = np.zeros(len(form.dictionary), np.int64)
+                np.bitwise_or.at(contexts, codes[toxic], bits)
+                new = replace(words, codes=codes).first_uses()
+                counts = np.bincount(2 * codes[new] + toxic[new], minlength=2 * len(contexts))
+                columns = [form.dictionary, counts[1::2], counts[::2], contexts]
+                yield pa.record_batch(columns, ["token", "toxic", "clean", "contexts"])
 
 
 def _token_counts(sample: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` documents each token occurs.
+    """In how many ``toxic`` and ``clean`` documents each token and each stem occurs.
 
     Near copies of one toxic document would make all its rare words look toxic. So a token has only
     as many toxic ``witnesses`` as different tokens precede it, which a small bitmap estimates.
@@ -126,6 +143,7 @@ def _token_counts(sample: DataFrame) -> DataFrame:
     unseen = 1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS
     return (
         sample.mapInArrow(_count_tokens, "token string, toxic long, clean long, contexts long")
+        .where(F.col("token") != "")
         .groupBy("token")
         .agg(
             F.sum("toxic").alias("toxic"),
@@ -151,7 +169,8 @@ def _token_score(toxic: Column, clean: Column, odds: float) -> Column:
 def _lexicons(counts: DataFrame) -> list[Lexicon]:
     """The lexicon, and what it would be without a toxic or a clean document that is being read."""
     toxic, clean = F.col("witnesses"), F.col("clean")
-    toxic_size, clean_size = (1 + (n or 0) for n in counts.groupBy().sum("toxic", "clean").first())
+    whole = counts.where(~F.col("token").endswith(_STEM_MARK))
+    toxic_size, clean_size = (1 + (n or 0) for n in whole.groupBy().sum("toxic", "clean").first())
     variants = (
         (toxic, clean),
         (F.greatest(toxic - 1, F.lit(0)), clean),
@@ -161,7 +180,7 @@ def _lexicons(counts: DataFrame) -> list[Lexicon]:
     leaning = counts.withColumn("scores", scores).where(F.array_max("scores").isNotNull())
     entries = control_rows(leaning, MAX_LEXICON_TOKENS)
 
-    listed = [entry for entry in entries if entry.scores[0]]
+    listed = [e for e in entries if e.scores[0] and not e.token.endswith(_STEM_MARK)]
     toxic_rest = 1 - sum(entry.toxic for entry in listed) / toxic_size
     clean_rest = 1 - sum(entry.clean for entry in listed) / clean_size
     neutral = min(math.log(toxic_rest / clean_rest), _MAX_NEUTRAL_SCORE)
