@@ -83,6 +83,12 @@ def test_patterns_and_values_discover_each_other_in_turns(spark, without_broadca
     assert learned_values(numbered(spark, texts)) == expected
 
 
+def test_a_number_that_runs_into_the_next_is_found_by_its_shape(spark):
+    texts = [f"{word} +1 (202) 555-010{n}" for n, word in enumerate(["one", "two", "six", "ten"])]
+    texts += ["or +1 (202) 555-0199 203.0.113.7", "part 202-555 0100"]
+    assert learned_values(numbered(spark, texts)) == {"+1 (202) 555-0199": "phone"}
+
+
 def test_mixed_contexts_and_copies_teach_nothing(spark):
     texts = [f"see user{n}@example.org" for n in range(5)] + [f"see fig_{n}00" for n in range(5)]
     texts += ["near 192.0.2.1"] * 50 + ["near exit_12"]

@@ -64,11 +64,16 @@ SECRET = Recogniser(
 )
 SEED_RULES = (EMAIL, IP_ADDRESS, CARD, PHONE, SECRET)
 
-# Possible identifiers: seven or more digits in groups, or a word with a digit, "@" or "_" in it.
+# Seven or more digits in groups. Once dots or dashes have joined them, a space ends the number.
+_GROUPED_NUMBER = (
+    r"(?=(?:[ ().+-]{0,2}[0-9]){7})[+(]?[0-9]{1,6}\b(?:[ ()]{1,2}[0-9]{1,8}\b){0,8}+"
+    r"(?:[.-][0-9]++){0,8}+(?![._+-]?[\p{L}\p{N}@])"
+)
+_WORD_WITH_A_SIGN = r"(?=[\p{L}.+-]{0,64}+[0-9@_])[\p{L}\p{N}]++(?:[._@+-][\p{L}\p{N}]++)*+"
+# Possible identifiers: a grouped number, or a word with a digit, "@" or "_" in it.
 CANDIDATE = Recogniser(
     None,
     "[0-9@_]",
-    r"(?<![\p{L}\p{N}])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,30}+(?![._+-]?[\p{L}\p{N}@])"
-    r"|(?=[\p{L}.+-]{0,64}+[0-9@_])[\p{L}\p{N}]++(?:[._@+-][\p{L}\p{N}]++)*+)",
+    rf"(?<![\p{{L}}\p{{N}}])(?:{_GROUPED_NUMBER}|{_WORD_WITH_A_SIGN})",
     lambda value: (F.length(value) >= 6) & value.rlike("[0-9@_]"),
 )

@@ -1,10 +1,10 @@
 """Finding personal data by bootstrapping from seeds, in the manner of Snowball (Agichtein, 2000).
 
-Rules recognise the seeds. The words around a seed, or around anything else that could be an
-identifier, are its patterns. Patterns and values then score each other in turns: a pattern is as
-good as the values it occurs with, and a value as good as its best pattern. So if "call me on ..."
-mostly leads to valid phone numbers, a number in an unknown format is found there too, and then
-wherever else it occurs. All of it is native DataFrame code.
+Rules recognise the seeds. The patterns of a seed, or of anything else that could be an identifier,
+are the words around it and the shape of its own spelling. Patterns and values then score each other
+in turns: a pattern is as good as the values it occurs with, and a value as good as its best
+pattern. So if "call me on ..." mostly leads to valid phone numbers, a number in an unknown format
+is found there too, and then wherever else it occurs. All of it is native DataFrame code.
 """
 
 from collections.abc import Sequence
@@ -66,6 +66,7 @@ def _mentions(docs: DataFrame, rules: Sequence[Recogniser]) -> DataFrame:
         .withColumns(
             {
                 "value": digest(F.lower("value")),
+                "shape": F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "0"),
                 "before": F.slice(F.reverse(_context_tokens("before")), 1, 3),
                 "after": F.slice(_context_tokens("after"), 1, 2),
             }
@@ -82,7 +83,7 @@ def _pattern_graph(mentions: DataFrame, min_support: int) -> DataFrame:
         )
         for before, after in _PATTERN_WINDOWS
     ]
-    each = F.explode(F.array_compact(F.array(*patterns))).alias("pattern")
+    each = F.explode(F.array_compact(F.array(F.xxhash64("shape"), *patterns))).alias("pattern")
     edges = materialize(mentions.select(each, "value").distinct())
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     frequent = materialize(degrees.where(F.col("values") > min_support))
