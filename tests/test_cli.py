@@ -35,6 +35,12 @@ def test_step_by_step(webmart, tmp_path):
     (exported,) = tmp_path.glob("csv/event_date=2025-03-03/*.csv")
     assert len(exported.read_text().splitlines()) == 8
 
+    pq.write_table(arrow_table("raw_events", EVENTS[:1]), tmp_path / "leaving")
+    assert webmart("erase --visitors @leaving --landing @in --warehouse @wh") == (0, "")
+    assert "14.75" not in webmart("report --warehouse @wh")[1]
+    assert webmart("compact --warehouse @wh") == (0, "")
+    assert "2025" not in webmart("stale --warehouse @wh")[1]
+
 
 def test_failures_set_the_exit_status(webmart):
     status, output = webmart("report --warehouse @wh")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webmart.learning import queries as learning_queries
 from webmart.models import queries as model_queries
 from webmart.operators.dates import filter_dates
-from webmart.plans import build, daily, loading, refresh
+from webmart.plans import build, compaction, daily, erasure, loading, refresh, staleness
 from webmart.plans import queries as plan_queries
 from webmart.quality import queries as quality_queries
 from webmart.quality.checks import check_suite
@@ -23,7 +23,7 @@ from webmart.session import build_session
 from webmart.sources import queries as source_queries
 from webmart.sources.csv_files import export_csv
 from webmart.sources.landing import LandingArea
-from webmart.sources.tables import RAW_EVENTS
+from webmart.sources.tables import FCT_EVENTS, RAW_EVENTS
 from webmart.sources.warehouse import Warehouse
 from webmart.streaming import activity, events, sessions
 from webmart.streaming import queries as stream_queries
@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--events": dict(required=True, help="Parquet files of raw events"),
     "--landing": dict(required=True, help="the landing area's folder"),
     "--warehouse": dict(required=True, help="the warehouse's folder"),
+    "--visitors": dict(required=True, help="Parquet files with a column user_pseudo_id"),
     "--strict": dict(action="store_true", help="keep the old marts if a staging check fails"),
     "--skip-unfit": dict(action="store_true", help="load the sound dates and report the rest"),
     "--to": dict(required=True, help="the folder to write to"),
@@ -162,6 +163,23 @@ def _fingerprint(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_fingerprint(stored).orderBy("event_date")
 
 
+def _stale(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the dates on which the marts no longer match the raw table."""
+    return staleness.stale_dates(_loaded(spark, args)).where("stale").orderBy("event_date")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove visitors from the landing area and from every stored table."""
+    visitors = spark.read.parquet(args.visitors)
+    erasure.erase_visitors(visitors, _landing(spark, args), _loaded(spark, args))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the event fact's closed dates."""
+    for day in compaction.compact(_loaded(spark, args), FCT_EVENTS):
+        print(f"{day}: compacted")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any model, check, report or job on a folder of input tables."""
     return QUERIES[args.query](spark, args.data)
@@ -185,6 +203,9 @@ _COMMANDS = {
     "sql": (_sql, "statement --warehouse"),
     "export": (_export, "--dates --warehouse --to"),
     "fingerprint": (_fingerprint, "--dates --warehouse"),
+    "stale": (_stale, "--warehouse"),
+    "erase": (_erase, "--visitors --landing --warehouse"),
+    "compact": (_compact, "--warehouse"),
     "query": (_query, "query --data"),
     "stream": (_stream, "stream --inbox --to --interval"),
 }
