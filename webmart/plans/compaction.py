@@ -63,7 +63,7 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_BYTES
         needed = ((day, count, 1 + size // target_bytes) for day, (count, size) in closed)
         return {day: files for day, count, files in needed if count > files}
 
-    rewritten, copied = set(), dict(control_rows(warehouse.read(journal)))
+    rewritten, copied = set(), dict(warehouse.fetch(journal))
     # Merging also shrinks a date, so it may then fit into fewer files still.
     while files := copied or crowded():
         if not copied:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from webmart.plans.build import build_marts
 from webmart.plans.loading import load_date
+from webmart.quality.rules import ALL_CHECKS
 from webmart.reports.channels import channel_report
-from webmart.runtime import control_rows, distinct_values
 from webmart.sources import tables
 from webmart.sources.landing import LandingArea
 from webmart.sources.warehouse import Warehouse
@@ -60,10 +60,10 @@ def compared_checks(earlier: DataFrame, latest: DataFrame) -> DataFrame:
 
 def _keep_earlier_results(day: date, warehouse: Warehouse) -> None:
     """Set the last build's results aside, unless an earlier attempt at ``day`` has done so."""
-    if not warehouse.exists(tables.CHECK_RESULTS):
-        return
-    if distinct_values(warehouse.read(tables.EARLIER_CHECK_RESULTS), "before_run") != [day]:
-        results = control_rows(warehouse.read(tables.CHECK_RESULTS))
+    earlier = warehouse.fetch(tables.EARLIER_CHECK_RESULTS)
+    if not earlier or earlier[0].before_run != day:
+        all_clear = [(check.model, check.column, check.name, 0, 0) for check in ALL_CHECKS]
+        results = warehouse.fetch(tables.CHECK_RESULTS) or all_clear
         warehouse.record(tables.EARLIER_CHECK_RESULTS, [(*result, day) for result in results])
 
 

@@ -15,7 +15,7 @@ from webmart.operators.rows import covering_ranges, in_ranges, stacked
 from webmart.plans.build import stored_models
 from webmart.quality.checks import Unique, tally
 from webmart.quality.rules import BUILD_CHECKS, build_results
-from webmart.runtime import control_rows, materialize, transient_steps
+from webmart.runtime import materialize, transient_steps
 from webmart.sources import tables
 from webmart.sources.warehouse import Table, Warehouse
 
@@ -93,7 +93,7 @@ def recheck(warehouse: Warehouse) -> None:
         for model, table in _DATED.items()
         for day, version in date_versions(warehouse, table).items()
     }
-    tallied = set(map(tuple, control_rows(warehouse.read(tables.TALLIED_DATES))))
+    tallied = set(map(tuple, warehouse.fetch(tables.TALLIED_DATES)))
     changed = {(model, day) for model, day, _ in current ^ tallied}
     models = stored_models(warehouse)
     earlier = warehouse.read(tables.CHECK_TALLIES).where(F.lit(bool(tallied)))

@@ -10,7 +10,7 @@ from webmart.plans.build import accepted_events
 from webmart.plans.rechecking import date_versions, recheck
 from webmart.plans.session_merge import merge_session_changes, store_sessions
 from webmart.quality.rules import fails_staging
-from webmart.runtime import concurrently, control_rows, transient_steps
+from webmart.runtime import concurrently, transient_steps
 from webmart.schema import TRIPLE
 from webmart.sources import tables
 from webmart.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def refresh_marts(warehouse: Warehouse) -> list[date]:
     refresh reads all dates, and so does the one after a full build.
     """
     current = date_versions(warehouse, tables.RAW_EVENTS)
-    refreshed = dict(control_rows(warehouse.read(tables.REFRESHED_DATES)))
+    refreshed = dict(warehouse.fetch(tables.REFRESHED_DATES))
     days = sorted({day for day, _ in current.items() ^ refreshed.items()})
     if refreshed:
         if not days:

@@ -11,6 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webmart.operators.joins import Salted
 from webmart.operators.rows import stacked
 
 Models = Mapping[str, DataFrame]
@@ -103,9 +104,10 @@ class Relationship(Check):
     name = "relationships"
 
     def offenders(self, models: Models) -> DataFrame:
-        # Adaptive execution broadcasts the keys if they prove small, or else splits hot ones.
-        known = models[self.parent].select(F.col(self.field).alias(self.column))
-        return self._suspects(models).join(known, self.column, "anti")
+        key = F.col(self.field).alias(self.column)
+        known = models[self.parent].select(key, F.lit(True).alias("_known")).distinct()
+        matched = Salted(self._suspects(models), self.column).join(known, "left")
+        return matched.where(F.col("_known").isNull()).drop("_known")
 
     def failures(self, rows: Column, parents: Column) -> Column:
         return F.when(parents == 0, rows)

@@ -9,7 +9,7 @@ from webmart.models.pages import VIEW_ORDER, page_graph, page_views
 from webmart.operators.cooccurrence import Cooccurrence
 from webmart.operators.groups import with_group_sum
 from webmart.operators.rows import filled
-from webmart.runtime import materialize
+from webmart.runtime import materialize, transient_steps
 from webmart.schema import SESSION, VISITOR
 
 
@@ -74,9 +74,11 @@ def top_page_paths(staged: DataFrame, limit: int = 100) -> DataFrame:
 
 def pages_viewed_together(staged: DataFrame, limit: int = 5) -> DataFrame:
     """Each page's most frequent companions in a session, and their ``lift`` over chance."""
-    index = Cooccurrence(page_views(staged), SESSION, "page")
+    with transient_steps(staged.sparkSession) as keep:
+        index = Cooccurrence(page_views(staged), SESSION, "page")
+        partners = keep(index.described(index.top_partners(limit)))
     lift = F.col("shared") / F.col("size") / F.col("other_size") * index.group_count
-    return index.described(index.top_partners(limit)).select(
+    return partners.select(
         F.col("item").alias("page"),
         "position",
         F.col("other_item").alias("other_page"),
@@ -91,8 +93,10 @@ def similar_pages(staged: DataFrame, threshold: float = 0.25, min_audience: int
     No pair is missed. At a threshold this low, MinHash would need over a hundred bands per view,
     which costs more than counting.
     """
-    index = Cooccurrence(page_views(staged), [VISITOR], "page", min_groups=min_audience)
-    return index.similar_pairs(threshold).select(
+    with transient_steps(staged.sparkSession) as keep:
+        index = Cooccurrence(page_views(staged), [VISITOR], "page", min_groups=min_audience)
+        pairs = keep(index.similar_pairs(threshold))
+    return pairs.select(
         F.col("item").alias("page_a"),
         F.col("other_item").alias("page_b"),
         F.col("shared").alias("shared_visitors"),

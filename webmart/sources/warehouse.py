@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.operators.rows import matching_rows, rows_near
@@ -136,21 +136,20 @@ class Warehouse:
         """The table's rows, with its columns in their declared order."""
         return self.spark.table(self.open(table)).select(*table.columns)
 
-    def partition_files(self, table: Table) -> dict[str, list[str]]:
-        """The files of each partition, by its value as text. This lists them and reads none."""
-        files = defaultdict(list)
-        for path in sorted(data_files(self.read(table))):
-            files[unquote(path.split("/")[-2].partition("=")[2])].append(path)
-        return dict(files)
+    def fetch(self, table: Table) -> list[Row]:
+        """The rows of a small table of dates or results; none if it was never stored."""
+        return control_rows(self.read(table)) if self.exists(table) else []
 
     def partition_versions(self, table: Table) -> dict[str, int]:
-        """Per partition a number that changes with its files, since every write names them anew."""
-
-        def version(paths: list[str]) -> int:
-            names = " ".join(path.rpartition("/")[2] for path in paths)
-            return int(hashlib.sha256(names.encode()).hexdigest()[:15], 16)
+        """By each partition's value as text, a number that changes with its files.
 
-        return {value: version(paths) for value, paths in self.partition_files(table).items()}
+        Every write names its files anew, so this lists them and reads none.
+        """
+        names = defaultdict(hashlib.sha256)
+        for path in sorted(data_files(self.read(table))):
+            *_, folder, name = path.split("/")
+            names[unquote(folder.partition("=")[2])].update(name.encode())
+        return {value: int(digest.hexdigest()[:15], 16) for value, digest in names.items()}
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever created in this warehouse."""

@@ -56,6 +56,14 @@ def touched_days(rows: DataFrame, days: Days) -> list[int]:
     return distinct_values(rows, F.explode(F.sequence(*map(_clamped, days))))
 
 
+def _folder(batch_id: int, kind: str) -> str:
+    return f"{batch_id:012d}-{kind}"
+
+
+def _manifest(batch_id: int) -> str:
+    return f"manifests/{batch_id:012d}"
+
+
 class _Part(NamedTuple):
     """The rows of one folder that begin on ``day``. None of them concerns a day after ``until``."""
 
@@ -100,15 +108,19 @@ class BatchLog:
             folded = self._store(self.fold(self._read(crowded)), batch_id, "snapshot")
             live = sorted(set(live).difference(crowded).union(folded))
 
-        manifest = f"manifests/{batch_id:012d}"
-        write_text(self.spark, f"{self.path}/{manifest}", json.dumps(live) + "\n")
-        self._made_here.add(manifest)
+        write_text(self.spark, f"{self.path}/{_manifest(batch_id)}", json.dumps(live) + "\n")
+        self._made_here.add(_manifest(batch_id))
         # Should this batch run again, it needs the state that it started from.
-        self._remove_own_except(earlier + new + live, manifest, f"manifests/{batch_id - 1:012d}")
+        needed = {name for part in earlier + new + live for name in (part.folder, part.name)}
+        needed |= {_manifest(batch_id - 1), _manifest(batch_id), _folder(batch_id, "changes")}
+        for name in self._made_here - needed:
+            file_system, location = resolve(self.spark, f"{self.path}/{name}")
+            file_system.delete(location, True)
+            self._made_here.remove(name)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The changes of the batch that was written last, as stored."""
-        return self._scan([f"{batch_id:012d}-changes"])
+        return self._scan([_folder(batch_id, "changes")])
 
     def entries(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
         """The unfolded rows with their ``batch_id``; only those ``before`` a batch if given.
@@ -127,7 +139,7 @@ class BatchLog:
         return (self.fold(entries) if self.fold else entries).select(*self.columns)
 
     def _store(self, rows: DataFrame, batch_id: int, kind: str) -> list[_Part]:
-        folder = f"{batch_id:012d}-{kind}"
+        folder = _folder(batch_id, kind)
         if self.days is None:
             parts = [_Part(folder, 0, _LAST_DAY)]
             rows.write.parquet(f"{self.path}/{parts[0].name}", "overwrite")
@@ -140,19 +152,11 @@ class BatchLog:
         self._made_here.update([folder, *(part.name for part in parts)])
         return parts
 
-    def _remove_own_except(self, parts: list[_Part], *manifests: str) -> None:
-        needed = {name for part in parts for name in (part.folder, part.name)}.union(manifests)
-        for name in self._made_here - needed:
-            file_system, location = resolve(self.spark, f"{self.path}/{name}")
-            file_system.delete(location, True)
-            self._made_here.remove(name)
-
     def _live_parts(self, before: int | None) -> list[_Part]:
-        folder = f"{self.path}/manifests"
-        if before and path_exists(self.spark, previous := f"{folder}/{before - 1:012d}"):
+        if before and path_exists(self.spark, previous := f"{self.path}/{_manifest(before - 1)}"):
             manifests = [previous]
         else:
-            manifests = sorted(matching_paths(self.spark, f"{folder}/[0-9]*"), reverse=True)
+            manifests = sorted(matching_paths(self.spark, f"{self.path}/manifests/[0-9]*"))[::-1]
         for manifest in manifests:
             # A manifest without its line end was cut short by a stop.
             is_earlier = before is None or int(manifest[-12:]) < before
