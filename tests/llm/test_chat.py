@@ -88,8 +88,10 @@ def test_nulls_ties_and_repeats_have_their_order(formatted, chat):
 def test_the_parts_of_a_huge_conversation_equal_the_whole(formatted, conv_id):
     turns = [(conv_id, n, ["user", "assistant"][n % 2], prose(n, 20)) for n in range(-5, 200)]
     turns += [(conv_id, None, "system", "first"), (conv_id, 50, "assistant", prose(1, 30_000))]
+    turns += [(conv_id, 2**31 - 1, "user", "again")] * 3_000
     (whole,), parts = formatted(turns), formatted(turns, max_part_chars=20_000)
-    assert len(parts) > 5
+    assert whole.is_whole and not any(part.is_whole for part in parts)
+    assert sum(len(part.text) > 21_000 for part in parts) == 1
     for column in ("text", "input_ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])
 

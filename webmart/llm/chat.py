@@ -16,10 +16,13 @@ from webmart.llm.batches import offsets_of, text_ranges
 from webmart.llm.chat_template import BEGIN, ROLE_MARKERS, ChatTemplate
 from webmart.llm.frames import lookup, whole_text
 from webmart.llm.vocabulary import Encoding, JsonVocabulary
+from webmart.operators.rows import stacked
+from webmart.operators.sequences import Timeline, running_sum
 from webmart.runtime import materialize
 
 # What the markers and the bookkeeping of a turn are taken to weigh, in characters.
 _TURN_OVERHEAD = 32
+_TURNS_PER_SLICE = 8_192
 
 
 class ChatFormat:
@@ -49,19 +52,28 @@ def span_mask(encoding: Encoding, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def _in_parts(turns: DataFrame, max_part_chars: int) -> DataFrame:
-    """Add a ``part``, which is 0 unless a conversation is so long that it must be dealt out."""
-    turn = F.col("turn").cast("double")
+    """Add whether a turn's conversation ``is_whole``, and else which ``part`` of it the turn is in.
+
+    Parts come from a running sum of characters that no single task has to compute.
+    """
+    size = F.length("text") + _TURN_OVERHEAD
+    as_whole = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
     # Unlike the id itself, a struct of it matches when the id is null.
     keyed = turns.withColumn("conversation", F.struct("conv_id"))
-    parts = F.ceil(F.sum(F.length("text") + _TURN_OVERHEAD) / max_part_chars)
-    oversized = materialize(
-        keyed.groupBy("conversation")
-        .agg(parts.alias("parts"), F.min(turn).alias("first"), F.max(turn).alias("last"))
-        .where(F.col("parts") > 1)
+    sizes = keyed.groupBy("conversation").agg(F.sum(size).alias("chars"))
+    oversized = materialize(sizes.where(F.col("chars") > max_part_chars))
+    if oversized.isEmpty():
+        return turns.withColumns(as_whole)
+
+    sized = lookup(keyed, oversized, "conversation", "left", spread_by="text")
+    place = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63)))
+    in_order = Timeline(["conversation"], "place", ["role", "text"], slice_length=_TURNS_PER_SLICE)
+    counted = in_order.with_running(
+        sized.where(F.col("chars").isNotNull()).withColumn("place", place), until=running_sum(size)
     )
-    progress = (turn - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(progress * F.col("parts")), F.lit(0))
-    return lookup(keyed, oversized, "conversation", "left", "turn").withColumn("part", part)
+    part = F.floor((F.col("until") - size) / max_part_chars)
+    cut = counted.withColumns({"part": part, "is_whole": F.lit(False)})
+    return stacked([sized.where(F.col("chars").isNull()).withColumns(as_whole), cut])
 
 
 def format_conversations(
@@ -76,8 +88,8 @@ def format_conversations(
     Returns ``conv_id``, ``part``, the rendered ``text``, its ``input_ids`` and their ``loss_mask``.
     The mask covers the texts of ``learned_roles``, and with ``learn_closing`` their end markers.
 
-    A conversation is one row, part 0. One of more than ``max_part_chars`` is cut between turn
-    numbers into parts that different tasks encode; in order, they equal the whole exactly.
+    A conversation is one row, part 0, that ``is_whole``. One of more than ``max_part_chars`` is cut
+    between turns into parts that different tasks encode; in order, they equal the whole exactly.
 
     A null text or role is empty. Rows without a ``conv_id`` form one conversation. Null turns come
     first, ties are ordered by role and then by text, and repeated rows are repeated turns. Other
@@ -100,7 +112,7 @@ def format_conversations(
                 ids, masks = zip(*(example(**conversation) for conversation in inputs))
                 yield (
                     batch[rows]
-                    .select(["conv_id", "part", "text"])
+                    .select(["conv_id", "part", "is_whole", "text"])
                     .append_column("input_ids", pa.array(ids, pa.list_(pa.int32())))
                     .append_column("loss_mask", pa.array(masks, pa.list_(pa.bool_())))
                 )
@@ -112,12 +124,13 @@ def format_conversations(
     begin = F.when(F.col("part") == 0, BEGIN).otherwise("")
     rendered = (
         _in_parts(cleaned, max_part_chars)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "is_whole")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
         .withColumn("pieces", F.flatten(pieces))
         .select(
             "conv_id",
             "part",
+            "is_whole",
             F.concat(begin, F.array_join("pieces", "")).alias("text"),
             F.transform("pieces", lambda piece: F.length(piece)).alias("lengths"),
             F.transform("turns", lambda t: t["role"].isin(list(learned_roles))).alias("learned"),
