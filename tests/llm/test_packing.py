@@ -27,6 +27,10 @@ def encode(plain_encoder):
     return plain_encoder(queries.TRAINING_VOCABULARY)
 
 
+def ids_of(tokenizer: vocabulary.Vocabulary, texts: list[str]) -> list[list[int]]:
+    return pa.chunked_array(tokenizer.encode(pa.array(texts))).to_pylist()
+
+
 def plain_best_fit(lengths, capacity, limit):
     filled, open_bins = [], []
     for length in lengths:
@@ -78,19 +82,19 @@ awkward = st.sampled_from([*" \t\n\r'sΣİ1\u0301\u00a0\x1c", "<|endoftext|>", "
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(awkward | st.text(max_size=3)).map("".join), min_size=1))
 def test_distinct_words_give_the_ids_of_whole_texts(words, encode, texts):
-    assert words.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
+    assert ids_of(words, texts) == [encode(text) for text in texts]
 
 
 def test_every_latin_character_is_cut_as_the_library_cuts_it(words, encode):
     texts = [f"{c} a{c}b 1{c}. '{c}{c}s" for c in map(chr, range(0x300))]
-    assert words.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
+    assert ids_of(words, texts) == [encode(text) for text in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_tokenizers_that_keep_white_space_encode_whole_texts(plain_encoder, name):
     texts = ["", " two  words\n", "🌿"]
-    found = vocabulary.load_vocabulary(name).encode(pa.array(texts))
-    assert found.to_pylist() == [plain_encoder(name)(text) for text in texts]
+    found = ids_of(vocabulary.load_vocabulary(name), texts)
+    assert found == [plain_encoder(name)(text) for text in texts]
 
 
 def test_the_corpus_is_packed_whole_and_tightly(spark, store_dir, encode):

@@ -39,19 +39,27 @@ def runs_from(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
-def over_texts(
-    work: Callable[[pa.Array], pa.Array], return_type: str, text: Column, limit: int = SLICE_BYTES
+def over_batches(
+    work: Callable[[pa.Array], Iterable[pa.Array]], return_type: str, text: Column
 ) -> Column:
-    """A column that ``work`` computes from about ``limit`` bytes of ``text`` at a time."""
+    """A column of one value per ``text``. ``work`` gets a batch and yields its values in slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_ranges(texts, limit):
-                yield work(texts[rows])
+            yield from work(texts)
+        # The worker lives on, and would hold this memory through all later jobs.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)(text)
 
 
+def over_texts(work: Callable[[pa.Array], pa.Array], return_type: str, text: Column) -> Column:
+    """A column that ``work`` computes from slices of ``text``, one value per text."""
+    return over_batches(
+        lambda texts: (work(texts[rows]) for rows in text_ranges(texts)), return_type, text
+    )
+
+
 def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of equal integer ``keys`` starts."""
     changed = [np.diff(rows[key].to_numpy()) != 0 for key in keys]
@@ -85,7 +93,6 @@ class Words:
 
     codes: np.ndarray
     distinct: pa.Array
-    text_index: np.ndarray
     per_text: np.ndarray
 
     @classmethod
@@ -93,16 +100,21 @@ class Words:
         """The strings of one list per text, without the empty ones."""
         strings = lists.flatten()
         filled = pc.greater(pc.binary_length(strings), 0)
-        text_index = pc.list_parent_indices(lists).filter(filled).to_numpy()
+        owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
         encoded = strings.filter(filled).dictionary_encode()
-        per_text = np.bincount(text_index, minlength=len(lists))
-        return cls(encoded.indices.to_numpy(), encoded.dictionary, text_index, per_text)
+        per_text = np.bincount(owners, minlength=len(lists))
+        return cls(encoded.indices.to_numpy(), encoded.dictionary, per_text)
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> "Words":
         """The runs of characters between ASCII white space."""
         return cls.of_lists(pc.ascii_split_whitespace(texts))
 
+    @property
+    def text_index(self) -> np.ndarray:
+        """For each word, which of the texts it is in."""
+        return np.repeat(np.arange(len(self.per_text)), self.per_text)
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of one integer per word."""
         return np.diff(offsets_of(values)[offsets_of(self.per_text)])

@@ -62,10 +62,10 @@ def host_of(url: Column) -> Column:
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
-    reach = _REPEAT_WINDOW - 1
-    starts = np.flatnonzero(words.text_index[:-reach] == words.text_index[reach:])
+    reach, text_index = _REPEAT_WINDOW - 1, words.text_index
+    starts = np.flatnonzero(text_index[:-reach] == text_index[reach:])
     # Numbering the windows anew after each word keeps the numbers small and the comparison exact.
-    windows = words.text_index[starts]
+    windows = text_index[starts]
     for step in range(_REPEAT_WINDOW):
         longer = pa.array(windows * len(words.distinct) + words.codes[starts + step])
         windows = longer.dictionary_encode().indices.to_numpy().astype(np.int64)

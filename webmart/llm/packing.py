@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webmart.llm.batches import over_texts
 from webmart.llm.frames import boxed, unboxed, whole_text
-from webmart.llm.vocabulary import ENCODING_BYTES, Vocabulary
+from webmart.llm.vocabulary import Vocabulary
 from webmart.runtime import materialize
 
 SEQUENCE_LENGTH = 2_048
@@ -72,15 +71,15 @@ def cut_pieces(
     is cut on its own, also if it is repeated or has no id. Other columns are not read.
     """
 
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(encodings: pa.LargeListArray) -> pa.Array:
         pieces = []
-        for ids in vocabulary.encode(texts):
+        for ids in encodings:
             whole = np.append(ids.values.to_numpy(), np.uint32(end_id)).astype("<u4", copy=False)
             starts = range(0, len(whole), capacity)
             pieces.append([whole[start : start + capacity].tobytes() for start in starts])
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    each_text = over_texts(cut, "array<binary>", whole_text(), ENCODING_BYTES)
+    each_text = vocabulary.over_ids(cut, "array<binary>", whole_text())
     encoded = docs.select("doc_id", each_text.alias("pieces"))
     return encoded.select("doc_id", F.posexplode_outer("pieces").alias("piece", "ids")).select(
         "doc_id",

@@ -7,23 +7,19 @@ encoded whole, without begin or end tokens, truncation or padding.
 import json
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column
 
-from webmart.llm.batches import over_texts
+from webmart.llm.batches import over_batches, text_ranges
 from webmart.llm.word_encoder import WordEncoder, encode_each
 
-# How much text to encode at once. The more it is, the more of its words repeat.
-ENCODING_BYTES = 24 * 2**20
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -43,6 +39,10 @@ class Encoding:
         return cls(np.array(ids, np.int32), *np.array(spans, np.int64).reshape(-1, 2).T, unbound)
 
 
+def _encode_whole(encode: Callable[[str], list[int]], texts: pa.Array) -> Iterator[pa.Array]:
+    return (encode_each(encode, texts[rows]) for rows in text_ranges(texts))
+
+
 class Vocabulary(ABC):
     """A tokenizer that can be sent to executors."""
 
@@ -64,8 +64,8 @@ class Vocabulary(ABC):
         """The library's own tokenizer."""
 
     @abstractmethod
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The token ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The token ids of each text, a slice of texts at a time."""
 
     @abstractmethod
     def encode_with_offsets(self, text: str) -> Encoding:
@@ -75,11 +75,15 @@ class Vocabulary(ABC):
     def special_strings(self) -> list[str]:
         """The strings that become a special token wherever a text holds them."""
 
+    def over_ids(
+        self, work: Callable[[pa.LargeListArray], pa.Array], return_type: str, text: Column
+    ) -> Column:
+        """A column that ``work`` computes from the token ids of slices of ``text``."""
+        return over_batches(lambda texts: map(work, self.encode(texts)), return_type, text)
+
     def count(self, text: Column) -> Column:
         """How many tokens each ``text`` has."""
-        return over_texts(
-            lambda texts: pc.list_value_length(self.encode(texts)), "bigint", text, ENCODING_BYTES
-        )
+        return self.over_ids(lambda ids: ids.value_lengths(), "bigint", text)
 
 
 class PieceVocabulary(Vocabulary):
@@ -88,8 +92,8 @@ class PieceVocabulary(Vocabulary):
     def _load(self):
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        return encode_each(self._tokenizer.encode, texts)
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        return _encode_whole(self._tokenizer.encode, texts)
 
     def encode_with_offsets(self, text: str) -> Encoding:
         found = self._tokenizer.encode_as_offset_mapping(text)
@@ -109,10 +113,10 @@ class JsonVocabulary(Vocabulary):
         plain = dict.fromkeys(("truncation", "padding", "post_processor"))
         return tokenizers.Tokenizer.from_str(json.dumps(json.loads(self._content) | plain))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         if by_word := WordEncoder.if_suitable(self._tokenizer):
             return by_word.encode(texts)
-        return encode_each(lambda text: self._tokenizer.encode(text).ids, texts)
+        return _encode_whole(lambda text: self._tokenizer.encode(text).ids, texts)
 
     def encode_with_offsets(self, text: str) -> Encoding:
         found = self._tokenizer.encode(text)

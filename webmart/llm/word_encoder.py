@@ -6,7 +6,7 @@ For those, a text's ids are the ids of its words in a row, and most words of a b
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,18 +15,31 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from webmart.llm.batches import Words, offsets_of
+from webmart.llm.batches import Words, offsets_of, text_ranges
 
-_STRINGS_AT_ONCE = 4_096
+# How much text shares one list of distinct words. The more it is, the more of them repeat.
+_SHARING_BYTES = 18 * 2**20
+_STRINGS_AT_ONCE = 32_768
 _SPACING_PROBE = " It's  one\tWörd,\n\nthen 12 3 more . \r\n"
 # Visible Latin characters, on whose classes all regular expression engines agree.
 _LATIN = "!-~¡-ɏ"
 
 
-def _in_a_row(words: Words, distinct_ids: pa.LargeListArray) -> pa.LargeListArray:
-    """Per text the ids of its ``words``, given those of each distinct one."""
-    ids = distinct_ids.take(words.codes)
-    return pa.LargeListArray.from_arrays(ids.offsets.take(offsets_of(words.per_text)), ids.values)
+def _by_word(
+    slices: Iterable[pa.Array], encode: Callable[[pa.Array], pa.LargeListArray]
+) -> Iterator[pa.LargeListArray]:
+    """For each slice of texts, the ids of their words in a row. ``encode`` sees each word once."""
+    split = [Words.of_texts(texts) for texts in slices]
+    if not split:
+        return
+    shared = pa.concat_arrays([words.distinct for words in split]).dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    known, start = encode(shared.dictionary), 0
+    for words in split:
+        ids = known.take(shared.indices.take(start + words.codes))
+        ends = ids.offsets.take(offsets_of(words.per_text))
+        yield pa.LargeListArray.from_arrays(ends, ids.values)
+        start += len(words.distinct)
 
 
 def _few_at_a_time(strings: pa.Array) -> Iterator[np.ndarray]:
@@ -43,6 +56,14 @@ def encode_each(encode: Callable[[str], list[int]], strings: pa.Array) -> pa.Lar
     return pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
 
+class _ByteSpelling(dict):
+    """How a byte-level vocabulary spells each code point."""
+
+    def __missing__(self, point: int) -> str:
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        return self.setdefault(point, as_bytes.pre_tokenize_str(chr(point))[0][0])
+
+
 class WordEncoder:
     """Gives the ids that ``tokenizer`` would, which keeps the matches of ``pattern`` as its pieces.
 
@@ -67,32 +88,34 @@ class WordEncoder:
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ] if "(?" not in pattern:
                 encoder = cls(tokenizer, pattern)
-                (by_word,) = encoder.encode(pa.array([_SPACING_PROBE])).to_pylist()
+                (by_word,) = next(encoder.encode(pa.array([_SPACING_PROBE]))).to_pylist()
                 return encoder if by_word == tokenizer.encode(_SPACING_PROBE).ids else None
         return None
 
-    def _encode_latin(self, words: pa.Array) -> pa.LargeListArray:
-        normalize, merge = self._tokenizer.normalizer.normalize_str, self._tokenizer.model.tokenize
-        joined = [normalize(" ".join(some)) for some in _few_at_a_time(words)]
-        normal = pc.split_pattern(pa.array(joined, pa.string()), " ").flatten()
-        pieces = Words.of_texts(pc.replace_substring_regex(normal, self._pattern, r"\0 "))
+    def _spaced_pieces(self, words: np.ndarray) -> pa.Array:
+        normal = self._tokenizer.normalizer.normalize_str(" ".join(words))
+        each = pc.split_pattern(pa.array([normal]), " ").flatten()
+        return pc.replace_substring_regex(each, self._pattern, r"\0 ")
 
-        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        spelling = {ord(char): as_bytes(char)[0][0] for char in set().union(*joined)}
+    def _merge(self, pieces: pa.Array) -> pa.LargeListArray:
+        tokenize, spelling = self._tokenizer.model.tokenize, _ByteSpelling()
 
         def merged(piece: str) -> list[int]:
             spelled = piece if piece.isascii() else piece.translate(spelling)
-            return [token.id for token in merge(spelled)]
-
-        return _in_a_row(pieces, encode_each(merged, pieces.distinct))
-
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The token ids of each text."""
-        words = Words.of_texts(texts)
-        is_unusual = pc.match_substring_regex(words.distinct, self._unusual)
-        latin = self._encode_latin(words.distinct.filter(pc.invert(is_unusual)))
-        others = encode_each(
-            lambda word: self._tokenizer.encode(word).ids, words.distinct.filter(is_unusual)
-        )
+            return [token.id for token in tokenize(spelled)]
+
+        return encode_each(merged, pieces)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.LargeListArray:
+        is_unusual = pc.match_substring_regex(words, self._unusual)
+        usual = _few_at_a_time(words.filter(pc.invert(is_unusual)))
+        latin = _by_word(map(self._spaced_pieces, usual), self._merge)
+        others = encode_each(lambda w: self._tokenizer.encode(w).ids, words.filter(is_unusual))
         places = np.argsort(pc.sort_indices(is_unusual).to_numpy(), kind="stable")
-        return _in_a_row(words, pa.concat_arrays([latin, others]).take(places))
+        return pa.concat_arrays([*latin, others]).take(places)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The token ids of each text, a slice of texts at a time."""
+        for rows in text_ranges(texts, _SHARING_BYTES):
+            some = texts[rows]
+            yield from _by_word((some[part] for part in text_ranges(some)), self._encode_distinct)
