@@ -7,7 +7,6 @@ compared with it, and a journal names the dates for which that copy is the one t
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.functions.keys import content_hash

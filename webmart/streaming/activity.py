@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from webmart.functions.clock import DAY, MINUTE, SECOND, event_time, period_number
+from webmart.functions.clock import DAY, HOUR, MINUTE, SECOND, event_time, period_number
 from webmart.functions.money import is_purchase, purchase_revenue
 from webmart.models.staging import stg_events
 from webmart.models.visitors import VISIT_GAP, activity_stretches, number_visits
@@ -16,11 +16,12 @@ from webmart.operators.sequences import Rows, Timeline, running_min
 from webmart.runtime import materialize
 from webmart.schema import SESSION, VISITOR
 from webmart.streaming.batch_log import BatchLog, Days, on_day, summed_per, touched_days
-from webmart.streaming.job import StreamJob, first_sightings
+from webmart.streaming.job import StreamJob
 
 WINDOW_LENGTH = 30 * MINUTE
 WINDOW_SLIDE = 5 * MINUTE
 CHECKOUT_PATIENCE = 30 * MINUTE
+_HOURLY_WINDOWS = HOUR // WINDOW_SLIDE
 
 
 def _with_revenue(source: DataFrame) -> DataFrame:
@@ -49,16 +50,34 @@ class ActiveVisitorStream(StreamJob):
         """The windows that cover a slide, each named by the number of its first slide."""
         return F.sequence(slide - (WINDOW_LENGTH // WINDOW_SLIDE - 1), slide)
 
+    def _newcomers(self, events: DataFrame, slide: Column) -> DataFrame:
+        """The windows that visitors have ``joined`` in this batch.
+
+        A visitor's state has one row per hour, which notes for each window the time of the batch
+        that first saw them in it. In a stream the current time is one value per batch.
+        """
+        hour, now, windows = F.col("hour"), F.col("now"), self._windows_over(slide)
+        hours = F.array_distinct(F.transform(windows, lambda w: period_number(w, _HOURLY_WINDOWS)))
+        first_seen = (
+            F.min(F.when(F.array_contains("windows", hour * _HOURLY_WINDOWS + place), now))
+            for place in range(_HOURLY_WINDOWS)
+        )
+        return (
+            events.select(VISITOR, windows.alias("windows"), F.explode(hours).alias("hour"))
+            .withColumn("now", F.current_timestamp())
+            .groupBy(VISITOR, hour)
+            .agg(F.array(*first_seen).alias("first_seen"), F.max(now).alias("now"))
+            .select(hour, now, F.posexplode("first_seen").alias("place", "seen"))
+            .where(F.col("seen") == now)
+            .select((hour * _HOURLY_WINDOWS + F.col("place")).alias("joined"))
+        )
+
     def sinks(self, source: DataFrame) -> Mapping[str, DataStreamWriter]:
         events = _with_revenue(source)
         slide = period_number(F.col("event_timestamp"), WINDOW_SLIDE)
-        newcomers = first_sightings(
-            filled(events, VISITOR).select(
-                VISITOR, F.explode(self._windows_over(slide)).alias("joined")
-            )
-        )
+        newcomers = self._newcomers(filled(events, VISITOR), slide)
         amounts = events.select(slide.alias("slide"), is_purchase().alias("buys"), "revenue")
-        additions = stacked([amounts, newcomers.select("joined")])
+        additions = stacked([amounts, newcomers])
         return {"windows": self._each_batch(additions, self._add)}
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
