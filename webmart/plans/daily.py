@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from webmart.plans.build import build_marts
 from webmart.plans.loading import load_date
 from webmart.quality.rules import ALL_CHECKS
 from webmart.reports.channels import channel_report
+from webmart.runtime import concurrently
 from webmart.sources import tables
 from webmart.sources.landing import LandingArea
 from webmart.sources.warehouse import Warehouse
@@ -72,9 +74,9 @@ def run_day(events: DataFrame, day: date, landing: LandingArea, warehouse: Wareh
 
     Every step replaces its own output, so the job can simply be started again after a stop.
     """
-    landing.land_date(events, day)
+    land = partial(landing.land_date, events, day)
+    concurrently(warehouse.spark, [land, partial(_keep_earlier_results, day, warehouse)])
     load_date(day, landing, warehouse)
-    _keep_earlier_results(day, warehouse)
     build_marts(warehouse.read(tables.RAW_EVENTS), warehouse)
     results = map(warehouse.read, (tables.EARLIER_CHECK_RESULTS, tables.CHECK_RESULTS))
     return DailyRun(stored_channel_report(warehouse), compared_checks(*results))
