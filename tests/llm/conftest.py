@@ -7,7 +7,6 @@ import tokenizers
 
 from tests.llm.corpus import ODD_ROWS, table, with_clashes
 from webmart.llm import frames
-from webmart.operators import joins
 
 
 @pytest.fixture
@@ -22,10 +21,9 @@ def no_docs(spark):
 
 
 @pytest.fixture
-def without_broadcasts(monkeypatch, settings):
+def without_broadcasts(monkeypatch, settings, salting):
     """Join as on a corpus whose every table is too large to broadcast."""
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "_HARMLESS_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

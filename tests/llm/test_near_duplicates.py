@@ -95,7 +95,7 @@ def test_odd_rows_all_get_a_group(odd_docs):
     )
 
 
-def test_exactly_one_row_of_each_group_stays(odd_docs):
+def test_exactly_one_row_of_each_group_stays(odd_docs, without_broadcasts):
     rows = drop_near_duplicates(odd_docs).collect()
     assert_clashes_kept(rows)
     expected = [row for place, row in enumerate(ODD_ROWS) if place not in (4, 7, 9)]

@@ -31,8 +31,8 @@ def plain_segments(scores: list[int], start: int, stop: int) -> list[tuple]:
     best = max(spans, key=lambda s: (sum(scores[s[0] : s[1] + 1]), s[0] - s[1]), default=None)
     if not best or (total := sum(scores[best[0] : best[1] + 1])) <= 0:
         return []
-    before, after = plain_segments(scores, start, best[0]), plain_segments(scores, best[1] + 1, stop)
-    return [*before, (*best, total), *after]
+    before = plain_segments(scores, start, best[0])
+    return [*before, (*best, total), *plain_segments(scores, best[1] + 1, stop)]
 
 
 def labels_of(spark, verdicts):

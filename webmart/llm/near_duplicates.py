@@ -107,6 +107,11 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
 
 
+def _joined_by_text(docs: DataFrame, sketches: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    keyed = boxed(docs, node=digest(whole_text()))
+    return lookup(keyed, stored, "node", how, spread_by="row.doc_id", keys_of_rows=sketches)
+
+
 def _duplicate_groups(docs: DataFrame, sketches: DataFrame, hasher: MinHasher) -> DataFrame:
     """The stored ``text_groups`` of exact and near copies."""
     with transient_steps(docs.sparkSession) as keep:
@@ -114,12 +119,12 @@ def _duplicate_groups(docs: DataFrame, sketches: DataFrame, hasher: MinHasher) -
         bands = nodes.select("node", "n_shingles", F.posexplode("signature").alias("band", "key"))
         members = shared_buckets(bands.withColumn("bucket", F.xxhash64("band", "key")).drop("key"))
         wanted = materialize(members.select("node").distinct())
-        signatures = lookup(nodes.select("node", "signature"), wanted, "node", "inner", "node")
-        keyed = docs.select("doc_id", whole_text().alias("text")).withColumn(
-            "node", digest(F.col("text"))
+        signatures = materialize(
+            lookup(nodes.select("node", "signature"), wanted, "node", "inner", spread_by="node")
         )
+        candidates = _joined_by_text(docs, sketches, wanted, "inner")
         texts = materialize(
-            lookup(keyed, wanted, "node", "inner", "doc_id").select("node", "text").distinct()
+            candidates.select("node", whole_text("row.text").alias("text")).distinct()
         )
 
         def verify(tiles: DataFrame) -> DataFrame:
@@ -158,13 +163,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     hasher = MinHasher(similarity)
     sketches = _sketches(docs, hasher)
     groups = _duplicate_groups(docs, sketches, hasher)
+    is_first = (F.col("node") == F.col("first_node")) & F.expr("row.doc_id <=> component_id")
+    is_alone = F.col("first_node").isNull()
+    rows = _joined_by_text(docs, sketches, groups, "left")
+    twins = sketches.groupBy("node", "doc_id").count().where(F.col("count") > 1)
+    has_twins = not twins.isEmpty()
     release(sketches)
-    rows = lookup(boxed(docs, node=digest(whole_text())), groups, "node", "left", "row.doc_id")
-    firsts = (
-        rows.where(F.col("node") == F.col("first_node"))
-        .where(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("node")
-        .agg(F.min_by("row", digest(F.to_json("row"))).alias("row"))
-    )
-    alone = rows.where(F.col("first_node").isNull())
-    return unboxed(alone).union(unboxed(firsts))
+    if not has_twins:
+        return unboxed(rows.where(is_alone | is_first))
+
+    # No filter can tell rows with one id and one text apart, so that takes a second pass.
+    one_of_each = F.min_by("row", digest(F.to_json("row"))).alias("row")
+    firsts = rows.where(is_first).groupBy("node").agg(one_of_each)
+    return unboxed(rows.where(is_alone)).union(unboxed(firsts))
