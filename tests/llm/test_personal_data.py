@@ -75,7 +75,7 @@ def test_patterns_and_values_discover_each_other_in_turns(spark, without_broadca
     local = [f"020 7946 01{n:02d}" for n in range(8)]
     texts = [f"Ring me on +44 20 7946 09{n:02d}" for n in range(40)]
     texts += [f"Ring me on {number}" for number in local]
-    # No seed ever follows "fax", so only the values found in the first round can vouch for it.
+    # No seed ever follows "fax", so only the values found in the first turn can vouch for it.
     texts += [f"Fax: {number}" for number in [*local, "ext-5512"]]
     texts += [f"Order number 7788-{n:04d} of 2024-01-15" for n in range(9)]
     texts += ["Ring me on Monday", "Or try EXT-5512 later"]

@@ -1,7 +1,7 @@
 """From buckets of candidates to groups of similar texts, without pairing up a group of copies.
 
 A ``node`` is the digest of a text, so exact copies are one node from the start. Each bucket is then
-worked in two rounds. First its members meet a few pivots, which joins most near copies in linear
+worked in two phases. First its members meet a few pivots, which joins most near copies in linear
 work. Then only the members outside the bucket's largest group meet the others. A pair is skipped
 only if it is connected already, so the groups are those that comparing all pairs would give.
 """

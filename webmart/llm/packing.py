@@ -135,8 +135,8 @@ def pack(
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = (
         stored.withColumn("stream", F.pmod(F.xxhash64("arrival"), F.lit(streams)))
-        .withColumn("round", F.floor(waited / lookahead))
-        .sortWithinPartitions("stream", "round", F.desc("length"), "arrival")
+        .withColumn("window", F.floor(waited / lookahead))
+        .sortWithinPartitions("stream", "window", F.desc("length"), "arrival")
         .mapInArrow(place, schema)
     )
     return unboxed(packed, "sequence_id", "offset")

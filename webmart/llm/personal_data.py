@@ -98,7 +98,7 @@ def _most_confident(rows: DataFrame, key: str) -> DataFrame:
 def _learn_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``kind`` and ``confidence`` of each seed and of each value that patterns discover.
 
-    Confidence never falls from one round to the next. The rounds end when one finds nothing new.
+    Confidence never falls from one turn to the next. The search ends when one finds nothing new.
     """
     graph = _pattern_graph(mentions, bootstrap.min_support)
     by_value, by_pattern = Salted(graph, "value"), Salted(graph, "pattern")
