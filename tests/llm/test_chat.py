@@ -14,9 +14,9 @@ from webmart.runtime import literal_table
 COLUMNS = {"conv_id": "bigint", "turn": "int", "role": "string", "text": "string"}
 
 
-@pytest.fixture(scope="module")
-def chat():
-    return ChatFormat(load_vocabulary("byte_bpe_50k.json"))
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
+def chat(request):
+    return ChatFormat(load_vocabulary(request.param))
 
 
 @pytest.fixture

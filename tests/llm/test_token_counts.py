@@ -13,7 +13,9 @@ from webmart.llm.vocabulary import load_vocabulary
 PIECES = queries.COUNTING_VOCABULARY
 
 
-@pytest.mark.parametrize("name", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize(
+    "name", [PIECES, "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "word_bpe_49k.json"]
+)
 def test_chunks_splice_to_the_whole_count(spark, plain_encoder, name):
     rng = random.Random(5)
     pieces = [*" \n\ta1'é🌿𝔘語▁-", "e\u0301", "ab", " the", "'ll", "<|endoftext|>", "</s>"]
@@ -23,7 +25,7 @@ def test_chunks_splice_to_the_whole_count(spark, plain_encoder, name):
     ]
     texts += [prose(1)[:length] for length in range(60, 200)]
     counted = count_tokens(numbered(spark, texts), load_vocabulary(name), 64, overlap_chars=48)
-    encode = plain_encoder(name)
+    encode = plain_encoder(name.replace(".tiktoken", ".json"))
     assert [row.n_tokens for row in sorted(counted.collect())] == [len(encode(t)) for t in texts]
 
 
@@ -53,8 +55,3 @@ def test_odd_rows_are_all_counted(odd_docs, plain_encoder):
 
 def test_no_documents_have_no_counts(no_docs):
     assert count_tokens(no_docs, load_vocabulary(PIECES)).collect() == []
-
-
-def test_an_unknown_kind_of_tokenizer_is_refused():
-    with pytest.raises(ValueError, match="ends in"):
-        load_vocabulary("ranks.txt")

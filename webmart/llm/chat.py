@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from webmart.llm.batches import offsets_of, text_ranges
 from webmart.llm.chat_template import BEGIN, ROLE_MARKERS, ChatTemplate
 from webmart.llm.frames import lookup, whole_text
-from webmart.llm.vocabulary import Encoding, JsonVocabulary
+from webmart.llm.vocabulary import Encoding, ExtensibleVocabulary
 from webmart.operators.rows import stacked
 from webmart.operators.sequences import Timeline, running_sum
 from webmart.runtime import materialize
@@ -29,7 +29,7 @@ class ChatFormat:
     """A template, with a vocabulary that has been given a special token for each of its markers."""
 
     def __init__(
-        self, vocabulary: JsonVocabulary, roles: Mapping[str, tuple[str, str]] = ROLE_MARKERS
+        self, vocabulary: ExtensibleVocabulary, roles: Mapping[str, tuple[str, str]] = ROLE_MARKERS
     ):
         self.template = ChatTemplate(roles, reserved=vocabulary.special_strings())
         self.vocabulary = vocabulary.with_special_strings(self.template.markers)

@@ -1,25 +1,35 @@
-"""Trained tokenizers behind one interface: sentencepiece models and files of tokenizers.
+"""Trained tokenizers behind one interface: files of sentencepiece, tokenizers and tiktoken.
 
 The file is read where the job is submitted and travels with it. Each task loads it once. Texts are
 encoded whole, without begin or end tokens, truncation or padding.
 """
 
+import base64
 import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column
 
-from webmart.llm.batches import over_batches, text_ranges
+from webmart.llm.batches import offsets_of, over_batches, text_ranges
 from webmart.llm.word_encoder import WordEncoder, encode_each
 
+# How byte-level vocabularies split a text into words. The last but one branch matches what
+# \s+(?!\S) would, but in strides, so that a huge run of white space cannot overflow the stack.
+_BYTE_LEVEL_WORDS = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{1024})*\s{1,1024}(?!\S)|\s+"
+)
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -86,6 +96,18 @@ class Vocabulary(ABC):
         return self.over_ids(lambda ids: ids.value_lengths(), "bigint", text)
 
 
+class ExtensibleVocabulary(Vocabulary):
+    """A tokenizer that takes further special tokens and can spell them out again."""
+
+    @abstractmethod
+    def with_special_strings(self, strings: Sequence[str]) -> "ExtensibleVocabulary":
+        """This vocabulary with one more id for each of ``strings`` that it lacks."""
+
+    @abstractmethod
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text that ``ids`` spell, special tokens included."""
+
+
 class PieceVocabulary(Vocabulary):
     """A sentencepiece model."""
 
@@ -103,7 +125,7 @@ class PieceVocabulary(Vocabulary):
         return []
 
 
-class JsonVocabulary(Vocabulary):
+class JsonVocabulary(ExtensibleVocabulary):
     """A file of the tokenizers library."""
 
     def _load(self):
@@ -126,22 +148,74 @@ class JsonVocabulary(Vocabulary):
         return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def with_special_strings(self, strings: Sequence[str]) -> "JsonVocabulary":
-        """This vocabulary with one more id for each of ``strings`` that it lacks."""
         tokenizer = self._load()
         tokenizer.add_special_tokens(list(strings))
         return JsonVocabulary(tokenizer.to_str().encode())
 
     def decode(self, ids: Sequence[int]) -> str:
-        """The text that ``ids`` spell, special tokens included."""
         return self._tokenizer.decode(ids, skip_special_tokens=False)
 
 
+class RankVocabulary(ExtensibleVocabulary):
+    """A rank file of tiktoken, with ids for ``specials`` after the last rank.
+
+    Its tokens spell a text byte for byte, so offsets are running sums of their lengths. That is
+    many times cheaper than tracking them through the merges.
+    """
+
+    def __init__(self, content: bytes, specials: Sequence[str] = ("<|endoftext|>",)):
+        super().__init__(content)
+        self._specials = list(dict.fromkeys(specials))
+
+    def __reduce__(self):
+        return type(self), (self._content, self._specials)
+
+    def _load(self):
+        lines = map(bytes.split, self._content.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        specials = {text: n for n, text in enumerate(self._specials, max(ranks.values()) + 1)}
+        return tiktoken.Encoding(
+            "ranks", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=specials
+        )
+
+    @cached_property
+    def _shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per id: the code points that start in it, if it starts inside one, if it opens a word."""
+        tokens = self._tokenizer.decode_tokens_bytes(range(self._tokenizer.n_vocab))
+        bounds = offsets_of([len(token) for token in tokens])
+        is_inner_byte = np.frombuffer(b"".join(tokens), np.uint8) >> 6 == 0b10
+        points = np.diff(offsets_of(~is_inner_byte)[bounds])
+        opens_word = np.array([b" !" <= token[:2] <= b" ~" for token in tokens])
+        return points, is_inner_byte[bounds[:-1]], opens_word
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._tokenizer.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        return _encode_whole(lambda text: self._ids(text).tolist(), texts)
+
+    def encode_with_offsets(self, text: str) -> Encoding:
+        ids = self._ids(text)
+        points, starts_inside, opens_word = (table[ids] for table in self._shapes)
+        ends = points.cumsum()
+        return Encoding(ids, ends - points - starts_inside, ends, opens_word)
+
+    def special_strings(self) -> list[str]:
+        return list(self._specials)
+
+    def with_special_strings(self, strings: Sequence[str]) -> "RankVocabulary":
+        return RankVocabulary(self._content, [*self._specials, *strings])
+
+    def decode(self, ids: Sequence[int]) -> str:
+        return self._tokenizer.decode(ids)
+
+
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """The tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR.")
-    kinds = {".model": PieceVocabulary, ".json": JsonVocabulary}
+    kinds = {".model": PieceVocabulary, ".json": JsonVocabulary, ".tiktoken": RankVocabulary}
     path = Path(folder, name)
     if path.suffix not in kinds:
         raise ValueError(f"Expected a file that ends in {' or '.join(kinds)}, not {name}.")
