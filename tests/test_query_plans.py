@@ -1,19 +1,25 @@
 """Properties of the physical plans that decide the cost at scale."""
 
 import re
+from collections import Counter
+from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day, raw
+from tests.comparison import assert_same_rows
 from tests.shop import EVENTS
 from webmart.models import queries as models
 from webmart.models.events import fct_events
 from webmart.models.pages import page_views
 from webmart.models.sessions import fct_sessions
 from webmart.models.staging import read_staged
+from webmart.operators import joins
 from webmart.operators.dates import filter_dates
 from webmart.quality import queries as quality
 from webmart.reports import queries as reports
+from webmart.schema import TRIPLE
 from webmart.sources.tables import RAW_EVENTS
 
 
@@ -71,20 +77,22 @@ def test_sliced_windows_read_their_input_once(spark, store_dir, plan_of):
 
 
 def test_a_hot_source_is_split_when_the_dimension_cannot_be_broadcast(
-    spark, busy_store_dir, plan_of, settings
+    spark, store_dir, settings, salting, monkeypatch
 ):
+    broadcast = models.sessions_with_channel(spark, store_dir).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
-    sessions = models.sessions_with_channel(spark, busy_store_dir)
-    sessions.collect()
-    assert "skew=true" in plan_of(sessions)
+    salted = models.sessions_with_channel(spark, store_dir)
+    placed = salted.select(F.spark_partition_id(), "*").collect()
+    assert_same_rows([row[1:] for row in placed], broadcast)
+    largest_source = max(Counter(map(itemgetter(*TRIPLE), broadcast)).values())
+    assert max(Counter(row[0] for row in placed).values()) < largest_source / 2
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, store_dir, plan_of):

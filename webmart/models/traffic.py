@@ -1,10 +1,12 @@
 """The traffic-source dimension."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from webmart.functions.keys import traffic_source_key
 from webmart.functions.traffic import channel_group
-from webmart.schema import TRIPLE
+from webmart.operators.joins import lookup
+from webmart.schema import SESSION, TRIPLE
 
 
 def describe_triples(triples: DataFrame) -> DataFrame:
@@ -24,8 +26,8 @@ def dim_traffic_source(staged: DataFrame) -> DataFrame:
 def sessions_with_channel(sessions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add ``channel_group`` from every dimension row that has the session's traffic key.
 
-    Referrers have no size bound, so nothing forces a broadcast. Spark broadcasts a stored dimension
-    if its files are small; otherwise adaptive execution splits the hot direct-traffic key.
+    Referrers have no size bound, so the stored ``dimension`` is broadcast only if it is measured as
+    small. Otherwise the sessions of hot sources, such as direct traffic, are spread over tasks.
     """
     channels = dimension.select("traffic_source_key", "channel_group")
-    return sessions.join(channels, "traffic_source_key")
+    return lookup(sessions, channels, "traffic_source_key", "inner", spread_by=F.struct(*SESSION))

@@ -4,11 +4,13 @@ Adaptive execution splits a hot key only when both sides of a join come straight
 In an iteration one side is the previous step's aggregate, so a hub would land in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart.runtime import estimated_bytes
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 500_000
 # A table this small is quick to join even in one task.
 _HARMLESS_BYTES = 2**20
 _MAX_HOT_KEYS = 1_000
@@ -33,21 +35,41 @@ class Salted:
     A row's salt comes from the column ``spread_by``, or else from all of its columns.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str | None = None):
+    def __init__(self, rows: DataFrame, key: str, spread_by: Column | str | None = None):
         self._rows = rows
         self._key = key
         self._spread_by = spread_by
         self._hot, self._salts = hot_keys(rows, key)
 
     def join(
-        self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None
+        self, other: DataFrame, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
-        """An inner or left join with ``lookup``, of other ``rows`` with the same keys if given."""
+        """An inner or left join with ``other``, of further ``rows`` with the same keys if given."""
         rows = self._rows if rows is None else rows
         if not self._hot:
-            return rows.join(lookup, self._key, how)
+            return rows.join(other, self._key, how)
         salts = F.when(F.xxhash64(self._key).isin(self._hot), self._salts).otherwise(1)
-        spread = F.hash(self._spread_by) if self._spread_by else F.hash(*rows.columns)
+        spread = F.hash(*rows.columns) if self._spread_by is None else F.hash(self._spread_by)
         dealt = rows.withColumn("_salt", F.pmod(spread, salts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [self._key, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Column | str,
+    keys_of_rows: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of ``rows`` with a ``stored`` table that has few rows per ``key``.
+
+    The table is broadcast if both its files and its row count are measured as small. Otherwise
+    both sides are shuffled, and the rows of a hot key are salted by their column ``spread_by``.
+    Finding the hot keys takes a pass over ``rows``, or over the narrower ``keys_of_rows`` if given.
+    """
+    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    measured = rows if keys_of_rows is None else keys_of_rows
+    return Salted(measured, key, spread_by).join(stored, how, rows)

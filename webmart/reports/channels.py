@@ -15,7 +15,6 @@ from webmart.models.sessions import (
     reportable,
     session_totals,
 )
-from webmart.models.traffic import sessions_with_channel
 from webmart.operators.dates import date_span
 from webmart.operators.groups import top_per_group
 from webmart.operators.rows import filled
@@ -40,7 +39,7 @@ def channel_report(sessions: DataFrame, dimension: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
     )
     return (
-        sessions_with_channel(per_source, dimension)
+        per_source.join(dimension, "traffic_source_key")
         .groupBy("channel_group")
         .agg(*_summed_totals())
         .withColumn("revenue", round_money(F.col("revenue")))
