@@ -5,12 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmart.operators.joins import Salted
-from webmart.runtime import estimated_bytes
-
-MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_ROWS = 500_000
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty and broken UTF-8 as replacement characters."""
@@ -36,23 +30,3 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
     """The columns that ``boxed`` put away, and then ``results``, which replace their namesakes."""
     own = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
     return rows.select(*(own | {name: F.col(name) for name in results}).values())
-
-
-def lookup(
-    rows: DataFrame,
-    stored: DataFrame,
-    key: str,
-    how: str,
-    spread_by: str,
-    keys_of_rows: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join of ``rows`` with a ``stored`` table that has one row per ``key``.
-
-    The table is broadcast if both its files and its row count are measured as small. Otherwise
-    both sides are shuffled, and the rows of a hot key are salted by their column ``spread_by``.
-    Finding the hot keys takes a pass over ``rows``, or over the narrower ``keys_of_rows`` if given.
-    """
-    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key, how)
-    measured = rows if keys_of_rows is None else keys_of_rows
-    return Salted(measured, key, spread_by).join(stored, how, rows)

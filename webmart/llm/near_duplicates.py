@@ -21,7 +21,7 @@ from webmart.llm.batches import (
     text_ranges,
     whole_groups,
 )
-from webmart.llm.frames import boxed, digest, lookup, unboxed, whole_text
+from webmart.llm.frames import boxed, digest, unboxed, whole_text
 from webmart.llm.linking import (
     TILE,
     distinct_texts,
@@ -31,6 +31,7 @@ from webmart.llm.linking import (
     with_component,
 )
 from webmart.llm.minhash import MinHasher, Similarity, shingle_sets
+from webmart.operators.joins import lookup
 from webmart.runtime import materialize, release, transient_steps
 
 _PAIRS_AT_ONCE = 32_768

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmart.llm.frames import boxed, digest, lookup, unboxed, whole_text
+from webmart.llm.frames import boxed, digest, unboxed, whole_text
 from webmart.llm.identifiers import CANDIDATE, SEED_RULES, Recogniser
 from webmart.llm.spans import drop_overlapping, regex_matches, replace_spans
-from webmart.operators.joins import Salted
+from webmart.operators.joins import Salted, lookup
 from webmart.runtime import advance, materialize, transient_steps
 
 # How many tokens before and after a value make a pattern.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webmart.llm.frames import digest, let, lookup, whole_text
+from webmart.llm.frames import digest, let, whole_text
 from webmart.llm.linking import (
     TILE,
     distinct_texts,
@@ -21,6 +21,7 @@ from webmart.llm.linking import (
     text_groups,
     with_component,
 )
+from webmart.operators.joins import lookup
 from webmart.runtime import materialize, transient_steps
 
 # Articles, forms of "to be", prepositions and conjunctions of English, German, French and Spanish.
