@@ -35,9 +35,12 @@ class ChatTemplate:
         self._role_of = {opening: role for role, (opening, _) in self.roles.items()}
         if len(self._role_of) < len(self.roles):
             raise ValueError("Every role needs an opening marker of its own.")
-        self._control_start = "|".join(
-            rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in controls
+        # With one class in front, the alternatives are tried only at the few characters in it.
+        firsts = re.escape("".join(dict.fromkeys(control[0] for control in controls)))
+        rests = "|".join(
+            rf"(?<={re.escape(control[0])})(?=\\*{re.escape(control[1:])})" for control in controls
         )
+        self._control_start = f"[{firsts}](?:{rests})"
 
     def escape(self, text: Column) -> Column:
         """``text`` without any control string in it."""
