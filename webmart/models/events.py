@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart.functions.keys import event_key, session_key, traffic_source_key
+from webmart.operators.sieves import sieve_of_repeats, sift
+from webmart.runtime import materialize
 from webmart.schema import SESSION
+from webmart.sources.partitions import regrouped
 
 _DETAILS = ("page_location", "page_title", "event_value", "currency")
 # Among copies of an event, the one filed first and then the most complete one survives.
@@ -36,15 +39,18 @@ def dedupe_events(events: DataFrame, *preference: Column) -> DataFrame:
     """One whole fact row per event key, with the number of its ``copies``.
 
     The least ``preference`` wins before the usual order applies. Rows without a key are left
-    out. An aggregate picks the survivor, so a flood of copies shrinks before the shuffle.
+    out. A pass over the keys finds those that may repeat, and only their rows are shuffled, so the
+    result is grouped by date as far as ``events`` were. An aggregate picks the survivor, so a flood
+    of copies shrinks before the shuffle.
     """
     nulls_last = [
         part for name in _SURVIVOR_ORDER for part in (F.isnull(name).alias(f"no_{name}"), name)
     ]
     rest = [name for name in events.columns if name not in ("event_key", *_SURVIVOR_ORDER)]
-    return (
-        events.where(has_event_key())
-        .groupBy("event_key")
+    keyed = events.where(has_event_key())
+    contested, single = sift(keyed, "event_key", sieve_of_repeats(keyed, "event_key"))
+    survivors = (
+        contested.groupBy("event_key")
         .agg(
             F.min(F.struct(*preference, *nulls_last, *rest)).alias("survivor"),
             F.count("*").alias("copies"),
@@ -52,3 +58,5 @@ def dedupe_events(events: DataFrame, *preference: Column) -> DataFrame:
         .select("event_key", "survivor.*", "copies")
         .select(*events.columns, "copies")
     )
+    counted = single.withColumn("copies", F.lit(1).cast("bigint"))
+    return counted.unionByName(materialize(regrouped(survivors, "event_date")))

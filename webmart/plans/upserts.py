@@ -4,6 +4,8 @@ All runs are merged in one pass. Their order decides conflicts, so the outcome i
 them one after another.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def _key_era() -> Column:
 def start_event_fact(staged: DataFrame, warehouse: Warehouse) -> None:
     """Store one row per event key as the fact that deliveries are merged into."""
     events = dedupe_events(fct_events(staged)).withColumn("last_run_id", F.lit(None).cast("bigint"))
-    warehouse.replace(FCT_MERGED_EVENTS, events)
+    # Unlike the rows of a merge, these are still grouped by date.
+    warehouse.replace(replace(FCT_MERGED_EVENTS, from_scan=True), events)
 
 
 def upsert_event_fact(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:

@@ -45,11 +45,13 @@ def product_performance(unique_events: DataFrame) -> DataFrame:
     summed in one more row, so the revenues add up to that of all purchases.
     """
     name, page = F.col("event_name"), page_of(F.col("page_location"))
-    product = F.when(is_purchase(), UNASSIGNED).when(is_product(page), page).alias("page")
+    product = F.when(is_purchase(), UNASSIGNED).when(is_product(page), page)
+    # Spark would push a plain filter below the payload parsing and then parse each payload again.
+    known = F.explode(F.array_compact(F.array(product))).alias("page")
     named = unique_events.where(name.isin("page_view", "add_to_cart", "purchase")).select(
-        *SESSION, F.unix_micros("event_at").alias("time"), name, product, "event_value"
+        *SESSION, F.unix_micros("event_at").alias("time"), name, known, "event_value"
     )
-    events = materialize(filled(named, "page"))
+    events = materialize(named)
     always = literal_table(events.sparkSession, [(UNASSIGNED,)], {"page": "string"})
     return (
         stacked([events.select("page", name), _sales(events), always])

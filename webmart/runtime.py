@@ -123,6 +123,20 @@ def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
+def with_setting(rows: DataFrame, key: str, value: str | int) -> DataFrame:
+    """``rows`` in a session of their own, so that a setting does not reach jobs beside them."""
+    spark, view = rows.sparkSession, f"webmart_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, text in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, text)
+    own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's idea of the size of ``rows``. For a stored table it is that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,11 +5,14 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from webmart.runtime import distinct_values, literal_table, scalar
+from webmart.runtime import distinct_values, estimated_bytes, literal_table, scalar, with_setting
 
 # A write is left as it is while it has few tasks, or each of them makes few files.
 _FEW_TASKS = 32
 _FEW_FILES_PER_TASK = 8
+# So little is sorted in memory, however it is dealt to tasks.
+_SMALL_WRITE_BYTES = 16 * 2**20
+_MAX_OPEN_FILES = 16
 
 
 def regrouped(rows: DataFrame, column: str, *order: str) -> DataFrame:
@@ -21,6 +24,17 @@ def regrouped(rows: DataFrame, column: str, *order: str) -> DataFrame:
     return balanced.sortWithinPartitions(column, *order) if order else balanced
 
 
+def written_through(rows: DataFrame) -> DataFrame:
+    """Rows whose tasks each hold few partitions, set up to go straight into their files.
+
+    By default a task sorts all its rows by partition first, and spills them to disk once they
+    outgrow its memory. Here it keeps a few files open, and sorts only if it needs more.
+    """
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        return rows
+    return with_setting(rows, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES)
+
+
 def regrouped_if_scattered(scan: DataFrame, column: str) -> DataFrame:
     """Regroup the rows of a file scan only if its tasks would each write many small files.
 
@@ -29,10 +43,10 @@ def regrouped_if_scattered(scan: DataFrame, column: str) -> DataFrame:
     """
     values = scan.select(column, F.spark_partition_id().alias("task"))
     tasks = values.rdd.getNumPartitions()
-    if tasks <= _FEW_TASKS:
-        return scan
-    files = scalar(values, F.approx_count_distinct(F.xxhash64("task", column)))
-    return regrouped(scan, column) if files > _FEW_FILES_PER_TASK * tasks else scan
+    files = F.approx_count_distinct(F.xxhash64("task", column))
+    if tasks > _FEW_TASKS and scalar(values, files) > _FEW_FILES_PER_TASK * tasks:
+        return regrouped(scan, column)
+    return written_through(scan)
 
 
 def partition_writer(rows: DataFrame, column: str, keep_others: bool) -> DataFrameWriter:
