@@ -1,11 +1,15 @@
 """Jobs over whole tables move little data. All visitors, pages and payloads are made up."""
 
+import json
 import random
 
+from pyspark.sql import functions as F
+
 from tests.builders import day, event, raw, write_tables
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.costs import shuffled
 from tests.warehouses import files_under
+from webmart.functions.payload import leaf_runs
 from webmart.operators import sieves
 from webmart.plans import queries
 from webmart.sources import partitions, tables
@@ -50,3 +54,10 @@ def test_a_large_write_keeps_its_settings_to_itself(spark, warehouse, monkeypatc
     kept = "user_pseudo_id = 'v1' OR event_date > '2025-03-04'"
     warehouse.replace_partitions(tables.RAW_EVENTS, stored.where(kept), [day(0), day(1)])
     assert_same_rows(warehouse.read(tables.RAW_EVENTS), mixed.where(kept))
+
+
+def test_neighbouring_leaves_are_walked_in_one_step(spark):
+    flat = {f"key{n}": n for n in range(500)}
+    payloads = [json.dumps(flat), json.dumps({**flat, "inner": flat, "last": "[{"})]
+    events = raw(spark, [event(0, event_params=text) for text in payloads])
+    assert_same_rows(events.select(F.size(leaf_runs(F.col("event_params")))), [(1,), (3,)])

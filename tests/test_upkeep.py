@@ -1,6 +1,7 @@
 """Feeds, erasure, compaction and the parameter fact. All visitors and payloads are made up."""
 
 import json
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -161,6 +162,27 @@ def test_leaves_are_found_at_any_depth(spark):
     assert_same_rows(fact.select(*LEAF_COLUMNS), [leaf for p in payloads for leaf in leaves_of(p)])
 
 
+def test_random_payloads_give_the_leaves_of_plain_python(spark):
+    draw = random.Random(0)
+
+    def text() -> str:
+        return "".join(draw.choices('aa0.,: "\\\n é🌿' + "[]{}" * draw.randint(0, 1), k=3))
+
+    def entries(depth: int) -> dict:
+        return {text()[draw.randint(0, 3) :]: value(depth) for _ in range(draw.randint(0, 4))}
+
+    def value(depth: int):
+        if depth and draw.random() < 0.5:
+            inner = entries(depth - 1)
+            return draw.choice([inner, list(inner.values())])
+        return draw.choice([text(), text(), "", None, True, False, -7, 2.5e-30])
+
+    styles = [{}, {"indent": 1}, {"separators": (" , ", " : ")}, {"ensure_ascii": False}]
+    payloads = [json.dumps(entries(n % 4), **draw.choice(styles)) for n in range(2_000)]
+    fact = fct_event_params(raw(spark, [event(0, event_params=text) for text in payloads]))
+    assert_same_rows(fact.select(*LEAF_COLUMNS), [leaf for p in payloads for leaf in leaves_of(p)])
+
+
 def test_the_parameter_fact_equals_plain_python(spark, data_dir):
     events = sql_rows(
         data_dir,

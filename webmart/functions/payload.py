@@ -12,7 +12,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_NUMBER = r"\A\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+)\s*+\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\[\]{},]|[^\s\[\]{},]++'
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_JSON_LEAF = rf'"{_IN_QUOTES}"|[^\s\[\]{{}},]++'
+_LEAF_ENTRY = rf'"({_IN_QUOTES})"\s*+:\s*+({_JSON_LEAF})'
+# Entries that follow each other and nest nothing make one token.
+_JSON_TOKEN = rf'(?:{_LEAF_ENTRY}[\s,]*+)++|"{_IN_QUOTES}"\s*+:|[\[\]{{}},]|{_JSON_LEAF}'
 _END_MARK = secrets.token_hex(8)
 
 
@@ -86,32 +90,50 @@ def param_types(payload: Column) -> Column:
 
 def _walk(state: Column, token: Column) -> Column:
     """Take one token of sound JSON. The ``path`` holds quoted keys and bare array positions."""
-    path, leaves = state["path"], state["leaves"]
+    path, runs = state["path"], state["runs"]
     outer, position = F.slice(path, 1, F.size(path) - 1), F.element_at(path, -1)
-    following = F.coalesce((position.try_cast("int") + 1).cast("string"), position)
+    following = (position.try_cast("int") + 1).cast("string")
+    in_object = position.startswith('"')
     moved = (
         F.when(token.endswith(":"), F.array_append(outer, F.rtrim(token, F.lit(":"))))
-        .when(token == ",", F.array_append(outer, following))
-        .when(token.isin("[", "{"), F.array_append(path, "0"))
+        .when((token == ",") & ~in_object, F.array_append(outer, following))
+        .when(token == "[", F.array_append(path, "0"))
+        .when(token == "{", F.array_append(path, '""'))
         .when(token.isin("]", "}"), outer)
         .otherwise(path)
     )
-    is_leaf = ~(token.endswith(":") | token.isin(*",[]{}"))
-    leaf = F.struct(path.alias("path"), token.alias("token"))
-    found = F.when(is_leaf, F.array_append(leaves, leaf)).otherwise(leaves)
-    return F.struct(moved.alias("path"), found.alias("leaves"))
+    has_leaves = ~(token.endswith(":") | token.isin(*",[]{}"))
+    entries = F.when(in_object, token).otherwise(F.concat(F.lit('"'), position, F.lit('":'), token))
+    run = F.struct(outer.alias("path"), entries.alias("entries"))
+    found = F.when(has_leaves, F.array_append(runs, run)).otherwise(runs)
+    return F.struct(moved.alias("path"), found.alias("runs"))
 
 
-def param_leaves(payload: Column) -> Column:
-    """An array with every string, number, boolean and null of a sound payload, at any depth.
+def leaf_runs(payload: Column) -> Column:
+    """An array that covers every string, number, boolean and null of a sound payload, at any depth.
 
-    Each has its ``token`` and the ``path`` that leads to it, all still spelled as in the payload.
+    Each item is the text of neighbouring ``entries`` and the ``path`` to the object or array that
+    holds them, still spelled as in the payload. A payload that nests nothing needs no walk.
     """
-    sound = F.when(extract_params(payload, ["end"]).isNotNull(), payload)
-    start = F.struct(F.array().alias("path"), F.array().alias("leaves")).cast(
-        "struct<path:array<string>,leaves:array<struct<path:array<string>,token:string>>>"
-    )
-    return F.aggregate(F.regexp_extract_all(sound, F.lit(_JSON_TOKEN), 0), start, _walk)["leaves"]
+    runs_type = "array<struct<path:array<string>,entries:string>>"
+    start = F.struct(F.array(), F.array()).cast(f"struct<path:array<string>,runs:{runs_type}>")
+    walked = F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), start, _walk)["runs"]
+    whole = F.array(F.struct(F.array(), payload)).cast(runs_type)
+    may_nest = payload.contains("[") | (F.locate("{", payload, 2) > 0)
+    is_sound = extract_params(payload, ["end"]).isNotNull()
+    return F.when(is_sound, F.when(may_nest, walked).otherwise(whole))
+
+
+def run_leaves(entries: Column) -> Column:
+    """An array with the ``key``, less its quotes, and the value's ``token`` of each entry."""
+    keys, tokens = (F.regexp_extract_all(entries, F.lit(_LEAF_ENTRY), group) for group in (1, 2))
+    return F.arrays_zip(keys.alias("key"), tokens.alias("token"))
+
+
+def unescaped(text: Column) -> Column:
+    """What the inside of a JSON string stands for. It is parsed only if it holds an escape."""
+    parsed = F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>")
+    return F.when(text.contains("\\"), F.get(parsed, 0)).otherwise(text)
 
 
 def pack_params(**fields: Column) -> Column:

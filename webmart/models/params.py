@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.functions.keys import event_key
-from webmart.functions.payload import param_leaves
+from webmart.functions.payload import leaf_runs, run_leaves, unescaped
 from webmart.schema import VISITOR
 
 
@@ -14,9 +14,12 @@ def fct_event_params(raw: DataFrame) -> DataFrame:
     ``param_path`` joins the keys and array positions that lead there, as in ``lines.0.value``. A
     quoted number is a string. The visitor's id comes along, so that their rows can be erased.
     """
-    token, texts, json_type = F.col("token"), F.col("texts"), F.col("json_type")
-    # As one JSON array, a leaf's keys and its value are unescaped by a single parse.
-    spelled = F.concat(F.lit("["), F.concat_ws(",", "path", token), F.lit("]"))
+    token, json_type = F.col("token"), F.col("json_type")
+    # As one JSON array, the keys that lead to a run are unescaped by a single parse.
+    keys = F.from_json(F.concat(F.lit("["), F.concat_ws(",", "path"), F.lit("]")), "array<string>")
+    outer = F.when(F.size("path") > 0, F.array_join(keys, "."))
+    in_quotes = F.substr(token, F.lit(2), F.length(token) - 2)
+    text = F.when(json_type == "string", unescaped(in_quotes)).when(json_type == "boolean", token)
     kind = (
         F.when(token.startswith('"'), "string")
         .when(token.isin("true", "false"), "boolean")
@@ -26,13 +29,15 @@ def fct_event_params(raw: DataFrame) -> DataFrame:
     event = ("event_key", "event_date", "event_name")
     return (
         raw.withColumn("event_key", event_key())
-        .select(*event, VISITOR, F.inline(param_leaves(F.col("event_params"))))
-        .withColumns({"texts": F.from_json(spelled, "array<string>"), "json_type": kind})
+        .select(*event, VISITOR, F.inline(leaf_runs(F.col("event_params"))))
+        .withColumn("outer", outer)
+        .select(*event, VISITOR, "outer", F.inline(run_leaves(F.col("entries"))))
+        .withColumn("json_type", kind)
         .select(
             *event,
-            F.array_join(F.slice(texts, 1, F.size("path")), ".").alias("param_path"),
+            F.concat_ws(".", "outer", unescaped(F.col("key"))).alias("param_path"),
             json_type,
-            F.when(json_type.isin("string", "boolean"), texts[F.size("path")]).alias("text_value"),
+            text.alias("text_value"),
             F.when(json_type == "number", token.try_cast("double")).alias("number_value"),
             VISITOR,
         )
