@@ -5,13 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.builders import day, event, raw, write_tables
+from tests.builders import day, event, raw, staged, write_tables
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.costs import shuffled
 from tests.warehouses import files_under
 from webmart.functions.payload import leaf_runs
+from webmart.models.events import fct_events
 from webmart.operators import sieves
-from webmart.plans import queries
+from webmart.plans import queries, rechecking
 from webmart.sources import partitions, tables
 
 COUNT, TITLE_BYTES = 1_000, 2_000
@@ -61,3 +62,14 @@ def test_neighbouring_leaves_are_walked_in_one_step(spark):
     payloads = [json.dumps(flat), json.dumps({**flat, "inner": flat, "last": "[{"})]
     events = raw(spark, [event(0, event_params=text) for text in payloads])
     assert_same_rows(events.select(F.size(leaf_runs(F.col("event_params")))), [(1,), (3,)])
+
+
+def test_a_recheck_shuffles_unique_keys_once_and_as_hashes(spark, warehouse):
+    events = [event(n * 10) for n in range(20_000)]
+    twin = events[0] | {"event_date": day(1)}
+    warehouse.replace(tables.FCT_EVENTS, fct_events(staged(spark, [*events, twin])))
+    with shuffled(spark) as moved:
+        rechecking.recheck(warehouse)
+    assert moved["rows"] < 1.1 * len(events) and moved["bytes"] < 20 * len(events)
+    results = warehouse.read(tables.CHECK_RESULTS).where("check_name = 'unique'")
+    assert [row.failures for row in results.collect()] == [1, 0, 0]

@@ -1,21 +1,24 @@
 """Check results for the whole marts, from reading only the partitions that changed.
 
 Each date's suspect values are tallied and stored. For a key that should be unique, only the values
-that repeat are kept, and the keys of a changed date are looked up among the other dates.
+that repeat are kept. A pass over hashes finds them, among the changed dates and those rows of the
+other dates that could share a key with them.
 """
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmart.functions.clock import DAY, SECOND, event_time
 from webmart.operators.rows import covering_ranges, in_ranges, stacked
+from webmart.operators.sieves import sieve_of_repeats, sift
 from webmart.plans.build import stored_models
 from webmart.quality.checks import Unique, tally
 from webmart.quality.rules import BUILD_CHECKS, build_results
-from webmart.runtime import materialize, transient_steps
+from webmart.runtime import concurrently, materialize, transient_steps
 from webmart.sources import tables
 from webmart.sources.warehouse import Table, Warehouse
 
@@ -33,9 +36,19 @@ def date_versions(warehouse: Warehouse, table: Table) -> dict[date, int]:
     return {date.fromisoformat(day): n for day, n in warehouse.partition_versions(table).items()}
 
 
+def _bridged(ranges: list[tuple], gap: int) -> list[tuple]:
+    """Ranges at most ``gap`` apart as one, since a scan tests each row against every range."""
+    bridged = []
+    for low, high in sorted(ends for ends in ranges if None not in ends):
+        if bridged and low - bridged[-1][1] <= gap:
+            low, _ = bridged.pop()
+        bridged.append((low, high))
+    return bridged + [ends for ends in ranges if None in ends]
+
+
 def _at_times_of(events: DataFrame) -> Column:
     """Equal event keys have equal times."""
-    ranges = covering_ranges(events, F.unix_micros("event_at"), DAY)
+    ranges = _bridged(covering_ranges(events, F.unix_micros("event_at"), DAY), DAY)
     instants = ([event_time(F.lit(end)) for end in ends] for ends in ranges)
     return in_ranges(F.col("event_at"), instants)
 
@@ -43,7 +56,7 @@ def _at_times_of(events: DataFrame) -> Column:
 def _numbered_like(sessions: DataFrame) -> Column:
     """Equal session keys have equal ids, but for a sign that reads like the end of the visitor."""
     number = F.col("ga_session_id")
-    ranges = covering_ranges(sessions, number, DAY // SECOND)
+    ranges = _bridged(covering_ranges(sessions, number, DAY // SECOND), DAY // SECOND)
     mirrored = [[min(-end, 2**63 - 1) for end in reversed(ends)] for ends in ranges]
     return in_ranges(number, ranges + mirrored)
 
@@ -56,7 +69,10 @@ _LOOKUPS: dict[Unique, Callable[[DataFrame], Column]] = {
 
 
 def _current_tallies(
-    earlier: DataFrame, models: dict[str, DataFrame], changed: set[tuple[str, date]]
+    earlier: DataFrame,
+    models: dict[str, DataFrame],
+    changed: set[tuple[str, date]],
+    partly_kept: set[str],
 ) -> DataFrame:
     def is_changed(model: str) -> Column:
         return F.col("day").isin([day for name, day in changed if name == model])
@@ -68,12 +84,18 @@ def _current_tallies(
     fresh = {model: rows.where(is_changed(model)) for model, rows in dated.items()}
     for model in dated:
         earlier = earlier.where((F.col("model") != model) | ~is_changed(model))
-    parts = [earlier, tally(fresh, BUILD_CHECKS, "model", "day")]
-    for check, could_repeat in _LOOKUPS.items():
-        keyed = fresh[check.model].where(check.suspect())
-        others = dated[check.model].where(~is_changed(check.model) & could_repeat(keyed))
-        twins = others.join(keyed, check.column, "semi")
-        parts.append(tally({check.model: twins}, [check], "model", "day"))
+
+    def repeats(check: Unique) -> DataFrame:
+        keyed, in_reach = dated[check.model].where(check.suspect()), is_changed(check.model)
+        if check.model in partly_kept:
+            in_reach |= _LOOKUPS[check](keyed.where(in_reach))
+        keyed = keyed.where(in_reach)
+        twins, _ = sift(keyed, check.column, sieve_of_repeats(keyed, check.column))
+        return tally({check.model: twins}, [check], "model", "day")
+
+    other_checks = [check for check in BUILD_CHECKS if check not in _LOOKUPS]
+    parts = [earlier, tally(fresh, other_checks, "model", "day")]
+    parts += concurrently(earlier.sparkSession, [partial(repeats, check) for check in _LOOKUPS])
 
     # A value has at most one row per date here.
     is_single = F.sum("rows").over(Window.partitionBy("check", "value")) == 1
@@ -95,10 +117,11 @@ def recheck(warehouse: Warehouse) -> None:
     }
     tallied = set(map(tuple, warehouse.fetch(tables.TALLIED_DATES)))
     changed = {(model, day) for model, day, _ in current ^ tallied}
+    partly_kept = {model for model, _, _ in current & tallied}
     models = stored_models(warehouse)
     earlier = warehouse.read(tables.CHECK_TALLIES).where(F.lit(bool(tallied)))
     with transient_steps(warehouse.spark):
-        tallies = materialize(_current_tallies(earlier, models, changed))
+        tallies = materialize(_current_tallies(earlier, models, changed, partly_kept))
         # Should the job stop while the tallies are swapped, the next one counts all dates anew.
         warehouse.clear(tables.TALLIED_DATES)
         tallies = warehouse.replace(tables.CHECK_TALLIES, tallies)
