@@ -11,8 +11,8 @@ from tests.costs import shuffled
 from tests.warehouses import files_under
 from webmart.functions.payload import leaf_runs
 from webmart.models.events import fct_events
-from webmart.operators import sieves
-from webmart.plans import queries, rechecking
+from webmart.operators import joins, sieves
+from webmart.plans import erasure, queries, rechecking
 from webmart.sources import partitions, tables
 
 COUNT, TITLE_BYTES = 1_000, 2_000
@@ -73,3 +73,21 @@ def test_a_recheck_shuffles_unique_keys_once_and_as_hashes(spark, warehouse):
     assert moved["rows"] < 1.1 * len(events) and moved["bytes"] < 20 * len(events)
     results = warehouse.read(tables.CHECK_RESULTS).where("check_name = 'unique'")
     assert [row.failures for row in results.collect()] == [1, 0, 0]
+
+
+def test_erasing_many_visitors_shuffles_few_other_rows(
+    spark, landing, warehouse, monkeypatch, settings
+):
+    landing.land(raw(spark, EVENTS))
+    warehouse.replace(tables.RAW_EVENTS, landing.scan())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    # So small a sieve also catches some visitors who must stay.
+    monkeypatch.setattr(sieves, "_WORDS", 1)
+    gone = [f"v{n}" for n in range(45, 53)]
+    with shuffled(spark) as moved:
+        erasure.erase_visitors(raw(spark, [event(0, user=v) for v in gone]), landing, warehouse)
+    assert moved["bytes"] < TABLE_BYTES
+    others = raw(spark, [row for row in EVENTS if row["user_pseudo_id"] not in gone])
+    assert_same_rows(landing.scan(), others)
+    assert_same_rows(warehouse.read(tables.RAW_EVENTS), others)

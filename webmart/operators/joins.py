@@ -55,6 +55,11 @@ class Salted:
         return dealt.join(copied, [self._key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether both the files and the row count of a stored table are measured as small."""
+    return estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup(
     rows: DataFrame,
     stored: DataFrame,
@@ -69,7 +74,7 @@ def lookup(
     both sides are shuffled, and the rows of a hot key are salted by their column ``spread_by``.
     Finding the hot keys takes a pass over ``rows``, or over the narrower ``keys_of_rows`` if given.
     """
-    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
     measured = rows if keys_of_rows is None else keys_of_rows
     return Salted(measured, key, spread_by).join(stored, how, rows)

@@ -28,6 +28,11 @@ def _sieve(hashes: DataFrame) -> DataFrame:
     return materialize(words.agg(F.bit_or(bit).alias("_bits")))
 
 
+def sieve_of(rows: DataFrame, key: str) -> DataFrame:
+    """A stored sieve of the values of ``key``."""
+    return _sieve(rows.select(F.xxhash64(key).alias("hashed")))
+
+
 def sieve_of_repeats(rows: DataFrame, key: str) -> DataFrame:
     """A stored sieve of the values that ``key`` has more than once. Only hashes are shuffled."""
     counts = rows.groupBy(F.xxhash64(key).alias("hashed")).count()

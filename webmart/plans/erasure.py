@@ -1,5 +1,6 @@
 """Erasing visitors from the landing area and from every stored table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from webmart.functions.payload import may_mention, nested_number
 from webmart.models.traffic import dim_traffic_source
+from webmart.operators.joins import fits_broadcast
 from webmart.operators.rows import filled, stacked
+from webmart.operators.sieves import sieve_of, sift
 from webmart.plans.build import stored_models
 from webmart.plans.rechecking import recheck
 from webmart.runtime import concurrently, distinct_values, materialize, transient_steps
@@ -16,6 +19,8 @@ from webmart.sources import tables
 from webmart.sources.landing import LandingArea
 from webmart.sources.warehouse import Table, Warehouse
 
+_Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def refusing_visitors(raw: DataFrame) -> DataFrame:
     """The visitors with a payload whose ``consent`` object has the number 0 as its ``value``."""
@@ -24,14 +29,34 @@ def refusing_visitors(raw: DataFrame) -> DataFrame:
     return filled(raw, VISITOR).where(consent == 0).select(VISITOR).distinct()
 
 
-def _erase_landed(visitors: DataFrame, landing: LandingArea) -> None:
-    days = distinct_values(landing.scan().join(visitors, VISITOR, "semi"), "event_date")
-    landing.land_dates(landing.scan_dates(days).join(visitors, VISITOR, "anti"), days)
+def _splitter(visitors: DataFrame) -> _Split:
+    """A function that parts rows into those of the stored ``visitors`` and the others.
+
+    Few visitors are broadcast. Of many, a sieve is, and only the rows that it catches are shuffled.
+    """
+    if fits_broadcast(visitors):
+        few = F.broadcast(visitors)
+        return lambda rows: (rows.join(few, VISITOR, "semi"), rows.join(few, VISITOR, "anti"))
+    sieve = sieve_of(visitors.select(F.col(VISITOR).cast("string")), VISITOR)
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        caught, passed = sift(rows, VISITOR, sieve)
+        theirs, spared = (caught.join(visitors, VISITOR, how) for how in ("semi", "anti"))
+        # Left in the join's tasks, the few spared rows would make a file per task and date.
+        return theirs, passed.unionByName(spared.hint("rebalance"))
+
+    return split
+
+
+def _erase_landed(split: _Split, landing: LandingArea) -> None:
+    theirs, _ = split(landing.scan())
+    days = distinct_values(theirs, "event_date")
+    _, others = split(landing.scan_dates(days))
+    landing.land_dates(others, days)
 
 
-def _erase_stored(visitors: DataFrame, warehouse: Warehouse, table: Table) -> None:
-    rows = warehouse.read(table)
-    theirs, others = (rows.join(visitors, VISITOR, how) for how in ("semi", "anti"))
+def _erase_stored(split: _Split, warehouse: Warehouse, table: Table) -> None:
+    theirs, others = split(warehouse.read(table))
     if table.partition_by:
         warehouse.replace_partitions(table, others, distinct_values(theirs, table.partition_by))
     elif not theirs.isEmpty():
@@ -47,11 +72,10 @@ def erase_visitors(visitors: DataFrame, landing: LandingArea, warehouse: Warehou
     """
     spark = warehouse.spark
     with transient_steps(spark):
-        # Stored, the visitors are broadcast if they prove few.
-        visitors = materialize(visitors.select(VISITOR).distinct())
+        split = _splitter(materialize(visitors.select(VISITOR).distinct()))
         personal = [t for t in tables.ALL_TABLES if VISITOR in t.columns and warehouse.exists(t)]
-        from_tables = (partial(_erase_stored, visitors, warehouse, table) for table in personal)
-        concurrently(spark, [partial(_erase_landed, visitors, landing), *from_tables])
+        from_tables = (partial(_erase_stored, split, warehouse, table) for table in personal)
+        concurrently(spark, [partial(_erase_landed, split, landing), *from_tables])
     remaining = stored_models(warehouse)["stg_events"].select(*tables.TRAFFIC_DAYS.columns)
     if warehouse.exists(tables.TRAFFIC_DAYS):
         remaining = warehouse.replace(tables.TRAFFIC_DAYS, remaining.distinct())

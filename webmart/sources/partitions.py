@@ -75,7 +75,7 @@ def overwrite_partitions(
     else:
         filled = set(distinct_values(rows, column))
     if filled:
-        laid_out = lay_out(rows) if lay_out else rows
+        laid_out = lay_out(rows) if lay_out else written_through(rows)
         partition_writer(laid_out, column, keep_others=True).parquet(path)
     # An overwrite skips partitions without rows; they get a file that holds only the schema.
     for value in set(values) - filled:
