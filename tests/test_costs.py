@@ -12,7 +12,8 @@ from tests.warehouses import files_under
 from webmart.functions.payload import leaf_runs
 from webmart.models.events import fct_events
 from webmart.operators import joins, sieves
-from webmart.plans import erasure, queries, rechecking
+from webmart.plans import compaction, erasure, queries, rechecking
+from webmart.runtime import setting
 from webmart.sources import partitions, tables
 
 COUNT, TITLE_BYTES = 1_000, 2_000
@@ -91,3 +92,25 @@ def test_erasing_many_visitors_shuffles_few_other_rows(
     others = raw(spark, [row for row in EVENTS if row["user_pseudo_id"] not in gone])
     assert_same_rows(landing.scan(), others)
     assert_same_rows(warehouse.read(tables.RAW_EVENTS), others)
+
+
+def test_compaction_shuffles_each_row_once(spark, warehouse):
+    fact = fct_events(staged(spark, EVENTS))
+    for _ in range(2):
+        warehouse.append(tables.FCT_EVENTS, fact)
+    with shuffled(spark) as moved:
+        assert compaction.compact(warehouse, tables.FCT_EVENTS) == [day(0), day(1)]
+    assert moved["rows"] < 2 * COUNT
+    assert_same_rows(warehouse.read(tables.FCT_EVENTS), fact.union(fact))
+
+
+def test_compaction_merges_files_that_its_scan_splits(spark, warehouse, settings):
+    fact = fct_events(staged(spark, EVENTS))
+    for _ in range(2):
+        warehouse.append(tables.FCT_EVENTS, fact)
+    settings({"spark.sql.files.maxPartitionBytes": "512k"})
+    with setting(spark, "parquet.block.size", 2**16):
+        compaction.compact(warehouse, tables.FCT_EVENTS)
+    sizes = compaction.file_sizes(warehouse, tables.FCT_EVENTS)
+    assert [sizes[day(number)][0] for number in (0, 1)] == [1, 1]
+    assert_same_rows(warehouse.read(tables.FCT_EVENTS), fact.union(fact))

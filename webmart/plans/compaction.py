@@ -4,14 +4,17 @@ Swapping a partition is not atomic. So the merged rows are first stored beside t
 compared with it, and a journal names the dates for which that copy is the one to trust.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.functions.keys import content_hash
 from webmart.operators.dates import filter_dates
 from webmart.runtime import control_rows, literal_table
+from webmart.sources.partitions import written_through
 from webmart.sources.warehouse import Table, Warehouse
 
 TARGET_BYTES = 128 * 2**20
@@ -32,20 +35,41 @@ def _contents(warehouse: Warehouse, table: Table, days: list[date]) -> set[tuple
     return set(map(tuple, control_rows(summed)))
 
 
+def _copy(
+    warehouse: Warehouse,
+    source: Table,
+    target: Table,
+    days: list[date],
+    lay_out: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Copy dates, and confirm that they arrived unchanged."""
+    rows = filter_dates(warehouse.read(source), days, source.partition_by)
+    warehouse.replace_partitions(target, rows, days, lay_out)
+    if _contents(warehouse, source, days) != _contents(warehouse, target, days):
+        raise RuntimeError(f"{target.name} differs from {source.name} after copying.")
+
+
 def _copy_merged(
     warehouse: Warehouse, source: Table, target: Table, files: dict[date, int]
 ) -> None:
-    """Copy dates into so many ``files`` each, and confirm that they arrived unchanged."""
-    column, days = source.partition_by, list(files)
+    """Copy dates into so many ``files`` each."""
+    column = source.partition_by
     counts = literal_table(warehouse.spark, files.items(), {column: "date", "_files": "bigint"})
-    merged = (
-        filter_dates(warehouse.read(source), days, column)
-        .join(F.broadcast(counts), column)
-        .repartition(column, F.pmod(F.xxhash64(*source.columns), "_files"))
-    )
-    warehouse.replace_partitions(replace(target, from_scan=True), merged, days)
-    if _contents(warehouse, source, days) != _contents(warehouse, target, days):
-        raise RuntimeError(f"{target.name} differs from {source.name} after copying.")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        file = F.pmod(F.xxhash64(*source.columns), "_files")
+        dealt = rows.join(F.broadcast(counts), column).repartition(column, file)
+        return written_through(dealt.select(*source.columns))
+
+    _copy(warehouse, source, target, list(files), merged)
+
+
+def _copy_back(warehouse: Warehouse, copy: Table, table: Table, files: dict[date, int]) -> None:
+    """Copy merged dates as they are. Only those whose files the scan split are shuffled again."""
+    _copy(warehouse, copy, table, list(files), written_through)
+    sizes = file_sizes(warehouse, table)
+    if split := {day: count for day, count in files.items() if sizes[day][0] > count}:
+        _copy_merged(warehouse, copy, table, split)
 
 
 def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_BYTES) -> list[date]:
@@ -68,7 +92,7 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_BYTES
         if not copied:
             _copy_merged(warehouse, table, copy, files)
             warehouse.record(journal, files.items())
-        _copy_merged(warehouse, copy, table, files)
+        _copy_back(warehouse, copy, table, files)
         warehouse.clear(journal)
         rewritten, copied = rewritten.union(files), {}
     warehouse.clear(copy)

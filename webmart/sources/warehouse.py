@@ -6,7 +6,7 @@ Plain Parquet has no transactions: allow one writer per warehouse at a time. Eve
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -185,10 +185,19 @@ class Warehouse:
             )
         self._sync(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Collection) -> None:
-        """Replace the partitions ``values`` with ``rows``, clearing those that get none."""
+    def replace_partitions(
+        self,
+        table: Table,
+        rows: DataFrame,
+        values: Collection,
+        lay_out: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace the partitions ``values`` with ``rows``, clearing those that get none.
+
+        ``lay_out`` deals the rows to the writing tasks, in place of the table's own way.
+        """
         rows = rows.select(*table.columns)
-        lay_out = None if table.from_scan else table.laid_out
+        lay_out = lay_out or (None if table.from_scan else table.laid_out)
         with self._writing(table, touched=values) as path:
             overwrite_partitions(rows, path, table.partition_by, values, lay_out)
 
