@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.costs import shuffled
 from tests.warehouses import files_under
 from webmart.functions.payload import leaf_runs
+from webmart.models import queries as models
 from webmart.models.events import fct_events
 from webmart.operators import joins, sieves
 from webmart.plans import compaction, erasure, queries, rechecking
@@ -114,3 +115,11 @@ def test_compaction_merges_files_that_its_scan_splits(spark, warehouse, settings
     sizes = compaction.file_sizes(warehouse, tables.FCT_EVENTS)
     assert [sizes[day(number)][0] for number in (0, 1)] == [1, 1]
     assert_same_rows(warehouse.read(tables.FCT_EVENTS), fact.union(fact))
+
+
+def test_the_deduplicated_fact_is_stored_without_regrouping(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_events=EVENTS + RESENT)
+    with shuffled(spark) as moved:
+        fact = models.dedupe_events(spark, data_dir)
+    assert 0 < moved["bytes"] < TABLE_BYTES / 10
+    assert_matches_definition(fact, "dedupe_events", data_dir)

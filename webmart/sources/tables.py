@@ -30,7 +30,11 @@ FCT_EVENTS = Table(
     from_scan=True,
 )
 FCT_UNIQUE_EVENTS = Table(
-    "marts", "fct_unique_events", {**FCT_EVENTS.columns, "copies": "bigint"}, "event_date"
+    "marts",
+    "fct_unique_events",
+    {**FCT_EVENTS.columns, "copies": "bigint"},
+    "event_date",
+    from_scan=True,
 )
 FCT_MERGED_EVENTS = Table(
     "marts", "fct_merged_events", {**FCT_EVENTS.columns, "last_run_id": "bigint"}, "event_date"
